@@ -27,4 +27,4 @@ def parse_german_date(text: Column) -> Column:
     months = F.create_map(*[x for k, v in _MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
     month = F.try_element_at(months, month_name)
     iso = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-M-d")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-M-d"))
