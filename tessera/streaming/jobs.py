@@ -51,9 +51,14 @@ def payments_hourly(payments: DataFrame) -> DataFrame:
 
 def run_stream_job(spark: SparkSession, job: str, source: str, schema: StructType, build, keys: list[str],
                    values: list[str], out_schema: str) -> DataFrame:
-    """Stream ``source`` through ``build`` into the job's changelog and return the current table."""
-    base = work_path(spark, job, input_tag(source))
-    run_to_changelog(build(file_stream(spark, source, schema)), f"{base}/changelog", f"{base}/checkpoint")
+    """Stream ``source`` through ``build`` into the job's changelog and return the current table.
+
+    State lives under a folder named by the source and by the aggregation's plan, so a changed
+    aggregation starts fresh instead of resuming from incompatible state.
+    """
+    aggregated = build(file_stream(spark, source, schema))
+    base = work_path(spark, job, input_tag(source), f"plan-{aggregated.semanticHash() & 0xffffffff:08x}")
+    run_to_changelog(aggregated, f"{base}/changelog", f"{base}/checkpoint")
     return current_table(spark, f"{base}/changelog", keys, values, columns(out_schema))
 
 
