@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def top_rows_per_group(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
     """Every row of ``df`` whose ``measure`` equals the maximum of its group, ties and repeats kept.
 
-    The maxima are a partial (map-side combined) aggregate with one row per group, joined back on
-    the keys. Adaptive execution broadcasts that side when its measured size is small, so the rows
-    themselves are not shuffled; a group holding most rows is never sent to one task, as it would be
-    with a window over the group. Rows with a null measure or a null key never win.
+    Written as ``rank() == 1`` over the group, which Spark plans with a partial group limit before
+    the shuffle: each map task keeps only its local top rows (with ties) per group, so the shuffle
+    carries a handful of rows per group and partition, and a group holding most of the input never
+    sends its rows to one task. Rows with a null measure or a null key never win.
     """
-    best = df.where(F.col(measure).isNotNull()).groupBy(*keys).agg(F.max(measure).alias("__best"))
-    return df.join(best, on=keys, how="inner").where(F.col(measure) == F.col("__best")).drop("__best")
+    cond = F.col(measure).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    order = Window.partitionBy(*keys).orderBy(F.col(measure).desc())
+    return df.where(cond).withColumn("__rank", F.rank().over(order)).where(F.col("__rank") == 1).drop("__rank")
