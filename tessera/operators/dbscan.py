@@ -117,9 +117,12 @@ def core_sites(sites: DataFrame, eps: float, min_samples: int) -> DataFrame:
     return dense.select(*cols).unionByName(sparse.select(*cols))
 
 
-def _cell_edges(cores: DataFrame, eps2: float) -> tuple[DataFrame, DataFrame]:
-    """Edges (u, v) between cells that hold a pair of neighbouring cores, and each cell's node id
-    (its smallest core id)."""
+def _cell_links(cores: DataFrame, eps2: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links between cells holding cores, from sub-cell boxes alone.
+
+    Returns (sure, undecided, cell_id): cell pairs (u, v) certainly linked; sub-cell pairs of other
+    cell pairs whose boxes straddle eps; and each cell's node id (its smallest core id).
+    """
     cell_id = cores.groupBy("cx", "cy").agg(F.min("site_id").alias("cell_node"))
     boxes = _sub_boxes(cores).join(cell_id, on=["cx", "cy"])
     a = boxes.select(F.col("cx"), F.col("cy"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
@@ -132,15 +135,40 @@ def _cell_edges(cores: DataFrame, eps2: float) -> tuple[DataFrame, DataFrame]:
     dmin, dmax = _box_box_distances("a", "b")
     pairs = pairs.withColumns({"sure": dmax <= eps2, "open": (dmin <= eps2) & (dmax > eps2)})
     sure = pairs.where(F.col("sure")).select("u", "v").distinct()
-    # Point checks only for boundary sub-cell pairs of cell pairs not already linked.
-    open_pairs = pairs.where(F.col("open")).join(sure, on=["u", "v"], how="left_anti") \
+    undecided = pairs.where(F.col("open")).join(sure, on=["u", "v"], how="left_anti") \
         .select("u", "v", "asx", "asy", "bsx", "bsy")
+    return sure, undecided, cell_id
+
+
+def _checked_links(undecided: DataFrame, cores: DataFrame, eps2: float) -> DataFrame:
+    """Cell pairs among ``undecided`` that hold a pair of cores within eps (point checks)."""
     pa = cores.select(F.col("sx").alias("asx"), F.col("sy").alias("asy"), F.col("x").alias("ax"), F.col("y").alias("ay"))
     pb = cores.select(F.col("sx").alias("bsx"), F.col("sy").alias("bsy"), F.col("x").alias("bx"), F.col("y").alias("by"))
     dx, dy = F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")
-    checked = (open_pairs.join(pa, on=["asx", "asy"]).join(pb, on=["bsx", "bsy"])
-               .where(dx * dx + dy * dy <= eps2).select("u", "v").distinct())
-    return sure.unionByName(checked).distinct(), cell_id
+    return (undecided.join(pa, on=["asx", "asy"]).join(pb, on=["bsx", "bsy"])
+            .where(dx * dx + dy * dy <= eps2).select("u", "v").distinct())
+
+
+def _cell_clusters(cores: DataFrame, eps2: float) -> DataFrame:
+    """(cx, cy, cluster) for every cell holding cores.
+
+    Components are first found over the links that boxes alone prove. Only undecided cell pairs
+    that still lie in different components are then checked point by point, and the components
+    they join are merged. Cells inside one hot spot are linked by their boxes, so their points are
+    never paired.
+    """
+    sure, undecided, cell_id = _cell_links(cores, eps2)
+    nodes = cell_id.select(F.col("cell_node").alias("node"))
+    first = connected_components(nodes, sure).checkpoint()
+    cu = first.select(F.col("node").alias("u"), F.col("component").alias("cu"))
+    cv = first.select(F.col("node").alias("v"), F.col("component").alias("cv"))
+    pending = undecided.join(cu, on="u").join(cv, on="v").where(F.col("cu") != F.col("cv"))
+    links = _checked_links(pending, cores, eps2).join(cu, on="u").join(cv, on="v") \
+        .select(F.col("cu").alias("u"), F.col("cv").alias("v"))
+    merged = connected_components(first.select(F.col("component").alias("node")).distinct(), links)
+    final = first.join(merged.select(F.col("node").alias("component"), F.col("component").alias("cluster")),
+                       on="component")
+    return cell_id.join(final.withColumnRenamed("node", "cell_node"), on="cell_node").select("cx", "cy", "cluster")
 
 
 def _border_clusters(sites: DataFrame, cores: DataFrame, eps2: float) -> DataFrame:
@@ -170,11 +198,7 @@ def dbscan_sites(points: DataFrame, id_col: str, x: str, y: str, eps: float, min
     work_root(points.sparkSession)
     sites = core_sites(_sites(points, id_col, x, y, eps), eps, min_samples).checkpoint()
     cores = sites.where(F.col("core"))
-    edges, cell_id = _cell_edges(cores, eps2)
-    comp = connected_components(cell_id.select(F.col("cell_node").alias("node")), edges)
-    cell_cluster = cell_id.join(comp.withColumnRenamed("node", "cell_node"), on="cell_node") \
-        .select("cx", "cy", F.col("component").alias("cluster"))
-    cores = cores.join(cell_cluster, on=["cx", "cy"]).checkpoint()
+    cores = cores.join(_cell_clusters(cores, eps2), on=["cx", "cy"]).checkpoint()
     border = _border_clusters(sites, cores, eps2)
     labelled = (sites.join(cores.select("site_id", F.col("cluster").alias("core_cluster")), on="site_id", how="left")
                 .join(border, on="site_id", how="left"))

@@ -70,6 +70,18 @@ def ward_devices(alerts: DataFrame, lg_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("deviceCode_deviceCode", lg_k)).alias("n_devices"))
 
 
+def hotspot_hours(alerts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per hotspot cluster and hour of day (0-23) of the recorded time: alerts and distinct devices.
+
+    Shows when each hotspot fires; the device count is a mergeable HLL estimate per cluster-hour.
+    """
+    members = labels.where(F.col("cluster") >= 0).select("alert_id", "cluster")
+    rows = alerts.select("alert_id", "deviceCode_deviceCode", F.hour("deviceCode_time_recordedTime").alias("hour"))
+    return members.join(rows, on="alert_id").groupBy(F.col("cluster").alias("cluster_id"), "hour").agg(
+        F.count(F.lit(1)).alias("n_alerts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("deviceCode_deviceCode", 12)).alias("n_devices"))
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alerts")
 
@@ -94,3 +106,8 @@ def hotspot_list_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_ward_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward_devices(_alerts(spark, data_dir))
+
+
+def alert_hotspot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    alerts = _alerts(spark, data_dir)
+    return hotspot_hours(alerts, point_labels(alerts))

@@ -21,8 +21,6 @@ from tessera.session import input_tag, work_path
 from tessera.sources.tables import read_table
 
 MONEY = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
-ALL_COLUMNS = ["step", "type", *MONEY[:1], "nameOrig", *MONEY[1:3], "nameDest", *MONEY[3:], "isFraud",
-               "isFlaggedFraud"]
 
 
 def describe_columns(payments: DataFrame) -> DataFrame:

@@ -119,3 +119,19 @@ def test_alert_tables(spark, data_root):
     assert spots.count() == k and spots.where(F.col("n_clusters") != k).count() == 0
     page = alerts.list_page(spots).collect()
     assert [r.position for r in page] == list(range(2, 2 + min(39, max(k - 1, 0))))
+
+
+def test_hotspot_hours_cover_members(spark, data_root):
+    from tessera.plans import alerts
+    raw = spark.read.parquet(f"{data_root}/odd/alerts.parquet")
+    labels = alerts.point_labels(raw, eps=0.0005, min_samples=20)
+    hours = alerts.hotspot_hours(raw, labels)
+    assert hours.agg(F.sum("n_alerts")).first()[0] == labels.where("cluster >= 0").count()
+    assert hours.where((F.col("hour") < 0) | (F.col("hour") > 23)).count() == 0
+
+
+def test_dense_region_over_many_cells(spark):
+    rnd = random.Random(11)
+    pts = [(i, rnd.uniform(0, 6), rnd.uniform(0, 6)) for i in range(2500)]
+    pts += [(5000 + i, 20 + rnd.uniform(0, 2), rnd.uniform(0, 0.5)) for i in range(40)]
+    assert _run(spark, pts, 0.3, 6) == brute_force(pts, 0.3, 6)
