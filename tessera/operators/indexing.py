@@ -11,10 +11,11 @@ def dense_ids(keys: DataFrame, key: str, id_col: str) -> DataFrame:
     """(key, id): the distinct non-null keys numbered 0..n-1.
 
     Numbers come from ``zipWithIndex`` over the distinct keys, which counts partition sizes in one
-    job and numbers rows in place; no key list passes through the driver. The result is checkpointed
-    so that later reads see the same numbering.
+    job and numbers rows in place; no key list passes through the driver. Rows are sorted within
+    their partition first, so a recomputed partition gets the same numbers, and the result is
+    checkpointed so that later reads see one numbering.
     """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().sortWithinPartitions(key)
     numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
     schema = StructType([StructField(key, distinct.schema[key].dataType, False), StructField(id_col, LongType(), False)])
     table = keys.sparkSession.createDataFrame(numbered, schema)
