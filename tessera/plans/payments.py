@@ -73,6 +73,18 @@ def flag_metrics(payments: DataFrame) -> DataFrame:
     )
 
 
+def destination_shares(payments: DataFrame) -> DataFrame:
+    """Per destination account: payments and frauds received, and their shares of all payments and
+    of all frauds (null when there is no fraud at all). The totals are two scalars of one aggregate."""
+    per = payments.groupBy("nameDest").agg(F.count(F.lit(1)).alias("n_payments"),
+                                           F.count(F.when(F.col("isFraud") == 1, 1)).alias("n_fraud"))
+    totals = payments.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("isFraud") == 1, 1)).alias("f")).first()
+    fraud_total = F.lit(totals.f).cast("double") if totals.f else F.lit(None).cast("double")
+    return per.select("nameDest", "n_payments", "n_fraud",
+                      (F.col("n_payments") / F.lit(float(totals.n))).alias("payment_share"),
+                      (F.col("n_fraud") / fraud_total).alias("fraud_share"))
+
+
 def holdout(df: DataFrame, seed: int, test_share: float) -> DataFrame:
     """Adds ``is_test`` from a hash of the row's content and the seed."""
     u = unit_interval(seed, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
@@ -171,6 +183,10 @@ def flagged_fraud_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_metrics(_payments(spark, data_dir))
 
 
+def fraud_destination_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return destination_shares(_payments(spark, data_dir))
+
+
 def fraud_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_logistic(_payments(spark, data_dir), work_path(spark, "fraud_logistic", input_tag(data_dir), "model"))
 
@@ -203,3 +219,11 @@ SELECT count(*) AS n,
        + (1 - isFraud) * ln(1 - least(greatest(CAST(isFlaggedFraud AS DOUBLE), 1e-7), 1 - 1e-7))) AS log_loss
 FROM payments
 """
+
+FRAUD_DESTINATION_SHARE_SQL = """
+WITH t AS (SELECT count(*) AS n, count(*) FILTER (WHERE isFraud = 1) AS f FROM payments)
+SELECT nameDest, count(*) AS n_payments, count(*) FILTER (WHERE isFraud = 1) AS n_fraud,
+       count(*) / any_value(t.n) AS payment_share,
+       CASE WHEN any_value(t.f) > 0 THEN (count(*) FILTER (WHERE isFraud = 1)) / any_value(t.f) END AS fraud_share
+FROM payments, t GROUP BY nameDest
+"""

@@ -2,7 +2,8 @@
 
 Scores rank states and cities by the Euclidean norm of their per-pollutant mean concentrations, per
 year; peak readings convert units to micrograms per cubic meter first. Every job is one scan with
-partial aggregation; the per-year winners are found by joining back a small table of maxima.
+partial aggregation; the per-year winners come from a rank with a partial group limit before the
+shuffle, so only local leaders travel.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ def _year() -> F.Column:
     return F.year("date_local").alias("year")
 
 
-def place_scores(readings: DataFrame, place: str) -> DataFrame:
-    """Per (place, year): L2 norm of per-pollutant means, pollutants with a mean, and row count."""
+def place_scores(readings: DataFrame, place: str | list[str]) -> DataFrame:
+    """Per (place, year): L2 norm of per-pollutant means, pollutants with a mean, and row count.
+
+    ``place`` is one column or a list of columns (such as state and city).
+    """
+    keys = [place] if isinstance(place, str) else list(place)
     means = (
-        readings.groupBy(place, _year(), "parameter_name")
+        readings.groupBy(*keys, _year(), "parameter_name")
         .agg(F.avg("arithmetic_mean").alias("mean_value"), F.count(F.lit(1)).alias("n_rows"))
     )
-    return means.groupBy(place, "year").agg(
+    return means.groupBy(*keys, "year").agg(
         l2_norm(F.col("mean_value")).alias("score"),
         F.count("mean_value").alias("n_pollutants"),
         F.sum("n_rows").alias("n_rows"),
@@ -151,6 +156,12 @@ def pollution_top_method(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_methods(_readings(spark, data_dir))
 
 
+def pollution_city_state_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pollution score of every (state, city, year): namesake cities in different states stay apart."""
+    return place_scores(_readings(spark, data_dir), ["state_name", "city_name"]).select(
+        "state_name", "city_name", "year", "score", "n_pollutants", "n_rows")
+
+
 def pollutant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with molar mass, unit code and converted concentration."""
     return with_concentration(_readings(spark, data_dir)).select(
@@ -181,6 +192,10 @@ scores AS (
   FROM means GROUP BY ALL)
 """
 
+POLLUTION_CITY_STATE_SCORES_SQL = _SCORES_CTE.format(place="state_name, city_name") + """
+SELECT state_name, city_name, year, score, n_pollutants, n_rows FROM scores
+"""
+
 _TOP_PLACE_SQL = _SCORES_CTE + """,
 cmp AS (SELECT *, CAST(printf('%.8e', score) AS DOUBLE) AS c FROM scores)
 SELECT year, {place}, score FROM cmp
