@@ -28,12 +28,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points from a node to its component's smallest node."""
+    """True when every edge points from a node to its component's smallest node (one Spark job)."""
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     heads = oriented.select(F.col("u").alias("v")).distinct()
-    chained = oriented.join(heads, on="v", how="left_semi").limit(1).count()
-    multi = oriented.groupBy("u").agg(F.count_distinct("v").alias("k")).where(F.col("k") > 1).limit(1).count()
-    return chained == 0 and multi == 0
+    chained = oriented.join(heads, on="v", how="left_semi").select(F.lit(1).alias("bad")).limit(1)
+    multi = (oriented.groupBy("u").agg(F.count_distinct("v").alias("k")).where(F.col("k") > 1)
+             .select(F.lit(1).alias("bad")).limit(1))
+    return chained.unionByName(multi).limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
