@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tessera.operators.components import connected_components
 from tessera.session import work_root
 
-SUBDIVISIONS = 4
+SUBDIVISIONS = 4  # sub-cells per cell side, and fine boxes per sub-cell side
 _REACH = 2  # cells of side just under eps/sqrt(2): neighbours lie within two cells in each direction
 
 
@@ -63,13 +63,18 @@ def _neighbour_cells(cx: Column, cy: Column) -> Column:
 
 
 def _sites(points: DataFrame, id_col: str, x: str, y: str, eps: float) -> DataFrame:
-    """Weighted distinct coordinates with their smallest id, cell and sub-cell."""
-    side = eps / math.sqrt(2.0) * (1 - 1e-7) / SUBDIVISIONS
+    """Weighted distinct coordinates with their smallest id, cell, sub-cell and fine box.
+
+    Coordinates are quantised once at the finest level; coarser levels are integer divisions of
+    it, so fine boxes nest in sub-cells and sub-cells in cells exactly.
+    """
+    side = eps / math.sqrt(2.0) * (1 - 1e-7) / (SUBDIVISIONS * SUBDIVISIONS)
     sites = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(
         F.count(F.lit(1)).alias("w"), F.min(id_col).alias("site_id"))
-    sx, sy = F.floor(F.col("x") / side), F.floor(F.col("y") / side)
-    return sites.withColumns({"sx": sx, "sy": sy}).withColumns({
-        "cx": F.floor(F.col("sx") / SUBDIVISIONS), "cy": F.floor(F.col("sy") / SUBDIVISIONS)})
+    fx, fy = F.floor(F.col("x") / side), F.floor(F.col("y") / side)
+    sites = sites.withColumns({"fx": fx, "fy": fy})
+    sites = sites.withColumns({"sx": F.floor(F.col("fx") / SUBDIVISIONS), "sy": F.floor(F.col("fy") / SUBDIVISIONS)})
+    return sites.withColumns({"cx": F.floor(F.col("sx") / SUBDIVISIONS), "cy": F.floor(F.col("sy") / SUBDIVISIONS)})
 
 
 def _sub_boxes(sites: DataFrame) -> DataFrame:
@@ -80,6 +85,27 @@ def _sub_boxes(sites: DataFrame) -> DataFrame:
         .alias("box"))
 
 
+def _fine_boxes(sites: DataFrame) -> DataFrame:
+    """Per fine box: its sub-cell, total weight and the bounding box of its sites."""
+    return sites.groupBy("sx", "sy", "fx", "fy").agg(
+        F.sum("w").alias("fw"),
+        F.struct(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+        .alias("fbox"))
+
+
+def _refine(open_pairs: DataFrame, sites: DataFrame, eps2: float) -> tuple[DataFrame, DataFrame]:
+    """Split (site, sub-cell) pairs that straddle eps into the sub-cell's fine boxes.
+
+    Returns (sure, open): fine boxes wholly within eps of the site (with their weight), and pairs
+    of site and fine box that still straddle eps, to be checked point by point.
+    """
+    fine = _fine_boxes(sites).withColumnsRenamed({"sx": "bsx", "sy": "bsy"})
+    pairs = open_pairs.join(fine, on=["bsx", "bsy"])
+    dmin, dmax = _box_distances(F.col("x"), F.col("y"), "fbox")
+    pairs = pairs.withColumns({"fsure": dmax <= eps2, "fopen": (dmin <= eps2) & (dmax > eps2)})
+    return pairs.where(F.col("fsure")), pairs.where(F.col("fopen"))
+
+
 def _near_boxes(sites: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each site joined to every box in its 5 x 5 cell neighbourhood."""
     probe = sites.select("*", F.explode(_neighbour_cells(F.col("cx"), F.col("cy"))).alias("n")) \
@@ -102,18 +128,22 @@ def core_sites(sites: DataFrame, eps: float, min_samples: int) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("full"), F.col("sw"))), F.lit(0)).alias("sure"),
         F.coalesce(F.sum(F.when(F.col("open"), F.col("sw"))), F.lit(0)).alias("maybe"))
     undecided = bounds.where((F.col("sure") < min_samples) & (F.col("sure") + F.col("maybe") >= min_samples))
-    # Expand only boundary boxes of undecided sites into the sites they hold.
-    expand = (pairs.where(F.col("open")).join(undecided.select("site_id"), on="site_id", how="left_semi")
-              .select("site_id", "x", "y", "bsx", "bsy"))
-    others = sites.select(F.col("sx").alias("bsx"), F.col("sy").alias("bsy"), F.col("x").alias("ox"),
-                          F.col("y").alias("oy"), F.col("w").alias("ow"))
+    # Undecided sites: refine their straddling sub-cells into fine boxes, then check the sites of
+    # the fine boxes that still straddle eps.
+    straddling = (pairs.where(F.col("open")).join(undecided.select("site_id"), on="site_id", how="left_semi")
+                  .select("site_id", "x", "y", "bsx", "bsy"))
+    fine_sure, fine_open = _refine(straddling, sites, eps2)
+    others = sites.select(F.col("fx"), F.col("fy"), F.col("x").alias("ox"), F.col("y").alias("oy"),
+                          F.col("w").alias("ow"))
     dx, dy = F.col("x") - F.col("ox"), F.col("y") - F.col("oy")
-    extra = (expand.join(others, on=["bsx", "bsy"]).where(dx * dx + dy * dy <= eps2)
-             .groupBy("site_id").agg(F.sum("ow").alias("extra")))
+    checked = (fine_open.select("site_id", "x", "y", "fx", "fy").join(others, on=["fx", "fy"])
+               .where(dx * dx + dy * dy <= eps2).select("site_id", F.col("ow").alias("extra")))
+    extra = fine_sure.select("site_id", F.col("fw").alias("extra")).unionByName(checked) \
+        .groupBy("site_id").agg(F.sum("extra").alias("extra"))
     counted = (bounds.join(extra, on="site_id", how="left")
                .select("site_id", ((F.col("sure") + F.coalesce(F.col("extra"), F.lit(0))) >= min_samples).alias("core")))
     sparse = sparse.join(counted, on="site_id", how="left").withColumn("core", F.coalesce(F.col("core"), F.lit(False)))
-    cols = ["site_id", "x", "y", "w", "sx", "sy", "cx", "cy", "core"]
+    cols = ["site_id", "x", "y", "w", "fx", "fy", "sx", "sy", "cx", "cy", "core"]
     return dense.select(*cols).unionByName(sparse.select(*cols))
 
 
@@ -181,12 +211,16 @@ def _border_clusters(sites: DataFrame, cores: DataFrame, eps2: float) -> DataFra
     candidates = candidates.withColumns({"sure": dmax <= eps2, "open": (dmin <= eps2) & (dmax > eps2)})
     sure = candidates.where(F.col("sure")).groupBy("site_id").agg(F.min("cluster").alias("best"))
     open_rows = (candidates.where(F.col("open")).join(sure, on="site_id", how="left")
-                 .where(F.col("best").isNull() | (F.col("cluster") < F.col("best"))))
-    pts = cores.select(F.col("sx").alias("bsx"), F.col("sy").alias("bsy"), F.col("x").alias("ox"), F.col("y").alias("oy"))
+                 .where(F.col("best").isNull() | (F.col("cluster") < F.col("best")))
+                 .select("site_id", "x", "y", "bsx", "bsy", "cluster"))
+    fine_sure, fine_open = _refine(open_rows, cores, eps2)
+    pts = cores.select("fx", "fy", F.col("x").alias("ox"), F.col("y").alias("oy"))
     dx, dy = F.col("x") - F.col("ox"), F.col("y") - F.col("oy")
-    checked = (open_rows.join(pts, on=["bsx", "bsy"]).where(dx * dx + dy * dy <= eps2)
-               .groupBy("site_id").agg(F.min("cluster").alias("best")))
-    return sure.unionByName(checked).groupBy("site_id").agg(F.min("best").alias("cluster"))
+    checked = (fine_open.select("site_id", "x", "y", "fx", "fy", "cluster").join(pts, on=["fx", "fy"])
+               .where(dx * dx + dy * dy <= eps2).select("site_id", "cluster"))
+    found = fine_sure.select("site_id", "cluster").unionByName(checked) \
+        .select("site_id", F.col("cluster").alias("best"))
+    return sure.unionByName(found).groupBy("site_id").agg(F.min("best").alias("cluster"))
 
 
 def dbscan_sites(points: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:

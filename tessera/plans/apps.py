@@ -16,7 +16,9 @@ from tessera.operators.latest import merge_latest
 from tessera.operators.ranking import top_rows_per_group
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
-from tessera.sources.tables import read_table, write_and_read, write_table
+from tessera.sources.schemas import APPS_SCHEMA
+from tessera.sources.tables import read_table, table_path, write_and_read, write_table
+from tessera.streaming.upsert import run_upserts
 
 COMPLETE_COLUMNS = ["published", "size_kb", "name", "category", "price", "aggregateRating", "numDownloadsMin"]
 
@@ -145,9 +147,10 @@ def apps_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apps_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current table built from every crawl in ``data_dir`` in one load, written and returned."""
-    out = work_path(spark, "apps_latest_crawl", input_tag(data_dir))
-    return write_and_read(latest_crawls(None, _apps(spark, data_dir)), out)
+    """Merge crawl files not merged yet into the current app table and return the table."""
+    source = table_path(data_dir, "apps")
+    base = work_path(spark, "apps_latest_crawl", input_tag(source), "v1")
+    return run_upserts(spark, source, APPS_SCHEMA, latest_crawls, f"{base}/table", f"{base}/checkpoint")
 
 
 # DuckDB SQL over the same tables, stating what the queries above return.

@@ -23,7 +23,9 @@ from tessera.operators import metrics
 from tessera.operators.latest import merge_latest
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
-from tessera.sources.tables import read_table, write_and_read, write_table
+from tessera.sources.schemas import NEWS_SCHEMA
+from tessera.sources.tables import read_table, table_path, write_and_read, write_table
+from tessera.streaming.upsert import run_upserts
 
 CLEAN_REQUIRED = ["time", "assetName", "headline", "urgency", "subjects", "audiences", "relevance",
                   "sentimentNegative", "sentimentNeutral", "sentimentPositive"]
@@ -270,8 +272,10 @@ def news_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_latest_take(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_path(spark, "news_latest_take", input_tag(data_dir))
-    return write_and_read(latest_takes(None, _news(spark, data_dir)), out)
+    """Merge news files not merged yet into the current story table and return the table."""
+    source = table_path(data_dir, "news")
+    base = work_path(spark, "news_latest_take", input_tag(source), "v1")
+    return run_upserts(spark, source, NEWS_SCHEMA, latest_takes, f"{base}/table", f"{base}/checkpoint")
 
 
 def news_tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

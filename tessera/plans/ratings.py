@@ -18,7 +18,9 @@ from tessera.operators.indexing import dense_ids
 from tessera.operators.latest import merge_latest
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
-from tessera.sources.tables import read_table, write_and_read
+from tessera.sources.schemas import RATINGS_SCHEMA
+from tessera.sources.tables import read_table, table_path
+from tessera.streaming.upsert import run_upserts
 
 ITERATIONS = [5, 10, 15]
 PENALTIES = [0.1, 0.05, 0.01]
@@ -90,8 +92,10 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_path(spark, "ratings_latest", input_tag(data_dir))
-    return write_and_read(latest_ratings(None, _ratings(spark, data_dir)), out)
+    """Merge rating files not merged yet into the current ratings table and return the table."""
+    source = table_path(data_dir, "ratings")
+    base = work_path(spark, "ratings_latest", input_tag(source), "v1")
+    return run_upserts(spark, source, RATINGS_SCHEMA, latest_ratings, f"{base}/table", f"{base}/checkpoint")
 
 
 def rating_cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

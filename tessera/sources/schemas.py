@@ -64,3 +64,5 @@ NEWS_SCHEMA = columns(
     "bodySize int, assetCodes string, assetName string, relevance double, sentimentClass int, "
     "sentimentNegative double, sentimentNeutral double, sentimentPositive double"
 )
+
+RATINGS_SCHEMA = columns("userid bigint, movieid bigint, rating double, rated_at timestamp_ntz")

@@ -40,3 +40,23 @@ def test_arrival_in_parts_and_restart(spark, data_root, tmp_path):
     assert run() == whole
     batch = normalize([tuple(r) for r in jobs.payments_hourly(df).collect()])
     assert whole == batch and len(part) < len(whole)
+
+
+def test_upsert_merges_new_files_once(spark, data_root, tmp_path):
+    from tessera.plans.ratings import latest_ratings
+    from tessera.sources.schemas import RATINGS_SCHEMA
+    from tessera.streaming.upsert import run_upserts
+
+    df = spark.read.parquet(f"{data_root}/odd/ratings.parquet")
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def run():
+        out = run_upserts(spark, src, RATINGS_SCHEMA, latest_ratings, table, ckpt)
+        return normalize([tuple(r) for r in out.collect()])
+
+    df.where("userid % 3 = 0").write.parquet(src)
+    run()
+    df.where("userid % 3 <> 0 OR userid IS NULL").write.mode("append").parquet(src)
+    merged = run()
+    assert run() == merged
+    assert merged == normalize([tuple(r) for r in latest_ratings(None, df).collect()])
