@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.dbscan import dbscan
-from tessera.session import work_root
-from tessera.sources.tables import read_table
+from tessera.session import work_path, work_root
+from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read
 
 EPS = 0.0001
 MIN_SAMPLES = 200
@@ -86,22 +86,34 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alerts")
 
 
+def stored_point_labels(spark: SparkSession, data_dir: str, eps: float = EPS,
+                        min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The point labels as a stored table, computed once per input state and parameter set.
+
+    The hotspot reports all read this table. It is keyed by a fingerprint of the alert files, so
+    new or changed files lead to a fresh clustering.
+    """
+    source = table_path(data_dir, "alerts")
+    path = work_path(spark, "alert_point_labels", fingerprint(spark, source), f"eps={eps}_min={min_samples}")
+    if is_committed(spark, path):
+        return spark.read.parquet(path)
+    return write_and_read(point_labels(_alerts(spark, data_dir), eps, min_samples), path)
+
+
 def alert_point_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return point_labels(_alerts(spark, data_dir))
+    return stored_point_labels(spark, data_dir)
 
 
 def alert_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return role_counts(point_labels(_alerts(spark, data_dir)))
+    return role_counts(stored_point_labels(spark, data_dir))
 
 
 def accident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    alerts = _alerts(spark, data_dir)
-    return hotspots(alerts, point_labels(alerts))
+    return hotspots(_alerts(spark, data_dir), stored_point_labels(spark, data_dir))
 
 
 def hotspot_list_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    alerts = _alerts(spark, data_dir)
-    return list_page(hotspots(alerts, point_labels(alerts)))
+    return list_page(hotspots(_alerts(spark, data_dir), stored_point_labels(spark, data_dir)))
 
 
 def alerts_ward_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +121,4 @@ def alerts_ward_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_hotspot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    alerts = _alerts(spark, data_dir)
-    return hotspot_hours(alerts, point_labels(alerts))
+    return hotspot_hours(_alerts(spark, data_dir), stored_point_labels(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,3 +32,27 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write ``df`` and return the written table, so later steps read the stored result."""
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short tag of the files under ``path`` (names, sizes, modification times).
+
+    Stored results derived from ``path`` are keyed by it, so changed input is never served from a
+    result computed on older files.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a table was completely written at ``path`` (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

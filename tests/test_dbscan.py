@@ -135,3 +135,16 @@ def test_dense_region_over_many_cells(spark):
     pts = [(i, rnd.uniform(0, 6), rnd.uniform(0, 6)) for i in range(2500)]
     pts += [(5000 + i, 20 + rnd.uniform(0, 2), rnd.uniform(0, 0.5)) for i in range(40)]
     assert _run(spark, pts, 0.3, 6) == brute_force(pts, 0.3, 6)
+
+
+def test_stored_labels_follow_input_changes(spark, data_root, tmp_path):
+    from tessera.plans import alerts
+    src = spark.read.parquet(f"{data_root}/sf0.001/alerts.parquet")
+    folder = str(tmp_path / "data")
+    src.write.parquet(f"{folder}/alerts.parquet")
+    first = sorted(tuple(r) for r in alerts.stored_point_labels(spark, folder, eps=0.0005, min_samples=5).collect())
+    again = sorted(tuple(r) for r in alerts.stored_point_labels(spark, folder, eps=0.0005, min_samples=5).collect())
+    assert first == again
+    extra = alerts.located(src).limit(3).withColumn("alert_id", F.col("alert_id") + 10 ** 9)
+    extra.write.mode("append").parquet(f"{folder}/alerts.parquet")
+    assert alerts.stored_point_labels(spark, folder, eps=0.0005, min_samples=5).count() == len(first) + 3
