@@ -122,3 +122,52 @@ def alerts_ward_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_hotspot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspot_hours(_alerts(spark, data_dir), stored_point_labels(spark, data_dir))
+
+
+# DuckDB SQL over the same tables, stating what the clustering queries return: every pair of
+# located alerts within eps, cores by neighbour count, clusters by min-label propagation over core
+# links, and border points by their smallest adjacent cluster. Quadratic, for small tables.
+_CLUSTER_CTE = """
+WITH RECURSIVE
+pts AS (
+  SELECT alert_id AS id, deviceCode_location_latitude AS x, deviceCode_location_longitude AS y FROM alerts
+  WHERE deviceCode_location_latitude IS NOT NULL AND deviceCode_location_longitude IS NOT NULL),
+nb AS (
+  SELECT a.id AS a, b.id AS b FROM pts AS a JOIN pts AS b
+    ON b.x BETWEEN a.x - 0.0001 AND a.x + 0.0001
+   AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 0.0001 * 0.0001),
+core AS (SELECT a AS id FROM nb GROUP BY a HAVING count(*) >= 200),
+core_links AS (SELECT nb.a, nb.b FROM nb SEMI JOIN core AS c1 ON nb.a = c1.id SEMI JOIN core AS c2 ON nb.b = c2.id),
+lab(id, l) USING KEY (id) AS (
+  SELECT id, id FROM core
+  UNION
+  SELECT core_links.b, min(lab.l) FROM lab JOIN core_links ON lab.id = core_links.a
+  JOIN recurring.lab AS cur ON cur.id = core_links.b
+  GROUP BY core_links.b HAVING min(lab.l) < any_value(cur.l)),
+border AS (
+  SELECT nb.a AS id, min(lab.l) AS l FROM nb JOIN lab ON lab.id = nb.b
+  WHERE nb.a NOT IN (SELECT id FROM core) GROUP BY nb.a),
+labels AS (
+  SELECT p.id AS alert_id, coalesce(lab.l, border.l, -1) AS cluster,
+         CASE WHEN lab.id IS NOT NULL THEN 'core' WHEN border.id IS NOT NULL THEN 'border' ELSE 'noise' END AS role
+  FROM pts AS p LEFT JOIN lab ON lab.id = p.id LEFT JOIN border ON border.id = p.id),
+spots AS (
+  SELECT cluster AS cluster_id, min(alert_id) AS alert_id, count(*) AS n_points
+  FROM labels WHERE cluster >= 0 GROUP BY cluster),
+reps AS (
+  SELECT s.cluster_id, s.alert_id, a.deviceCode_location_latitude AS latitude,
+         a.deviceCode_location_longitude AS longitude, s.n_points,
+         (SELECT count(*) FROM spots) AS n_clusters
+  FROM spots AS s JOIN alerts AS a ON a.alert_id = s.alert_id)
+"""
+
+ALERT_POINT_LABELS_SQL = _CLUSTER_CTE + "SELECT alert_id, CAST(cluster AS BIGINT) AS cluster, role FROM labels"
+ALERT_ROLE_COUNTS_SQL = _CLUSTER_CTE + """
+SELECT r.role, count(l.role) AS n FROM (VALUES ('core'), ('border'), ('noise')) AS r(role)
+LEFT JOIN labels AS l ON l.role = r.role GROUP BY r.role
+"""
+ACCIDENT_HOTSPOTS_SQL = _CLUSTER_CTE + "SELECT * FROM reps"
+HOTSPOT_LIST_PAGE_SQL = _CLUSTER_CTE + """
+SELECT CAST(position AS INTEGER) AS position, cluster_id, alert_id, latitude, longitude
+FROM (SELECT row_number() OVER (ORDER BY cluster_id) AS position, * FROM reps) WHERE position BETWEEN 2 AND 40
+"""

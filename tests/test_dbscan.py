@@ -148,3 +148,15 @@ def test_stored_labels_follow_input_changes(spark, data_root, tmp_path):
     extra = alerts.located(src).limit(3).withColumn("alert_id", F.col("alert_id") + 10 ** 9)
     extra.write.mode("append").parquet(f"{folder}/alerts.parquet")
     assert alerts.stored_point_labels(spark, folder, eps=0.0005, min_samples=5).count() == len(first) + 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hotspot_queries_match_sql(spark, data_root, folder):
+    from tessera.plans import alerts
+    from tests.compare import assert_same
+    data_dir = f"{data_root}/{folder}"
+    for job, sql in [(alerts.alert_point_labels, alerts.ALERT_POINT_LABELS_SQL),
+                     (alerts.alert_role_counts, alerts.ALERT_ROLE_COUNTS_SQL),
+                     (alerts.accident_hotspots, alerts.ACCIDENT_HOTSPOTS_SQL),
+                     (alerts.hotspot_list_page, alerts.HOTSPOT_LIST_PAGE_SQL)]:
+        assert_same(job(spark, data_dir), data_dir, sql)
