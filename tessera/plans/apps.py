@@ -197,3 +197,14 @@ SELECT year, month, packageName, name, numDownloadsMin, price, revenue FROM rev
 WHERE revenue = (SELECT max(revenue) FROM rev AS b WHERE b.year = rev.year AND b.month = rev.month)
   AND revenue <> 0
 """
+
+APPS_LATEST_CRAWL_SQL = """
+WITH c AS (SELECT *, try_strptime(dateCrawled, '%Y-%m-%d')::DATE AS crawled FROM apps),
+kept AS (
+  SELECT packageName, count(*) AS n_crawls,
+         arg_max({'crawled': crawled, 'price': price, 'aggregateRating': aggregateRating, 'numDownloadsMin': numDownloadsMin}, (crawled IS NOT NULL, crawled, crawled IS NOT NULL, crawled, price IS NOT NULL, price, aggregateRating IS NOT NULL, aggregateRating, numDownloadsMin IS NOT NULL, numDownloadsMin)) AS r
+  FROM c GROUP BY packageName)
+SELECT packageName, r.crawled AS crawled, n_crawls, r.price AS price, r.aggregateRating AS aggregateRating,
+       r.numDownloadsMin AS numDownloadsMin
+FROM kept
+"""

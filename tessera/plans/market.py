@@ -384,3 +384,11 @@ SELECT c.sourceId, c.takeSequence, c.time, c.assetName, c.day,
        pv AS past_volume, po AS past_open, pc AS past_close
 FROM clean AS c JOIN w USING (assetName, day) WHERE n_fwd >= 5
 """
+
+NEWS_LATEST_TAKE_SQL = """
+WITH kept AS (
+  SELECT sourceId, count(*) AS n_rows,
+         arg_max({'takeSequence': takeSequence, 'time': time, 'headline': headline}, (takeSequence IS NOT NULL, takeSequence, time IS NOT NULL, time, takeSequence IS NOT NULL, takeSequence, time IS NOT NULL, time, headline IS NOT NULL, headline)) AS r
+  FROM news GROUP BY sourceId)
+SELECT sourceId, r.takeSequence AS takeSequence, r.time AS time, r.headline AS headline, n_rows FROM kept
+"""

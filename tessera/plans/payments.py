@@ -227,3 +227,17 @@ SELECT nameDest, count(*) AS n_payments, count(*) FILTER (WHERE isFraud = 1) AS
        CASE WHEN any_value(t.f) > 0 THEN (count(*) FILTER (WHERE isFraud = 1)) / any_value(t.f) END AS fraud_share
 FROM payments, t GROUP BY nameDest
 """
+
+PAYMENT_FEATURES_SQL = """
+WITH c AS (
+  SELECT * FROM payments
+  WHERE isFraud IS NOT NULL AND type IS NOT NULL AND amount IS NOT NULL AND oldbalanceOrg IS NOT NULL
+    AND newbalanceOrig IS NOT NULL AND oldbalanceDest IS NOT NULL AND newbalanceDest IS NOT NULL),
+ix AS (SELECT type, row_number() OVER (ORDER BY count(*) DESC, type) - 1.0 AS t FROM c GROUP BY type),
+v AS (
+  SELECT CAST(isFraud AS DOUBLE) AS label,
+         [CAST(t AS DOUBLE), amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest] AS f
+  FROM c JOIN ix USING (type)),
+n AS (SELECT label, f, sqrt(list_sum(list_transform(f, x -> x * x))) AS norm FROM v)
+SELECT label, CASE WHEN norm = 0 THEN f ELSE list_transform(f, x -> x / norm) END AS features FROM n
+"""

@@ -246,3 +246,19 @@ WITH c AS (
   FROM readings WHERE method_name IS NOT NULL GROUP BY ALL)
 SELECT year, method_name, n FROM c WHERE n = (SELECT max(n) FROM c AS m WHERE m.year = c.year)
 """
+
+READINGS_INGEST_SQL = """
+WITH valid AS (
+  SELECT * FROM readings
+  WHERE NOT (coalesce(date_of_last_change < date_local, false)
+             OR coalesce(NOT (latitude BETWEEN -90.0 AND 90.0), false)
+             OR coalesce(NOT (longitude BETWEEN -180.0 AND 180.0), false))),
+kept AS (
+  SELECT state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration,
+         arg_max({'arithmetic_mean': arithmetic_mean, 'date_of_last_change': date_of_last_change, 'parameter_name': parameter_name, 'units_of_measure': units_of_measure, 'method_name': method_name, 'state_name': state_name, 'city_name': city_name},
+                 (date_of_last_change IS NOT NULL, date_of_last_change, arithmetic_mean IS NOT NULL, arithmetic_mean, arithmetic_mean IS NOT NULL, arithmetic_mean, date_of_last_change IS NOT NULL, date_of_last_change, parameter_name IS NOT NULL, parameter_name, units_of_measure IS NOT NULL, units_of_measure, method_name IS NOT NULL, method_name, state_name IS NOT NULL, state_name, city_name IS NOT NULL, city_name)) AS r
+  FROM valid GROUP BY ALL)
+SELECT state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration,
+       r.arithmetic_mean AS arithmetic_mean, r.date_of_last_change AS date_of_last_change, r.parameter_name AS parameter_name, r.units_of_measure AS units_of_measure, r.method_name AS method_name, r.state_name AS state_name, r.city_name AS city_name
+FROM kept
+"""

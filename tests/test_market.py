@@ -14,6 +14,7 @@ ORACLES = [
     (market.news_tag_vocabulary, market.NEWS_TAG_VOCABULARY_SQL),
     (market.news_tag_width, market.NEWS_TAG_WIDTH_SQL),
     (market.news_price_windows, market.NEWS_PRICE_WINDOWS_SQL),
+    (market.news_latest_take, market.NEWS_LATEST_TAKE_SQL),
 ]
 
 

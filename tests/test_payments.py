@@ -12,6 +12,7 @@ ORACLES = [
     (payments.payment_type_index, payments.PAYMENT_TYPE_INDEX_SQL),
     (payments.flagged_fraud_metrics, payments.FLAGGED_FRAUD_METRICS_SQL),
     (payments.fraud_destination_share, payments.FRAUD_DESTINATION_SHARE_SQL),
+    (payments.payment_features, payments.PAYMENT_FEATURES_SQL),
 ]
 
 

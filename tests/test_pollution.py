@@ -15,6 +15,7 @@ ORACLES = [
     (pollution.pollution_top_method, pollution.POLLUTION_TOP_METHOD_SQL),
     (pollution.pollutant_concentration, pollution.POLLUTANT_CONCENTRATION_SQL),
     (pollution.pollution_city_state_scores, pollution.POLLUTION_CITY_STATE_SCORES_SQL),
+    (pollution.readings_ingest, pollution.READINGS_INGEST_SQL),
 ]
 
 
