@@ -238,6 +238,6 @@ v AS (
   SELECT CAST(isFraud AS DOUBLE) AS label,
          [CAST(t AS DOUBLE), amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest] AS f
   FROM c JOIN ix USING (type)),
-n AS (SELECT label, f, sqrt(list_sum(list_transform(f, x -> x * x))) AS norm FROM v)
-SELECT label, CASE WHEN norm = 0 THEN f ELSE list_transform(f, x -> x / norm) END AS features FROM n
+n AS (SELECT label, f, sqrt(list_sum(list_transform(f, lambda x: x * x))) AS norm FROM v)
+SELECT label, CASE WHEN norm = 0 THEN f ELSE list_transform(f, lambda x: x / norm) END AS features FROM n
 """
