@@ -41,13 +41,59 @@ def run_to_changelog(aggregated: DataFrame, table_dir: str, checkpoint_dir: str,
         raise RuntimeError(str(query.exception()))
 
 
+def _committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _latest_rows(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
+    return (rows.groupBy(*keys).agg(latest.alias("__row"))
+            .select(*keys, *[F.col("__row")[v].alias(v) for v in values]))
+
+
 def current_table(spark: SparkSession, table_dir: str, keys: list[str], values: list[str],
                   schema: StructType) -> DataFrame:
-    """The latest emitted row per group across all batches (empty if nothing was emitted yet)."""
-    try:
-        log = spark.read.parquet(table_dir)
-    except Exception:
+    """The latest emitted row per group: the newest snapshot plus the batches after it.
+
+    Snapshots live in ``<table_dir>_snapshots/upto=<n>``; batches up to ``n`` are skipped by
+    partition pruning on ``batch_id``. Empty if nothing was emitted yet.
+    """
+    batches = _committed_numbers(spark, table_dir, "batch_id=")
+    if not batches:
         return spark.createDataFrame([], schema)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
-    return (log.groupBy(*keys).agg(latest.alias("__row"))
-            .select(*keys, *[F.col("__row")[v].alias(v) for v in values]))
+    snapshots = _committed_numbers(spark, f"{table_dir}_snapshots", "upto=")
+    log = spark.read.parquet(table_dir)
+    if not snapshots:
+        return _latest_rows(log, keys, values)
+    upto = snapshots[-1]
+    base = spark.read.parquet(f"{table_dir}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+    newer = log.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+    return _latest_rows(base.select(*keys, *values, "batch_id").unionByName(newer), keys, values)
+
+
+def compact_changelog(spark: SparkSession, table_dir: str, keys: list[str], values: list[str],
+                      schema: StructType, every: int = 20) -> None:
+    """Write a snapshot of the current table once ``every`` batches arrived since the last one.
+
+    Older batch folders stay in place (they may still be read by other readers); later reads
+    start from the snapshot.
+    """
+    batches = _committed_numbers(spark, table_dir, "batch_id=")
+    snapshots = _committed_numbers(spark, f"{table_dir}_snapshots", "upto=")
+    if not batches:
+        return
+    since = len([b for b in batches if not snapshots or b > snapshots[-1]])
+    if since >= every:
+        current_table(spark, table_dir, keys, values, schema).write.mode("overwrite") \
+            .parquet(f"{table_dir}_snapshots/upto={batches[-1]}")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tessera.session import input_tag, work_path
 from tessera.sources.schemas import ALERTS_SCHEMA, NEWS_SCHEMA, PAYMENTS_SCHEMA, READINGS_SCHEMA, columns
 from tessera.sources.tables import table_path
-from tessera.streaming.changelog import current_table, file_stream, run_to_changelog
+from tessera.streaming.changelog import compact_changelog, current_table, file_stream, run_to_changelog
 
 
 def readings_state_means(readings: DataFrame) -> DataFrame:
@@ -59,6 +59,7 @@ def run_stream_job(spark: SparkSession, job: str, source: str, schema: StructTyp
     aggregated = build(file_stream(spark, source, schema))
     base = work_path(spark, job, input_tag(source), f"plan-{aggregated.semanticHash() & 0xffffffff:08x}")
     run_to_changelog(aggregated, f"{base}/changelog", f"{base}/checkpoint")
+    compact_changelog(spark, f"{base}/changelog", keys, values, columns(out_schema))
     return current_table(spark, f"{base}/changelog", keys, values, columns(out_schema))
 
 

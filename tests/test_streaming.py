@@ -2,7 +2,7 @@ import pytest
 
 from tessera.sources.schemas import PAYMENTS_SCHEMA
 from tessera.streaming import jobs
-from tessera.streaming.changelog import current_table, file_stream, run_to_changelog
+from tessera.streaming.changelog import compact_changelog, current_table, file_stream, run_to_changelog
 from tessera.sources.schemas import columns
 from tests.compare import assert_same, normalize
 
@@ -60,3 +60,21 @@ def test_upsert_merges_new_files_once(spark, data_root, tmp_path):
     merged = run()
     assert run() == merged
     assert merged == normalize([tuple(r) for r in latest_ratings(None, df).collect()])
+
+
+def test_compaction_keeps_the_current_table(spark, data_root, tmp_path):
+    df = spark.read.parquet(f"{data_root}/odd/payments.parquet")
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    keys, values = ["step", "type"], ["n", "n_fraud", "total_amount"]
+    out_schema = columns("step int, type string, n bigint, n_fraud bigint, total_amount double")
+    for part in range(3):
+        df.where(f"step % 3 = {part}").write.mode("append").parquet(src)
+        run_to_changelog(jobs.payments_hourly(file_stream(spark, src, PAYMENTS_SCHEMA)), table, ckpt)
+    before = normalize([tuple(r) for r in current_table(spark, table, keys, values, out_schema).collect()])
+    compact_changelog(spark, table, keys, values, out_schema, every=2)
+    df.where("step % 3 = 0").write.mode("append").parquet(src)
+    run_to_changelog(jobs.payments_hourly(file_stream(spark, src, PAYMENTS_SCHEMA)), table, ckpt)
+    after = normalize([tuple(r) for r in current_table(spark, table, keys, values, out_schema).collect()])
+    both = df.unionByName(df.where("step % 3 = 0"))
+    assert after == normalize([tuple(r) for r in jobs.payments_hourly(both).collect()])
+    assert len(before) == len(after)
