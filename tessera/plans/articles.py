@@ -18,25 +18,27 @@ from tessera.functions.hashing import unit_interval
 from tessera.functions.text import tokens
 from tessera.operators import metrics
 from tessera.session import input_tag, work_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read
 
 FIELD_DIMS = {"text": 100, "title": 25, "author": 25}
 HIDDEN_LAYERS = [150, 75, 100]
 
 
-def corpus(articles: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """(id, source, field, value): every article's text, title and author, nulls kept."""
-    parts = []
-    for table, source in [(articles, "labelled"), (unlabelled, "unlabelled")]:
-        for field in FIELD_DIMS:
-            parts.append(table.select("id", F.lit(source).alias("source"), F.lit(field).alias("field"),
-                                      F.col(field).cast("string").alias("value")))
+def field_rows(table: DataFrame, source: str) -> DataFrame:
+    """(id, source, field, value) for the text, title and author of every row of one table."""
+    parts = [table.select("id", F.lit(source).alias("source"), F.lit(field).alias("field"),
+                          F.col(field).cast("string").alias("value")) for field in FIELD_DIMS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def corpus(articles: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """(id, source, field, value): every article's text, title and author, nulls kept."""
+    return field_rows(articles, "labelled").unionByName(field_rows(unlabelled, "unlabelled"))
+
+
 def tokenized(corpus_rows: DataFrame) -> DataFrame:
     """Adds ``tokens`` and ``n_tokens``."""
     return corpus_rows.withColumn("tokens", tokens(F.col("value"))).withColumn("n_tokens", F.size("tokens"))
@@ -81,33 +83,62 @@ def classifier(n_features: int, seed: int = 21, max_iter: int = 500) -> Pipeline
         featuresCol="x", labelCol="label", layers=layers, maxIter=max_iter, tol=1e-9, seed=seed, solver="l-bfgs")])
 
 
-def train_and_score(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int = 21,
-                    test_share: float = 0.25) -> tuple[DataFrame, DataFrame]:
-    """Fit embeddings and the classifier; return (holdout report, scores of unlabelled articles)."""
+def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int = 21,
+          test_share: float = 0.25) -> DataFrame:
+    """Fit and save the three embeddings and the classifier; write and return the holdout report."""
     spark = articles.sparkSession
     token_rows = tokenized(corpus(articles, unlabelled)).persist()
     try:
         models = fit_embeddings(token_rows, f"{out_dir}/embeddings", seed)
-        feats = article_vectors(embed(token_rows, models)).withColumn("x", array_to_vector("features")).persist()
+        feats = article_vectors(embed(token_rows, models)).withColumn("x", array_to_vector("features"))
+        labelled = feats.where(F.col("source") == "labelled").join(
+            articles.select("id", F.col("label").cast("double").alias("label")), on="id")
+        labelled = labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share).persist()
+        train_rows, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
+        classifier(sum(FIELD_DIMS.values()), seed).fit(train_rows).write().overwrite().save(f"{out_dir}/classifier")
+        model = PipelineModel.load(f"{out_dir}/classifier")
+        r = model.transform(test).agg(
+            F.count(F.lit(1)).alias("n_test"), metrics.accuracy(F.col("label"), F.col("prediction")).alias("accuracy"),
+            F.avg("label").alias("share1")).first()
+        n_train = train_rows.count()
+        labelled.unpersist()
     finally:
         token_rows.unpersist()
-    labelled = feats.where(F.col("source") == "labelled").join(
-        articles.select("id", F.col("label").cast("double").alias("label")), on="id")
-    labelled = labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share)
-    train, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
-    n_features = sum(FIELD_DIMS.values())
-    classifier(n_features, seed).fit(train).write().overwrite().save(f"{out_dir}/classifier")
-    model = PipelineModel.load(f"{out_dir}/classifier")
-    r = model.transform(test).agg(
-        F.count(F.lit(1)).alias("n_test"), metrics.accuracy(F.col("label"), F.col("prediction")).alias("accuracy"),
-        F.avg("label").alias("share1")).first()
     majority = None if r.share1 is None else max(r.share1, 1 - r.share1)
-    report = spark.createDataFrame([(train.count(), r.n_test, r.accuracy, majority)],
+    report = spark.createDataFrame([(n_train, r.n_test, r.accuracy, majority)],
                                    "n_train bigint, n_test bigint, accuracy double, majority_share double")
+    return write_and_read(report, f"{out_dir}/report")
+
+
+def score(unlabelled: DataFrame, out_dir: str) -> DataFrame:
+    """(id, probability, prediction) of every unlabelled article, from the saved models."""
+    token_rows = tokenized(field_rows(unlabelled, "unlabelled"))
+    models = {f: Word2VecModel.load(f"{out_dir}/embeddings/{f}") for f in FIELD_DIMS}
+    feats = article_vectors(embed(token_rows, models)).withColumn("x", array_to_vector("features"))
     p1 = vector_to_array("probability")[1]
-    scores = model.transform(feats.where(F.col("source") == "unlabelled")).select(
+    return PipelineModel.load(f"{out_dir}/classifier").transform(feats).select(
         "id", p1.alias("probability"), (p1 >= 0.5).cast("int").alias("prediction"))
-    return report, scores
+
+
+def train_and_score(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int = 21,
+                    test_share: float = 0.25) -> tuple[DataFrame, DataFrame]:
+    """Fit everything; return (holdout report, scores of unlabelled articles)."""
+    report = train(articles, unlabelled, out_dir, seed, test_share)
+    return report, score(unlabelled, out_dir)
+
+
+def trained_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the models fitted on the current article tables, fitting them if needed.
+
+    Keyed by a fingerprint of both tables, so the classifier report and the unlabelled scores come
+    from the same saved models, and changed tables lead to a fresh fit.
+    """
+    tag = (fingerprint(spark, table_path(data_dir, "articles"))
+           + fingerprint(spark, table_path(data_dir, "articles_unlabelled")))
+    out = work_path(spark, "article_models", tag)
+    if not is_committed(spark, f"{out}/report"):
+        train(*_tables(spark, data_dir), out)
+    return out
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -129,14 +160,11 @@ def article_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    report, _ = train_and_score(*_tables(spark, data_dir), work_path(spark, "article_classifier", input_tag(data_dir)))
-    return report
+    return spark.read.parquet(f"{trained_dir(spark, data_dir)}/report")
 
 
 def article_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scores = train_and_score(*_tables(spark, data_dir),
-                                work_path(spark, "article_score_unlabelled", input_tag(data_dir)))
-    return scores
+    return score(read_table(spark, data_dir, "articles_unlabelled"), trained_dir(spark, data_dir))
 
 
 # DuckDB SQL over the same tables, stating what the corpus query returns.

@@ -24,7 +24,7 @@ from tessera.operators.latest import merge_latest
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
 from tessera.sources.schemas import NEWS_SCHEMA
-from tessera.sources.tables import read_table, table_path, write_and_read, write_table
+from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read, write_table
 from tessera.streaming.upsert import run_upserts
 
 CLEAN_REQUIRED = ["time", "assetName", "headline", "urgency", "subjects", "audiences", "relevance",
@@ -189,12 +189,20 @@ def with_headline_vectors(clean: DataFrame, model: Word2VecModel) -> DataFrame:
 
 # ---- training table and forecaster ---------------------------------------------------------------
 
+def saved_headline_model(clean: DataFrame, model_dir: str) -> Word2VecModel:
+    """The headline embedding saved at ``model_dir``, fitted and saved first if it is not there."""
+    if not is_committed(clean.sparkSession, f"{model_dir}/metadata"):
+        fit_headline_embedding(clean).write().overwrite().save(model_dir)
+    return Word2VecModel.load(model_dir)
+
+
 def training_set(news: DataFrame, bars: DataFrame, model_dir: str) -> DataFrame:
-    """(sourceId, takeSequence, time, label, features) per news item with a complete forward window."""
+    """(sourceId, takeSequence, time, label, features) per news item with a complete forward window.
+
+    The headline embedding at ``model_dir`` is reused when present, fitted and saved otherwise.
+    """
     clean = clean_news(news)
-    model = fit_headline_embedding(clean)
-    model.write().overwrite().save(model_dir)
-    rows = with_headline_vectors(with_tag_ids(clean), Word2VecModel.load(model_dir))
+    rows = with_headline_vectors(with_tag_ids(clean), saved_headline_model(clean, model_dir))
     rows = rows.join(price_windows(clean, daily_bars(bars)), on=["assetName", "day"], how="inner")
     as_double = lambda c: F.transform(c, lambda x: x.cast("double"))
     features = F.concat(
@@ -297,23 +305,26 @@ def news_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "sourceId", "takeSequence", "time", "assetName", "day", *WINDOW_COLUMNS)
 
 
+def headline_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the headline embedding of the current news table is saved (keyed by its fingerprint)."""
+    return work_path(spark, "headline_embedding", fingerprint(spark, table_path(data_dir, "news")))
+
+
 def headline_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_news(_news(spark, data_dir))
-    path = work_path(spark, "headline_embeddings", input_tag(data_dir), "model")
-    fit_headline_embedding(clean).write().overwrite().save(path)
-    return with_headline_vectors(clean, Word2VecModel.load(path)).select(
+    model = saved_headline_model(clean, headline_model_dir(spark, data_dir))
+    return with_headline_vectors(clean, model).select(
         "sourceId", "takeSequence", "time", F.col("headline_vector").alias("vector"))
 
 
 def market_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_path(spark, "market_training_set", input_tag(data_dir), "headline_model")
-    return training_set(_news(spark, data_dir), _bars(spark, data_dir), path)
+    return training_set(_news(spark, data_dir), _bars(spark, data_dir), headline_model_dir(spark, data_dir))
 
 
 def market_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "market_forecast", input_tag(data_dir))
-    training = write_and_read(training_set(_news(spark, data_dir), _bars(spark, data_dir), f"{base}/headline_model"),
-                              f"{base}/training")
+    training = write_and_read(training_set(_news(spark, data_dir), _bars(spark, data_dir),
+                                           headline_model_dir(spark, data_dir)), f"{base}/training")
     return forecast(training, f"{base}/forecaster")
 
 

@@ -51,3 +51,12 @@ def test_classifier_and_scores(spark, data_root, tmp_path):
     s = scores.collect()
     assert sorted(x.id for x in s) == sorted(x.id for x in u.select("id").collect())
     assert all(0 <= x.probability <= 1 and x.prediction == int(x.probability >= 0.5) for x in s)
+
+
+def test_scores_reuse_saved_models(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    first = sorted(tuple(r) for r in articles.article_score_unlabelled(spark, data_dir).collect())
+    again = sorted(tuple(r) for r in articles.article_score_unlabelled(spark, data_dir).collect())
+    assert first == again and len(first) == spark.read.parquet(f"{data_dir}/articles_unlabelled.parquet").count()
+    report = articles.article_classifier(spark, data_dir).first()
+    assert report.n_train + report.n_test == spark.read.parquet(f"{data_dir}/articles.parquet").count()
