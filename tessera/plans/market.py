@@ -403,3 +403,31 @@ WITH kept AS (
   FROM news GROUP BY sourceId)
 SELECT sourceId, r.takeSequence AS takeSequence, r.time AS time, r.headline AS headline, n_rows FROM kept
 """
+
+_ENCODED_CTE = """,
+vocab AS (
+  SELECT field, tag, CAST(row_number() OVER (PARTITION BY field ORDER BY tag) AS INTEGER) AS tag_id
+  FROM (SELECT DISTINCT field, unnest(tags) AS tag FROM tagged)),
+widths AS (SELECT field, CAST(coalesce(max(len(tags)), 0) AS INTEGER) AS width FROM tagged GROUP BY field),
+raw_tags AS (
+  SELECT DISTINCT 'subjects' AS field, subjects AS raw FROM clean
+  UNION SELECT DISTINCT 'audiences', audiences FROM clean),
+positions AS (
+  SELECT field, raw, unnest(l) AS tag, generate_subscripts(l, 1) AS pos
+  FROM (SELECT field, raw, regexp_extract_all(raw, '''([^'']*)''', 1) AS l FROM raw_tags)),
+encoded AS (
+  SELECT r.field, r.raw,
+         list_resize(coalesce(list(v.tag_id ORDER BY p.pos) FILTER (WHERE p.pos IS NOT NULL), []::INTEGER[]),
+                     any_value(w.width), 0) AS ids
+  FROM raw_tags AS r JOIN widths AS w USING (field)
+  LEFT JOIN positions AS p ON p.field = r.field AND p.raw = r.raw
+  LEFT JOIN vocab AS v ON v.field = p.field AND v.tag = p.tag
+  GROUP BY r.field, r.raw)
+"""
+
+NEWS_TAG_ENCODING_SQL = _CLEAN_CTE + _ENCODED_CTE + """
+SELECT c.sourceId, c.takeSequence, c.time, s.ids AS subject_ids, a.ids AS audience_ids
+FROM clean AS c
+JOIN encoded AS s ON s.field = 'subjects' AND s.raw = c.subjects
+JOIN encoded AS a ON a.field = 'audiences' AND a.raw = c.audiences
+"""

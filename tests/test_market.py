@@ -15,6 +15,7 @@ ORACLES = [
     (market.news_tag_width, market.NEWS_TAG_WIDTH_SQL),
     (market.news_price_windows, market.NEWS_PRICE_WINDOWS_SQL),
     (market.news_latest_take, market.NEWS_LATEST_TAKE_SQL),
+    (market.news_tag_encoding, market.NEWS_TAG_ENCODING_SQL),
 ]
 
 
