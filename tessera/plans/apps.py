@@ -208,3 +208,9 @@ SELECT packageName, r.crawled AS crawled, n_crawls, r.price AS price, r.aggregat
        r.numDownloadsMin AS numDownloadsMin
 FROM kept
 """
+
+APPS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null, "
+    f"count(*) AS n_rows FROM apps"
+    for f in APPS_SCHEMA.fields
+)

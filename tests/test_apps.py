@@ -17,6 +17,7 @@ ORACLES = [
     (apps.app_top_revenue, apps.APP_TOP_REVENUE_SQL),
     (apps.apps_clean, apps.APPS_CLEAN_SQL),
     (apps.apps_latest_crawl, apps.APPS_LATEST_CRAWL_SQL),
+    (apps.apps_profile, apps.APPS_PROFILE_SQL),
 ]
 
 
