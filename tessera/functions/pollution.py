@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Molar masses (g/mol) of the seventeen pollutants the air-quality analysis converts from ppb Carbon,
-# keyed by parameter name exactly as the monitoring data spells it.
+# Molar masses (g/mol) of the seventeen pollutants converted from ppb Carbon, keyed by parameter
+# name exactly as the monitoring data spells it.
 MOLAR_MASSES = {
     "cis-13-Dichloropropene": 111,
     "Benzene": 78,
@@ -27,7 +27,7 @@ MOLAR_MASSES = {
     "trans-13-Dichloropropene": 113,
 }
 
-# Unit descriptions as stored, and the short codes the analysis labels them with
+# Unit descriptions as stored, and the short codes they are labelled with
 # (both microgram units are labelled 'mg/m3').
 MICROGRAMS_25C = "Micrograms/cubic meter (25 C)"
 MICROGRAMS_LC = "Micrograms/cubic meter (LC)"

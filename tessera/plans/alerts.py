@@ -1,7 +1,7 @@
 """Collision-warning alert jobs (table ``alerts``): hotspots by density clustering, ward counts.
 
-Latitude and longitude are plane coordinates in degrees. With the parameters of the source analysis
-(eps = 0.0001, min_samples = 200) a hotspot is a spot a few metres wide with hundreds of alerts.
+Latitude and longitude are plane coordinates in degrees. With the default parameters (eps = 0.0001,
+min_samples = 200) a hotspot is a spot a few metres wide with hundreds of alerts.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from tessera.operators.dbscan import dbscan
 
 
 def brute_force(points, eps, min_samples):
-    """Reference DBSCAN by the definition, quadratic in the number of points."""
+    """Brute-force DBSCAN straight from the definition, quadratic in the number of points."""
     ids = np.array([p[0] for p in points])
     xy = np.array([[p[1], p[2]] for p in points], dtype=float)
     dx = xy[:, None, 0] - xy[None, :, 0]
