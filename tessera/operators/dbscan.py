@@ -230,7 +230,9 @@ def dbscan_sites(points: DataFrame, id_col: str, x: str, y: str, eps: float, min
     """
     eps2 = eps * eps
     work_root(points.sparkSession)
-    sites = core_sites(_sites(points, id_col, x, y, eps), eps, min_samples).checkpoint()
+    # The site table feeds several branches below; materialise it so the points are read once.
+    sites = _sites(points, id_col, x, y, eps).checkpoint()
+    sites = core_sites(sites, eps, min_samples).checkpoint()
     cores = sites.where(F.col("core"))
     cores = cores.join(_cell_clusters(cores, eps2), on=["cx", "cy"]).checkpoint()
     border = _border_clusters(sites, cores, eps2)
