@@ -20,3 +20,23 @@ def dense_ids(keys: DataFrame, key: str, id_col: str) -> DataFrame:
     schema = StructType([StructField(key, distinct.schema[key].dataType, False), StructField(id_col, LongType(), False)])
     table = keys.sparkSession.createDataFrame(numbered, schema)
     return table.withColumn(id_col, F.col(id_col).cast("int")).checkpoint()
+
+
+def ordered_ids(df: DataFrame, order: list, id_col: str, group: str | None = None, start: int = 1) -> DataFrame:
+    """``df`` with ``id_col`` numbering its rows start, start + 1, ... in ``order`` (within ``group``).
+
+    A global sort (range-partitioned) followed by ``zipWithIndex`` gives every row its position; a
+    group's first position comes from a small aggregate. No group is gathered into one task, unlike
+    a window partitioned by the group. Rows should be distinct in ``order`` for a stable numbering.
+    """
+    sort_cols = ([F.col(group)] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
+    ordered = df.orderBy(*sort_cols)
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    schema = StructType(list(df.schema.fields) + [StructField("__pos", LongType(), False)])
+    table = df.sparkSession.createDataFrame(numbered, schema).checkpoint()
+    if group is None:
+        return table.withColumn(id_col, (F.col("__pos") + start).cast("int")).drop("__pos")
+    firsts = table.groupBy(group).agg(F.min("__pos").alias("__first"))
+    return (table.join(firsts, on=group)
+            .withColumn(id_col, (F.col("__pos") - F.col("__first") + start).cast("int"))
+            .drop("__pos", "__first"))

@@ -21,7 +21,8 @@ from tessera.functions.hashing import unit_interval
 from tessera.functions.text import tags, tokens
 from tessera.operators import metrics
 from tessera.operators.latest import merge_latest
-from tessera.session import input_tag, work_path
+from tessera.operators.indexing import ordered_ids
+from tessera.session import input_tag, work_path, work_root
 from tessera.sources import versioned
 from tessera.sources.schemas import NEWS_SCHEMA
 from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read, write_table
@@ -88,11 +89,11 @@ def _tag_lists(clean: DataFrame) -> DataFrame:
 def tag_vocabulary(clean: DataFrame) -> DataFrame:
     """(field, tag, tag_id): distinct tags per field numbered from 1 in code-point order (0 pads).
 
-    The numbering window runs over the distinct tags of a field, i.e. over the vocabulary only.
+    Numbered by a distributed sort, so a large vocabulary is never gathered into one task.
     """
     distinct = _tag_lists(clean).select("field", F.explode("tags").alias("tag")).distinct()
-    order = Window.partitionBy("field").orderBy("tag")
-    return distinct.withColumn("tag_id", F.row_number().over(order).cast("int"))
+    work_root(clean.sparkSession)
+    return ordered_ids(distinct, ["tag"], "tag_id", group="field", start=1)
 
 
 def tag_widths(clean: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Normalizer, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import l2_normalize
 from tessera.functions.hashing import unit_interval
 from tessera.operators import metrics
-from tessera.session import input_tag, work_path
+from tessera.operators.indexing import ordered_ids
+from tessera.session import input_tag, work_path, work_root
 from tessera.sources.tables import read_table
 
 MONEY = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
@@ -42,11 +43,12 @@ def describe_columns(payments: DataFrame) -> DataFrame:
 def type_index(rows: DataFrame) -> DataFrame:
     """(type, n, type_index): non-null types numbered from 0.0 by falling count, ties by text.
 
-    The window runs over the per-type counts only, a table with one row per distinct type.
+    The per-type counts are numbered by a distributed sort, not gathered into one task.
     """
     counts = rows.where(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("n").desc(), F.col("type").asc())
-    return counts.withColumn("type_index", (F.row_number().over(order) - 1).cast("double"))
+    work_root(rows.sparkSession)
+    numbered = ordered_ids(counts, [F.col("n").desc(), F.col("type").asc()], "position", start=0)
+    return numbered.withColumn("type_index", F.col("position").cast("double")).drop("position")
 
 
 def complete_rows(payments: DataFrame) -> DataFrame:
