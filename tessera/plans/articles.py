@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import unit_interval
 from tessera.functions.text import tokens
 from tessera.operators import metrics
-from tessera.session import input_tag, work_path
+from tessera.session import work_path
 from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read
 
 FIELD_DIMS = {"text": 100, "title": 25, "author": 25}
@@ -46,15 +46,20 @@ def tokenized(corpus_rows: DataFrame) -> DataFrame:
 
 def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterations: int = 5,
                    partitions: int | None = None) -> dict[str, Word2VecModel]:
-    """One word embedding per field, every word included; each is saved under ``model_dir/<field>``."""
-    parts = partitions or token_rows.sparkSession.sparkContext.defaultParallelism
+    """One word embedding per field, every word included; each is saved under ``model_dir/<field>``.
+
+    A field whose embedding is already saved there is loaded instead of fitted again.
+    """
+    spark = token_rows.sparkSession
+    parts = partitions or spark.sparkContext.defaultParallelism
     models = {}
     for field, dim in FIELD_DIMS.items():
-        w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="vec", seed=seed,
-                       maxIter=iterations, numPartitions=parts, stepSize=0.025)
-        w2v.fit(token_rows.where(F.col("field") == field).select("tokens")).write().overwrite() \
-            .save(f"{model_dir}/{field}")
-        models[field] = Word2VecModel.load(f"{model_dir}/{field}")
+        path = f"{model_dir}/{field}"
+        if not is_committed(spark, f"{path}/metadata"):
+            w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="vec", seed=seed,
+                           maxIter=iterations, numPartitions=parts, stepSize=0.025)
+            w2v.fit(token_rows.where(F.col("field") == field).select("tokens")).write().overwrite().save(path)
+        models[field] = Word2VecModel.load(path)
     return models
 
 
@@ -127,15 +132,18 @@ def train_and_score(articles: DataFrame, unlabelled: DataFrame, out_dir: str, se
     return report, score(unlabelled, out_dir)
 
 
-def trained_dir(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the models fitted on the current article tables, fitting them if needed.
-
-    Keyed by a fingerprint of both tables, so the classifier report and the unlabelled scores come
-    from the same saved models, and changed tables lead to a fresh fit.
-    """
+def model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the models of the current article tables are saved, keyed by a fingerprint of both
+    tables: the embeddings, classifier report and scores all come from the same saved models, and
+    changed tables lead to a fresh fit."""
     tag = (fingerprint(spark, table_path(data_dir, "articles"))
            + fingerprint(spark, table_path(data_dir, "articles_unlabelled")))
-    out = work_path(spark, "article_models", tag)
+    return work_path(spark, "article_models", tag)
+
+
+def trained_dir(spark: SparkSession, data_dir: str) -> str:
+    """The model folder of the current article tables, with the classifier fitted if needed."""
+    out = model_dir(spark, data_dir)
     if not is_committed(spark, f"{out}/report"):
         train(*_tables(spark, data_dir), out)
     return out
@@ -154,8 +162,9 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's vector per field, from the embeddings the classifier also uses."""
     token_rows = tokenized(corpus(*_tables(spark, data_dir)))
-    models = fit_embeddings(token_rows, work_path(spark, "article_embeddings", input_tag(data_dir)))
+    models = fit_embeddings(token_rows, f"{model_dir(spark, data_dir)}/embeddings")
     return embed(token_rows, models).select("id", "field", "vector")
 
 
