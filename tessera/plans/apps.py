@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import parse_german_date
-from tessera.functions.sizes import parse_size_kb
+from tessera.functions.dates import parse_german_date, parse_german_date_compat
+from tessera.functions.sizes import parse_size_kb, parse_size_kb_compat
 from tessera.operators.latest import merge_latest
 from tessera.operators.ranking import top_rows_per_group
 from tessera.session import input_tag, work_path
@@ -23,25 +23,26 @@ from tessera.streaming.upsert import run_upserts
 COMPLETE_COLUMNS = ["published", "size_kb", "name", "category", "price", "aggregateRating", "numDownloadsMin"]
 
 
-def parse_catalogue(apps: DataFrame) -> DataFrame:
-    """Adds ``published`` (date) and ``size_kb`` (double)."""
+def parse_catalogue(apps: DataFrame, compat: bool = False) -> DataFrame:
+    """Adds ``published`` (date) and ``size_kb`` (double); ``compat=True`` uses the older parsers."""
+    dates, sizes = (parse_german_date_compat, parse_size_kb_compat) if compat else (parse_german_date, parse_size_kb)
     return apps.withColumns({
-        "published": parse_german_date(F.col("datePublished")),
-        "size_kb": parse_size_kb(F.col("fileSize")),
+        "published": dates(F.col("datePublished")),
+        "size_kb": sizes(F.col("fileSize")),
     })
 
 
-def dated(apps: DataFrame) -> DataFrame:
+def dated(apps: DataFrame, compat: bool = False) -> DataFrame:
     """Rows with a parsed publication date, with its year and month."""
     return (
-        parse_catalogue(apps).where(F.col("published").isNotNull())
+        parse_catalogue(apps, compat).where(F.col("published").isNotNull())
         .withColumns({"year": F.year("published"), "month": F.month("published")})
     )
 
 
-def complete(apps: DataFrame) -> DataFrame:
+def complete(apps: DataFrame, compat: bool = False) -> DataFrame:
     """Dated rows with a size and no null in name, category, price, rating or downloads."""
-    d = dated(apps)
+    d = dated(apps, compat)
     cond = None
     for c in COMPLETE_COLUMNS:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import l2_norm, significant
-from tessera.functions.pollution import concentration_ug_m3, molar_mass, unit_code
+from tessera.functions.pollution import concentration_compat, concentration_ug_m3, molar_mass, unit_code
 from tessera.operators.latest import latest_per_key
 from tessera.operators.ranking import top_rows_per_group
 from tessera.session import input_tag, work_path
@@ -49,19 +49,22 @@ def top_place(readings: DataFrame, place: str) -> DataFrame:
     return top_rows_per_group(scored, ["year"], "__cmp").select("year", place, "score")
 
 
-def with_concentration(readings: DataFrame) -> DataFrame:
-    """Adds molar mass (0 if unlisted), short unit code and concentration in micrograms per cubic meter."""
+def with_concentration(readings: DataFrame, compat: bool = False) -> DataFrame:
+    """Adds molar mass (0 if unlisted), short unit code and concentration in micrograms per cubic meter.
+
+    ``compat=True`` uses the older branch order (see ``concentration_compat``).
+    """
+    convert = concentration_compat if compat else concentration_ug_m3
     return readings.withColumns({
         "molar": molar_mass(F.col("parameter_name")).cast("int"),
         "unit_code": unit_code(F.col("units_of_measure")),
-        "concentration": concentration_ug_m3(F.col("units_of_measure"), F.col("arithmetic_mean"),
-                                             F.col("parameter_name")),
+        "concentration": convert(F.col("units_of_measure"), F.col("arithmetic_mean"), F.col("parameter_name")),
     })
 
 
-def peak_readings(readings: DataFrame) -> DataFrame:
+def peak_readings(readings: DataFrame, compat: bool = False) -> DataFrame:
     """Per year, the readings at the year's highest converted concentration, ties and repeats kept."""
-    rows = with_concentration(readings).select(
+    rows = with_concentration(readings, compat).select(
         _year(), "parameter_name", "state_code", "units_of_measure", "arithmetic_mean", "date_local",
         "concentration",
     )
