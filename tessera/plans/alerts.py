@@ -82,6 +82,21 @@ def hotspot_hours(alerts: DataFrame, labels: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("deviceCode_deviceCode", 12)).alias("n_devices"))
 
 
+def hotspot_trend(alerts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per hotspot cluster and month of the recorded time: alerts and distinct devices.
+
+    Distinct devices are counted exactly in two aggregation steps (cluster, month, device first), so
+    no set of devices is held per group.
+    """
+    members = labels.where(F.col("cluster") >= 0).select("alert_id", F.col("cluster").alias("cluster_id"))
+    rows = members.join(alerts.select("alert_id", "deviceCode_deviceCode",
+                                      F.trunc(F.to_date("deviceCode_time_recordedTime"), "month").alias("month")),
+                        on="alert_id")
+    per_device = rows.groupBy("cluster_id", "month", "deviceCode_deviceCode").agg(F.count(F.lit(1)).alias("k"))
+    return per_device.groupBy("cluster_id", "month").agg(
+        F.sum("k").alias("n_alerts"), F.count("deviceCode_deviceCode").alias("n_devices"))
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alerts")
 
@@ -120,6 +135,10 @@ def alerts_ward_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward_devices(_alerts(spark, data_dir))
 
 
+def alert_hotspot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspot_trend(_alerts(spark, data_dir), stored_point_labels(spark, data_dir))
+
+
 def alert_hotspot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspot_hours(_alerts(spark, data_dir), stored_point_labels(spark, data_dir))
 
@@ -171,3 +190,9 @@ HOTSPOT_LIST_PAGE_SQL = _CLUSTER_CTE + """
 SELECT CAST(position AS INTEGER) AS position, cluster_id, alert_id, latitude, longitude
 FROM (SELECT row_number() OVER (ORDER BY cluster_id) AS position, * FROM reps) WHERE position BETWEEN 2 AND 40
 """
+
+ALERT_HOTSPOT_TREND_SQL = _CLUSTER_CTE + """
+SELECT l.cluster AS cluster_id, CAST(date_trunc('month', a.deviceCode_time_recordedTime) AS DATE) AS month,
+       count(*) AS n_alerts, count(DISTINCT a.deviceCode_deviceCode) AS n_devices
+FROM labels AS l JOIN alerts AS a ON a.alert_id = l.alert_id WHERE l.cluster >= 0 GROUP BY ALL
+"""

@@ -87,6 +87,15 @@ def destination_shares(payments: DataFrame) -> DataFrame:
                       (F.col("n_fraud") / fraud_total).alias("fraud_share"))
 
 
+def emptied_origins(payments: DataFrame) -> DataFrame:
+    """Per simulation hour: transfers and cash-outs that empty a funded origin account, and how many
+    of them are fraud (types as stored, exact case)."""
+    emptied = (F.col("type").isin("TRANSFER", "CASH_OUT") & (F.col("oldbalanceOrg") > 0)
+               & (F.col("newbalanceOrig") == 0))
+    return payments.where(emptied).groupBy("step").agg(
+        F.count(F.lit(1)).alias("n_emptied"), F.count(F.when(F.col("isFraud") == 1, 1)).alias("n_fraud"))
+
+
 def holdout(df: DataFrame, seed: int, test_share: float) -> DataFrame:
     """Adds ``is_test`` from a hash of the row's content and the seed."""
     u = unit_interval(seed, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
@@ -189,6 +198,10 @@ def fraud_destination_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return destination_shares(_payments(spark, data_dir))
 
 
+def fraud_emptied_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return emptied_origins(_payments(spark, data_dir))
+
+
 def fraud_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_logistic(_payments(spark, data_dir), work_path(spark, "fraud_logistic", input_tag(data_dir), "model"))
 
@@ -243,3 +256,10 @@ v AS (
 n AS (SELECT label, f, sqrt(list_sum(list_transform(f, lambda x: x * x))) AS norm FROM v)
 SELECT label, CASE WHEN norm = 0 THEN f ELSE list_transform(f, lambda x: x / norm) END AS features FROM n
 """
+
+FRAUD_EMPTIED_ORIGINS_SQL = """
+SELECT step, count(*) AS n_emptied, count(*) FILTER (WHERE isFraud = 1) AS n_fraud
+FROM payments
+WHERE type IN ('TRANSFER', 'CASH_OUT') AND oldbalanceOrg > 0 AND newbalanceOrig = 0
+GROUP BY step
+"""

@@ -129,6 +129,17 @@ def ingest_readings(readings: DataFrame, out_dir: str) -> DataFrame:
     return stored.select(*SAMPLE_KEY, *INGEST_PAYLOAD)
 
 
+def site_coverage(readings: DataFrame) -> DataFrame:
+    """Per (state, county, site, pollutant, year): distinct sampled days among valid rows, and rows.
+
+    Days are counted exactly in two aggregation steps (site-pollutant-day first).
+    """
+    valid = validate_readings(readings).where(F.col("reason").isNull())
+    site = ["state_code", "county_code", "site_num", "parameter_name"]
+    per_day = valid.groupBy(*site, _year(), "date_local").agg(F.count(F.lit(1)).alias("k"))
+    return per_day.groupBy(*site, "year").agg(F.count(F.lit(1)).alias("n_days"), F.sum("k").alias("n_rows"))
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
@@ -165,6 +176,11 @@ def pollution_city_state_scores(spark: SparkSession, data_dir: str) -> DataFrame
         "state_name", "city_name", "year", "score", "n_pollutants", "n_rows")
 
 
+def pollution_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with a valid reading per site, pollutant and year, to spot gaps before scoring."""
+    return site_coverage(_readings(spark, data_dir))
+
+
 def pollutant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with molar mass, unit code and converted concentration."""
     return with_concentration(_readings(spark, data_dir)).select(
@@ -265,3 +281,13 @@ SELECT state_code, county_code, site_num, parameter_code, poc, date_local, sampl
        r.arithmetic_mean AS arithmetic_mean, r.date_of_last_change AS date_of_last_change, r.parameter_name AS parameter_name, r.units_of_measure AS units_of_measure, r.method_name AS method_name, r.state_name AS state_name, r.city_name AS city_name
 FROM kept
 """
+
+POLLUTION_SITE_COVERAGE_SQL = """
+SELECT state_code, county_code, site_num, parameter_name, CAST(year(date_local) AS INTEGER) AS year,
+       count(DISTINCT date_local) AS n_days, count(*) AS n_rows
+FROM readings
+WHERE NOT (coalesce(date_of_last_change < date_local, false)
+           OR coalesce(NOT (latitude BETWEEN -90.0 AND 90.0), false)
+           OR coalesce(NOT (longitude BETWEEN -180.0 AND 180.0), false))
+GROUP BY ALL
+"""

@@ -87,6 +87,13 @@ def als_sweep(ratings: DataFrame, iterations: list[int] = ITERATIONS, penalties:
                                               "baseline_rmse double")
 
 
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """Per user and month of rating: ratings given (repeats included) and their mean."""
+    rows = ratings.where(F.col("userid").isNotNull() & F.col("rated_at").isNotNull())
+    return rows.groupBy("userid", F.trunc(F.to_date("rated_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
 
@@ -98,6 +105,10 @@ def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upserts(spark, source, RATINGS_SCHEMA, latest_ratings, f"{base}/table", f"{base}/checkpoint")
 
 
+def rating_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_activity(_ratings(spark, data_dir))
+
+
 def rating_cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cold_start_pairs(split(_ratings(spark, data_dir)))
 
@@ -123,3 +134,9 @@ SELECT userid, movieid, arg_max(rating, (rated_at, rating)) AS rating, max(rated
        count(*) AS n_ratings
 FROM r GROUP BY userid, movieid
 """
+
+RATING_USER_ACTIVITY_SQL = """
+SELECT userid, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_ratings,
+       avg(rating) AS mean_rating
+FROM ratings WHERE userid IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
+"""

@@ -158,5 +158,6 @@ def test_hotspot_queries_match_sql(spark, data_root, folder):
     for job, sql in [(alerts.alert_point_labels, alerts.ALERT_POINT_LABELS_SQL),
                      (alerts.alert_role_counts, alerts.ALERT_ROLE_COUNTS_SQL),
                      (alerts.accident_hotspots, alerts.ACCIDENT_HOTSPOTS_SQL),
-                     (alerts.hotspot_list_page, alerts.HOTSPOT_LIST_PAGE_SQL)]:
+                     (alerts.hotspot_list_page, alerts.HOTSPOT_LIST_PAGE_SQL),
+                     (alerts.alert_hotspot_trend, alerts.ALERT_HOTSPOT_TREND_SQL)]:
         assert_same(job(spark, data_dir), data_dir, sql)

@@ -13,6 +13,7 @@ ORACLES = [
     (payments.flagged_fraud_metrics, payments.FLAGGED_FRAUD_METRICS_SQL),
     (payments.fraud_destination_share, payments.FRAUD_DESTINATION_SHARE_SQL),
     (payments.payment_features, payments.PAYMENT_FEATURES_SQL),
+    (payments.fraud_emptied_origins, payments.FRAUD_EMPTIED_ORIGINS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ ORACLES = [
     (pollution.pollutant_concentration, pollution.POLLUTANT_CONCENTRATION_SQL),
     (pollution.pollution_city_state_scores, pollution.POLLUTION_CITY_STATE_SCORES_SQL),
     (pollution.readings_ingest, pollution.READINGS_INGEST_SQL),
+    (pollution.pollution_site_coverage, pollution.POLLUTION_SITE_COVERAGE_SQL),
 ]
 
 

@@ -10,8 +10,9 @@ T0 = datetime.datetime(2010, 1, 1)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(ratings.rating_cold_start_pairs, ratings.RATING_COLD_START_PAIRS_SQL),
-                                     (ratings.ratings_latest, ratings.RATINGS_LATEST_SQL)],
-                         ids=["cold_start", "latest"])
+                                     (ratings.ratings_latest, ratings.RATINGS_LATEST_SQL),
+                                     (ratings.rating_user_activity, ratings.RATING_USER_ACTIVITY_SQL)],
+                         ids=["cold_start", "latest", "user_activity"])
 def test_matches_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql)
