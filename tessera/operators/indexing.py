@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tessera.session import work_root
+
 
 def dense_ids(keys: DataFrame, key: str, id_col: str) -> DataFrame:
     """(key, id): the distinct non-null keys numbered 0..n-1.
@@ -15,6 +17,7 @@ def dense_ids(keys: DataFrame, key: str, id_col: str) -> DataFrame:
     their partition first, so a recomputed partition gets the same numbers, and the result is
     checkpointed so that later reads see one numbering.
     """
+    work_root(keys.sparkSession)
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().sortWithinPartitions(key)
     numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
     schema = StructType([StructField(key, distinct.schema[key].dataType, False), StructField(id_col, LongType(), False)])
@@ -29,6 +32,7 @@ def ordered_ids(df: DataFrame, order: list, id_col: str, group: str | None = Non
     group's first position comes from a small aggregate. No group is gathered into one task, unlike
     a window partitioned by the group. Rows should be distinct in ``order`` for a stable numbering.
     """
+    work_root(df.sparkSession)
     sort_cols = ([F.col(group)] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = df.orderBy(*sort_cols)
     numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
