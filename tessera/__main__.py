@@ -4,7 +4,7 @@
     python -m tessera <job> <data_dir> [--output PATH] [--show N]
 
 The job reads the Parquet tables ``<data_dir>/<table>.parquet``. With ``--output`` the result is
-written as Parquet (replacing what is there); otherwise its first rows are printed.
+written as Parquet to a folder that must not exist yet; otherwise its first rows are printed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tessera")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--output", help="write the result as Parquet here")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     jobs = registry()
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tessera {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

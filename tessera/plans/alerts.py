@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dbscan import dbscan
 from tessera.session import work_path, work_root
-from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read
+from tessera.sources.tables import fingerprint, read_latest, read_table, table_path, write_and_read
 
 EPS = 0.0001
 MIN_SAMPLES = 200
@@ -110,8 +110,9 @@ def stored_point_labels(spark: SparkSession, data_dir: str, eps: float = EPS,
     """
     source = table_path(data_dir, "alerts")
     path = work_path(spark, "alert_point_labels", fingerprint(spark, source), f"eps={eps}_min={min_samples}")
-    if is_committed(spark, path):
-        return spark.read.parquet(path)
+    stored = read_latest(spark, path)
+    if stored is not None:
+        return stored
     return write_and_read(point_labels(_alerts(spark, data_dir), eps, min_samples), path)
 
 

@@ -111,8 +111,8 @@ def latest_crawls(current: DataFrame | None, apps: DataFrame) -> DataFrame:
 
 def upsert_crawls(spark: SparkSession, table_dir: str, new_crawls: DataFrame) -> DataFrame:
     """Merge newly arrived crawl rows into the versioned current table at ``table_dir``."""
-    version, current = versioned.read_current(spark, table_dir)
-    return versioned.write_next(latest_crawls(current, new_crawls), table_dir, version)
+    _, current = versioned.read_current(spark, table_dir)
+    return versioned.write_version(latest_crawls(current, new_crawls), table_dir)
 
 
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:

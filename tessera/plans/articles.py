@@ -18,7 +18,8 @@ from tessera.functions.hashing import unit_interval
 from tessera.functions.text import tokens
 from tessera.operators import metrics
 from tessera.session import work_path
-from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read
+from tessera.sources import versioned
+from tessera.sources.tables import fingerprint, read_latest, read_table, table_path, write_and_read
 
 FIELD_DIMS = {"text": 100, "title": 25, "author": 25}
 HIDDEN_LAYERS = [150, 75, 100]
@@ -54,12 +55,13 @@ def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterat
     parts = partitions or spark.sparkContext.defaultParallelism
     models = {}
     for field, dim in FIELD_DIMS.items():
-        path = f"{model_dir}/{field}"
-        if not is_committed(spark, f"{path}/metadata"):
+        found = versioned.committed_attempt(spark, f"{model_dir}/{field}")
+        if found is None:
+            found = versioned.fresh_attempt(f"{model_dir}/{field}")
             w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="vec", seed=seed,
                            maxIter=iterations, numPartitions=parts, stepSize=0.025)
-            w2v.fit(token_rows.where(F.col("field") == field).select("tokens")).write().overwrite().save(path)
-        models[field] = Word2VecModel.load(path)
+            w2v.fit(token_rows.where(F.col("field") == field).select("tokens")).write().save(found)
+        models[field] = Word2VecModel.load(found)
     return models
 
 
@@ -100,8 +102,9 @@ def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int =
             articles.select("id", F.col("label").cast("double").alias("label")), on="id")
         labelled = labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share).persist()
         train_rows, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
-        classifier(sum(FIELD_DIMS.values()), seed).fit(train_rows).write().overwrite().save(f"{out_dir}/classifier")
-        model = PipelineModel.load(f"{out_dir}/classifier")
+        saved = versioned.fresh_attempt(f"{out_dir}/classifier")
+        classifier(sum(FIELD_DIMS.values()), seed).fit(train_rows).write().save(saved)
+        model = PipelineModel.load(saved)
         r = model.transform(test).agg(
             F.count(F.lit(1)).alias("n_test"), metrics.accuracy(F.col("label"), F.col("prediction")).alias("accuracy"),
             F.avg("label").alias("share1")).first()
@@ -118,10 +121,12 @@ def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int =
 def score(unlabelled: DataFrame, out_dir: str) -> DataFrame:
     """(id, probability, prediction) of every unlabelled article, from the saved models."""
     token_rows = tokenized(field_rows(unlabelled, "unlabelled"))
-    models = {f: Word2VecModel.load(f"{out_dir}/embeddings/{f}") for f in FIELD_DIMS}
+    spark = unlabelled.sparkSession
+    models = {f: Word2VecModel.load(versioned.committed_attempt(spark, f"{out_dir}/embeddings/{f}"))
+              for f in FIELD_DIMS}
     feats = article_vectors(embed(token_rows, models)).withColumn("x", array_to_vector("features"))
     p1 = vector_to_array("probability")[1]
-    return PipelineModel.load(f"{out_dir}/classifier").transform(feats).select(
+    return PipelineModel.load(versioned.committed_attempt(spark, f"{out_dir}/classifier")).transform(feats).select(
         "id", p1.alias("probability"), (p1 >= 0.5).cast("int").alias("prediction"))
 
 
@@ -144,7 +149,7 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
 def trained_dir(spark: SparkSession, data_dir: str) -> str:
     """The model folder of the current article tables, with the classifier fitted if needed."""
     out = model_dir(spark, data_dir)
-    if not is_committed(spark, f"{out}/report"):
+    if read_latest(spark, f"{out}/report") is None:
         train(*_tables(spark, data_dir), out)
     return out
 
@@ -169,7 +174,7 @@ def article_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{trained_dir(spark, data_dir)}/report")
+    return read_latest(spark, f"{trained_dir(spark, data_dir)}/report")
 
 
 def article_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

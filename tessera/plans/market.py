@@ -25,7 +25,7 @@ from tessera.operators.indexing import ordered_ids
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
 from tessera.sources.schemas import NEWS_SCHEMA
-from tessera.sources.tables import fingerprint, is_committed, read_table, table_path, write_and_read, write_table
+from tessera.sources.tables import fingerprint, read_table, table_path, write_and_read, write_table
 from tessera.streaming.upsert import run_upserts
 
 CLEAN_REQUIRED = ["time", "assetName", "headline", "urgency", "subjects", "audiences", "relevance",
@@ -73,8 +73,8 @@ def latest_takes(current: DataFrame | None, news: DataFrame) -> DataFrame:
 
 
 def upsert_takes(spark: SparkSession, table_dir: str, new_news: DataFrame) -> DataFrame:
-    version, current = versioned.read_current(spark, table_dir)
-    return versioned.write_next(latest_takes(current, new_news), table_dir, version)
+    _, current = versioned.read_current(spark, table_dir)
+    return versioned.write_version(latest_takes(current, new_news), table_dir)
 
 
 # ---- tags ---------------------------------------------------------------------------------------
@@ -191,9 +191,11 @@ def with_headline_vectors(clean: DataFrame, model: Word2VecModel) -> DataFrame:
 
 def saved_headline_model(clean: DataFrame, model_dir: str) -> Word2VecModel:
     """The headline embedding saved at ``model_dir``, fitted and saved first if it is not there."""
-    if not is_committed(clean.sparkSession, f"{model_dir}/metadata"):
-        fit_headline_embedding(clean).write().overwrite().save(model_dir)
-    return Word2VecModel.load(model_dir)
+    found = versioned.committed_attempt(clean.sparkSession, model_dir)
+    if found is None:
+        found = versioned.fresh_attempt(model_dir)
+        fit_headline_embedding(clean).write().save(found)
+    return Word2VecModel.load(found)
 
 
 def training_set(news: DataFrame, bars: DataFrame, model_dir: str) -> DataFrame:
@@ -235,12 +237,13 @@ def forecast(training: DataFrame, model_dir: str, seed: int = 21, test_share: fl
     train = rows.where(~F.col("is_test")).persist()
     test = rows.where(F.col("is_test"))
     try:
-        forecaster().fit(train).write().overwrite().save(model_dir)
+        saved = versioned.fresh_attempt(model_dir)
+        forecaster().fit(train).write().save(saved)
         means = train.select(*[F.col("label")[i].alias(f"y{i}") for i in range(len(OUTPUTS))]) \
             .agg(*[F.avg(f"y{i}").alias(f"m{i}") for i in range(len(OUTPUTS))]).first()
     finally:
         train.unpersist()
-    scored = PipelineModel.load(model_dir).transform(test)
+    scored = PipelineModel.load(saved).transform(test)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(OUTPUTS)):
         aggs += [metrics.rmse(F.col(f"y{i}"), F.col(f"p{i}")).alias(f"r{i}"),

@@ -19,6 +19,7 @@ from tessera.functions.hashing import unit_interval
 from tessera.operators import metrics
 from tessera.operators.indexing import ordered_ids
 from tessera.session import input_tag, work_path
+from tessera.sources import versioned
 from tessera.sources.tables import read_table
 
 MONEY = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
@@ -141,8 +142,9 @@ def train_logistic(payments: DataFrame, model_dir: str, seed: int = 13, test_sha
     """Fit on the training part, save the model, and report held-out AUC from scores and from 0/1 labels."""
     rows = holdout(complete_rows(payments), seed, test_share).withColumn("label", F.col("isFraud").cast("double"))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    logistic_pipeline().fit(train).write().overwrite().save(model_dir)
-    scored = PipelineModel.load(model_dir).transform(test).select("label", "rawPrediction", "prediction").cache()
+    saved = versioned.fresh_attempt(model_dir)
+    logistic_pipeline().fit(train).write().save(saved)
+    scored = PipelineModel.load(saved).transform(test).select("label", "rawPrediction", "prediction").cache()
     auc = metrics.roc_auc(scored, "label", "rawPrediction")
     res = scored.agg(F.count(F.lit(1)).alias("n_test"),
                      metrics.hard_auc(F.col("label"), F.col("prediction")).alias("auc_hard")).first()
@@ -164,8 +166,9 @@ def train_boosted(payments: DataFrame, model_dir: str, seed: int = 12, test_shar
     """Fit boosted trees, save, reload, and report held-out error of 0/1 predictions and the base rate."""
     rows = holdout(boosted_rows(payments), seed, test_share)
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    boosted_pipeline(trees, depth, seed).fit(train).write().overwrite().save(model_dir)
-    scored = PipelineModel.load(model_dir).transform(test)
+    saved = versioned.fresh_attempt(model_dir)
+    boosted_pipeline(trees, depth, seed).fit(train).write().save(saved)
+    scored = PipelineModel.load(saved).transform(test)
     res = scored.agg(F.count(F.lit(1)).alias("n_test"), metrics.mse(F.col("label"), F.col("prediction")).alias("mse"),
                      F.avg("label").alias("base_rate")).first()
     return _scalar_row(payments.sparkSession,

@@ -34,8 +34,8 @@ def latest_ratings(current: DataFrame | None, ratings: DataFrame) -> DataFrame:
 
 
 def upsert_ratings(spark: SparkSession, table_dir: str, new_ratings: DataFrame) -> DataFrame:
-    version, current = versioned.read_current(spark, table_dir)
-    return versioned.write_next(latest_ratings(current, new_ratings), table_dir, version)
+    _, current = versioned.read_current(spark, table_dir)
+    return versioned.write_version(latest_ratings(current, new_ratings), table_dir)
 
 
 def split(ratings: DataFrame, seed: str = "0", test_share: float = 0.15) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named Parquet tables in a data folder, and overwrite-style table writes."""
+"""Named Parquet tables in a data folder, and versioned table writes that never remove anything."""
 
 from __future__ import annotations
 
@@ -20,18 +20,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(table_path(data_dir, name))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what is there, so a rerun gives the same table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_and_read(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``base`` and return the stored table.
+
+    Earlier versions stay in place, so a rerun after a stop writes a new, complete version of the same
+    table instead of removing anything; readers take the latest committed version.
+    """
+    from tessera.sources.versioned import write_version
+    return write_version(df, base, partition_by=partition_by)
+
+
+def write_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the next version of the table at ``base``."""
+    write_and_read(df, base, partition_by)
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` and return the written table, so later steps read the stored result."""
-    write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The latest committed version of the table at ``base``, or None."""
+    from tessera.sources.versioned import read_current
+    return read_current(spark, base)[1]
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -49,10 +56,3 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         status = files.next()
         parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a table was completely written at ``path`` (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -1,11 +1,15 @@
-"""Tables kept as numbered versions, so a merge can read the current version while writing the next.
+"""Tables and models kept as numbered versions and attempts; nothing is ever overwritten or removed.
 
-A version is the folder ``<base>/v=<n>``; it counts once its ``_SUCCESS`` marker exists, so a merge
-stopped half way leaves the current version untouched and a rerun writes the next one again.
+A table lives in ``<base>/v=<n>`` folders; a version counts once its ``_SUCCESS`` marker exists, and
+the current table is the highest committed version. A new version takes the next number after every
+existing folder, committed or not, so a write stopped half way is simply superseded. Models are saved
+into fresh ``<base>/attempt=<id>`` folders and loaded from a committed one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,29 +19,62 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
+def sub_folders(spark: SparkSession, base: str, prefix: str, marker: str) -> list[tuple[str, bool]]:
+    """(name, committed) of the sub-folders of ``base`` whose name starts with ``prefix``."""
     fs, hbase, jvm = _fs(spark, base)
     if not fs.exists(hbase):
         return []
     out = []
     for status in fs.listStatus(hbase):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+        if status.isDirectory() and name.startswith(prefix):
+            out.append((name, fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker))))
+    return out
+
+
+def _number(name: str) -> int:
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    return sorted({_number(n) for n, ok in sub_folders(spark, base, "v=", "_SUCCESS") if ok})
 
 
 def read_current(spark: SparkSession, base: str) -> tuple[int, DataFrame | None]:
-    """The latest committed version number (0 if none) and its table."""
+    """The highest committed version number (0 if none) and its table."""
     versions = committed_versions(spark, base)
     if not versions:
         return 0, None
-    return versions[-1], spark.read.parquet(f"{base}/v={versions[-1]}")
+    name = sorted(n for n, ok in sub_folders(spark, base, "v=", "_SUCCESS") if ok and _number(n) == versions[-1])[0]
+    return versions[-1], spark.read.parquet(f"{base}/{name}")
+
+
+def write_version(df: DataFrame, base: str, number: int | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version and return the stored table.
+
+    Without ``number`` the version after every existing folder is taken. With ``number`` (a replayed
+    batch, say) the folder is ``v=<number>-<id>``, beside any earlier attempt at that number.
+    """
+    spark = df.sparkSession
+    if number is None:
+        existing = [_number(n) for n, _ in sub_folders(spark, base, "v=", "_SUCCESS")]
+        path = f"{base}/v={max(existing, default=0) + 1}"
+    else:
+        path = f"{base}/v={number}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fresh_attempt(base: str) -> str:
+    """A new folder for saving a model under ``base``."""
+    return f"{base}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def write_next(df: DataFrame, base: str, current: int) -> DataFrame:
-    """Write ``df`` as version ``current + 1`` and return the stored table."""
-    path = f"{base}/v={current + 1}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def committed_attempt(spark: SparkSession, base: str, marker: str = "metadata/_SUCCESS") -> str | None:
+    """A completely saved attempt under ``base`` (its ``marker`` exists), or None."""
+    names = sorted(n for n, ok in sub_folders(spark, base, "attempt=", marker) if ok)
+    return f"{base}/{names[0]}" if names else None

@@ -24,11 +24,11 @@ def run_upserts(spark: SparkSession, source: str, schema: StructType,
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         target = batch_id + 1
-        if target in versioned.committed_versions(spark, table_dir):
+        committed = versioned.committed_versions(spark, table_dir)
+        if target in committed:
             return
-        earlier = [v for v in versioned.committed_versions(spark, table_dir) if v < target]
-        current = spark.read.parquet(f"{table_dir}/v={earlier[-1]}") if earlier else None
-        merge(current, batch).write.mode("overwrite").parquet(f"{table_dir}/v={target}")
+        _, current = versioned.read_current(spark, table_dir)
+        versioned.write_version(merge(current, batch), table_dir, number=target)
 
     stream = file_stream(spark, source, schema, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import pollution
 from tessera.sources.schemas import READINGS_SCHEMA
+from tessera.sources.tables import read_latest
 from tests.compare import assert_same
 
 ORACLES = [
@@ -103,7 +104,7 @@ def test_ingest_keeps_latest_issue(spark, tmp_path):
     clean = pollution.ingest_readings(_readings(spark, rows), out)
     first = sorted(map(tuple, clean.collect()))
     assert [(r[4], r[7]) for r in first] == [(1, 2.0)]
-    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
+    reasons = sorted(r.reason for r in read_latest(spark, f"{out}/quarantine").collect())
     assert reasons == ["changed before sampled", "latitude out of range"]
     again = pollution.ingest_readings(_readings(spark, rows), out)
     assert sorted(map(tuple, again.collect())) == first
