@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tessera.plans import payments
+from tessera.sources import versioned
 from tests.compare import assert_same, duck, normalize
 
 ORACLES = [
@@ -69,7 +70,8 @@ def test_boosted_reloads(spark, data_root, tmp_path):
     r = payments.train_boosted(df, path).first()
     rows = payments.holdout(payments.boosted_rows(df), 12, 0.25).where("is_test")
     model = payments.boosted_pipeline().fit(payments.holdout(payments.boosted_rows(df), 12, 0.25).where("not is_test"))
-    a = [x.prediction for x in PipelineModel.load(path).transform(rows).select("prediction").collect()]
+    saved = versioned.committed_attempt(spark, path)
+    a = [x.prediction for x in PipelineModel.load(saved).transform(rows).select("prediction").collect()]
     assert len(a) == r.n_test
     b = [x.prediction for x in model.transform(rows).select("prediction").collect()]
     assert a == b
