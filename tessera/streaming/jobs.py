@@ -58,9 +58,10 @@ def run_stream_job(spark: SparkSession, job: str, source: str, schema: StructTyp
     """
     aggregated = build(file_stream(spark, source, schema))
     base = work_path(spark, job, input_tag(source), f"plan-{aggregated.semanticHash() & 0xffffffff:08x}")
-    run_to_changelog(aggregated, f"{base}/changelog", f"{base}/checkpoint")
-    compact_changelog(spark, f"{base}/changelog", keys, values, columns(out_schema))
-    return current_table(spark, f"{base}/changelog", keys, values, columns(out_schema))
+    changes, state = f"{base}/changes", f"{base}/state"
+    run_to_changelog(aggregated, changes, state)
+    compact_changelog(spark, changes, keys, values, columns(out_schema))
+    return current_table(spark, changes, keys, values, columns(out_schema))
 
 
 def readings_stream_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
