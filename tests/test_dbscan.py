@@ -161,3 +161,18 @@ def test_hotspot_queries_match_sql(spark, data_root, folder):
                      (alerts.hotspot_list_page, alerts.HOTSPOT_LIST_PAGE_SQL),
                      (alerts.alert_hotspot_trend, alerts.ALERT_HOTSPOT_TREND_SQL)]:
         assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_ward_devices_within_five_percent(spark, data_root, folder):
+    from tessera.plans import alerts
+    from tests.compare import duck
+    data_dir = f"{data_root}/{folder}"
+    got = {r.ward: (r.n_alerts, r.n_devices) for r in alerts.alerts_ward_devices_approx(spark, data_dir).collect()}
+    _, rows = duck(data_dir, """SELECT deviceCode_location_wardName, count(*), count(DISTINCT deviceCode_deviceCode)
+                                FROM alerts WHERE deviceCode_location_wardName IS NOT NULL GROUP BY 1""")
+    assert set(got) == {r[0] for r in rows}
+    for ward, n, exact in rows:
+        assert got[ward][0] == n
+        est = got[ward][1]
+        assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
