@@ -135,3 +135,23 @@ def test_concentration_compat_branch_order(spark):
     got = [r.concentration for r in pollution.with_concentration(
         _readings(spark, [{**r, "date_local": d} for r in rows]), compat=True).collect()]
     assert [round(v, 6) for v in got] == [6.3804, 0.5, 6.3804, 6.3804, 500.0, 2.0]
+
+
+def test_quantiles_on_table_within_rank_error(spark, data_root):
+    from bisect import bisect_left, bisect_right
+
+    from tests.compare import duck
+    data_dir = f"{data_root}/sf0.01"
+    got = pollution.pollutant_quantiles_approx(spark, data_dir).collect()
+    _, rows = duck(data_dir, """SELECT parameter_name, units_of_measure, list(arithmetic_mean ORDER BY arithmetic_mean)
+                                FROM readings WHERE arithmetic_mean IS NOT NULL GROUP BY 1, 2""")
+    values = {(p, u): v for p, u, v in rows}
+    assert {(r.parameter_name, r.units_of_measure) for r in got} == set(values)
+    for r in got:
+        vs = values[(r.parameter_name, r.units_of_measure)]
+        n = len(vs)
+        assert r.n == n
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            lo, hi = bisect_left(vs, v) + 1, bisect_right(vs, v)
+            assert lo <= hi, "value not present"
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
