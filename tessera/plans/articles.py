@@ -187,3 +187,16 @@ ARTICLE_CORPUS_SQL = "\nUNION ALL\n".join(
     for table, source in [("articles", "labelled"), ("articles_unlabelled", "unlabelled")]
     for field in FIELD_DIMS
 )
+
+ARTICLE_TOKENS_SQL = r"""
+WITH c AS (
+  SELECT id, 'text' AS field, text AS value FROM articles
+  UNION ALL SELECT id, 'title', title FROM articles
+  UNION ALL SELECT id, 'author', author FROM articles
+  UNION ALL SELECT id, 'text', text FROM articles_unlabelled
+  UNION ALL SELECT id, 'title', title FROM articles_unlabelled
+  UNION ALL SELECT id, 'author', author FROM articles_unlabelled),
+t AS (SELECT id, field, coalesce(regexp_extract_all(lower(value), '[\pL\pN]+|[^\pL\pN\s]'), []::VARCHAR[]) AS tokens
+      FROM c)
+SELECT id, field, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM t
+"""

@@ -12,6 +12,12 @@ def test_corpus_matches_sql(spark, data_root, folder):
     assert_same(articles.article_corpus(spark, data_dir), data_dir, articles.ARTICLE_CORPUS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tokens_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(articles.article_tokens(spark, data_dir), data_dir, articles.ARTICLE_TOKENS_SQL)
+
+
 def test_token_rules(spark):
     df = spark.createDataFrame([("Don't stop, Über 3.5!",), ("  ",), (None,), ("naïve\tcafé 東京 🙂x",)], "t string")
     got = [r[0] for r in df.select(tokens(F.col("t"))).collect()]
