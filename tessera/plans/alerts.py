@@ -73,13 +73,15 @@ def ward_devices(alerts: DataFrame, lg_k: int = 14) -> DataFrame:
 def hotspot_hours(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per hotspot cluster and hour of day (0-23) of the recorded time: alerts and distinct devices.
 
-    Shows when each hotspot fires; the device count is a mergeable HLL estimate per cluster-hour.
+    Shows when each hotspot fires. Devices are counted exactly in two aggregation steps (cluster,
+    hour, device first), so no set of devices is held per group.
     """
-    members = labels.where(F.col("cluster") >= 0).select("alert_id", "cluster")
-    rows = alerts.select("alert_id", "deviceCode_deviceCode", F.hour("deviceCode_time_recordedTime").alias("hour"))
-    return members.join(rows, on="alert_id").groupBy(F.col("cluster").alias("cluster_id"), "hour").agg(
-        F.count(F.lit(1)).alias("n_alerts"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("deviceCode_deviceCode", 12)).alias("n_devices"))
+    members = labels.where(F.col("cluster") >= 0).select("alert_id", F.col("cluster").alias("cluster_id"))
+    rows = members.join(alerts.select("alert_id", "deviceCode_deviceCode",
+                                      F.hour("deviceCode_time_recordedTime").alias("hour")), on="alert_id")
+    per_device = rows.groupBy("cluster_id", "hour", "deviceCode_deviceCode").agg(F.count(F.lit(1)).alias("k"))
+    return per_device.groupBy("cluster_id", "hour").agg(
+        F.sum("k").alias("n_alerts"), F.count("deviceCode_deviceCode").alias("n_devices"))
 
 
 def hotspot_trend(alerts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -197,3 +199,9 @@ SELECT l.cluster AS cluster_id, CAST(date_trunc('month', a.deviceCode_time_recor
        count(*) AS n_alerts, count(DISTINCT a.deviceCode_deviceCode) AS n_devices
 FROM labels AS l JOIN alerts AS a ON a.alert_id = l.alert_id WHERE l.cluster >= 0 GROUP BY ALL
 """
+
+ALERT_HOTSPOT_HOURS_SQL = _CLUSTER_CTE + """
+SELECT l.cluster AS cluster_id, CAST(hour(a.deviceCode_time_recordedTime) AS INTEGER) AS hour,
+       count(*) AS n_alerts, count(DISTINCT a.deviceCode_deviceCode) AS n_devices
+FROM labels AS l JOIN alerts AS a ON a.alert_id = l.alert_id WHERE l.cluster >= 0 GROUP BY ALL
+"""

@@ -159,7 +159,8 @@ def test_hotspot_queries_match_sql(spark, data_root, folder):
                      (alerts.alert_role_counts, alerts.ALERT_ROLE_COUNTS_SQL),
                      (alerts.accident_hotspots, alerts.ACCIDENT_HOTSPOTS_SQL),
                      (alerts.hotspot_list_page, alerts.HOTSPOT_LIST_PAGE_SQL),
-                     (alerts.alert_hotspot_trend, alerts.ALERT_HOTSPOT_TREND_SQL)]:
+                     (alerts.alert_hotspot_trend, alerts.ALERT_HOTSPOT_TREND_SQL),
+                     (alerts.alert_hotspot_hours, alerts.ALERT_HOTSPOT_HOURS_SQL)]:
         assert_same(job(spark, data_dir), data_dir, sql)
 
 
