@@ -89,3 +89,28 @@ def test_training_set_and_forecast(spark, data_root, tmp_path):
         assert r.rmse == r.rmse and r.rmse < float("inf")
         if not name.startswith("volume"):
             assert r.rmse < r.baseline_rmse, name
+
+
+def test_training_set_exact_positions(spark, data_root):
+    """Every feature position outside the learned headline vector equals the verified parts."""
+    data_dir = f"{data_root}/sf0.01"
+    widths = {r.field: r.width for r in market.news_tag_width(spark, data_dir).collect()}
+    head = 5 + widths["subjects"] + widths["audiences"]
+    got = market.market_training_set(spark, data_dir).select(
+        "sourceId", "takeSequence", "time", "label", F.slice("features", 1, head).alias("front"),
+        F.slice("features", head + 26, 60).alias("history"))
+    key = ["sourceId", "takeSequence", "time"]
+    clean = market.news_clean(spark, data_dir).select(
+        *key, F.array(*[F.col(c).cast("double") for c in ["urgency", "relevance", "sentimentPositive",
+                                                         "sentimentNeutral", "sentimentNegative"]]).alias("s"))
+    enc = market.news_tag_encoding(spark, data_dir)
+    win = market.news_price_windows(spark, data_dir)
+    as_double = lambda c: F.transform(c, lambda x: x.cast("double"))
+    expected = (win.join(enc, key).join(clean, key).select(
+        *key, F.concat("label_volume", "label_open", "label_close").alias("label"),
+        F.concat("s", as_double("subject_ids"), as_double("audience_ids")).alias("front"),
+        F.concat(*[F.slice(F.concat(F.col(f"past_{m}"), F.array_repeat(F.lit(0.0), 20)), 1, 20)
+                   for m in ("volume", "open", "close")]).alias("history")))
+    a = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got.collect()}
+    b = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in expected.collect()}
+    assert a == b and len(a) > 0
