@@ -20,3 +20,9 @@ def test_dense_ids_cover_all_keys_once(spark):
     df = spark.createDataFrame([(big + i % 7,) for i in range(50)] + [(None,)], "k long")
     ids = dense_ids(df.repartition(4), "k", "i").collect()
     assert sorted(r.i for r in ids) == list(range(7)) and len({r.k for r in ids}) == 7
+
+
+def test_numbering_an_empty_table(spark):
+    df = spark.createDataFrame([], "field string, tag string")
+    assert ordered_ids(df, ["tag"], "tag_id", group="field").count() == 0
+    assert dense_ids(spark.createDataFrame([], "k long"), "k", "i").count() == 0
