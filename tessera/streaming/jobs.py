@@ -18,6 +18,10 @@ from tessera.sources.tables import table_path
 from tessera.streaming.changelog import compact_changelog, current_table, file_stream, run_to_changelog
 
 
+# Files per micro-batch: a backfill of many files runs as several bounded batches.
+MAX_FILES_PER_BATCH = 1000
+
+
 def readings_state_means(readings: DataFrame) -> DataFrame:
     """Per (state, pollutant, month): rows, non-null values and their mean."""
     return readings.groupBy("state_name", "parameter_name", F.trunc("date_local", "month").alias("month")).agg(
@@ -56,7 +60,7 @@ def run_stream_job(spark: SparkSession, job: str, source: str, schema: StructTyp
     State lives under a folder named by the source and by the aggregation's plan, so a changed
     aggregation starts fresh instead of resuming from incompatible state.
     """
-    aggregated = build(file_stream(spark, source, schema))
+    aggregated = build(file_stream(spark, source, schema, MAX_FILES_PER_BATCH))
     base = work_path(spark, job, input_tag(source), f"plan-{aggregated.semanticHash() & 0xffffffff:08x}")
     changes, state = f"{base}/changes", f"{base}/state"
     run_to_changelog(aggregated, changes, state)

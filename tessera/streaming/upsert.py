@@ -19,8 +19,11 @@ from tessera.streaming.changelog import file_stream
 
 def run_upserts(spark: SparkSession, source: str, schema: StructType,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame], table_dir: str,
-                checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge every not yet merged file of ``source`` into the table at ``table_dir``; return it."""
+                checkpoint_dir: str, max_files_per_trigger: int | None = 10000) -> DataFrame:
+    """Merge every not yet merged file of ``source`` into the table at ``table_dir``; return it.
+
+    Each batch rewrites the table as a new version, so batches are large (``max_files_per_trigger``).
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         target = batch_id + 1
