@@ -34,3 +34,12 @@ def in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """
     columns = [F.col(c) for c in order]
     return stored(df.repartitionByRange(*columns).withColumn("part", F.spark_partition_id()), name)
+
+
+def small_or_not(df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
+    """``df``, stored, and marked for broadcast if it has at most ``rows`` rows; use it for narrow rows.
+
+    Beyond that, Spark joins by shuffling both sides.
+    """
+    table = stored(df, name)
+    return F.broadcast(table) if table.count() <= rows else table
