@@ -28,26 +28,3 @@ def parse_german_date(text: Column) -> Column:
     month = F.try_element_at(months, month_name)
     iso = F.concat_ws("-", year, month.cast("string"), day)
     return F.when(ok, F.try_to_date(iso, "yyyy-M-d"))
-
-
-# The older month table: 'March' instead of 'März'; any other month text falls back to January.
-COMPAT_MONTHS = {"Januar": 1, "Februar": 2, "March": 3, "April": 4, "Mai": 5, "Juni": 6, "Juli": 7,
-                 "August": 8, "September": 9, "Oktober": 10, "November": 11, "Dezember": 12}
-_COMPAT_PATTERN = r"(?s)^(.*). (.*) (.*)"
-
-
-def parse_german_date_compat(text: Column) -> Column:
-    """The older parser, for results comparable with earlier reports.
-
-    The text is split greedily as '<day><any character> <month> <year>', so '15 Mai 2014' reads as
-    day 1; an unknown month (any case difference included) reads as January; impossible dates and
-    text without two spaces give null.
-    """
-    ok = text.rlike(_COMPAT_PATTERN)
-    day = F.trim(F.regexp_extract(text, _COMPAT_PATTERN, 1)).try_cast("int")
-    month_name = F.regexp_extract(text, _COMPAT_PATTERN, 2)
-    year = F.trim(F.regexp_extract(text, _COMPAT_PATTERN, 3)).try_cast("int")
-    months = F.create_map(*[x for k, v in COMPAT_MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    month = F.coalesce(F.try_element_at(months, month_name), F.lit(1))
-    iso = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
-    return F.when(ok & day.isNotNull() & year.isNotNull(), F.try_to_date(iso, "y-M-d"))

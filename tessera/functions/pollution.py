@@ -83,19 +83,3 @@ def concentration_ug_m3(units_of_measure: Column, value: Column, parameter_name:
         .when(units_of_measure == NANOGRAMS_25C, value / F.lit(1000.0))
         .otherwise(F.lit(None).cast("double"))
     )
-
-
-def concentration_compat(units_of_measure: Column, value: Column, parameter_name: Column,
-                         masses: dict | None = None) -> Column:
-    """The conversion with the older branch order, for results comparable with earlier reports.
-
-    An unlisted pollutant (molar mass 0) keeps its value whatever the unit; otherwise 'ng/m3'
-    divides by 1000 and every other unit, microgram units and unknown ones included, is treated as
-    ppb Carbon: 0.0409 x value x molar mass.
-    """
-    mass = molar_mass(parameter_name, masses)
-    return (
-        F.when(mass == 0, value)
-        .when(unit_code(units_of_measure) == "ng/m3", value / F.lit(1000))
-        .otherwise(F.lit(PPB_TO_UG_FACTOR) * value * mass)
-    )

@@ -22,22 +22,3 @@ def parse_size_kb(text: Column) -> Column:
     number = F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac)).try_cast("double")
     factor = F.when(suffix == "m", F.lit(1000.0)).when(suffix == "g", F.lit(1000000.0)).otherwise(F.lit(1.0))
     return F.when(ok, number * factor)
-
-
-_COMMA = r"(?s)^(\d*),(\d*)(.)"
-_PLAIN = r"(?s)^(\d*)(.)"
-
-
-def parse_size_kb_compat(text: Column) -> Column:
-    """The older parser, for results comparable with earlier reports.
-
-    Digits before and after a comma are joined ('1,5M' reads as 15M); the character after the digits
-    is the suffix, so a bare '123' reads as 12 with suffix '3'; only upper-case 'M' and 'G' scale
-    (by 1,000 and 1,000,000); text without leading digits gives null.
-    """
-    comma = text.rlike(_COMMA)
-    digits = F.when(comma, F.concat(F.regexp_extract(text, _COMMA, 1), F.regexp_extract(text, _COMMA, 2))) \
-        .otherwise(F.regexp_extract(text, _PLAIN, 1))
-    suffix = F.when(comma, F.regexp_extract(text, _COMMA, 3)).otherwise(F.regexp_extract(text, _PLAIN, 2))
-    factor = F.when(suffix == "M", F.lit(1000.0)).when(suffix == "G", F.lit(1000000.0)).otherwise(F.lit(1.0))
-    return F.when(comma | text.rlike(_PLAIN), F.when(digits != "", digits.try_cast("double") * factor))

@@ -43,7 +43,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has a column ``node`` and ``edges`` columns ``u`` and ``v`` (node ids, comparable).
     Raises if the rounds do not converge within ``max_rounds``.
     """
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    # One direction per link: a pair given both ways would otherwise name its node twice.
+    current = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+               .where(F.col("u") != F.col("v")).distinct().checkpoint())
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break

@@ -41,22 +41,22 @@ OUTPUTS = [f"{m}_{i}" for m in ("volume", "open", "close") for i in range(1, HOR
 # ---- daily bars and clean news ------------------------------------------------------------------
 
 def daily_bar_groups(bars: DataFrame) -> DataFrame:
-    """(assetName, day, variants): the distinct bar rows of each asset-day."""
-    return bars.withColumn("day", F.to_date("time")).groupBy("assetName", "day").agg(
-        F.collect_set(F.struct(*[F.col(c) for c in bars.columns])).alias("variants"))
+    """(assetName, day, bar, clear): the smallest bar row of each asset-day, and whether all its rows equal it."""
+    row = F.struct(*[F.col(c) for c in bars.columns])
+    return (bars.withColumn("day", F.to_date("time")).groupBy("assetName", "day")
+            .agg(F.min(row).alias("bar"), F.max(row).alias("last"))
+            .select("assetName", "day", "bar", F.col("bar").eqNullSafe(F.col("last")).alias("clear")))
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One bar per asset-day whose rows agree once exact repeats count once; ambiguous days left out."""
-    g = daily_bar_groups(bars).where(F.size("variants") == 1)
-    v = F.col("variants")[0]
-    return g.select("assetName", "day", v["volume"].alias("volume"), v["open"].alias("open"),
-                    v["close"].alias("close"))
+    return daily_bar_groups(bars).where("clear").select("assetName", "day", "bar.volume", "bar.open", "bar.close")
 
 
 def store_daily_bars(bars: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine ambiguous asset-days, write the daily bar table and return it."""
-    write_table(daily_bar_groups(bars).where(F.size("variants") > 1), f"{out_dir}/quarantine")
+    unclear = daily_bar_groups(bars).where(~F.col("clear")).select("assetName", "day")
+    write_table(bars.withColumn("day", F.to_date("time")).join(unclear, ["assetName", "day"]).distinct(), f"{out_dir}/quarantine")
     return write_and_read(daily_bars(bars), f"{out_dir}/daily")
 
 
@@ -115,7 +115,7 @@ def _encoded(clean: DataFrame, field: str, vocab: DataFrame, width: int) -> Data
     grouped = ids.groupBy("raw").agg(F.sort_array(F.collect_list(F.struct("pos", "tag_id"))).alias("s"))
     listed = raws.join(grouped, on="raw", how="left").select(
         "raw", F.coalesce(F.transform("s", lambda x: x["tag_id"]), F.array().cast("array<int>")).alias("ids"))
-    return listed.select("raw", pad_right(F.col("ids"), width, 0).alias("ids"))
+    return listed.select("raw", pad_right(F.col("ids"), width, 0, cut=False).alias("ids"))
 
 
 def with_tag_ids(clean: DataFrame, vocab: DataFrame | None = None, widths: dict | None = None) -> DataFrame:

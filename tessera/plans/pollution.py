@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import l2_norm, significant
-from tessera.functions.pollution import concentration_compat, concentration_ug_m3, molar_mass, unit_code
+from tessera.functions.pollution import concentration_ug_m3, molar_mass, unit_code
 from tessera.operators.latest import latest_per_key
 from tessera.operators.ranking import top_rows_per_group
 from tessera.session import input_tag, work_path
@@ -49,22 +49,18 @@ def top_place(readings: DataFrame, place: str) -> DataFrame:
     return top_rows_per_group(scored, ["year"], "__cmp").select("year", place, "score")
 
 
-def with_concentration(readings: DataFrame, compat: bool = False) -> DataFrame:
-    """Adds molar mass (0 if unlisted), short unit code and concentration in micrograms per cubic meter.
-
-    ``compat=True`` uses the older branch order (see ``concentration_compat``).
-    """
-    convert = concentration_compat if compat else concentration_ug_m3
+def with_concentration(readings: DataFrame) -> DataFrame:
+    """Adds molar mass (0 if unlisted), short unit code and concentration in micrograms per cubic meter."""
     return readings.withColumns({
         "molar": molar_mass(F.col("parameter_name")).cast("int"),
         "unit_code": unit_code(F.col("units_of_measure")),
-        "concentration": convert(F.col("units_of_measure"), F.col("arithmetic_mean"), F.col("parameter_name")),
+        "concentration": concentration_ug_m3(F.col("units_of_measure"), F.col("arithmetic_mean"), F.col("parameter_name")),
     })
 
 
-def peak_readings(readings: DataFrame, compat: bool = False) -> DataFrame:
+def peak_readings(readings: DataFrame) -> DataFrame:
     """Per year, the readings at the year's highest converted concentration, ties and repeats kept."""
-    rows = with_concentration(readings, compat).select(
+    rows = with_concentration(readings).select(
         _year(), "parameter_name", "state_code", "units_of_measure", "arithmetic_mean", "date_local",
         "concentration",
     )
@@ -120,12 +116,13 @@ def latest_samples(valid: DataFrame) -> DataFrame:
 def ingest_readings(readings: DataFrame, out_dir: str) -> DataFrame:
     """Validate, quarantine and de-duplicate readings; write the clean table by year and return it.
 
-    Both outputs are overwritten, so a rerun after a stop leaves the same tables.
+    Each run writes both tables anew beside earlier versions, and readers take the latest whole one. Rows are
+    dealt out by year before writing, so a year gets a few files instead of one from every task.
     """
     checked = validate_readings(readings)
     write_table(checked.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
     clean = latest_samples(checked.where(F.col("reason").isNull()).drop("reason"))
-    stored = write_and_read(clean.withColumn("year", F.year("date_local")), f"{out_dir}/clean", ["year"])
+    stored = write_and_read(clean.withColumn("year", F.year("date_local")).hint("rebalance", "year"), f"{out_dir}/clean", ["year"])
     return stored.select(*SAMPLE_KEY, *INGEST_PAYLOAD)
 
 

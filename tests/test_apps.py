@@ -91,17 +91,3 @@ def test_latest_crawl_against_sql_where_unambiguous(spark, data_root):
     assert len(got) == spark.read.parquet(f"{data_dir}/apps.parquet").select("packageName").distinct().count()
     for row in rows:
         assert got[row[0]] == tuple(row)
-
-
-def test_compat_parsers(spark):
-    from tessera.functions.dates import parse_german_date_compat
-    from tessera.functions.sizes import parse_size_kb_compat
-    dates = [("15. Oktober 2013", datetime.date(2013, 10, 15)), ("3. März 2014", datetime.date(2014, 1, 3)),
-             ("15 Mai 2014", datetime.date(2014, 5, 1)), ("7. Foo 2012", datetime.date(2012, 1, 7)),
-             ("31. Februar 2014", None), ("unbekannt", None), (None, None)]
-    df = spark.createDataFrame([(t,) for t, _ in dates], "t string")
-    assert [r[0] for r in df.select(parse_german_date_compat(F.col("t"))).collect()] == [d for _, d in dates]
-    sizes = [("512k", 512.0), ("15M", 15000.0), ("1,5M", 15000.0), ("1,1G", 11000000.0), ("15m", 15.0),
-             ("123", 12.0), ("Variiert", None), (None, None)]
-    df = spark.createDataFrame([(t,) for t, _ in sizes], "t string")
-    assert [r[0] for r in df.select(parse_size_kb_compat(F.col("t"))).collect()] == [v for _, v in sizes]

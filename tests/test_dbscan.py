@@ -177,3 +177,10 @@ def test_ward_devices_within_five_percent(spark, data_root, folder):
         assert got[ward][0] == n
         est = got[ward][1]
         assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
+
+
+def test_components_of_links_given_both_ways(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (5, 4)], "u long, v long")
+    nodes = spark.createDataFrame([(n,) for n in range(1, 6)], "node long")
+    got = sorted(tuple(r) for r in connected_components(nodes, edges).collect())
+    assert got == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)]

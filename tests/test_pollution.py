@@ -122,21 +122,6 @@ def test_quantiles_within_rank_error(spark):
         assert v in values and abs(values.index(v) + 1 - q * 1000) <= 0.01 * 1000
 
 
-def test_concentration_compat_branch_order(spark):
-    rows = [
-        dict(parameter_name="Benzene", units_of_measure="Parts per billion Carbon", arithmetic_mean=2.0),
-        dict(parameter_name="Benzene", units_of_measure="Nanograms/cubic meter (25 C)", arithmetic_mean=500.0),
-        dict(parameter_name="Benzene", units_of_measure="Micrograms/cubic meter (LC)", arithmetic_mean=2.0),
-        dict(parameter_name="Benzene", units_of_measure="Parts per million", arithmetic_mean=2.0),
-        dict(parameter_name="Other", units_of_measure="Nanograms/cubic meter (25 C)", arithmetic_mean=500.0),
-        dict(parameter_name="Other", units_of_measure="Parts per billion Carbon", arithmetic_mean=2.0),
-    ]
-    d = datetime.date(2012, 1, 1)
-    got = [r.concentration for r in pollution.with_concentration(
-        _readings(spark, [{**r, "date_local": d} for r in rows]), compat=True).collect()]
-    assert [round(v, 6) for v in got] == [6.3804, 0.5, 6.3804, 6.3804, 500.0, 2.0]
-
-
 def test_quantiles_on_table_within_rank_error(spark, data_root):
     from bisect import bisect_left, bisect_right
 
