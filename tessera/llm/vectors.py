@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 
 def common_width(vectors: DataFrame, column: str) -> int:
-    """The commonest length in an array column (the smaller one on ties), 0 without any vector."""
+    """The commonest length in an array column (the smaller one on ties), at least 1."""
     sizes = vectors.where(F.col(column).isNotNull()).groupBy(F.size(column).alias("size")).count()
     first = sizes.orderBy(F.desc("count"), "size").first()
-    return first["size"] if first else 0
+    return max(first["size"], 1) if first else 1
 
 
 def matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
