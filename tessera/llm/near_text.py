@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import mixed, shingle_sets, text_slices
+from tessera.llm.groups import named_groups
 from tessera.llm.storage import row_number, small_or_not, stored
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
@@ -105,10 +106,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_buckets(unique: DataFrame) -> DataFrame:
-    """(key, size, row, n): the tables' buckets with two members or more, stored."""
+    """(key, size, row, n, table): the tables' buckets with two members or more, stored."""
     keys = F.flatten(F.transform(F.slice("bands", 1, BANDS), lambda x, i: F.transform(
         F.slice("bands", BANDS + 1, BANDS), lambda y, j: F.xxhash64(x, y, i, j))))
-    entries = unique.select("row", "n", F.explode(keys).alias("key"))
+    entries = unique.select("row", "n", F.posexplode(keys).alias("table", "key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return stored(entries.join(small_or_not(shared, "bucket_sizes"), "key"), "buckets")
 
@@ -130,25 +131,26 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
     """Distinct (u, v) that share a bucket but no component, unless their shingle counts rule the pair out."""
     labelled = buckets.join(components.withColumnRenamed("node", "row"), "row")
     divided = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    members = labelled.join(divided.select("key"), "key").join(prints.select("row", "ranges"), "row")
-    # Small buckets are gathered by a few thousand members a task; large ones are cut, and each pair of cuts is a task.
+    members = labelled.join(divided.select("key"), "key").join(prints.select("row", "ranges", "bands"), "row")
+    # Small buckets are gathered to a few thousand members; large ones are cut, and each pair of cuts is a group.
+    gathered = buckets.count() // (5 * BLOCK) + 1
     cuts = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("row"), cuts)
-    parts = F.when(cuts == 1, F.array(F.struct((F.xxhash64("key") % 997).alias("group"), F.lit(0).alias("i"), F.lit(0).alias("j"))))
+    parts = F.when(cuts == 1, F.array(F.struct(F.pmod(F.xxhash64("key"), F.lit(gathered)).alias("group"), F.lit(0).alias("i"), F.lit(0).alias("j"))))
     parts = parts.otherwise(F.transform(F.sequence(F.lit(0), (cuts - 1).cast("int")), lambda other: F.struct(
         F.col("key").alias("group"), F.least(own, other).cast("int").alias("i"), F.greatest(own, other).cast("int").alias("j"))))
 
     def compare(table: pa.Table) -> pa.Table:
-        columns = {c: table[c].to_numpy() for c in ("key", "row", "n", "component", "own", "i", "j")}
+        columns = {c: table[c].to_numpy() for c in ("key", "row", "n", "component", "table", "own", "i", "j")}
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, 2, BANDS)
         ranges = np.frombuffer(b"".join(table["ranges"].to_pylist()), np.uint8).reshape(-1, RANGES)
         beyond = columns["n"] - ranges.sum(axis=1, dtype=np.int64)  # counted up to 255 only
         order = np.argsort(columns["key"], kind="stable")
-        edges = np.flatnonzero(np.diff(columns["key"][order], prepend=np.nan, append=np.nan) != 0)
+        keys = columns["key"][order]
         found = []
-        for members in np.split(order, edges[1:-1]):
-            for first in range(0, len(members), 256):
-                a = members[first:first + 256]
-                x, y = np.meshgrid(a, members, indexing="ij")
+        for bucket in np.split(order, np.flatnonzero(keys[1:] != keys[:-1]) + 1):
+            for start in range(0, len(bucket), 256):
+                x, y = np.meshgrid(bucket[start:start + 256], bucket, indexing="ij")
                 x, y = x.ravel(), y.ravel()
                 row, n, component, own = (columns[c] for c in ("row", "n", "component", "own"))
                 crossed = (columns["i"][x] == columns["j"][x]) | (own[x] != own[y])
@@ -157,13 +159,17 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
                 x, y = x[open_], y[open_]
                 for k in range(0, len(x), 1 << 14):
                     p, q = x[k:k + (1 << 14)], y[k:k + (1 << 14)]
+                    # Only the first table that a pair shares counts.
+                    first_bands = (bands[p] == bands[q]).argmax(axis=2)
+                    here = first_bands @ np.array([BANDS, 1]) == columns["table"][p]
+                    p, q = p[here], q[here]
                     most = np.minimum(ranges[p], ranges[q]).sum(axis=1, dtype=np.int64) + np.minimum(beyond[p], beyond[q])
                     likely = 100 * most >= percent * (n[p] + n[q] - most)
                     found.append(np.stack([row[p][likely], row[q][likely]], axis=1))
         pairs = np.unique(np.concatenate(found or [np.empty((0, 2), np.int64)]), axis=0)
         return pa.table({"u": pairs[:, 0], "v": pairs[:, 1]})
 
-    blocks = members.select("key", "row", "n", "component", "ranges", own.cast("int").alias("own"), F.explode(parts).alias("p"))
+    blocks = members.select("key", "table", "row", "n", "component", "ranges", "bands", own.cast("int").alias("own"), F.explode(parts).alias("p"))
     return (blocks.select("*", "p.group", "p.i", "p.j").drop("p").groupBy("group", "i", "j")
             .applyInArrow(compare, "u long, v long").distinct())
 
@@ -191,15 +197,9 @@ def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple
     final = small_or_not(groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("group")), "component")
                          .select("node", "group"), "components")
 
-    members = (named.join(final, "node", "left").select("row", "n", F.coalesce("group", "node").alias("group"))
+    members = (named.join(final, "node", "left").select("row", F.col("n").alias("n_shingles"), F.coalesce("group", "node").alias("group"))
                .join(rows.select("row", F.col("doc")[id_col].alias("id")), "row"))
-    members = stored(members, "members")
-    order = F.struct(F.col("id").isNull().alias("missing"), F.col("id"), F.col("row"))
-    heads = (members.groupBy("group").agg(F.min(order).alias("head"), F.count("*").alias("k")).where("k > 1")
-             .select("group", F.col("head.id").alias("component_id"), F.col("head.row").alias("head")))
-    labelled = members.join(small_or_not(heads, "heads"), "group", "left").select(
-        "row", F.col("n").alias("n_shingles"), F.when(F.col("head").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.coalesce(F.col("head") == F.col("row"), F.lit(True)).alias("kept"))
+    labelled = named_groups(members).drop("id")
     return rows, labelled
 
 
