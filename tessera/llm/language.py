@@ -140,7 +140,7 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
-          per_language: int = 1000, languages: int = 500) -> LanguageModel:
+          per_language: int = 500, languages: int = 500) -> LanguageModel:
     """Fit on at most ``per_language`` labelled texts of each of the ``languages`` most frequent ones.
 
     Texts are chosen by a hash of their id. Rows without label or text are passed over. What comes to the
@@ -159,18 +159,19 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
         return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col(language_col)]
     sample = (labelled.where(chance <= limit).limit(per_language * len(limits))
-              .select(F.col(language_col).alias("language"), F.col(text_col).alias("text")))
+              .select(F.col(language_col).alias("language"), chance.alias("chance"), F.col(text_col).alias("text")))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = bucket_shares(part["text"])
             yield pa.RecordBatch.from_arrays(
-                [part["language"], pa.array([b for b, _ in found], pa.list_(pa.int64())),
-                 pa.array([s for _, s in found], pa.list_(pa.float64()))], names=["language", "buckets", "shares"])
+                [part["language"], part["chance"], pa.array([b for b, _ in found], pa.list_(pa.int32())),
+                 pa.array([s for _, s in found], pa.list_(pa.float32()))], names=["language", "chance", "buckets", "shares"])
 
-    rows = sample.mapInArrow(shares, "language string, buckets array<long>, shares array<double>").toArrow()
-    return fit([(name, np.asarray(b, np.int64), np.asarray(s)) for name, b, s in sorted(
-        zip(*(rows[c].to_pylist() for c in rows.column_names), strict=True))])
+    rows = sample.mapInArrow(shares, "language string, chance long, buckets array<int>, shares array<float>").toArrow()
+    rows = rows.sort_by([("language", "ascending"), ("chance", "ascending")]).combine_chunks()
+    columns = [[x.values.to_numpy() for x in rows[c]] for c in ("buckets", "shares")]
+    return fit(list(zip(rows["language"].to_pylist(), *columns, strict=True)))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
