@@ -18,6 +18,11 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
+def word_buckets(words: Column, buckets: int = 1 << 17) -> Column:
+    """Words hashed into ``buckets`` names, so that an embedding of them has a bounded number of vectors."""
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string"))
+
+
 def tags(text: Column) -> Column:
     """Tags of a quoted tag set in order; null gives null."""
     return F.regexp_extract_all(text, F.lit(TAG_PATTERN), 1)

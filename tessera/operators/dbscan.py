@@ -170,13 +170,46 @@ def _cell_links(cores: DataFrame, eps2: float) -> tuple[DataFrame, DataFrame, Da
     return sure, undecided, cell_id
 
 
-def _checked_links(undecided: DataFrame, cores: DataFrame, eps2: float) -> DataFrame:
-    """Cell pairs among ``undecided`` that hold a pair of cores within eps (point checks)."""
-    pa = cores.select(F.col("sx").alias("asx"), F.col("sy").alias("asy"), F.col("x").alias("ax"), F.col("y").alias("ay"))
-    pb = cores.select(F.col("sx").alias("bsx"), F.col("sy").alias("bsy"), F.col("x").alias("bx"), F.col("y").alias("by"))
-    dx, dy = F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")
-    return (undecided.join(pa, on=["asx", "asy"]).join(pb, on=["bsx", "bsy"])
-            .where(dx * dx + dy * dy <= eps2).select("u", "v").distinct())
+def _split(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``points`` of the given boxes, with each box cut in four at the middle of its bounds."""
+    right = (F.col("x") > (F.col("bounds.x0") + F.col("bounds.x1")) / 2).cast("int")
+    upper = (F.col("y") > (F.col("bounds.y0") + F.col("bounds.y1")) / 2).cast("int")
+    return points.join(boxes.select("box", "bounds"), "box").select(F.concat("box", (2 * right + upper).cast("string")).alias("box"), "x", "y")
+
+
+def _checked_links(undecided: DataFrame, cores: DataFrame, eps2: float, most_pairs: int = 16) -> DataFrame:
+    """Cell pairs among ``undecided`` that hold a pair of cores within eps.
+
+    Boxes that may hold such a pair are cut in four, again and again, and box pairs are decided by their bounds. Points are
+    paired once that makes at most ``most_pairs`` pairs per core, so two dense groups about eps apart cost little
+    more than their size: only boxes along the border between near and far stay open.
+    """
+    box = lambda x, y: F.concat_ws(",", F.col(x).cast("string"), F.col(y).cast("string"), F.lit(""))
+    pairs = undecided.select("u", "v", box("asx", "asy").alias("abox"), box("bsx", "bsy").alias("bbox")).checkpoint()
+    points = cores.select(box("sx", "sy").alias("box"), "x", "y")
+    found, n_cores = undecided.select("u", "v").limit(0), None
+    while not pairs.isEmpty():
+        n_cores = n_cores or cores.count()
+        boxes = points.groupBy("box").agg(F.count(F.lit(1)).alias("n"), F.struct(
+            F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")).alias("bounds"))
+        side = lambda s: boxes.select(F.col("box").alias(f"{s}box"), F.col("n").alias(f"{s}n"), F.col("bounds").alias(s))
+        dmin, dmax = _box_box_distances("a", "b")
+        measured = (pairs.join(side("a"), "abox").join(side("b"), "bbox").where(dmin <= eps2)
+                    .select("u", "v", "abox", "bbox", "an", "bn", (dmax <= eps2).alias("sure")).checkpoint())
+        sure = measured.where("sure").select("u", "v").distinct()
+        found = found.unionByName(sure)
+        pairs = measured.where("not sure").join(sure, ["u", "v"], "left_anti")
+        work = pairs.agg(F.sum(F.col("an") * F.col("bn"))).first()[0] or 0
+        if work <= most_pairs * n_cores:
+            pa, pb = (points.select(F.col("box").alias(f"{s}box"), F.col("x").alias(f"{s}x"), F.col("y").alias(f"{s}y")) for s in "ab")
+            dx, dy = F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")
+            near = pairs.join(pa, "abox").join(pb, "bbox").where(dx * dx + dy * dy <= eps2).select("u", "v")
+            return found.unionByName(near).distinct()
+        open_boxes = pairs.select(F.col("abox").alias("box")).union(pairs.select("bbox")).distinct()
+        points = _split(points, boxes.join(open_boxes, "box", "left_semi")).checkpoint()
+        quarter = lambda c: F.explode(F.transform(F.array(*map(F.lit, "0123")), lambda q: F.concat(F.col(c), q))).alias(c)
+        pairs = pairs.select("u", "v", quarter("abox"), "bbox").select("u", "v", "abox", quarter("bbox")).checkpoint()
+    return found.distinct()
 
 
 def _cell_clusters(cores: DataFrame, eps2: float) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_interval
-from tessera.functions.text import tokens
+from tessera.functions.text import tokens, word_buckets
 from tessera.operators import metrics
 from tessera.session import work_path
 from tessera.sources import versioned
@@ -49,6 +49,8 @@ def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterat
                    partitions: int | None = None) -> dict[str, Word2VecModel]:
     """One word embedding per field, every word included; each is saved under ``model_dir/<field>``.
 
+    Words are hashed into a fixed number of buckets, so the model stays small however many there are.
+
     A field whose embedding is already saved there is loaded instead of fitted again.
     """
     spark = token_rows.sparkSession
@@ -57,10 +59,9 @@ def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterat
     for field, dim in FIELD_DIMS.items():
         found = versioned.committed_attempt(spark, f"{model_dir}/{field}")
         if found is None:
-            found = versioned.fresh_attempt(f"{model_dir}/{field}")
             w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="vec", seed=seed,
                            maxIter=iterations, numPartitions=parts, stepSize=0.025)
-            w2v.fit(token_rows.where(F.col("field") == field).select("tokens")).write().save(found)
+            found = versioned.save_model(w2v.fit(token_rows.where(F.col("field") == field).select(word_buckets(F.col("tokens")).alias("tokens"))), f"{model_dir}/{field}")
         models[field] = Word2VecModel.load(found)
     return models
 
@@ -69,7 +70,7 @@ def embed(token_rows: DataFrame, models: dict[str, Word2VecModel]) -> DataFrame:
     """(id, source, field, vector): mean word vector of each field value; zeros when it has no tokens."""
     parts = []
     for field, model in models.items():
-        rows = token_rows.where(F.col("field") == field)
+        rows = token_rows.where(F.col("field") == field).withColumn("tokens", word_buckets(F.col("tokens")))
         parts.append(model.transform(rows).select("id", "source", "field", vector_to_array("vec").alias("vector")))
     out = parts[0]
     for p in parts[1:]:
@@ -77,11 +78,14 @@ def embed(token_rows: DataFrame, models: dict[str, Word2VecModel]) -> DataFrame:
     return out
 
 
-def article_vectors(vectors: DataFrame) -> DataFrame:
-    """(id, source, features): text, title and author vectors joined end to end."""
-    wide = vectors.groupBy("id", "source").agg(
-        *[F.max(F.when(F.col("field") == f, F.col("vector"))).alias(f) for f in FIELD_DIMS])
-    return wide.select("id", "source", F.concat(*[F.col(f) for f in FIELD_DIMS]).alias("features"))
+def with_features(articles: DataFrame, models: dict[str, Word2VecModel]) -> DataFrame:
+    """``articles`` with ``x``: text, title and author vectors end to end, made on the article's own row."""
+    rows = articles
+    for field, model in models.items():
+        rows = model.transform(rows.withColumn("tokens", word_buckets(tokens(F.col(field))))) \
+            .withColumnRenamed("vec", f"{field}_vec").drop("tokens")
+    parts = [vector_to_array(f"{field}_vec") for field in models]
+    return rows.withColumn("x", array_to_vector(F.concat(*parts))).drop(*[f"{field}_vec" for field in models])
 
 
 def classifier(n_features: int, seed: int = 21, max_iter: int = 500) -> Pipeline:
@@ -97,13 +101,12 @@ def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int =
     token_rows = tokenized(corpus(articles, unlabelled)).persist()
     try:
         models = fit_embeddings(token_rows, f"{out_dir}/embeddings", seed)
-        feats = article_vectors(embed(token_rows, models)).withColumn("x", array_to_vector("features"))
-        labelled = feats.where(F.col("source") == "labelled").join(
-            articles.select("id", F.col("label").cast("double").alias("label")), on="id")
+        labelled = with_features(articles, models).select("id", F.col("label").cast("double").alias("label"), "x")
         labelled = labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share).persist()
         train_rows, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
-        saved = versioned.fresh_attempt(f"{out_dir}/classifier")
-        classifier(sum(FIELD_DIMS.values()), seed).fit(train_rows).write().save(saved)
+        # A fit that stopped after saving is taken up again, so the report is about the model that scores.
+        saved = versioned.committed_attempt(spark, f"{out_dir}/classifier") or versioned.save_model(
+            classifier(sum(FIELD_DIMS.values()), seed).fit(train_rows), f"{out_dir}/classifier")
         model = PipelineModel.load(saved)
         r = model.transform(test).agg(
             F.count(F.lit(1)).alias("n_test"), metrics.accuracy(F.col("label"), F.col("prediction")).alias("accuracy"),
@@ -120,11 +123,10 @@ def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int =
 
 def score(unlabelled: DataFrame, out_dir: str) -> DataFrame:
     """(id, probability, prediction) of every unlabelled article, from the saved models."""
-    token_rows = tokenized(field_rows(unlabelled, "unlabelled"))
     spark = unlabelled.sparkSession
     models = {f: Word2VecModel.load(versioned.committed_attempt(spark, f"{out_dir}/embeddings/{f}"))
               for f in FIELD_DIMS}
-    feats = article_vectors(embed(token_rows, models)).withColumn("x", array_to_vector("features"))
+    feats = with_features(unlabelled, models)
     p1 = vector_to_array("probability")[1]
     return PipelineModel.load(versioned.committed_attempt(spark, f"{out_dir}/classifier")).transform(feats).select(
         "id", p1.alias("probability"), (p1 >= 0.5).cast("int").alias("prediction"))
@@ -154,10 +156,25 @@ def trained_dir(spark: SparkSession, data_dir: str) -> str:
     return out
 
 
+def word_reliability(articles: DataFrame) -> DataFrame:
+    """Per word of title or text: unreliable and reliable articles that use it, and the log of their odds ratio."""
+    sides = articles.agg(F.count_if(F.col("label") == 1).alias("u"), F.count_if(~F.col("label").eqNullSafe(1)).alias("r")).first()
+    used = articles.select("label", F.explode(F.array_distinct(F.concat(tokens(F.col("title")), tokens(F.col("text"))))).alias("token"))
+    counts = used.groupBy("token").agg(F.count_if(F.col("label") == 1).alias("n_unreliable"),
+                                       F.count_if(~F.col("label").eqNullSafe(1)).alias("n_reliable"))
+    odds = lambda n, total: F.log((F.col(n) + 0.5) / (total - F.col(n) + 0.5))
+    return counts.withColumn("log_odds", F.round(odds("n_unreliable", sides["u"]) - odds("n_reliable", sides["r"]), 12))
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "articles_unlabelled")
 
 
+def article_telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set unreliable articles apart from reliable ones."""
+    return word_reliability(read_table(spark, data_dir, "articles"))
+
+
 def article_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus(*_tables(spark, data_dir))
 
@@ -200,3 +217,15 @@ t AS (SELECT id, field, coalesce(regexp_extract_all(lower(value), '[\pL\pN]+|[^\
       FROM c)
 SELECT id, field, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM t
 """
+
+ARTICLE_TELLING_WORDS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT id, label, unnest(list_concat(
+    coalesce(regexp_extract_all(lower(title), '[\pL\pN]+|[^\pL\pN\s]'), []::VARCHAR[]),
+    coalesce(regexp_extract_all(lower(text), '[\pL\pN]+|[^\pL\pN\s]'), []::VARCHAR[]))) AS token
+  FROM articles),
+n AS (SELECT count(*) FILTER (label = 1) AS u, count(*) FILTER (label <> 1) AS r FROM articles),
+c AS (SELECT token, count(*) FILTER (label = 1) AS n_unreliable, count(*) FILTER (label <> 1) AS n_reliable FROM t GROUP BY token)
+SELECT c.*, round(ln((n_unreliable + 0.5) / (u - n_unreliable + 0.5)) - ln((n_reliable + 0.5) / (r - n_reliable + 0.5)), 12) AS log_odds
+FROM c, n
+"""

@@ -16,16 +16,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.arrays import pad_right
+from tessera.functions.arrays import l2_normalize, pad_right
 from tessera.functions.hashing import unit_interval
-from tessera.functions.text import tags, tokens
+from tessera.functions.text import tags, tokens, word_buckets
 from tessera.operators import metrics
 from tessera.operators.latest import merge_latest
 from tessera.operators.indexing import ordered_ids
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
 from tessera.sources.schemas import NEWS_SCHEMA
-from tessera.sources.tables import fingerprint, read_table, table_path, write_and_read, write_table
+from tessera.sources.tables import fingerprint, read_table, scratch_table, table_path, write_and_read, write_table
 from tessera.streaming.upsert import run_upserts
 
 CLEAN_REQUIRED = ["time", "assetName", "headline", "urgency", "subjects", "audiences", "relevance",
@@ -131,9 +131,8 @@ def with_tag_ids(clean: DataFrame, vocab: DataFrame | None = None, widths: dict
 
 # ---- price windows ------------------------------------------------------------------------------
 
-def price_windows(clean: DataFrame, daily: DataFrame, before: int = DAYS_BEFORE, after: int = DAYS_AFTER,
-                  horizon: int = HORIZON) -> DataFrame:
-    """(assetName, day, label_* and past_* arrays) per distinct news asset-day with enough forward bars."""
+def bands(clean: DataFrame, daily: DataFrame, before: int = DAYS_BEFORE, after: int = DAYS_AFTER) -> DataFrame:
+    """(assetName, day, fwd, past) per distinct news asset-day with bars around it, each side in day order."""
     width = before + after + 1
     epoch = F.lit("1970-01-01").cast("date")
     keys = clean.select("assetName", "day").distinct()
@@ -145,10 +144,14 @@ def price_windows(clean: DataFrame, daily: DataFrame, before: int = DAYS_BEFORE,
     pairs = keys.join(bars, on=["assetName", "bucket"], how="inner").where(
         F.col("bar_day").between(F.date_sub("day", before), F.date_add("day", after)))
     bar = F.struct("bar_day", "volume", "open", "close")
-    grouped = pairs.groupBy("assetName", "day").agg(
+    return pairs.groupBy("assetName", "day").agg(
         F.sort_array(F.collect_list(F.when(F.col("bar_day") >= F.col("day"), bar))).alias("fwd"),
-        F.sort_array(F.collect_list(F.when(F.col("bar_day") < F.col("day"), bar))).alias("past"),
-    ).where(F.size("fwd") >= horizon)
+        F.sort_array(F.collect_list(F.when(F.col("bar_day") < F.col("day"), bar))).alias("past"))
+
+
+def price_windows(clean: DataFrame, daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """(assetName, day, label_* and past_* arrays) per distinct news asset-day with enough forward bars."""
+    grouped = bands(clean, daily).where(F.size("fwd") >= horizon)
     fwd = F.slice("fwd", 1, horizon)
     cols = {}
     for m in ("volume", "open", "close"):
@@ -174,16 +177,16 @@ def news_windows(clean: DataFrame, daily: DataFrame) -> DataFrame:
 
 def fit_headline_embedding(clean: DataFrame, dim: int = HEADLINE_DIM, seed: int = 21,
                            partitions: int | None = None) -> Word2VecModel:
-    """Word embedding learned from all clean headlines, every word included."""
+    """Word embedding learned from all clean headlines, every word included; rare collisions share a vector."""
     parts = partitions or clean.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="vec", seed=seed,
                    numPartitions=parts, stepSize=0.025)
-    return w2v.fit(clean.select(tokens(F.col("headline")).alias("tokens")))
+    return w2v.fit(clean.select(word_buckets(tokens(F.col("headline"))).alias("tokens")))
 
 
 def with_headline_vectors(clean: DataFrame, model: Word2VecModel) -> DataFrame:
     """Adds ``headline_vector``: the mean word vector of the headline's tokens (zeros if none)."""
-    t = clean.withColumn("tokens", tokens(F.col("headline")))
+    t = clean.withColumn("tokens", word_buckets(tokens(F.col("headline"))))
     return model.transform(t).withColumn("headline_vector", vector_to_array("vec")).drop("tokens", "vec")
 
 
@@ -193,8 +196,7 @@ def saved_headline_model(clean: DataFrame, model_dir: str) -> Word2VecModel:
     """The headline embedding saved at ``model_dir``, fitted and saved first if it is not there."""
     found = versioned.committed_attempt(clean.sparkSession, model_dir)
     if found is None:
-        found = versioned.fresh_attempt(model_dir)
-        fit_headline_embedding(clean).write().save(found)
+        found = versioned.save_model(fit_headline_embedding(clean), model_dir)
     return Word2VecModel.load(found)
 
 
@@ -203,18 +205,61 @@ def training_set(news: DataFrame, bars: DataFrame, model_dir: str) -> DataFrame:
 
     The headline embedding at ``model_dir`` is reused when present, fitted and saved otherwise.
     """
-    clean = clean_news(news)
+    clean = scratch_table(clean_news(news), "market_training_set")  # read by each part below
     rows = with_headline_vectors(with_tag_ids(clean), saved_headline_model(clean, model_dir))
     rows = rows.join(price_windows(clean, daily_bars(bars)), on=["assetName", "day"], how="inner")
+    label = F.concat("label_volume", "label_open", "label_close")
+    return rows.select("sourceId", "takeSequence", "time", label.alias("label"), model_features().alias("features"))
+
+
+def model_features() -> F.Column:
+    """The forecaster's inputs from news fields, tag ids, headline vector and past bars."""
     as_double = lambda c: F.transform(c, lambda x: x.cast("double"))
-    features = F.concat(
+    return F.concat(
         F.array(*[F.col(c).cast("double") for c in ["urgency", "relevance", "sentimentPositive",
                                                      "sentimentNeutral", "sentimentNegative"]]),
         as_double("subject_ids"), as_double("audience_ids"), F.col("headline_vector"),
-        *[pad_right(F.col(f"past_{m}"), HISTORY, 0.0) for m in ("volume", "open", "close")],
-    )
-    label = F.concat("label_volume", "label_open", "label_close")
-    return rows.select("sourceId", "takeSequence", "time", label.alias("label"), features.alias("features"))
+        *[pad_right(F.col(f"past_{m}"), HISTORY, 0.0) for m in ("volume", "open", "close")])
+
+
+def pending_forecasts(news: DataFrame, bars: DataFrame, embedding_dir: str, model: PipelineModel) -> DataFrame:
+    """Forecasts for clean news with past bars whose next five bars are not all known; missing past values count as 0.0."""
+    clean = scratch_table(clean_news(news), "market_forecast_pending")
+    rows = with_headline_vectors(with_tag_ids(clean), saved_headline_model(clean, embedding_dir))
+    open_ = bands(clean, daily_bars(bars)).where((F.size("fwd") < HORIZON) & (F.size("past") > 0))
+    past = [_filled(m).alias(f"past_{m}") for m in ("volume", "open", "close")]
+    rows = rows.join(open_.select("assetName", "day", F.size("fwd").alias("n_forward"), *past), ["assetName", "day"])
+    unknown = F.array_repeat(F.lit(None).cast("double"), len(OUTPUTS))  # the fitted pipeline names its labels
+    scored = model.transform(rows.withColumn("label", unknown).withColumn("x", array_to_vector(model_features())))
+    values = [F.array(*[F.col(f"p{i * HORIZON + j}") for j in range(HORIZON)]).alias(f"forecast_{m}")
+              for i, m in enumerate(("volume", "open", "close"))]
+    return scored.select("sourceId", "takeSequence", "time", "assetName", "n_forward", *values)
+
+
+def _filled(name: str) -> F.Column:
+    return F.transform("past", lambda bar: F.coalesce(bar[name].cast("double"), F.lit(0.0)))
+
+
+def sentiment_returns(news: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per sentiment class and number of bars ahead: mean, deviation and share of rises of the price since the last bar."""
+    clean = news.na.drop(subset=CLEAN_REQUIRED).select("assetName", F.to_date("time").alias("day"), "sentimentClass")
+    windows = price_windows(clean, daily_bars(bars))
+    base = F.when(F.size("past_close") > 0, F.element_at("past_close", -1))
+    rows = clean.join(windows.select("assetName", "day", base.alias("base"), "label_close"), ["assetName", "day"])
+    later = rows.select("sentimentClass", "base", F.posexplode("label_close").alias("at", "later"))
+    returns = later.withColumn("gain", F.try_divide("later", "base") - 1).where(F.col("gain").isNotNull())
+    return returns.groupBy("sentimentClass", (F.col("at") + 1).alias("horizon")).agg(
+        F.count(F.lit(1)).alias("n"), F.round(F.avg("gain"), 12).alias("mean_return"),
+        F.round(F.stddev_samp("gain"), 12).alias("stddev_return"), F.avg((F.col("gain") > 0).cast("double")).alias("share_up"))
+
+
+def price_sequences(daily: DataFrame, length: int = 200) -> DataFrame:
+    """Per asset and day: the last ``length`` closes, padded and normalised, with the next close as label."""
+    order = Window.partitionBy("assetName").orderBy("day")
+    closes = F.collect_list("close").over(order.rowsBetween(1 - length, 0))
+    return daily.where(F.col("close").isNotNull()).select(
+        "assetName", "day", F.row_number().over(order).alias("n_history"),
+        l2_normalize(pad_right(closes, length, 0.0)).alias("features"), F.lead("close").over(order).alias("label"))
 
 
 def forecaster(n_outputs: int = len(OUTPUTS), reg: float = 1e-3) -> Pipeline:
@@ -237,8 +282,7 @@ def forecast(training: DataFrame, model_dir: str, seed: int = 21, test_share: fl
     train = rows.where(~F.col("is_test")).persist()
     test = rows.where(F.col("is_test"))
     try:
-        saved = versioned.fresh_attempt(model_dir)
-        forecaster().fit(train).write().save(saved)
+        saved = versioned.save_model(forecaster().fit(train), model_dir)
         means = train.select(*[F.col("label")[i].alias(f"y{i}") for i in range(len(OUTPUTS))]) \
             .agg(*[F.avg(f"y{i}").alias(f"m{i}") for i in range(len(OUTPUTS))]).first()
     finally:
@@ -324,6 +368,27 @@ def market_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(_news(spark, data_dir), _bars(spark, data_dir), headline_model_dir(spark, data_dir))
 
 
+def news_sentiment_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average price moves over five bars after negative, neutral and positive news."""
+    return sentiment_returns(_news(spark, data_dir), _bars(spark, data_dir))
+
+
+def price_sequence_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-length price sequences for a forecaster that knows prices only."""
+    return write_and_read(price_sequences(daily_bars(_bars(spark, data_dir))),
+                          work_path(spark, "price_sequence_inputs", input_tag(data_dir)))
+
+
+def market_forecast_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the next five bars for news whose following prices are not known yet, with the saved forecaster."""
+    base = work_path(spark, "market_forecast", input_tag(data_dir))
+    if versioned.committed_attempt(spark, f"{base}/forecaster") is None:
+        market_forecast(spark, data_dir)
+    model = PipelineModel.load(versioned.committed_attempt(spark, f"{base}/forecaster"))
+    return write_and_read(pending_forecasts(_news(spark, data_dir), _bars(spark, data_dir), headline_model_dir(spark, data_dir), model),
+                          f"{base}/pending")
+
+
 def market_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "market_forecast", input_tag(data_dir))
     training = write_and_read(training_set(_news(spark, data_dir), _bars(spark, data_dir),
@@ -434,3 +499,17 @@ FROM clean AS c
 JOIN encoded AS s ON s.field = 'subjects' AND s.raw = c.subjects
 JOIN encoded AS a ON a.field = 'audiences' AND a.raw = c.audiences
 """
+
+NEWS_SENTIMENT_RETURNS_SQL = NEWS_PRICE_WINDOWS_SQL.rpartition("SELECT c.sourceId")[0].rstrip() + """,
+classed AS (
+  SELECT assetName, CAST(time AS DATE) AS day, sentimentClass FROM news
+  WHERE time IS NOT NULL AND assetName IS NOT NULL AND headline IS NOT NULL AND urgency IS NOT NULL
+    AND subjects IS NOT NULL AND audiences IS NOT NULL AND relevance IS NOT NULL AND sentimentNegative IS NOT NULL
+    AND sentimentNeutral IS NOT NULL AND sentimentPositive IS NOT NULL),
+moves AS (
+  SELECT sentimentClass, unnest(range(1, 6)) AS horizon, unnest(fc[1:5]) / nullif(pc[-1], 0) - 1 AS gain
+  FROM classed JOIN w USING (assetName, day) WHERE n_fwd >= 5)
+SELECT sentimentClass, CAST(horizon AS INTEGER) AS horizon, count(*) AS n, round(avg(gain), 12) AS mean_return,
+       round(stddev_samp(gain), 12) AS stddev_return, avg((gain > 0)::INTEGER) AS share_up
+FROM moves WHERE gain IS NOT NULL GROUP BY ALL
+"""

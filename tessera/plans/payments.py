@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Normalizer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import l2_normalize
 from tessera.functions.hashing import unit_interval
 from tessera.operators import metrics
+from tessera.operators.components import connected_components
 from tessera.operators.indexing import ordered_ids
-from tessera.session import input_tag, work_path
+from tessera.session import input_tag, work_path, work_root
 from tessera.sources import versioned
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, scratch_table
 
 MONEY = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
@@ -58,7 +60,8 @@ def complete_rows(payments: DataFrame) -> DataFrame:
 def features(payments: DataFrame) -> DataFrame:
     """Labelled, row-normalised feature arrays of the complete rows."""
     rows = complete_rows(payments)
-    indexed = rows.join(type_index(rows).select("type", "type_index"), on="type", how="inner")
+    index = scratch_table(type_index(rows).select("type", "type_index"), "payment_types")
+    indexed = rows.join(index, on="type", how="inner")
     vec = F.array(F.col("type_index"), *[F.col(c) for c in MONEY])
     return indexed.select(F.col("isFraud").cast("double").alias("label"), l2_normalize(vec).alias("features"))
 
@@ -118,11 +121,10 @@ def logistic_pipeline(max_iter: int = 10) -> Pipeline:
     ])
 
 
-def boosted_pipeline(trees: int = 12, depth: int = 15, seed: int = 12, min_leaf: int = 5) -> Pipeline:
+def boosted_pipeline(trees: int = 12, depth: int = 15, seed: int = 12, min_leaf: int = 1) -> Pipeline:
     """Type index used as a plain number (its category metadata dropped) -> vector -> boosted trees.
 
-    Leaves hold at least ``min_leaf`` rows: trees this deep would otherwise isolate single noisy rows
-    of a label as rare as fraud.
+    Leaves hold at least ``min_leaf`` rows.
     """
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="frequencyDesc",
@@ -142,8 +144,7 @@ def train_logistic(payments: DataFrame, model_dir: str, seed: int = 13, test_sha
     """Fit on the training part, save the model, and report held-out AUC from scores and from 0/1 labels."""
     rows = holdout(complete_rows(payments), seed, test_share).withColumn("label", F.col("isFraud").cast("double"))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    saved = versioned.fresh_attempt(model_dir)
-    logistic_pipeline().fit(train).write().save(saved)
+    saved = versioned.save_model(logistic_pipeline().fit(train), model_dir)
     scored = PipelineModel.load(saved).transform(test).select("label", "rawPrediction", "prediction").cache()
     auc = metrics.roc_auc(scored, "label", "rawPrediction")
     res = scored.agg(F.count(F.lit(1)).alias("n_test"),
@@ -161,13 +162,23 @@ def boosted_rows(payments: DataFrame) -> DataFrame:
             .withColumn("label", F.col("isFraud").cast("double")))
 
 
+def best_leaf(train: DataFrame, depth: int, seed: int, leaves: tuple[int, ...] = (1, 5, 20), trees: int = 4) -> int:
+    """The least leaf size with the lowest error on a validation part of the training rows; a few trees tell."""
+    parts = holdout(train.drop("is_test"), seed + 1, 0.25).persist()
+    fitted = {n: boosted_pipeline(trees, depth, seed, n).fit(parts.where(~F.col("is_test"))) for n in leaves}
+    error = metrics.mse(F.col("label"), F.col("prediction")).alias("mse")
+    errors = {n: m.transform(parts.where(F.col("is_test"))).agg(error).first()["mse"] or 0.0 for n, m in fitted.items()}
+    parts.unpersist()
+    return min(leaves, key=lambda n: (errors[n], n))
+
+
 def train_boosted(payments: DataFrame, model_dir: str, seed: int = 12, test_share: float = 0.25,
                   trees: int = 12, depth: int = 15) -> DataFrame:
     """Fit boosted trees, save, reload, and report held-out error of 0/1 predictions and the base rate."""
     rows = holdout(boosted_rows(payments), seed, test_share)
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    saved = versioned.fresh_attempt(model_dir)
-    boosted_pipeline(trees, depth, seed).fit(train).write().save(saved)
+    pipeline = boosted_pipeline(trees, depth, seed, best_leaf(train, depth, seed))
+    saved = versioned.save_model(pipeline.fit(train), model_dir)
     scored = PipelineModel.load(saved).transform(test)
     res = scored.agg(F.count(F.lit(1)).alias("n_test"), metrics.mse(F.col("label"), F.col("prediction")).alias("mse"),
                      F.avg("label").alias("base_rate")).first()
@@ -176,6 +187,29 @@ def train_boosted(payments: DataFrame, model_dir: str, seed: int = 12, test_shar
                        "n_train bigint, n_test bigint, mse double, base_rate double")
 
 
+def account_rings(payments: DataFrame) -> DataFrame:
+    """Per account in a fraudulent payment: the ring that such payments link it to, and the ring's size and payments."""
+    frauds = payments.where(F.col("isFraud") == 1)
+    links = frauds.select(F.col("nameOrig").alias("u"), F.col("nameDest").alias("v"))
+    accounts = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
+    work_root(payments.sparkSession)
+    rings = scratch_table(connected_components(accounts, links).select(
+        F.col("node").alias("account"), F.col("component").alias("ring_id")), "fraud_account_rings")
+    paid = (frauds.join(rings, F.col("nameOrig") == F.col("account")).groupBy("ring_id")
+            .agg(F.count(F.lit(1)).alias("n_payments"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount")))
+    sizes = rings.groupBy("ring_id").agg(F.count(F.lit(1)).alias("n_accounts"))
+    return (rings.join(sizes, "ring_id").join(paid, "ring_id")
+            .select("account", "ring_id", "n_accounts", "n_payments", "total_amount"))
+
+
+def score_payments(payments: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every payment with its probability of fraud. Null numbers count as 0.0; null and unknown types are scored too."""
+    stored = ["step", "type", "nameOrig", "nameDest", "amount", "isFraud"]
+    kept = payments.withColumn("stored", F.struct(*stored)).na.fill(0.0, subset=MONEY)
+    chance = vector_to_array("probability")[1]
+    return model.transform(kept).select("stored.*", chance.alias("probability"), (chance >= 0.5).cast("int").alias("prediction"))
+
+
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payments")
 
@@ -208,6 +242,19 @@ def fraud_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_logistic(_payments(spark, data_dir), work_path(spark, "fraud_logistic", input_tag(data_dir), "model"))
 
 
+def fraud_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that fraudulent payments link together, directly or through other accounts."""
+    return account_rings(_payments(spark, data_dir))
+
+
+def saved_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The boosted fraud classifier of the payments table, fitted and saved first if it is not there."""
+    folder = work_path(spark, "fraud_boosted", input_tag(data_dir), "model")
+    if versioned.committed_attempt(spark, folder) is None:
+        train_boosted(_payments(spark, data_dir), folder)
+    return PipelineModel.load(versioned.committed_attempt(spark, folder))
+
+
 def fraud_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_boosted(_payments(spark, data_dir), work_path(spark, "fraud_boosted", input_tag(data_dir), "model"))
 
@@ -265,3 +312,16 @@ FROM payments
 WHERE type IN ('TRANSFER', 'CASH_OUT') AND oldbalanceOrg > 0 AND newbalanceOrig = 0
 GROUP BY step
 """
+
+FRAUD_ACCOUNT_RINGS_SQL = """
+WITH RECURSIVE f AS (SELECT * FROM payments WHERE isFraud = 1),
+links AS (SELECT nameOrig AS a, nameDest AS b FROM f UNION SELECT nameDest, nameOrig FROM f),
+reached AS (
+  SELECT a, a AS b FROM links
+  UNION SELECT r.a, l.b FROM reached AS r JOIN links AS l ON l.a = r.b),
+rings AS (SELECT a AS account, min(b) AS ring_id FROM reached GROUP BY a),
+sizes AS (SELECT ring_id, count(*) AS n_accounts FROM rings GROUP BY ring_id),
+paid AS (SELECT ring_id, count(*) AS n_payments, coalesce(sum(amount), 0.0) AS total_amount
+         FROM f JOIN rings ON nameOrig = account GROUP BY ring_id)
+SELECT account, ring_id, n_accounts, n_payments, total_amount FROM rings JOIN sizes USING (ring_id) JOIN paid USING (ring_id)
+"""

@@ -8,7 +8,7 @@ shuffle, so only local leaders travel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import l2_norm, significant
@@ -17,7 +17,8 @@ from tessera.operators.latest import latest_per_key
 from tessera.operators.ranking import top_rows_per_group
 from tessera.session import input_tag, work_path
 from tessera.sources.schemas import READINGS_SCHEMA
-from tessera.sources.tables import read_table, write_and_read, write_table
+from tessera.sources.tables import read_table, table_path, write_and_read, write_table
+from tessera.streaming.upsert import run_upserts
 
 SAMPLE_KEY = ["state_code", "county_code", "site_num", "parameter_code", "poc", "date_local", "sample_duration"]
 
@@ -126,6 +127,34 @@ def ingest_readings(readings: DataFrame, out_dir: str) -> DataFrame:
     return stored.select(*SAMPLE_KEY, *INGEST_PAYLOAD)
 
 
+def sample_versions(current: DataFrame | None, readings: DataFrame) -> DataFrame:
+    """One row per sample and date of change among valid rows: the greatest mean (null lowest).
+
+    Merging later issues into an earlier result gives the same rows as one load of everything.
+    """
+    valid = validate_readings(readings).where(F.col("reason").isNull())
+    rows = valid.select(*SAMPLE_KEY, F.col("date_of_last_change").alias("valid_from"), "arithmetic_mean")
+    both = rows if current is None else current.unionByName(rows)
+    return both.groupBy(*SAMPLE_KEY, "valid_from").agg(F.max("arithmetic_mean").alias("arithmetic_mean"))
+
+
+def numbered_versions(versions: DataFrame) -> DataFrame:
+    """Versions of each sample numbered from 1 by date, each valid until the next one begins."""
+    order = Window.partitionBy(*SAMPLE_KEY).orderBy("valid_from")
+    return versions.select(*SAMPLE_KEY, F.row_number().over(order).alias("version"), "valid_from",
+                           F.lead("valid_from").over(order).alias("valid_to"), "arithmetic_mean")
+
+
+def state_trends(readings: DataFrame) -> DataFrame:
+    """Per state and pollutant with at least two years: least-squares slope of the yearly mean concentrations."""
+    rows = with_concentration(readings).where(F.col("concentration").isNotNull())
+    yearly = rows.groupBy("state_name", "parameter_name", _year()).agg(F.avg("concentration").alias("mean"))
+    return (yearly.groupBy("state_name", "parameter_name")
+            .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").cast("int").alias("n_years"),
+                 F.avg("mean").alias("mean_concentration"), F.round(F.regr_slope("mean", "year"), 12).alias("slope"))
+            .where("n_years >= 2"))
+
+
 def site_coverage(readings: DataFrame) -> DataFrame:
     """Per (state, county, site, pollutant, year): distinct sampled days among valid rows, and rows.
 
@@ -179,10 +208,20 @@ def pollution_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pollutant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with molar mass, unit code and converted concentration."""
-    return with_concentration(_readings(spark, data_dir)).select(
-        "state_code", "site_num", "parameter_name", "date_local", "units_of_measure", "arithmetic_mean",
-        "molar", "unit_code", "concentration")
+    """Every reading as stored, with molar mass, unit code and converted concentration."""
+    return with_concentration(_readings(spark, data_dir))
+
+
+def pollution_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the air gets better: yearly change of each pollutant's mean concentration in every state."""
+    return state_trends(_readings(spark, data_dir))
+
+
+def readings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every issue of each sample with the dates it was valid, kept up to date as files of later issues arrive."""
+    source = table_path(data_dir, "readings")
+    base = work_path(spark, "readings_history", input_tag(source), "v1")
+    return numbered_versions(run_upserts(spark, source, READINGS_SCHEMA, sample_versions, f"{base}/table", f"{base}/checkpoint"))
 
 
 def pollutant_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +236,20 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL over the same tables, stating what the queries above return.
+READINGS_HISTORY_SQL = """
+WITH v AS (
+  SELECT state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration,
+         date_of_last_change AS valid_from, max(arithmetic_mean) AS arithmetic_mean
+  FROM readings
+  WHERE date_of_last_change >= date_local AND coalesce(latitude BETWEEN -90 AND 90, true)
+    AND coalesce(longitude BETWEEN -180 AND 180, true)
+  GROUP BY ALL)
+SELECT state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration,
+       row_number() OVER w AS version, valid_from, lead(valid_from) OVER w AS valid_to, arithmetic_mean
+FROM v WINDOW w AS (PARTITION BY state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration
+                    ORDER BY valid_from)
+"""
+
 _SCORES_CTE = """
 WITH means AS (
   SELECT {place}, CAST(year(date_local) AS INTEGER) AS year, parameter_name,
@@ -245,9 +298,16 @@ conv AS (
 """
 
 POLLUTANT_CONCENTRATION_SQL = _CONCENTRATION_CTE + """
-SELECT state_code, site_num, parameter_name, date_local, units_of_measure, arithmetic_mean, molar, unit_code,
-       concentration
-FROM conv
+SELECT * FROM conv
+"""
+
+POLLUTION_STATE_TRENDS_SQL = _CONCENTRATION_CTE + """,
+yearly AS (
+  SELECT state_name, parameter_name, CAST(year(date_local) AS INTEGER) AS year, avg(concentration) AS mean
+  FROM conv WHERE concentration IS NOT NULL GROUP BY ALL)
+SELECT state_name, parameter_name, min(year) AS first_year, max(year) AS last_year, count(*)::INTEGER AS n_years,
+       avg(mean) AS mean_concentration, round(regr_slope(mean, year), 12) AS slope
+FROM yearly GROUP BY state_name, parameter_name HAVING count(*) >= 2
 """
 
 POLLUTION_PEAK_READING_SQL = _CONCENTRATION_CTE + """,

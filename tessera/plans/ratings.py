@@ -7,9 +7,12 @@ The held-out split hashes (seed, user, movie), so it does not depend on partitio
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_interval
@@ -19,7 +22,7 @@ from tessera.operators.latest import merge_latest
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
 from tessera.sources.schemas import RATINGS_SCHEMA
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, scratch_table, table_path, write_and_read
 from tessera.streaming.upsert import run_upserts
 
 ITERATIONS = [5, 10, 15]
@@ -87,6 +90,83 @@ def als_sweep(ratings: DataFrame, iterations: list[int] = ITERATIONS, penalties:
                                               "baseline_rmse double")
 
 
+def _block_products(block: pa.Table, width: int) -> pa.Table:
+    """Products and counts of common ratings for all movie pairs of two blocks of ``width`` movies, over the users given."""
+    sides = []
+    for side in "ab":
+        lists = block[f"{side}s"].combine_chunks()
+        user = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        entries = lists.flatten()
+        sides.append((user, entries.field("at").to_numpy(), entries.field("rating").to_numpy()))
+    dots, common = np.zeros((2, width, width))
+    for start in range(0, block.num_rows, 1000):
+        values, present = [], []
+        for user, at, rating in sides:
+            own = slice(*np.searchsorted(user, [start, start + 1000]))
+            for made, value in ((values, rating[own]), (present, 1.0)):
+                made.append(np.zeros((1000, width)))
+                made[-1][user[own] - start, at[own]] = value
+        dots += values[0].T @ values[1]
+        common += present[0].T @ present[1]
+    a, b = np.nonzero(common)
+    first = [block[c][0].as_py() * width for c in ("a", "b")]
+    return pa.table({"a": a + first[0], "b": b + first[1], "dot": dots[a, b], "n_common": common[a, b].astype(np.int64)})
+
+
+def movie_similarities(current: DataFrame, min_common: int = 5, most: int = 10, width: int = 1000) -> DataFrame:
+    """Per movie, its ``most`` nearest others by the cosine of their ratings, of those with enough common users.
+
+    Movies are numbered and dealt out in blocks of ``width``. A user's ratings meet block by block, and their products are summed as
+    matrices, so a user with very many ratings never makes a row for each pair of movies.
+    """
+    rows = current.select("userid", "movieid", F.col("rating").cast("double").alias("rating"))
+    rows = scratch_table(rows.join(dense_ids(rows, "movieid", "m"), "movieid"), "movie_neighbours")
+    blocks = rows.groupBy("userid", F.floor(F.col("m") / width).alias("block")).agg(
+        F.collect_list(F.struct((F.col("m") % width).alias("at"), "rating")).alias("ratings"))
+    side = lambda s: blocks.select("userid", F.col("block").alias(s), F.col("ratings").alias(f"{s}s"))
+    share = F.pmod(F.xxhash64("userid"), F.lit(rows.count() // 1_000_000 + 1))
+    products = (side("a").join(side("b"), "userid").where("a <= b").withColumn("share", share)
+                .groupBy("a", "b", "share").applyInArrow(lambda block: _block_products(block, width), "a long, b long, dot double, n_common long")
+                .groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")).where(F.col("n_common") >= min_common))
+    pairs = products.where("a < b")
+    movies = rows.groupBy("movieid", F.col("m").cast("long").alias("m")).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    end = lambda s: movies.select(F.col("m").alias(s), F.col("movieid").alias(f"{s}_id"), F.col("length").alias(f"{s}_length"))
+    alike = (pairs.join(end("a"), "a").join(end("b"), "b").where("a_length > 0 and b_length > 0")
+             .withColumn("similarity", F.col("dot") / (F.col("a_length") * F.col("b_length"))))
+    both = alike.select(F.col("a_id").alias("movieid"), F.col("b_id").alias("neighbour_id"), "similarity", "n_common").unionByName(
+        alike.select(F.col("b_id").alias("movieid"), F.col("a_id").alias("neighbour_id"), "similarity", "n_common"))
+    order = Window.partitionBy("movieid").orderBy(F.round("similarity", 9).desc(), "neighbour_id")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+            .select("movieid", "rank", "neighbour_id", "similarity", "n_common"))
+
+
+def recommend(ratings: DataFrame, model_dir: str, most: int = 10, rank: int = 10, iterations: int = 10,
+              penalty: float = 0.1, seed: int = 0) -> DataFrame:
+    """Per user, the ``most`` movies not yet rated with the highest predicted ratings, by a saved factorisation.
+
+    Users are taken by how much they have rated: to find unseen movies, one with n ratings needs n + ``most`` predictions.
+    """
+    rows = ratings.na.drop()
+    users, movies = (scratch_table(dense_ids(rows, c, i), "movie_recommendations") for c, i in (("userid", "u"), ("movieid", "m")))
+    seen = scratch_table(rows.join(users, "userid").join(movies, "movieid").select("u", "m", "rating"), "movie_recommendations")
+    als = ALS(rank=rank, maxIter=iterations, regParam=penalty, userCol="u", itemCol="m", ratingCol="rating", seed=seed)
+    model = ALSModel.load(versioned.save_model(als.fit(seen), model_dir))
+    counts = scratch_table(seen.groupBy("u").agg(F.count_distinct("m").alias("n")), "movie_recommendations")
+    largest = counts.agg(F.max("n")).first()[0] or 0
+    found, low, high = [], 0, 16
+    while low < largest:
+        group = counts.where((F.col("n") > low) & (F.col("n") <= high)).select("u")
+        # A few more than needed, so that equal predictions at the end are ranked by movie.
+        found.append(model.recommendForUserSubset(group, high + 2 * most).select("u", F.inline("recommendations")))
+        low, high = high, 4 * high
+    if not found:
+        return ratings.sparkSession.createDataFrame([], "userid long, rank int, movieid long, predicted double")
+    unseen = reduce(DataFrame.unionAll, found).join(seen.select("u", "m").distinct(), ["u", "m"], "left_anti").join(movies, "m").join(users, "u")
+    order = Window.partitionBy("userid").orderBy(F.desc("rating"), "movieid")
+    return (unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+            .select("userid", "rank", "movieid", F.col("rating").cast("double").alias("predicted")))
+
+
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user and month of rating: ratings given (repeats included) and their mean."""
     rows = ratings.where(F.col("userid").isNotNull() & F.col("rated_at").isNotNull())
@@ -105,6 +185,17 @@ def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upserts(spark, source, RATINGS_SCHEMA, latest_ratings, f"{base}/table", f"{base}/checkpoint")
 
 
+def movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten most similar ones by the ratings of users who rated both."""
+    return movie_similarities(latest_ratings(None, _ratings(spark, data_dir)))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the ten unseen movies with the highest predicted ratings."""
+    base = work_path(spark, "movie_recommendations", input_tag(data_dir))
+    return write_and_read(recommend(_ratings(spark, data_dir), f"{base}/model"), f"{base}/table")
+
+
 def rating_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity(_ratings(spark, data_dir))
 
@@ -140,3 +231,20 @@ SELECT userid, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS
        avg(rating) AS mean_rating
 FROM ratings WHERE userid IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
 """
+
+MOVIE_NEIGHBOURS_SQL = """
+WITH kept AS (
+  SELECT userid, movieid, arg_max(rating, (rated_at IS NOT NULL, rated_at, rating)) AS rating
+  FROM ratings WHERE userid IS NOT NULL AND movieid IS NOT NULL AND rating IS NOT NULL GROUP BY ALL),
+lengths AS (SELECT movieid, sqrt(sum(rating * rating)) AS length FROM kept GROUP BY ALL),
+pairs AS (
+  SELECT a.movieid, b.movieid AS neighbour_id, sum(a.rating * b.rating) AS dot, count(*) AS n_common
+  FROM kept AS a JOIN kept AS b ON a.userid = b.userid AND a.movieid <> b.movieid GROUP BY ALL HAVING count(*) >= 5),
+alike AS (
+  SELECT p.movieid, neighbour_id, dot / (x.length * y.length) AS similarity, n_common
+  FROM pairs AS p JOIN lengths AS x ON x.movieid = p.movieid JOIN lengths AS y ON y.movieid = neighbour_id
+  WHERE x.length > 0 AND y.length > 0)
+SELECT movieid, CAST(row_number() OVER (PARTITION BY movieid ORDER BY round(similarity, 9) DESC, neighbour_id) AS INTEGER) AS rank,
+       neighbour_id, similarity, n_common
+FROM alike QUALIFY rank <= 10
+"""

@@ -64,5 +64,11 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
 
 
 def input_tag(*paths: str) -> str:
-    """A short stable tag for a set of input paths, used to keep outputs of different inputs apart."""
-    return hashlib.sha1("|".join(os.path.abspath(p) for p in paths).encode()).hexdigest()[:12]
+    """A short stable tag for a set of input paths, used to keep outputs of different inputs apart.
+
+    Paths are completed by their file system, so a URI has the same tag in every process and working folder.
+    """
+    sc = SparkSession.active().sparkContext
+    hadoop_paths = [sc._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    full = [p.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(p).toString() for p in hadoop_paths]
+    return hashlib.sha1("|".join(full).encode()).hexdigest()[:12]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessera.session import work_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -35,6 +38,16 @@ def write_table(df: DataFrame, base: str, partition_by: list[str] | None = None)
     write_and_read(df, base, partition_by)
 
 
+def scratch_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the job's and read back: computed once, and of a size that Spark knows.
+
+    Joins to it are then broadcast or not by that size.
+    """
+    path = work_path(df.sparkSession, job, "scratch", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
     """The latest committed version of the table at ``base``, or None."""
     from tessera.sources.versioned import read_current

@@ -3,7 +3,7 @@
 A table lives in ``<base>/v=<n>`` folders; a version counts once its ``_SUCCESS`` marker exists, and
 the current table is the highest committed version. A new version takes the next number after every
 existing folder, committed or not, so a write stopped half way is simply superseded. Models are saved
-into fresh ``<base>/attempt=<id>`` folders and loaded from a committed one.
+into fresh ``<base>/attempt=<id>`` folders; one counts once it is marked as saved as a whole, and the first such is used.
 """
 
 from __future__ import annotations
@@ -49,19 +49,19 @@ def read_current(spark: SparkSession, base: str) -> tuple[int, DataFrame | None]
     return versions[-1], spark.read.parquet(f"{base}/{name}")
 
 
-def write_version(df: DataFrame, base: str, number: int | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version and return the stored table.
+def committed_labels(spark: SparkSession, base: str) -> set[str]:
+    """The labels of committed versions that were written with one."""
+    return {n.split("-", 1)[1] for n, ok in sub_folders(spark, base, "v=", "_SUCCESS") if ok and "-" in n}
 
-    Without ``number`` the version after every existing folder is taken. With ``number`` (a replayed
-    batch, say) the folder is ``v=<number>-<id>``, beside any earlier attempt at that number.
+
+def write_version(df: DataFrame, base: str, label: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the version after every existing folder and return the stored table.
+
+    ``label`` says what the version was made from; ``committed_labels`` finds it again.
     """
     spark = df.sparkSession
-    if number is None:
-        existing = [_number(n) for n, _ in sub_folders(spark, base, "v=", "_SUCCESS")]
-        path = f"{base}/v={max(existing, default=0) + 1}"
-    else:
-        path = f"{base}/v={number}-{uuid.uuid4().hex[:12]}"
+    existing = [_number(n) for n, _ in sub_folders(spark, base, "v=", "_SUCCESS")]
+    path = f"{base}/v={max(existing, default=0) + 1}" + (f"-{label}" if label else "")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,11 +70,28 @@ def write_version(df: DataFrame, base: str, number: int | None = None,
 
 
 def fresh_attempt(base: str) -> str:
-    """A new folder for saving a model under ``base``."""
+    """A new folder for one attempt at writing something under ``base``."""
     return f"{base}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def committed_attempt(spark: SparkSession, base: str, marker: str = "metadata/_SUCCESS") -> str | None:
-    """A completely saved attempt under ``base`` (its ``marker`` exists), or None."""
-    names = sorted(n for n, ok in sub_folders(spark, base, "attempt=", marker) if ok)
-    return f"{base}/{names[0]}" if names else None
+_SAVED = "_SAVED"
+
+
+def save_model(model, base: str) -> str:
+    """Save a Spark ML model under ``base`` and return its folder.
+
+    Spark marks a model's metadata as written before its parts are, so the folder gets a marker of its own at the end.
+    """
+    path = fresh_attempt(base)
+    model.write().save(path)
+    fs, marker, _ = _fs(SparkSession.active(), f"{path}/{_SAVED}")
+    fs.create(marker).close()
+    return path
+
+
+def committed_attempt(spark: SparkSession, base: str, marker: str = _SAVED) -> str | None:
+    """The attempt under ``base`` that was completed first (its ``marker`` is the oldest), or None."""
+    fs, _, jvm = _fs(spark, base)
+    paths = [f"{base}/{n}" for n, ok in sub_folders(spark, base, "attempt=", marker) if ok]
+    age = lambda path: fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{marker}")).getModificationTime()
+    return min(paths, key=lambda path: (age(path), path), default=None)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.plans.payments import saved_classifier, score_payments
 from tessera.session import input_tag, work_path
 from tessera.sources.schemas import ALERTS_SCHEMA, NEWS_SCHEMA, PAYMENTS_SCHEMA, READINGS_SCHEMA, columns
 from tessera.sources.tables import table_path
-from tessera.streaming.changelog import compact_changelog, current_table, file_stream, run_to_changelog
+from tessera.streaming.changelog import appended_table, compact_changelog, current_table, file_stream, run_to_changelog
 
 
 # Files per micro-batch: a backfill of many files runs as several bounded batches.
@@ -29,13 +30,24 @@ def readings_state_means(readings: DataFrame) -> DataFrame:
         F.avg("arithmetic_mean").alias("mean_value"))
 
 
-def alerts_ward_hourly(alerts: DataFrame) -> DataFrame:
-    """Per (ward, alarm type, hour): alerts, distinct devices and mean speed."""
+def alerts_device_hourly(alerts: DataFrame) -> DataFrame:
+    """Per (ward, alarm type, hour, device): alerts, speeds and their sum.
+
+    One small state row per device, so no hour's devices are gathered in one.
+    """
     hour = F.date_trunc("hour", F.col("deviceCode_time_recordedTime")).cast("timestamp_ntz")
     return alerts.groupBy(F.col("deviceCode_location_wardName").alias("ward"),
-                          F.col("deviceCode_pyld_alarmType").alias("alarm_type"), hour.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.size(F.collect_set("deviceCode_deviceCode")).cast("bigint").alias("n_devices"),
-        F.avg("deviceCode_pyld_speed").alias("mean_speed"))
+                          F.col("deviceCode_pyld_alarmType").alias("alarm_type"), hour.alias("window_start"),
+                          F.col("deviceCode_deviceCode").alias("device")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("deviceCode_pyld_speed").alias("n_speeds"),
+        F.sum("deviceCode_pyld_speed").alias("speeds"))
+
+
+def ward_hours(device_hours: DataFrame) -> DataFrame:
+    """Per (ward, alarm type, hour): alerts, distinct devices and mean speed."""
+    return device_hours.groupBy("ward", "alarm_type", "window_start").agg(
+        F.sum("n").alias("n"), F.count("device").alias("n_devices"),
+        F.try_divide(F.sum("speeds"), F.sum("n_speeds")).alias("mean_speed"))
 
 
 def news_asset_sentiment(news: DataFrame) -> DataFrame:
@@ -54,14 +66,14 @@ def payments_hourly(payments: DataFrame) -> DataFrame:
 
 
 def run_stream_job(spark: SparkSession, job: str, source: str, schema: StructType, build, keys: list[str],
-                   values: list[str], out_schema: str) -> DataFrame:
+                   values: list[str], out_schema: str, version: int = 1) -> DataFrame:
     """Stream ``source`` through ``build`` into the job's changelog and return the current table.
 
-    State lives under a folder named by the source and by the aggregation's plan, so a changed
-    aggregation starts fresh instead of resuming from incompatible state.
+    State lives under a folder named by the source and ``version``. Raise the version when ``build`` changes, so that
+    the job starts afresh instead of resuming from state that no longer fits.
     """
     aggregated = build(file_stream(spark, source, schema, MAX_FILES_PER_BATCH))
-    base = work_path(spark, job, input_tag(source), f"plan-{aggregated.semanticHash() & 0xffffffff:08x}")
+    base = work_path(spark, job, input_tag(source), f"v{version}")
     changes, state = f"{base}/changes", f"{base}/state"
     run_to_changelog(aggregated, changes, state)
     compact_changelog(spark, changes, keys, values, columns(out_schema))
@@ -77,10 +89,10 @@ def readings_stream_state_means(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def alerts_stream_ward_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_stream_job(spark, "alerts_stream_ward_hourly", table_path(data_dir, "alerts"), ALERTS_SCHEMA,
-                          alerts_ward_hourly, ["ward", "alarm_type", "window_start"], ["n", "n_devices", "mean_speed"],
-                          "ward string, alarm_type string, window_start timestamp_ntz, n bigint, n_devices bigint, "
-                          "mean_speed double")
+    return ward_hours(run_stream_job(
+        spark, "alerts_stream_ward_hourly", table_path(data_dir, "alerts"), ALERTS_SCHEMA, alerts_device_hourly,
+        ["ward", "alarm_type", "window_start", "device"], ["n", "n_speeds", "speeds"],
+        "ward string, alarm_type string, window_start timestamp_ntz, device string, n bigint, n_speeds bigint, speeds bigint"))
 
 
 def news_stream_asset_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +110,16 @@ def payments_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("total_amount", F.coalesce(F.col("total_amount"), F.lit(0.0)))
 
 
+def payments_stream_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score payments as they arrive, with the classifier trained and saved beforehand."""
+    source = table_path(data_dir, "payments")
+    model = saved_classifier(spark, data_dir)
+    scores = score_payments(file_stream(spark, source, PAYMENTS_SCHEMA, MAX_FILES_PER_BATCH), model)
+    base = work_path(spark, "payments_stream_fraud_scores", input_tag(source), "v1")
+    run_to_changelog(scores, f"{base}/scores", f"{base}/state")
+    return appended_table(spark, f"{base}/scores", scores.schema)
+
+
 # DuckDB SQL over the same tables, stating what the final streaming results are.
 READINGS_STREAM_STATE_MEANS_SQL = """
 SELECT state_name, parameter_name, CAST(date_trunc('month', date_local) AS DATE) AS month, count(*) AS n,

@@ -1,9 +1,9 @@
 """Incremental upserts: newly arrived files are merged into a versioned current table.
 
 The source folder is read as a file stream; the stream's checkpoint records which files were
-merged. Batch ``n`` writes version ``n + 1`` of the table from the latest committed version before
-it and the batch's rows. A batch replayed after a failure finds its version committed and skips, so
-no row is merged twice; a rerun with no new files leaves the table as it is.
+merged. Each batch writes the next version of the table from the current one and its rows, labelled with the stream's id
+and the batch's number. A batch replayed after a failure finds its label and skips, so no row is merged twice; versions
+written by others in between are built upon. A new checkpoint would merge all files once more, so it needs a new table.
 """
 
 from __future__ import annotations
@@ -26,12 +26,14 @@ def run_upserts(spark: SparkSession, source: str, schema: StructType,
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        committed = versioned.committed_versions(spark, table_dir)
-        if target in committed:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
+        merged = versioned.committed_labels(spark, table_dir)
+        if f"{stream}-{batch_id}" in merged:
             return
+        if merged and not any(label.startswith(f"{stream}-") for label in merged):
+            raise ValueError(f"{table_dir} was filled by a stream with another checkpoint; use that one or a new table")
         _, current = versioned.read_current(spark, table_dir)
-        versioned.write_version(merge(current, batch), table_dir, number=target)
+        versioned.write_version(merge(current, batch), table_dir, label=f"{stream}-{batch_id}")
 
     stream = file_stream(spark, source, schema, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)

@@ -48,3 +48,15 @@ def assert_same(df, data_dir: str, sql: str, digits: int = 9) -> int:
     bad = [(x, y) for x, y in zip(a, b) if x != y]
     assert not bad, bad[:5]
     return len(a)
+
+
+def assert_close(df, data_dir: str, sql: str, relative: float = 1e-9) -> None:
+    """Like ``assert_same`` for rows told apart by other values than floats, which may differ by ``relative``."""
+    cols, expected = duck(data_dir, sql)
+    assert df.columns == cols, (df.columns, cols)
+    exact = lambda r: tuple((v is None, str(_norm(v, 15))) for v in r if not isinstance(v, float))
+    got, expected = (sorted(map(tuple, rows), key=exact) for rows in (df.collect(), expected))
+    assert [exact(r) for r in got] == [exact(r) for r in expected]
+    for a, b in zip(got, expected, strict=True):
+        assert all(x == y or isinstance(x, float) and math.isclose(x, y, rel_tol=relative, abs_tol=1e-11)
+                   for x, y in zip(a, b, strict=True)), (a, b)

@@ -179,6 +179,18 @@ def test_ward_devices_within_five_percent(spark, data_root, folder):
         assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
 
 
+@pytest.mark.parametrize("n", [500, 2000])
+def test_dense_groups_just_out_of_reach(spark, n, monkeypatch):
+    """Two dense groups a little over eps apart are told apart with few pairs of points."""
+    from tessera.operators import dbscan as module
+    rng = random.Random(n)
+    rows = [(i, rng.random() * 0.2 + 1.2005 * (i % 2), rng.random() * 0.2) for i in range(2 * n)]
+    cores = module._sites(spark.createDataFrame(rows, "id long, x double, y double"), "id", "x", "y", 1.0).withColumn("core", F.lit(True))
+    _, undecided, _ = module._cell_links(cores, 1.0)
+    near = min((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2 for a in rows[::2] for b in rows[1::2]) <= 1
+    assert (module._checked_links(undecided, cores, 1.0, most_pairs=1).count() > 0) == near
+
+
 def test_components_of_links_given_both_ways(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1), (5, 4)], "u long, v long")
     nodes = spark.createDataFrame([(n,) for n in range(1, 6)], "node long")

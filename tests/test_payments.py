@@ -69,7 +69,8 @@ def test_boosted_reloads(spark, data_root, tmp_path):
     path = str(tmp_path / "gbt")
     r = payments.train_boosted(df, path).first()
     rows = payments.holdout(payments.boosted_rows(df), 12, 0.25).where("is_test")
-    model = payments.boosted_pipeline().fit(payments.holdout(payments.boosted_rows(df), 12, 0.25).where("not is_test"))
+    train = payments.holdout(payments.boosted_rows(df), 12, 0.25).where("not is_test")
+    model = payments.boosted_pipeline(min_leaf=payments.best_leaf(train, 15, 12)).fit(train)
     saved = versioned.committed_attempt(spark, path)
     a = [x.prediction for x in PipelineModel.load(saved).transform(rows).select("prediction").collect()]
     assert len(a) == r.n_test

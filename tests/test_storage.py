@@ -1,5 +1,8 @@
 import os
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer
+
 from tessera.session import work_path, work_root
 from tessera.sources import versioned
 from tessera.sources.tables import read_latest, write_and_read
@@ -32,10 +35,9 @@ def test_versions_skip_half_written_folders(spark, tmp_path):
 def test_attempts_count_only_when_committed(spark, tmp_path):
     base = str(tmp_path / "model")
     assert versioned.committed_attempt(spark, base) is None
-    half = versioned.fresh_attempt(base)
-    os.makedirs(f"{half}/metadata")
+    model = Pipeline(stages=[StringIndexer(inputCol="x", outputCol="y")]).fit(spark.createDataFrame([("a",)], "x string"))
+    model.write().save(versioned.fresh_attempt(base))  # stopped before the marker
     assert versioned.committed_attempt(spark, base) is None
-    done = versioned.fresh_attempt(base)
-    os.makedirs(f"{done}/metadata")
-    open(f"{done}/metadata/_SUCCESS", "w").close()
+    done = versioned.save_model(model, base)
+    versioned.save_model(model, base)
     assert versioned.committed_attempt(spark, base) == done

@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import pytest
 
 from tessera.sources.schemas import PAYMENTS_SCHEMA
@@ -6,6 +10,8 @@ from tessera.streaming.changelog import compact_changelog, current_table, file_s
 from tessera.sources.schemas import columns
 from tests.compare import assert_same, normalize
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 ORACLES = [
     (jobs.readings_stream_state_means, jobs.READINGS_STREAM_STATE_MEANS_SQL),
     (jobs.alerts_stream_ward_hourly, jobs.ALERTS_STREAM_WARD_HOURLY_SQL),
@@ -62,6 +68,55 @@ def test_upsert_merges_new_files_once(spark, data_root, tmp_path):
     assert merged == normalize([tuple(r) for r in latest_ratings(None, df).collect()])
 
 
+def test_upserts_beside_other_writers(spark, data_root, tmp_path):
+    from tessera.plans.ratings import latest_ratings, upsert_ratings
+    from tessera.sources.schemas import RATINGS_SCHEMA
+    from tessera.streaming.upsert import run_upserts
+
+    df = spark.read.parquet(f"{data_root}/odd/ratings.parquet")
+    src, table = str(tmp_path / "in"), str(tmp_path / "table")
+    run = lambda ckpt: run_upserts(spark, src, RATINGS_SCHEMA, latest_ratings, table, str(tmp_path / ckpt))
+    parts = [df.where(f"coalesce(userid, 0) % 3 = {k}") for k in range(3)]
+    parts[0].write.parquet(src)
+    run("ckpt")
+    upsert_ratings(spark, table, parts[1])
+    parts[2].write.mode("append").parquet(src)
+    merged = normalize([tuple(r) for r in run("ckpt").collect()])
+    assert merged == normalize([tuple(r) for r in latest_ratings(None, df).collect()])
+    with pytest.raises(Exception, match="another checkpoint"):
+        run("other")
+    assert normalize([tuple(r) for r in run("ckpt").collect()]) == merged
+
+
+RESTARTED = """
+import sys
+from tessera.session import local_session
+from tessera.streaming import jobs
+spark = local_session(cores=2, shuffle_partitions=2)
+spark.conf.set("tessera.work.dir", sys.argv[2])
+rows = jobs.payments_stream_hourly(spark, sys.argv[1])
+print("TOTAL", sum(r.n for r in rows.collect()))
+"""
+
+
+def test_another_process_resumes(spark, data_root, tmp_path):
+    df = spark.read.parquet(f"{data_root}/odd/payments.parquet")
+    data, first_files = tmp_path / "data", []
+    totals = []
+    for step in range(2):
+        df.where(f"step % 2 = {step}").write.mode("append").parquet(f"{data}/payments.parquet")
+        for old in first_files:  # archived in between
+            old.rename(tmp_path / old.name)
+        first_files = list((data / "payments.parquet").glob("*.parquet"))
+        folder = tmp_path / f"cwd{step}"
+        folder.mkdir()
+        env = os.environ | {"PYTHONPATH": ROOT}
+        run = subprocess.run([sys.executable, "-c", RESTARTED, str(data), str(tmp_path / "work")], cwd=folder, env=env,
+                             capture_output=True, text=True, timeout=300, check=True)
+        totals.append(int(run.stdout.split("TOTAL")[1]))
+    assert totals == [df.where("step % 2 = 0").count(), df.count()]
+
+
 def test_compaction_keeps_the_current_table(spark, data_root, tmp_path):
     df = spark.read.parquet(f"{data_root}/odd/payments.parquet")
     src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
