@@ -3,8 +3,9 @@
 Every word contributes its character 2- to 4-grams, hashed into buckets. A text is the mean of its
 subwords' vectors, and a linear softmax over that mean gives the languages' probabilities. Vectors and weights are trained
 together by stochastic gradient descent in numpy, on a bounded sample of labelled texts per language.
-Part of the sample is kept back to scale the probabilities to the observed accuracy; texts whose best
-language is then less likely than not are rejected.
+Part of the sample is kept back to scale the probabilities to the observed accuracy, and to learn how large a share of
+a text's subwords the model usually knows. Texts that fall far short of it are rejected; texts in several known
+languages are not.
 
 As the model is linear after the mean, each bucket's vector and the softmax weights fold into one row of scores
 per language, and each distinct word is scored once.
@@ -74,27 +75,27 @@ def bucket_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores per bucket and language; ``least`` is the probability below which a text is rejected."""
+    """Scores per bucket and language, and whether training met the bucket; ``least`` is the known share to be accepted."""
 
     languages: tuple[str, ...]
     scores: np.ndarray = field(repr=False)
-    least: float = 0.5
+    met: np.ndarray = field(repr=False)
+    least: float = 0.0
 
-    def probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(texts x languages, whether a text has a letter)."""
+    def probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(texts x languages, share of known subwords, whether a text has a letter)."""
         words, bounds = letter_words(texts)
         coded = words.dictionary_encode()
         codes, counts = coded.indices.to_numpy(), np.diff(bounds)
         width, n = len(self.languages), len(coded.dictionary)
         if not width or not len(codes):
-            return np.zeros((len(counts), max(width, 1))), counts > 0
+            return np.zeros((len(counts), max(width, 1))), np.zeros(len(counts)), counts > 0
         bucket, word = subwords(coded.dictionary)
         text = np.repeat(np.arange(len(counts)), counts)
         per_text = lambda values: np.bincount(text, weights=values[codes], minlength=len(counts))
         size = np.maximum(per_text(np.bincount(word, minlength=n).astype(float)), 1)
-        means = np.stack([per_text(np.bincount(word, weights=self.scores[bucket, k], minlength=n)) / size
-                          for k in range(width)], axis=1)
-        return softmax(means), counts > 0
+        mean = lambda values: per_text(np.bincount(word, weights=values[bucket], minlength=n)) / size
+        return softmax(np.stack([mean(self.scores[:, k]) for k in range(width)], axis=1)), mean(self.met), counts > 0
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -102,9 +103,9 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 4.0, seed: int = 0,
-        least: float = 0.5) -> LanguageModel:
-    """Train on (language, buckets, shares). Every fifth example is kept back to scale the probabilities."""
+def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 4.0,
+        seed: int = 0) -> LanguageModel:
+    """Train on (language, buckets, shares). Every fifth example is kept back for calibration."""
     examples = [e for e in examples if len(e[1])]
     languages = tuple(sorted({e[0] for e in examples}))
     number = {name: k for k, name in enumerate(languages)}
@@ -127,8 +128,8 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
         weights -= pace * np.outer(mean, error)
         vectors[buckets] -= pace * np.outer(shares, pull)
         seen[buckets] = True
-    # Unknown subwords speak for no language, so a text made of them gets even probabilities and is rejected.
-    scores = (vectors @ weights) * seen[:, None]
+    scores = (vectors @ weights) * seen[:, None]  # unknown subwords speak for no language
+    least = 0.0
     if len(held):
         kept_back = np.stack([examples[i][2] @ scores[examples[i][1]] for i in held])
         truth = [number[examples[i][0]] for i in held]
@@ -136,7 +137,10 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
         odds = [np.log(softmax(kept_back * s)[np.arange(len(held)), truth] + 1e-12).sum()
                 + np.log(1 - softmax(kept_back * s).max(axis=1).mean() + 1e-12) for s in np.geomspace(0.05, 50, 60)]
         scores = scores * np.geomspace(0.05, 50, 60)[int(np.argmax(odds))]
-    return LanguageModel(languages, scores.astype(np.float32), least)
+        # Subwords of an unknown language fall into met buckets by chance only.
+        # The limit lies half way from there to the least known text.
+        least = (seen.mean() + min(examples[i][2] @ seen[examples[i][1]] for i in held)) / 2
+    return LanguageModel(languages, scores.astype(np.float32), seen, float(least))
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
@@ -156,7 +160,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
     limits = {r["language"]: r["last"] for r in
               chosen.join(frequent.select(F.col(language_col).alias("language")), "language").collect()}
     if not limits:
-        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32))
+        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(1 << BUCKET_BITS, bool))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col(language_col)]
     sample = (labelled.where(chance <= limit).limit(per_language * len(limits))
               .select(F.col(language_col).alias("language"), chance.alias("chance"), F.col(text_col).alias("text")))
@@ -178,18 +182,19 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     """(doc, language, probability, rejected): every row of ``docs``, as a struct, with its language.
 
     A text that is null or has no letter is ``und`` with probability 0 and rejected, as is every text if the model
-    knows no language. Any other gets the likeliest language, and is rejected below ``model.least``.
+    knows no language. Any other gets the likeliest language, and is rejected if the share of subwords that the model
+    knows is below ``model.least``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for part in text_slices(batches):
-            chances, lettered = model.probabilities(part["text"])
+            chances, share, lettered = model.probabilities(part["text"])
             best, known = chances.argmax(axis=1), lettered & bool(model.languages)
             top = np.where(known, chances.max(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [part["doc"], pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(top),
-                 pa.array(~known | (top < model.least))], names=["doc", "language", "probability", "rejected"])
+                 pa.array(~known | (share < model.least))], names=["doc", "language", "probability", "rejected"])
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text_col].alias("text"))
     schema = (StructType([rows.schema["doc"]]).add("language", "string").add("probability", "double")
