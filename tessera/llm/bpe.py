@@ -1,8 +1,8 @@
 """BPE encoding and decoding of whole texts with a `tokenizers` definition.
 
 This is written for tokenizers that ignore case and never join what white space separates, or letters
-and punctuation. A text's ids are then the ids of its white-space separated stretches, end to end. Every distinct stretch is encoded once and
-remembered. A long stretch without white space is cut in halves down to short leaves, the leaves are encoded
+and punctuation. A text's ids are then the ids of its white-space separated stretches, end to end.
+Every distinct stretch is encoded once and remembered. A long stretch without white space is cut in halves down to short leaves, the leaves are encoded
 side by side, and neighbours are joined by encoding a window around each join again. The window grows until it shares
 a token with either side: BPE merges depend only on adjacent tokens, so the ids up to the shared
 token, those of the window, and those after the other shared token form the encoding of the whole.

@@ -16,7 +16,8 @@ def named_groups(members: DataFrame) -> DataFrame:
     """
     members = stored(members, "members")
     order = F.struct(F.col("id").isNull().alias("missing"), F.col("id"), F.col("row"))
-    heads = (members.where("group is not null").groupBy("group").agg(F.min(order).alias("head"), F.count("*").alias("k")).where("k > 1")
+    heads = (members.where("group is not null").groupBy("group")
+             .agg(F.min(order).alias("head"), F.count("*").alias("k")).where("k > 1")
              .select("group", F.col("head.id").alias("head_id"), F.col("head.row").alias("head")))
     alone = F.col("head").isNull()
     return (members.join(small_or_not(heads, "heads"), "group", "left")

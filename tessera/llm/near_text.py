@@ -136,9 +136,11 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
     gathered = buckets.count() // (5 * BLOCK) + 1
     cuts = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("row"), cuts)
-    parts = F.when(cuts == 1, F.array(F.struct(F.pmod(F.xxhash64("key"), F.lit(gathered)).alias("group"), F.lit(0).alias("i"), F.lit(0).alias("j"))))
-    parts = parts.otherwise(F.transform(F.sequence(F.lit(0), (cuts - 1).cast("int")), lambda other: F.struct(
-        F.col("key").alias("group"), F.least(own, other).cast("int").alias("i"), F.greatest(own, other).cast("int").alias("j"))))
+    whole = F.struct(F.pmod(F.xxhash64("key"), F.lit(gathered)).alias("group"), F.lit(0).alias("i"), F.lit(0).alias("j"))
+    paired = F.transform(F.sequence(F.lit(0), (cuts - 1).cast("int")), lambda other: F.struct(
+        F.col("key").alias("group"), F.least(own, other).cast("int").alias("i"),
+        F.greatest(own, other).cast("int").alias("j")))
+    parts = F.when(cuts == 1, F.array(whole)).otherwise(paired)
 
     def compare(table: pa.Table) -> pa.Table:
         columns = {c: table[c].to_numpy() for c in ("key", "row", "n", "component", "table", "own", "i", "j")}
@@ -169,38 +171,43 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
         pairs = np.unique(np.concatenate(found or [np.empty((0, 2), np.int64)]), axis=0)
         return pa.table({"u": pairs[:, 0], "v": pairs[:, 1]})
 
-    blocks = members.select("key", "table", "row", "n", "component", "ranges", "bands", own.cast("int").alias("own"), F.explode(parts).alias("p"))
+    blocks = members.select("key", "table", "row", "n", "component", "ranges", "bands",
+                            own.cast("int").alias("own"), F.explode(parts).alias("p"))
     return (blocks.select("*", "p.group", "p.i", "p.j").drop("p").groupBy("group", "i", "j")
             .applyInArrow(compare, "u long, v long").distinct())
 
 
+def linked_groups(unique: DataFrame, prints: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(node, group) of the distinct shingle sets that share a bucket with others."""
+    buckets = shared_buckets(unique)
+    nodes = small_or_not(buckets.select("row").distinct(), "candidates")
+    sets = stored(whole_sets(texts.join(nodes, "row", "left_semi")), "sets")
+    links = stored(confirmed(leader_pairs(buckets, percent), sets, percent), "leader_links")
+    groups = stored(connected_components(nodes.withColumnRenamed("row", "node"), links), "groups")
+
+    more = stored(confirmed(remaining_pairs(buckets, groups, prints, percent), sets, percent), "more_links")
+    side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
+    bridges = more.join(side("u"), "u").join(side("v"), "v").select(F.col("u_group").alias("u"), F.col("v_group").alias("v"))
+    merged = connected_components(groups.select(F.col("component").alias("node")), bridges)
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("group"))
+    return small_or_not(groups.join(merged, "component").select("node", "group"), "components")
+
+
 def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """(row, doc) and (row, n_shingles, component_id, kept)."""
     columns = F.struct(*[docs[c] for c in docs.columns])
     rows = stored(docs.select(row_number().alias("row"), columns.alias("doc")), "documents")
     texts = rows.select("row", F.col("doc")[text_col].alias("text"))
     prints = stored(fingerprints(texts), "fingerprints")
-    copied = small_or_not(prints.where("n > 0").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("k"))
-                          .where("k > 1").drop("k"), "copied")
+    copies = prints.where("n > 0").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("k"))
+    copied = small_or_not(copies.where("k > 1").drop("k"), "copied")
     named = prints.join(copied, "digest", "left").withColumn("node", F.coalesce("first", "row"))
-    unique = named.where("n > 0 and node = row")
-
-    buckets = shared_buckets(unique)
-    wanted = small_or_not(buckets.select("row").distinct(), "candidates")
-    sets = stored(whole_sets(texts.join(wanted, "row", "left_semi")), "sets")
-    links = stored(confirmed(leader_pairs(buckets, percent), sets, percent), "leader_links")
-    groups = stored(connected_components(wanted.withColumnRenamed("row", "node"), links), "groups")
-    more = stored(confirmed(remaining_pairs(buckets, groups, prints, percent), sets, percent), "more_links")
-    ends = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("u", "v")]
-    bridges = more.join(ends[0], "u").join(ends[1], "v").select(F.col("u_group").alias("u"), F.col("v_group").alias("v"))
-    merged = connected_components(groups.select(F.col("component").alias("node")), bridges)
-    final = small_or_not(groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("group")), "component")
-                         .select("node", "group"), "components")
 
-    members = (named.join(final, "node", "left").select("row", F.col("n").alias("n_shingles"), F.coalesce("group", "node").alias("group"))
+    groups = linked_groups(named.where("n > 0 and node = row"), prints, texts, percent)
+    members = (named.join(groups, "node", "left")
+               .select("row", F.col("n").alias("n_shingles"), F.coalesce("group", "node").alias("group"))
                .join(rows.select("row", F.col("doc")[id_col].alias("id")), "row"))
-    labelled = named_groups(members).drop("id")
-    return rows, labelled
+    return rows, named_groups(members).drop("id")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,7 +221,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     return rows.join(labelled, "row").drop("row")
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
     """``docs`` with one row kept of each group that ``near_duplicates`` finds."""
     rows, labelled = _grouped(docs, percent, id_col, text_col)
     dropped = small_or_not(labelled.where(~F.col("kept")).select("row"), "dropped")

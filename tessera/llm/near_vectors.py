@@ -63,7 +63,8 @@ def ordered_blocks(classes: DataFrame, axes: np.ndarray, reach: float) -> DataFr
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = np.floor(from_binary(batch["unit"], width) @ axes / reach).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c) for c in cells.T]], names=[*batch.schema.names, *order])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c) for c in cells.T]],
+                                             names=[*batch.schema.names, *order])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
@@ -105,7 +106,8 @@ def near_blocks(boxes: DataFrame, count: int, lead: int, reach: float) -> DataFr
             F.array(*[F.min(F.col("low")[i]) for i in range(lead)]).alias("low"),
             F.array(*[F.max(F.col("high")[i]) for i in range(lead)]).alias("high"))
         part = lambda c: F.explode(F.sequence(F.col(c) * SPLIT, F.col(c) * SPLIT + SPLIT - 1)).alias(c)
-        side = lambda c: wide.select(F.col("number").alias(c), F.col("low").alias(f"low_{c}"), F.col("high").alias(f"high_{c}"))
+        side = lambda c: wide.select(F.col("number").alias(c), F.col("low").alias(f"low_{c}"),
+                                     F.col("high").alias(f"high_{c}"))
         pairs = (pairs.select(part("a"), "b").join(side("a"), "a").select("a", "low_a", "high_a", part("b")).where("a <= b")
                  .join(side("b"), "b").where(near).select("a", "b"))
     return pairs
@@ -146,11 +148,13 @@ def block_links(pairs: DataFrame, blocks: DataFrame, width: int, least: float) -
                      pa.concat_arrays([pa.nulls(len(node), pa.int64()), pa.array(edges[:, 1], pa.int64())]),
                      pa.array(np.concatenate([links, np.zeros(len(edges), np.int64)]))], names=["u", "v", "links"])
 
-    side = lambda s: blocks.select(F.col("number").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("nodes", "weights", "units")])
+    parts = ("nodes", "weights", "units")
+    side = lambda s: blocks.select(F.col("number").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in parts])
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "u long, v long, links long")
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",
+                    vector_col: str = "embedding") -> DataFrame:
     """(id, n_links, component_id, kept) per row: vectors linked by a cosine of ``least`` or more.
 
     ``n_links`` counts all other rows linked directly, copies included. ``component_id`` is the smallest id that links lead
@@ -170,10 +174,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     found = stored(block_links(pairs, blocks, width, least), "vector_links")
     groups = connected_components(distinct.select("node"), found.where("v is not null").select("u", "v"))
     links = found.where("v is null").groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
+    n_links = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
     named = (classes.select("digest", "node", "weight").join(links, "node", "left").join(groups, "node")
-             .select("digest", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.col("component").alias("group")))
-    members = units.select("row", "id", "digest").join(named, "digest", "left")
-    return (named_groups(members.select("row", "id", "group", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+             .select("digest", n_links.alias("n_links"), F.col("component").alias("group")))
+    members = units.select("row", "id", "digest").join(named, "digest", "left").drop("digest")
+    return (named_groups(members.withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long")))
             .select(F.col("id").alias(id_col), "n_links", "component_id", "kept"))
 
 

@@ -41,11 +41,13 @@ def _matches(text: str, kind: int) -> Column:
     def add(found: Column, part: Column) -> Column:
         start = found["at"] + F.length(part["gap"])
         end = start + F.length(part["all"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.sha2(part["value"], 256).alias("value"))
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+                        F.sha2(part["value"], 256).alias("value"))
         valid = F.length(part["value"]) >= least
         if kind == BASE:
             valid = valid & part["value"].rlike("[A-Z]") & part["value"].rlike("[a-z]") & part["value"].rlike("[0-9]")
-        return F.struct(end.alias("at"), F.when(valid, F.concat(found["spans"], F.array(span))).otherwise(found["spans"]).alias("spans"))
+        spans = F.when(valid, F.concat(found["spans"], F.array(span))).otherwise(found["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast(_SPANS)
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
@@ -77,8 +79,9 @@ def _judged(found: DataFrame, most_owners: int) -> DataFrame:
     spans = found.select("row", F.explode("spans").alias("span"))
     judged = spans.join(small_or_not(ownership(found), "secret_owners"), F.col("span.value") == F.col("value"))
     live = F.col("owners") <= most_owners
-    return (judged.where(live | (F.col("span.kind") < BASE))
-            .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end", live.alias("live")))).alias("spans")))
+    reported = F.struct("span.start", "span.kind", "span.end", live.alias("live"))
+    return (judged.where(live | (F.col("span.kind") < BASE)).groupBy("row")
+            .agg(F.array_sort(F.collect_list(reported)).alias("spans")))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
@@ -109,8 +112,9 @@ def redacted(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     masked = F.aggregate("spans", start, cut, lambda x: F.concat(
         F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
+    doc = F.when(F.col("spans").isNull(), F.col("doc")).otherwise(F.col("doc").withField(text_col, masked))
     changed = (found.where(F.size("spans") > 0).drop("spans").join(_judged(found, most_owners), "row", "left")
-               .select(F.when(F.col("spans").isNull(), F.col("doc")).otherwise(F.col("doc").withField(text_col, masked)).alias("doc")))
+               .select(doc.alias("doc")))
     return found.where(F.size("spans") == 0).select("doc").unionAll(changed).select("doc.*")
 
 
@@ -123,9 +127,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array(*[F.lit(k[0]) for k in KINDS])
     count = lambda test: F.size(F.filter("spans", test)).cast("long")
     of_kind = lambda kind: count(lambda s: s["kind"] == kind)
-    listed = lambda spans: F.array_join(F.transform(
-        spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    written = lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
+    listed = lambda spans: F.array_join(F.transform(spans, written), ",")
+    base = F.filter("spans", lambda s: s["kind"] < BASE)
     counts = [of_kind(k).alias(f"n_{KINDS[k][0]}") for k in range(BASE)]
-    return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] < BASE)), 256).alias("base_sha256"),
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), count(lambda s: s["live"]).alias("n_live"),
                         count(lambda s: ~s["live"]).alias("n_examples"))

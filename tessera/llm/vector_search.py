@@ -74,8 +74,9 @@ def bounded(blocks: DataFrame, width: int, k: int) -> DataFrame:
                 least[itself], most[itself] = -np.inf, -np.inf
                 enough = np.partition(least, -k, axis=1)[:, -k] if len(rows) >= k else np.full(len(own), -np.inf)
                 q, r = np.nonzero((most >= enough[:, None]) & ~itself)
-                yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(rows[r]), pa.array(least[q, r]), pa.array(most[q, r])],
-                                                 names=["query", "row", "least", "most"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[q]), pa.array(rows[r]), pa.array(least[q, r]), pa.array(most[q, r])],
+                    names=["query", "row", "least", "most"])
 
     return blocks.mapInArrow(run, "query long, row long, least double, most double")
 
@@ -91,7 +92,8 @@ def scored(pairs: DataFrame, exact: DataFrame, width: int) -> DataFrame:
 
     both = (pairs.select("query", "row").join(exact.select("row", "id", F.col("vector").alias("b")), "row")
             .join(exact.where("query").select(F.col("row").alias("query"), F.col("vector").alias("a")), "query"))
-    return both.select("query", "row", "id", "a", "b").mapInArrow(run, both.select("query", "row", "id").schema.add("score", "double"))
+    schema = both.select("query", "row", "id").schema.add("score", "double")
+    return both.select("query", "row", "id", "a", "b").mapInArrow(run, schema)
 
 
 def best(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
@@ -103,8 +105,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, scale: float | None =
           id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score): the k rows with the highest inner product for each row where ``queries`` holds.
 
-    A query is not its own candidate. Equal scores rank by id. With fewer candidates all are returned. Vectors that are null, hold
-    null or non-finite components or differ in length from most take no part. Repeated ids are vectors of their own.
+    A query is not its own candidate. Equal scores rank by id. With fewer candidates all are returned.
+    Vectors that are null, hold null or non-finite components or differ in length from most take no part. Repeated ids are vectors of their own.
     """
     rows = vectors.select(row_number().alias("row"), vectors[id_col].alias("id"),
                           F.coalesce(queries, F.lit(False)).alias("query"), vectors[vector_col].alias("vector"))

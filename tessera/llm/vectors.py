@@ -20,7 +20,8 @@ def matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(rows, values): the places of vectors with ``width`` finite components, and these as doubles."""
     fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), width), False).to_numpy(zero_copy_only=False)
     rows = np.flatnonzero(fits)
-    values = vectors.take(pa.array(rows)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(rows), width)
+    values = vectors.take(pa.array(rows)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+    values = values.reshape(len(rows), width)
     finite = np.isfinite(values).all(axis=1)
     return rows[finite], values[finite]
 
@@ -29,7 +30,8 @@ def as_binary(values: np.ndarray) -> pa.Array:
     """One binary value per row of a two-dimensional array."""
     values = np.ascontiguousarray(values)
     offsets = np.arange(len(values) + 1, dtype=np.int32) * (values.shape[1] * values.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+    buffers = [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
 
 
 def from_binary(column: pa.Array, width: int) -> np.ndarray:
