@@ -30,7 +30,7 @@ from tessera.sources.tables import read_table
 LEAF = 32
 
 #: Distinct stretches remembered by a worker process. Once it is full, others are encoded anew in every slice.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 
 def default_tokenizer() -> str:
@@ -119,9 +119,8 @@ class TextEncoder:
 
     def __init__(self, definition: str, leaf: int = LEAF, remembered: int = REMEMBERED) -> None:
         self.tokenizer, self.leaf, self.remembered = load_tokenizer(definition), leaf, remembered
-        self.slots: dict[str, int] = {}
-        self.ids, self.starts = np.empty(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-        self.used = 0
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)  # of known stretches, end to end
 
     def _encode_word(self, word: str) -> list[int] | None:
         if len(word) > self.leaf:
@@ -136,18 +135,6 @@ class TextEncoder:
         found = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [next(found).ids if ids is None else ids for ids in encoded]
 
-    def _add(self, words: list[str]) -> None:
-        encoded = self._encode_words(words)
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = self.used + np.cumsum([len(x) for x in encoded])
-        n = len(self.slots)
-        self.ids = _grown(self.ids, self.used + len(flat))
-        self.starts = _grown(self.starts, n + len(words) + 1)
-        self.ids[self.used:self.used + len(flat)] = flat
-        self.starts[n + 1:n + 1 + len(words)] = ends
-        self.slots.update(zip(words, range(n, n + len(words)), strict=True))
-        self.used += len(flat)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): the ids of text i are ``ids[bounds[i]:bounds[i + 1]]``. A null text has none."""
         texts = pc.fill_null(texts, "")
@@ -157,27 +144,20 @@ class TextEncoder:
         texts = pc.replace_substring_regex(texts, r"([a-z])([,.!])", r"\1 \2")
         words, bounds = split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        used = self.used
-        new = [w for w in distinct if w not in self.slots]
-        self._add(new)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        starts, counts = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        slots = pc.index_in(coded.dictionary, self.known)
+        new = coded.dictionary.filter(pc.is_null(slots))
+        encoded = self._encode_words(new.to_pylist())
+        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in encoded], dtype=np.int64)])
+        slots = slots.to_numpy(zero_copy_only=False)
+        slots = np.where(np.isnan(slots), len(self.known) + np.cumsum(np.isnan(slots)) - 1, slots).astype(np.int64)
+        if len(self.known) + len(new) <= self.remembered:
+            self.known, self.ids, self.starts = pa.concat_arrays([self.known, new]), ids, starts
+
+        slots = slots[coded.indices.to_numpy()]
+        first, counts = starts[slots], starts[slots + 1] - starts[slots]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        places = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], counts)
-        if len(self.slots) > self.remembered:
-            for word in new:
-                del self.slots[word]
-            self.used = used
-        return self.ids[places], ends[bounds]
-
-
-def _grown(array: np.ndarray, size: int) -> np.ndarray:
-    if size <= len(array):
-        return array
-    larger = np.zeros(max(size, 2 * len(array)), array.dtype)
-    larger[:len(array)] = array
-    return larger
+        return ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], counts)], ends[bounds]
 
 
 @lru_cache(maxsize=1)

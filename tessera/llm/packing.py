@@ -54,7 +54,7 @@ def curve_places(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The place on the curve of every document, given all token ids end to end."""
     n = len(bounds) - 1
     owner = np.repeat(np.arange(n), np.diff(bounds))
-    bucket = (mixed(ids.astype(np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
+    bucket = (mixed(np.arange(ids.max(initial=0) + 1, dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)[ids]
     vectors = np.sqrt(np.bincount(owner * BUCKETS + bucket, minlength=n * BUCKETS).reshape(n, BUCKETS))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     vectors -= vectors.mean(axis=1, keepdims=True)
