@@ -162,7 +162,7 @@ def boosted_rows(payments: DataFrame) -> DataFrame:
             .withColumn("label", F.col("isFraud").cast("double")))
 
 
-def best_leaf(train: DataFrame, depth: int, seed: int, leaves: tuple[int, ...] = (1, 5, 20), trees: int = 4) -> int:
+def best_leaf(train: DataFrame, depth: int, seed: int, leaves: tuple[int, ...] = (1, 10), trees: int = 2) -> int:
     """The least leaf size with the lowest error on a validation part of the training rows; a few trees tell."""
     parts = holdout(train.drop("is_test"), seed + 1, 0.25).persist()
     fitted = {n: boosted_pipeline(trees, depth, seed, n).fit(parts.where(~F.col("is_test"))) for n in leaves}
