@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import named_groups
-from tessera.llm.storage import row_number, stored
+from tessera.llm.storage import row_number, small_or_not, stored
 from tessera.llm.vectors import as_binary, common_width, from_binary, matrix
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
 LEADING = 8      # axes of the order and the bounding boxes
-BLOCK = 512      # vectors
+BLOCK = 2048     # vectors
 SPLIT = 8        # parts into which an interval is split
 SAMPLE = 20_000  # vectors from which the axes are computed; they affect speed only
 
@@ -55,8 +55,11 @@ def principal_axes(units: DataFrame, width: int) -> np.ndarray:
     return axes[:, ::-1][:, :LEADING]
 
 
-def ordered_blocks(classes: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
-    """Blocks of neighbours in grid order, stored: (number, nodes, weights, units, low, high)."""
+def ordered_blocks(classes: DataFrame, axes: np.ndarray, reach: float) -> tuple[DataFrame, DataFrame]:
+    """Blocks of neighbours in grid order, stored: (part, within, nodes, weights, units) and their boxes.
+
+    A box is (number, part, within, low, high); blocks are numbered in grid order.
+    """
     width, lead = axes.shape
     order = [f"cell{i}" for i in range(lead)]
 
@@ -85,7 +88,9 @@ def ordered_blocks(classes: DataFrame, axes: np.ndarray, reach: float) -> DataFr
                                                "low array<double>, high array<double>"), "vector_blocks")
     counts = blocks.groupBy("part").agg(F.count("*").alias("k"))  # one row per partition
     bases = counts.select("part", (F.sum("k").over(Window.orderBy("part")) - F.col("k")).alias("base"))
-    return blocks.join(bases, "part").withColumn("number", F.col("base") + F.col("within")).drop("part", "within", "base")
+    boxes = blocks.join(F.broadcast(bases), "part").select((F.col("base") + F.col("within")).alias("number"),
+                                                           "part", "within", "low", "high")
+    return blocks.drop("low", "high"), small_or_not(boxes, "vector_boxes")
 
 
 BLOCKS = pa.schema([("part", pa.int32()), ("within", pa.int64()), ("nodes", pa.binary()), ("weights", pa.binary()),
@@ -102,14 +107,15 @@ def near_blocks(boxes: DataFrame, count: int, lead: int, reach: float) -> DataFr
         levels += 1
     pairs = boxes.sparkSession.range(1).select(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
     for level in range(levels - 1, -1, -1):
-        wide = boxes.groupBy(F.floor(F.col("number") / SPLIT ** level).alias("number")).agg(
+        interval = boxes.groupBy(F.floor(F.col("number") / SPLIT ** level).alias("number")).agg(
             F.array(*[F.min(F.col("low")[i]) for i in range(lead)]).alias("low"),
             F.array(*[F.max(F.col("high")[i]) for i in range(lead)]).alias("high"))
+        wide = small_or_not(interval, "vector_intervals") if level else boxes
         part = lambda c: F.explode(F.sequence(F.col(c) * SPLIT, F.col(c) * SPLIT + SPLIT - 1)).alias(c)
         side = lambda c: wide.select(F.col("number").alias(c), F.col("low").alias(f"low_{c}"),
                                      F.col("high").alias(f"high_{c}"))
         pairs = (pairs.select(part("a"), "b").join(side("a"), "a").select("a", "low_a", "high_a", part("b")).where("a <= b")
-                 .join(side("b"), "b").where(near).select("a", "b"))
+                 .join(side("b"), "b").where(near).select("a", "b").repartition("a", "b"))
     return pairs
 
 
@@ -127,7 +133,7 @@ def _joined(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return np.empty((0, 2), np.int64)
 
 
-def block_links(pairs: DataFrame, blocks: DataFrame, width: int, least: float) -> DataFrame:
+def block_links(pairs: DataFrame, blocks: DataFrame, boxes: DataFrame, width: int, least: float) -> DataFrame:
     """(u, v, links): links per vector (v null) and edges that connect the linked ones (links 0)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +155,8 @@ def block_links(pairs: DataFrame, blocks: DataFrame, width: int, least: float) -
                      pa.array(np.concatenate([links, np.zeros(len(edges), np.int64)]))], names=["u", "v", "links"])
 
     parts = ("nodes", "weights", "units")
-    side = lambda s: blocks.select(F.col("number").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in parts])
+    numbered = blocks.join(boxes.select("number", "part", "within"), ["part", "within"])
+    side = lambda s: numbered.select(F.col("number").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in parts])
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "u long, v long, links long")
 
 
@@ -169,9 +176,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     distinct = classes.select("unit", "node", "weight")
     reach = (2 - 2 * least) ** 0.5
     axes = principal_axes(distinct, width)
-    blocks = ordered_blocks(distinct, axes, reach)
-    pairs = near_blocks(blocks.select("number", "low", "high"), blocks.count(), axes.shape[1], reach)
-    found = stored(block_links(pairs, blocks, width, least), "vector_links")
+    blocks, boxes = ordered_blocks(distinct, axes, reach)
+    pairs = near_blocks(boxes, boxes.count(), axes.shape[1], reach)
+    found = stored(block_links(pairs, blocks, boxes, width, least), "vector_links")
     groups = connected_components(distinct.select("node"), found.where("v is not null").select("u", "v"))
     links = found.where("v is null").groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
     n_links = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
