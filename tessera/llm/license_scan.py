@@ -1,16 +1,18 @@
 """License texts and notices in documents, by patience alignment with templates.
 
-A template's words that occur once in it vote for where it would start in a text. Each place with enough votes is
-aligned: words unique to both sides are anchors, their longest increasing subsequence is kept, and the gaps
+A text is aligned with a template wherever it holds enough of the template's words, in any order and with any words
+between them. Words unique to both sides are anchors, their longest increasing subsequence is kept, and the gaps
 between anchors are aligned in the same way, with fewer words and so with new unique ones. Coverage is the share of the
 template's words that are matched.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,17 @@ TEMPLATES = {
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
 }
 
+#: Templates with fewer words are single sentences: at most as many other words may stand between theirs.
+SENTENCE = 40
+
+
+@dataclass(frozen=True)
+class Template:
+    """A template's words as codes, and the runs of them that a text must have side by side."""
+
+    words: list[int]
+    telling: list[list[int]]
+
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-case runs of letters and digits, and each text's bounds among them."""
@@ -85,52 +98,103 @@ def align(template: list[int], text: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def likely_starts(template: list[int], positions: np.ndarray, codes: np.ndarray, least: float) -> list[int]:
-    """Where the template may start: enough of its unique words agree to within a quarter of its length."""
-    counts = Counter(template)
-    place = {w: i for i, w in enumerate(template) if counts[w] == 1}
-    lookup = np.full(max(template) + 1, -1)
-    lookup[list(place)] = list(place.values())
-    inside = codes <= max(template)
-    at, word = positions[inside], lookup[codes[inside]]
-    starts = np.sort((at - word)[word >= 0])
-    # Coverage leaves out at most this many words, unique ones or others.
-    votes = max(1, len(place) - int((1 - least) * len(template) + 1e-9))
-    width = max(2, len(template) // 4)
-    first = np.searchsorted(starts, starts - width)
-    return starts[np.arange(len(starts)) - first + 1 >= votes].tolist()
+def held_words(codes: np.ndarray, owner: np.ndarray, n: int, templates: list[Template], size: int) -> np.ndarray:
+    """(templates x texts): how many of a template's words a text holds, in any order, repeated ones as often as both have them."""
+    keys, times = np.unique(owner * size + codes, return_counts=True)
+    text, code = np.divmod(keys, size)
+    return np.array([np.bincount(text, np.minimum(times, np.bincount(t.words, minlength=size)[code]), n) for t in templates])
+
+
+def extended(template: list[int], codes: list[int], first: int, last: int, free: int) -> list[tuple[int, int]]:
+    """The template's alignment with codes[first:last + 1], and of its ends with the words next to that."""
+    core = [(i, j + first) for i, j in align(template, codes[first:last + 1])]
+    if not core:
+        return core
+    (a, c), (b, d) = core[0], core[-1]
+    room = lambda n: n + max(2, len(template) // 4) if n else 0
+    before = codes[max(free, c - room(a)):c][::-1]
+    head = [(a - 1 - i, c - 1 - j) for i, j in align(template[:a][::-1], before)][::-1]
+    tail = [(b + 1 + i, d + 1 + j) for i, j in align(template[b + 1:], codes[d + 1:d + 1 + room(len(template) - b - 1)])]
+    return head + core + tail
+
 
+def side_by_side(run: list[int], positions: np.ndarray, codes: np.ndarray) -> bool:
+    """Whether the words of the run follow each other directly somewhere in the text."""
+    starts = np.flatnonzero(codes[:len(codes) - len(run) + 1] == run[0])
+    return any(codes[s:s + len(run)].tolist() == run and positions[s + len(run) - 1] - positions[s] == len(run) - 1 for s in starts)
 
-def find_licenses(positions: np.ndarray, codes: np.ndarray, templates: dict[str, list[int]], least: float) -> list[tuple]:
+
+def find_license(template: Template, positions: np.ndarray, codes: np.ndarray, needed: int) -> list[tuple[int, int, int]]:
+    """(matched words, first word, last word) of every place where at least ``needed`` words are matched.
+
+    Each shortest stretch that holds so many of the template's words, in any order, is aligned.
+    """
+    telling = lambda a, b: all(side_by_side(run, positions[a:b], codes[a:b]) for run in template.telling)
+    if not telling(0, len(codes)):
+        return []
+    wanted, size = Counter(template.words), len(template.words)
+    inside = np.flatnonzero(np.isin(codes, template.words))
+    words, places, at, listed = codes[inside].tolist(), positions[inside].tolist(), inside.tolist(), codes.tolist()
+    widest = size + SENTENCE if size < SENTENCE else places[-1] + 1
+    found, have = [], Counter()
+    left = right = held = free = 0
+    while right < len(words):
+        have[words[right]] += 1
+        held += have[words[right]] <= wanted[words[right]]
+        drop = 0
+        if held >= needed:
+            while have[words[left]] > wanted[words[left]]:
+                have[words[left]] -= 1
+                left += 1
+            matched = extended(template.words, listed, at[left], at[right], free) if places[right] - places[left] < widest else []
+            if len(matched) >= needed and telling(matched[0][1], matched[-1][1] + 1):
+                found.append((len(matched), int(positions[matched[0][1]]), int(positions[matched[-1][1]])))
+                free = matched[-1][1] + 1
+                left = right = int(np.searchsorted(inside, free))
+                have, held = Counter(), 0
+                continue
+            drop = 1 + size // 32  # the next stretch starts a little later
+        for word in words[left:min(left + drop, right)]:
+            have[word] -= 1
+            held -= have[word] < wanted[word]
+            left += 1
+        right += 1
+    return found
+
+
+def find_licenses(positions: np.ndarray, codes: np.ndarray, templates: dict[str, Template], least: float) -> list[tuple]:
     """(license, coverage, first word, last word) of every occurrence, given where template words stand in a text."""
-    found = []
-    for name, template in templates.items():
-        free = 0
-        slack = max(2, len(template) // 4)
-        for start in likely_starts(template, positions, codes, least):
-            low, high = np.searchsorted(positions, [max(free, start - slack), start + len(template) + slack])
-            matched = align(template, codes[low:high].tolist())
-            if matched and len(matched) >= least * len(template):
-                first, last = int(positions[low + matched[0][1]]), int(positions[low + matched[-1][1]])
-                found.append((len(matched), len(matched) / len(template), first, last, name))
-                free = last + 1
+    found = [((n, n / len(t.words), first - last), first, last, name) for name, t in templates.items()
+             for n, first, last in find_license(t, positions, codes, least_words(t, least))]
     # Templates share words, so one place may match several.
-    return [(name, coverage, first, last) for n, coverage, first, last, name in found if not any(
-        g[2] <= last and first <= g[3] and g[:2] > (n, coverage) for g in found)]
+    return [(name, rank[1], first, last) for rank, first, last, name in found if not any(
+        g[1] <= last and first <= g[2] and g[0] > rank for g in found)]
+
+
+def least_words(template: Template, least: float) -> int:
+    return max(1, int(np.ceil(least * len(template.words) - 1e-9)))
+
+
+def coded_template(text: str, vocabulary: pa.Array) -> Template:
+    """The template as codes; its bracketed parts are telling."""
+    words, bounds = plain_words(pa.array([text, *re.findall(r"\[(.*?)\]", text)], pa.string()))
+    codes = pc.index_in(words, vocabulary).to_pylist()
+    whole, *telling = [codes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return Template(whole, [t for t in telling if t])
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, license, coverage, first_word, last_word): one row per license found in a text.
 
-    Words are lower-case runs of letters and digits, numbered from 0. Where templates overlap, the one with more
-    matched words, then the one with the higher coverage, is reported. Null and empty texts have no license; repeated rows are reported each.
+    Words are lower-case runs of letters and digits, numbered from 0. Words that a template has in square brackets must
+    stand side by side in the text. Where templates overlap, the one with more matched words, then the one with the higher
+    coverage, then the one with fewer words between is reported. Null and empty texts have no license; repeated rows are reported each.
     """
     named = templates or TEMPLATES
-    words, bounds = plain_words(pa.array(list(named.values()), pa.string()))
-    vocabulary = words.unique()
-    codes = pc.index_in(words, vocabulary).to_numpy()
-    coded = {n: codes[a:b].tolist() for n, a, b in zip(named, bounds[:-1], bounds[1:], strict=True) if b > a}
+    vocabulary = plain_words(pa.array(list(named.values()), pa.string()))[0].unique()
+    coded = {n: t for n, text in named.items() if (t := coded_template(text, vocabulary)).words}
+    needed = np.array([[least_words(t, least)] for t in coded.values()])
     known_words = vocabulary.to_pylist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +204,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
             codes = pc.fill_null(pc.index_in(words, known), -1).to_numpy(zero_copy_only=False)
             places = np.flatnonzero(codes >= 0)
             edges = np.searchsorted(places, bounds)
-            found = [(i, *license_) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b
-                     for license_ in find_licenses(places[a:b] - bounds[i], codes[places[a:b]], coded, least)]
+            owner = np.repeat(np.arange(part.num_rows), np.diff(edges))
+            held = held_words(codes[places], owner, part.num_rows, list(coded.values()), len(known_words))
+            likely = held >= needed
+            found = []
+            for i in np.flatnonzero(likely.any(axis=0)):
+                inside = places[edges[i]:edges[i + 1]]
+                some = {name: t for (name, t), here in zip(coded.items(), likely[:, i], strict=True) if here}
+                found += [(i, *license_) for license_ in find_licenses(inside - bounds[i], codes[inside], some, least)]
             rows, *columns = zip(*found, strict=True) if found else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [part[0].take(pa.array(rows, pa.int64())),

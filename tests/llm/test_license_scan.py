@@ -34,3 +34,16 @@ def test_finds_every_license(spark):
         (104, "CC-BY-NC-4.0 notice"), (105, "CC-BY-4.0 notice")]
     assert found[0][2] == 1.0 and found[0][3] == 500 and 0.9 < found[1][2] < 1
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
+
+
+def found_in(spark, *texts):
+    found = license_scan.scan_licenses(documents(spark, list(enumerate(texts)))).collect()
+    return [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))]
+
+
+def test_words_between_do_not_hide_a_license(spark):
+    sentences = ["Licensed under the terms of the Apache License, Version 2.0", "Released under the terms of the MIT License"]
+    half = len(MIT) // 2
+    long = f"{MIT[:half]} {words(4, 900)} {MIT[half:]}"
+    assert found_in(spark, *sentences, long, f"{MIT} {MIT}\n{MIT}", f"released {words(5, 400)} the MIT License") == [
+        ["Apache-2.0 notice"], ["MIT notice"], ["MIT"], ["MIT"] * 3, []]
