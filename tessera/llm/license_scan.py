@@ -4,6 +4,11 @@ A text is aligned with a template wherever it holds enough of the template's wor
 between them. Words unique to both sides are anchors, their longest increasing subsequence is kept, and the gaps
 between anchors are aligned in the same way, with fewer words and so with new unique ones. Coverage is the share of the
 template's words that are matched.
+
+Covered by their full texts or terms: 0BSD, AGPL-3.0, Apache-2.0, Artistic-1.0, BSD-2-Clause, BSD-3-Clause, BSL-1.0, CC0-1.0,
+GFDL-1.2 and 1.3, GPL-1.0, 2.0 and 3.0, ISC, LGPL-2.0, 2.1 and 3.0, MIT, MPL-1.1 and 2.0, Unlicense, Zlib. Covered by their
+usual notices: AGPL, Apache, CC0, GPL, LGPL, MIT, MPL-2.0, EPL-2.0, and Creative Commons BY, BY-SA, BY-NC, BY-ND, BY-NC-SA
+and BY-NC-ND in versions 3.0 and 4.0. Other licenses are not found.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm.arrow_text import split_words, text_slices
 from tessera.sources.tables import read_table
 
-#: License names with their usual texts or notices.
-TEMPLATES = {
+#: License names with texts that people usually quote in part.
+QUOTED = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -35,15 +41,48 @@ TEMPLATES = {
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
         following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
         conditions and the following disclaimer.""",
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "MPL-2.0 notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
 }
 
+#: Licenses of the GNU project: name, kind, version.
+GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+       ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def notices() -> dict[str, str]:
+    """Sentences that name a license. Words in brackets tell it from others, so a text must have them side by side."""
+    found = {
+        "MIT notice": "Released under the [MIT] License.",
+        "Apache-2.0 notice": "Licensed under the [Apache] License, Version [2].0.",
+        "MPL-2.0 notice": "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2].0.",
+        "EPL-2.0 notice": "This program and the accompanying materials are made available under the terms of the "
+                          "[Eclipse Public License] [2].0.",
+        "CC0-1.0 notice": "Released under [CC0] 1.0.",
+    }
+    for name, kind, version in GNU:
+        title = f"[GNU {kind}General Public License]"
+        program = f"This program is free software: you can redistribute it and/or modify it under the terms of the {title}"
+        found[f"{name} notice"] = f"This work is licensed under the {title}, [version {version}]."
+        found[f"{name} header"] = (f"{program} as published by the Free Software Foundation, either [version {version}] of the "
+                                   "License, or (at your option) any later version.")
+        found[f"{name}-only header"] = f"{program}, [version {version}], as published by the Free Software Foundation."
+    for kind, title in CREATIVE_COMMONS.items():
+        for version in ("3.0", "4.0"):
+            found[f"CC-{kind}-{version} notice"] = f"Licensed under [CC {kind} {version}]."
+            found[f"CC-{kind}-{version} full notice"] = f"Licensed under a [Creative Commons {title} {version}] International License."
+    return found
+
+
+def full_texts() -> dict[str, str]:
+    """The license texts that come with this package."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("tessera.llm").joinpath("licenses").iterdir()}
+
+
+TEMPLATES = QUOTED | notices() | full_texts()
+
 #: Templates with fewer words are single sentences: at most as many other words may stand between theirs.
 SENTENCE = 40
 

@@ -41,6 +41,18 @@ def found_in(spark, *texts):
     return [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))]
 
 
+def test_tells_common_licenses_apart(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    full = license_scan.full_texts()
+    assert found_in(
+        spark, header, header.replace("version 3", "version 2"), header.replace("General", "Affero General"),
+        "This work is licensed under the GNU General Public License, version 2.", "Licensed under CC BY 3.0.",
+        "Released under the BSD License.") == [
+            ["GPL-3.0 header"], ["GPL-2.0 header"], ["AGPL-3.0 header"], ["GPL-2.0 notice"], ["CC-BY-3.0 notice"], []]
+    assert found_in(spark, *full.values()) == [[name] for name in full]
+
+
 def test_words_between_do_not_hide_a_license(spark):
     sentences = ["Licensed under the terms of the Apache License, Version 2.0", "Released under the terms of the MIT License"]
     half = len(MIT) // 2
