@@ -4,8 +4,8 @@ Every word contributes its character 2- to 4-grams, hashed into buckets. A text
 subwords' vectors, and a linear softmax over that mean gives the languages' probabilities. Vectors and weights are trained
 together by stochastic gradient descent in numpy, on a bounded sample of labelled texts per language.
 Part of the sample is kept back to scale the probabilities to the observed accuracy, and to learn how large a share of
-a text's subwords the model usually knows. Texts that fall far short of it are rejected; texts in several known
-languages are not.
+a text's subwords the model usually knows, language by language. Texts that fall far short of it are rejected; texts in
+several known languages are not. Known are the subwords themselves, not their buckets, if several training texts have them.
 
 As the model is linear after the mean, each bucket's vector and the softmax weights fold into one row of scores
 per language, and each distinct word is scored once.
@@ -27,6 +27,10 @@ from tessera.llm.arrow_text import mixed, split_words, text_slices
 from tessera.sources.tables import read_table
 
 BUCKET_BITS = 17
+#: Subwords are told apart by so many bits; the first of them are the bucket.
+CODE_BITS = 30
+#: Training texts that must have a subword for it to be known, so that one mislabelled text makes no language known.
+KNOWN_TEXTS = 2
 SUBWORD_SIZES = (2, 3, 4)
 DIMENSIONS = 16
 
@@ -40,24 +44,41 @@ def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket, word): the hashed subwords of the given words, with the number of their word."""
+    """(code, word): the hashed subwords of the given words, with the number of their word."""
     framed = pc.binary_join_element_wise("<", words.cast(pa.string()), ">", "")
     sizes = pc.utf8_length(framed).to_numpy(zero_copy_only=False).astype(np.int64)
     letters = np.frombuffer("".join(framed.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     word = np.repeat(np.arange(len(sizes)), sizes)
     room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))  # letters left in the word
-    buckets, owners, hashes = [], [], letters
+    codes, owners, hashes = [], [], letters
     for size in range(2, max(SUBWORD_SIZES) + 1):
         hashes = mixed(hashes[:-1]) + letters[size - 1:]
         if size in SUBWORD_SIZES:
             inside = room[:len(hashes)] >= size
-            buckets.append((mixed(hashes[inside]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
+            codes.append((mixed(hashes[inside]) >> np.uint64(64 - CODE_BITS)).astype(np.int64))
             owners.append(word[:len(hashes)][inside])
-    return np.concatenate(buckets), np.concatenate(owners)
+    return np.concatenate(codes), np.concatenate(owners)
 
 
-def bucket_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Every text's distinct buckets and their shares of its subwords."""
+def buckets_of(codes: np.ndarray) -> np.ndarray:
+    return codes >> (CODE_BITS - BUCKET_BITS)
+
+
+def bucket_shares(codes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of sorted subwords, with the sums of their shares."""
+    buckets, first = np.unique(buckets_of(codes), return_index=True)
+    return buckets, np.add.reduceat(shares, first)
+
+
+def among(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each code is one of the sorted known ones."""
+    if not len(known):
+        return np.zeros(len(codes), bool)
+    return known[np.minimum(np.searchsorted(known, codes), len(known) - 1)] == codes
+
+
+def subword_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Every text's distinct subwords and their shares of all it has."""
     words, bounds = letter_words(texts)
     found = []
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
@@ -66,8 +87,8 @@ def bucket_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
             continue
         coded = words.slice(start, end - start).dictionary_encode()
         times = np.bincount(coded.indices.to_numpy())
-        bucket, word = subwords(coded.dictionary)
-        distinct, place = np.unique(bucket, return_inverse=True)
+        code, word = subwords(coded.dictionary)
+        distinct, place = np.unique(code, return_inverse=True)
         counts = np.bincount(place, weights=times[word])
         found.append((distinct, counts / counts.sum()))
     return found
@@ -75,12 +96,12 @@ def bucket_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores per bucket and language, and whether training met the bucket; ``least`` is the known share to be accepted."""
+    """Scores per bucket and language, and sorted known subwords; ``least`` is each language's known share to be accepted."""
 
     languages: tuple[str, ...]
     scores: np.ndarray = field(repr=False)
-    met: np.ndarray = field(repr=False)
-    least: float = 0.0
+    known: np.ndarray = field(repr=False)
+    least: np.ndarray = field(repr=False)
 
     def probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(texts x languages, share of known subwords, whether a text has a letter)."""
@@ -90,12 +111,14 @@ class LanguageModel:
         width, n = len(self.languages), len(coded.dictionary)
         if not width or not len(codes):
             return np.zeros((len(counts), max(width, 1))), np.zeros(len(counts)), counts > 0
-        bucket, word = subwords(coded.dictionary)
+        code, word = subwords(coded.dictionary)
+        bucket = buckets_of(code)
         text = np.repeat(np.arange(len(counts)), counts)
         per_text = lambda values: np.bincount(text, weights=values[codes], minlength=len(counts))
         size = np.maximum(per_text(np.bincount(word, minlength=n).astype(float)), 1)
-        mean = lambda values: per_text(np.bincount(word, weights=values[bucket], minlength=n)) / size
-        return softmax(np.stack([mean(self.scores[:, k]) for k in range(width)], axis=1)), mean(self.met), counts > 0
+        mean = lambda values: per_text(np.bincount(word, weights=values, minlength=n)) / size
+        scores = np.stack([mean(self.scores[bucket, k]) for k in range(width)], axis=1)
+        return softmax(scores), mean(among(code, self.known)), counts > 0
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -105,8 +128,9 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 4.0,
         seed: int = 0) -> LanguageModel:
-    """Train on (language, buckets, shares). Every fifth example is kept back for calibration."""
-    examples = [e for e in examples if len(e[1])]
+    """Train on (language, subwords, shares). Every fifth example is kept back for calibration."""
+    texts = [(codes, shares) for _, codes, shares in examples if len(codes)]
+    examples = [(name, *bucket_shares(codes, shares)) for name, codes, shares in examples if len(codes)]
     languages = tuple(sorted({e[0] for e in examples}))
     number = {name: k for k, name in enumerate(languages)}
     rng = np.random.default_rng(seed)
@@ -129,7 +153,9 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
         vectors[buckets] -= pace * np.outer(shares, pull)
         seen[buckets] = True
     scores = (vectors @ weights) * seen[:, None]  # unknown subwords speak for no language
-    least = 0.0
+    codes, times = np.unique(np.concatenate([texts[i][0] for i in train] or [np.empty(0, np.int64)]), return_counts=True)
+    known = codes[times >= KNOWN_TEXTS].astype(np.int32)
+    least = np.zeros(len(languages))
     if len(held):
         kept_back = np.stack([examples[i][2] @ scores[examples[i][1]] for i in held])
         truth = [number[examples[i][0]] for i in held]
@@ -137,10 +163,19 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
         odds = [np.log(softmax(kept_back * s)[np.arange(len(held)), truth] + 1e-12).sum()
                 + np.log(1 - softmax(kept_back * s).max(axis=1).mean() + 1e-12) for s in np.geomspace(0.05, 50, 60)]
         scores = scores * np.geomspace(0.05, 50, 60)[int(np.argmax(odds))]
-        # Subwords of an unknown language fall into met buckets by chance only.
-        # The limit lies half way from there to the least known text.
-        least = (seen.mean() + min(examples[i][2] @ seen[examples[i][1]] for i in held)) / 2
-    return LanguageModel(languages, scores.astype(np.float32), seen, float(least))
+        shares = np.array([weights @ among(codes, known) for codes, weights in (texts[i] for i in held)])
+        least = accepted_shares(shares, np.array(truth), len(languages), len(known) / (1 << CODE_BITS))
+    return LanguageModel(languages, scores.astype(np.float32), known, least)
+
+
+def accepted_shares(shares: np.ndarray, language: np.ndarray, languages: int, chance: float) -> np.ndarray:
+    """Each language's least known share, half way from chance to what nine in ten of its held-back texts reach.
+
+    Few or mislabelled texts say little about a language, so no limit is below half of the usual one.
+    """
+    usual = np.median(shares)
+    low = np.array([np.quantile(shares[language == k], 0.1) if (language == k).any() else usual for k in range(languages)])
+    return (chance + np.maximum(low, usual / 2)) / 2
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
@@ -148,7 +183,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
     """Fit on at most ``per_language`` labelled texts of each of the ``languages`` most frequent ones.
 
     Texts are chosen by a hash of their id. Rows without label or text are passed over. What comes to the
-    driver is each chosen text's distinct buckets, so its size has a bound however long the texts are.
+    driver is each chosen text's distinct subwords, so its size has a bound however long the texts are.
     """
     chance = F.xxhash64(F.col(id_col))
     labelled = docs.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
@@ -160,21 +195,21 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
     limits = {r["language"]: r["last"] for r in
               chosen.join(frequent.select(F.col(language_col).alias("language")), "language").collect()}
     if not limits:
-        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(1 << BUCKET_BITS, bool))
+        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.empty(0, np.int32), np.empty(0))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col(language_col)]
     sample = (labelled.where(chance <= limit).limit(per_language * len(limits))
               .select(F.col(language_col).alias("language"), chance.alias("chance"), F.col(text_col).alias("text")))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            found = bucket_shares(part["text"])
+            found = subword_shares(part["text"])
             yield pa.RecordBatch.from_arrays(
                 [part["language"], part["chance"], pa.array([b for b, _ in found], pa.list_(pa.int32())),
-                 pa.array([s for _, s in found], pa.list_(pa.float32()))], names=["language", "chance", "buckets", "shares"])
+                 pa.array([s for _, s in found], pa.list_(pa.float32()))], names=["language", "chance", "subwords", "shares"])
 
-    rows = sample.mapInArrow(shares, "language string, chance long, buckets array<int>, shares array<float>").toArrow()
+    rows = sample.mapInArrow(shares, "language string, chance long, subwords array<int>, shares array<float>").toArrow()
     rows = rows.sort_by([("language", "ascending"), ("chance", "ascending")]).combine_chunks()
-    columns = [[x.values.to_numpy() for x in rows[c]] for c in ("buckets", "shares")]
+    columns = [[x.values.to_numpy() for x in rows[c]] for c in ("subwords", "shares")]
     return fit(list(zip(rows["language"].to_pylist(), *columns, strict=True)))
 
 
@@ -183,18 +218,19 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 
     A text that is null or has no letter is ``und`` with probability 0 and rejected, as is every text if the model
     knows no language. Any other gets the likeliest language, and is rejected if the share of subwords that the model
-    knows is below ``model.least``.
+    knows is below that language's ``model.least``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
+        limits = np.append(model.least, 0.0)
         for part in text_slices(batches):
             chances, share, lettered = model.probabilities(part["text"])
             best, known = chances.argmax(axis=1), lettered & bool(model.languages)
             top = np.where(known, chances.max(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [part["doc"], pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(top),
-                 pa.array(~known | (share < model.least))], names=["doc", "language", "probability", "rejected"])
+                 pa.array(~known | (share < limits[np.where(known, best, -1)]))], names=["doc", "language", "probability", "rejected"])
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text_col].alias("text"))
     schema = (StructType([rows.schema["doc"]]).add("language", "string").add("probability", "double")

@@ -43,3 +43,15 @@ def test_words_of_slices_are_counted_once_each():
     bucket, word = language.subwords(pa.array(["ab", "cd"]))
     assert len(bucket) == len(word) == 2 * (3 + 2 + 1)
     assert [b - a for a, b in zip(*[language.letter_words(whole.slice(1))[1][k:k + 3] for k in (0, 1)], strict=True)] == [0, 2, 0]
+
+
+def test_odd_labels_and_many_languages_let_no_unknown_one_pass(spark):
+    # All texts are made up. Each language has its own letters, and a few texts in other letters bear a wrong label.
+    rng = random.Random(3)
+    text = lambda k, count: " ".join("".join(chr(0x4E00 + 60 * k + rng.randrange(60)) for _ in range(6)) for _ in range(count))
+    few = [(name, t) for name in SYLLABLES for t in sentences(name, 60, 1)] + [("aa", text(200 + k, 20)) for k in range(8)]
+    many = [(f"l{k:02}", text(k, 150)) for k in range(60) for _ in range(12)]
+    for rows, known in ((few, sentences("bb", 1, 7)[0]), (many, text(7, 50))):
+        model = language.learn(documents(spark, [(i, t, name) for i, (name, t) in enumerate(rows)]))
+        found = language.with_language(documents(spark, [(1, known), (2, "Ξενη γλωσσα χωρις γνωστα γραμματα")]), model)
+        assert [r.rejected for r in found.orderBy("doc.doc_id").collect()] == [False, True]
