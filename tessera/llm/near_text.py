@@ -1,7 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding, confirmed on whole shingle sets.
 
 Two collections of short band hashes are computed per document. Every pair of one hash from each forms the key
-of a table, so m + m hashes give m x m tables. Documents that share a key are candidates.
+of a table, so m + m hashes give m x m tables. Documents that share a key are candidates. m follows from the similarity
+asked for, so that next to no pair is missed. Hashes that only one document has are left out before keys are formed.
 
 Copies share one entry, so candidates have different shingle sets. Comparing all members of a bucket
 would cost the square of its size. Instead each member is compared with its buckets' leader, the member
@@ -12,6 +13,7 @@ on the overlap, from counts of shingles by hash range, rules out most pairs befo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +27,8 @@ from tessera.llm.storage import row_number, small_or_not, stored
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
-#: Hashes per collection and minhashes per hash. At a similarity of 0.85, 1 pair in 400 shares no key.
-BANDS, BAND_ROWS = 7, 3
+#: Minhashes per band hash, and the largest share of pairs, just similar enough, that may have no key in common.
+BAND_ROWS, MISSED = 3, 0.0005
 
 #: Hash ranges in which shingles are counted.
 RANGES = 256
@@ -35,13 +37,19 @@ RANGES = 256
 BLOCK = 1000
 
 
-def _band_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """2 x BANDS hashes per document; documents without shingles get zeros."""
+def band_count(percent: int) -> int:
+    """Hashes per collection, so that at most ``MISSED`` of the pairs with this similarity share none in one of the two."""
+    agree = min(percent, 99) / 100
+    return math.ceil(math.log(MISSED / 2) / math.log1p(-agree ** BAND_ROWS))
+
+
+def _band_hashes(shingles: np.ndarray, bounds: np.ndarray, bands: int) -> np.ndarray:
+    """2 x ``bands`` hashes per document; documents without shingles get zeros."""
     rng = np.random.default_rng(5)
-    factors = rng.integers(0, 2**63, (2 * BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = rng.integers(0, 2**63, (2 * bands, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     full = np.diff(bounds) > 0
-    hashes = np.zeros((len(full), 2 * BANDS), np.uint64)
-    for band in range(2 * BANDS):
+    hashes = np.zeros((len(full), 2 * bands), np.uint64)
+    for band in range(2 * bands):
         for factor in factors[band] if full.any() else ():
             least = np.minimum.reduceat(shingles * factor, bounds[:-1][full])
             hashes[full, band] = mixed(hashes[full, band] + least)
@@ -62,8 +70,9 @@ def _fixed_binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in np.ascontiguousarray(rows)], pa.binary())
 
 
-def fingerprints(rows: DataFrame) -> DataFrame:
+def fingerprints(rows: DataFrame, percent: int) -> DataFrame:
     """(row, n, digest, bands, ranges) of the texts in (row, text)."""
+    m = band_count(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -72,7 +81,7 @@ def fingerprints(rows: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(n), sizes)
             counts = np.bincount(owner * RANGES + (shingles >> np.uint64(56)).astype(np.int64), minlength=n * RANGES)
             bands = pa.FixedSizeListArray.from_arrays(
-                pa.array(_band_hashes(shingles, bounds).astype(np.int64).ravel()), 2 * BANDS).cast(pa.list_(pa.int64()))
+                pa.array(_band_hashes(shingles, bounds, m).astype(np.int64).ravel()), 2 * m).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [part["row"], pa.array(sizes), _fixed_binary(_digests(shingles, owner, n)), bands,
                  _fixed_binary(np.minimum(counts, 255).astype(np.uint8).reshape(n, RANGES))],
@@ -105,11 +114,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(similar_enough(common, F.size("a"), F.size("b"), percent)).select("u", "v"))
 
 
-def shared_buckets(unique: DataFrame) -> DataFrame:
+def shared_buckets(unique: DataFrame, percent: int) -> DataFrame:
     """(key, size, row, n, table): the tables' buckets with two members or more, stored."""
-    keys = F.flatten(F.transform(F.slice("bands", 1, BANDS), lambda x, i: F.transform(
-        F.slice("bands", BANDS + 1, BANDS), lambda y, j: F.xxhash64(x, y, i, j))))
-    entries = unique.select("row", "n", F.posexplode(keys).alias("table", "key"))
+    m = band_count(percent)
+    hashes = unique.select("row", "n", F.posexplode("bands").alias("band", "hash"))
+    common = hashes.groupBy("band", "hash").agg(F.count("*").alias("times")).where("times > 1").drop("times")
+    kept = (hashes.join(small_or_not(common, "common_hashes"), ["band", "hash"]).groupBy("row", "n")
+            .agg(F.collect_list(F.struct("band", "hash")).alias("bands")))
+    side = lambda first: F.filter("bands", lambda x: (x["band"] < m) if first else (x["band"] >= m))
+    keys = F.flatten(F.transform(side(True), lambda x: F.transform(side(False), lambda y: F.struct(
+        (x["band"] * m + y["band"] - m).alias("table"), F.xxhash64(x["hash"], y["hash"], x["band"], y["band"]).alias("key")))))
+    entries = stored(kept.select("row", "n", F.explode(keys).alias("k")).select("row", "n", "k.table", "k.key"), "keys")
     shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return stored(entries.join(small_or_not(shared, "bucket_sizes"), "key"), "buckets")
 
@@ -134,6 +149,7 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
     members = labelled.join(divided.select("key"), "key").join(prints.select("row", "ranges", "bands"), "row")
     # Small buckets are gathered to a few thousand members; large ones are cut, and each pair of cuts is a group.
     gathered = buckets.count() // (5 * BLOCK) + 1
+    m = band_count(percent)
     cuts = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("row"), cuts)
     whole = F.struct(F.pmod(F.xxhash64("key"), F.lit(gathered)).alias("group"), F.lit(0).alias("i"), F.lit(0).alias("j"))
@@ -144,7 +160,7 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
 
     def compare(table: pa.Table) -> pa.Table:
         columns = {c: table[c].to_numpy() for c in ("key", "row", "n", "component", "table", "own", "i", "j")}
-        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, 2, BANDS)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, 2, m)
         ranges = np.frombuffer(b"".join(table["ranges"].to_pylist()), np.uint8).reshape(-1, RANGES)
         beyond = columns["n"] - ranges.sum(axis=1, dtype=np.int64)  # counted up to 255 only
         order = np.argsort(columns["key"], kind="stable")
@@ -163,7 +179,7 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
                     p, q = x[k:k + (1 << 14)], y[k:k + (1 << 14)]
                     # Only the first table that a pair shares counts.
                     first_bands = (bands[p] == bands[q]).argmax(axis=2)
-                    here = first_bands @ np.array([BANDS, 1]) == columns["table"][p]
+                    here = first_bands @ np.array([m, 1]) == columns["table"][p]
                     p, q = p[here], q[here]
                     most = np.minimum(ranges[p], ranges[q]).sum(axis=1, dtype=np.int64) + np.minimum(beyond[p], beyond[q])
                     likely = 100 * most >= percent * (n[p] + n[q] - most)
@@ -179,7 +195,7 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
 
 def linked_groups(unique: DataFrame, prints: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(node, group) of the distinct shingle sets that share a bucket with others."""
-    buckets = shared_buckets(unique)
+    buckets = shared_buckets(unique, percent)
     nodes = small_or_not(buckets.select("row").distinct(), "candidates")
     sets = stored(whole_sets(texts.join(nodes, "row", "left_semi")), "sets")
     links = stored(confirmed(leader_pairs(buckets, percent), sets, percent), "leader_links")
@@ -198,7 +214,7 @@ def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple
     columns = F.struct(*[docs[c] for c in docs.columns])
     rows = stored(docs.select(row_number().alias("row"), columns.alias("doc")), "documents")
     texts = rows.select("row", F.col("doc")[text_col].alias("text"))
-    prints = stored(fingerprints(texts), "fingerprints")
+    prints = stored(fingerprints(texts, percent), "fingerprints")
     copies = prints.where("n > 0").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("k"))
     copied = small_or_not(copies.where("k > 1").drop("k"), "copied")
     named = prints.join(copied, "digest", "left").withColumn("node", F.coalesce("first", "row"))

@@ -61,3 +61,17 @@ def test_one_row_stays_of_each_group(spark):
     kept = near_text.without_near_duplicates(docs)
     assert kept.schema == docs.schema and kept.count() == expected(rows, 80)[1]
     assert near_text.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_isolated_pairs_at_the_threshold_are_found(spark):
+    rows = []
+    for k in range(500):
+        text = words(k, 184, 9).split()
+        rows.append((2 * k, " ".join(text)))
+        for place in (20, 60, 100, 140):  # 160 of 200 shingles stay in common
+            text[place] = "changed!"
+        rows.append((2 * k + 1, " ".join(text)))
+    # One pair in 2,700 may share no key and be missed.
+    assert 500 <= near_text.without_near_duplicates(documents(spark, rows)).count() <= 501
+    miss = lambda percent: 1 - (1 - (1 - (percent / 100) ** 3) ** near_text.band_count(percent)) ** 2
+    assert all(miss(percent) <= near_text.MISSED for percent in range(50, 101))
