@@ -1,9 +1,9 @@
 """Secrets in texts, told apart by who owns them across the whole corpus.
 
 Patterns find candidates and their positions. The hash of each candidate's value is counted over the corpus by
-distinct owner and repository. A value that several owners share is a widely copied example. One that a
-single owner has looks live. The base patterns' findings are always reported; long mixed tokens without
-a telling context only if they look live.
+distinct owner and repository. A value that many repositories of several owners share is a widely copied example. Any
+other looks live: a key stays one if it was copied once, or if a single owner has it everywhere. The base patterns'
+findings are always reported; long mixed tokens without a telling context only if they look live.
 
 Everything is DataFrame expressions. Only hashes of secrets are shuffled, and texts without candidates take no part.
 """
@@ -28,6 +28,9 @@ KINDS = [
 ]
 BASE = len(KINDS) - 1
 
+#: A value is an example only if it has more owners and more repositories than these.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 9
+
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -74,31 +77,32 @@ def ownership(found: DataFrame) -> DataFrame:
             .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
 
 
-def _judged(found: DataFrame, most_owners: int) -> DataFrame:
-    """(row, spans) of rows with candidates; ``spans`` are those to report, with ``live``."""
+def _judged(found: DataFrame, most_owners: int, most_repositories: int) -> DataFrame:
+    """(row, spans) of rows with candidates; ``spans`` are those to report, with ``live`` and the counts."""
     spans = found.select("row", F.explode("spans").alias("span"))
     judged = spans.join(small_or_not(ownership(found), "secret_owners"), F.col("span.value") == F.col("value"))
-    live = F.col("owners") <= most_owners
-    reported = F.struct("span.start", "span.kind", "span.end", live.alias("live"))
+    live = (F.col("owners") <= most_owners) | (F.col("repositories") <= most_repositories)
+    reported = F.struct("span.start", "span.kind", "span.end", live.alias("live"), "owners", "repositories")
     return (judged.where(live | (F.col("span.kind") < BASE)).groupBy("row")
             .agg(F.array_sort(F.collect_list(reported)).alias("spans")))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-         repository_col: str = "doc_id", most_owners: int = 1) -> DataFrame:
-    """(id, spans): every row's secrets by start, then kind, as ``start, kind, end, live``.
+         repository_col: str = "doc_id", most_owners: int = MOST_OWNERS,
+         most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
+    """(id, spans): every row's secrets by start, then kind, as ``start, kind, end, live, owners, repositories``.
 
-    ``kind`` is the position in ``KINDS``. ``live`` says that at most ``most_owners`` owners have the value. Null and empty
-    texts have no secrets. Each row is reported, repeated ones too.
+    ``kind`` is the position in ``KINDS``. ``live`` says that at most ``most_owners`` owners or at most
+    ``most_repositories`` repositories have the value. Null and empty texts have no secrets. Each row is reported, repeated ones too.
     """
     found = _found(docs, docs[id_col], text_col, owner_col, repository_col)
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
-    return (found.select("row", F.col("doc").alias(id_col)).join(_judged(found, most_owners), "row", "left")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean,owners:bigint,repositories:bigint>>")
+    return (found.select("row", F.col("doc").alias(id_col)).join(_judged(found, most_owners, most_repositories), "row", "left")
             .select(id_col, F.coalesce("spans", none).alias("spans")))
 
 
 def redacted(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id",
-             most_owners: int = 1, mask: str = "[SECRET]") -> DataFrame:
+             most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret that ``scan`` reports replaced by ``mask``; overlapping ones become one mask."""
     found = _found(docs, F.struct(*[docs[c] for c in docs.columns]), text_col, owner_col, repository_col)
     text = F.col("doc")[text_col]
@@ -113,7 +117,7 @@ def redacted(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
     masked = F.aggregate("spans", start, cut, lambda x: F.concat(
         F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
     doc = F.when(F.col("spans").isNull(), F.col("doc")).otherwise(F.col("doc").withField(text_col, masked))
-    changed = (found.where(F.size("spans") > 0).drop("spans").join(_judged(found, most_owners), "row", "left")
+    changed = (found.where(F.size("spans") > 0).drop("spans").join(_judged(found, most_owners, most_repositories), "row", "left")
                .select(doc.alias("doc")))
     return found.where(F.size("spans") == 0).select("doc").unionAll(changed).select("doc.*")
 
@@ -121,7 +125,7 @@ def redacted(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of all documents: counts and positions by kind, and how many look live or are copied examples.
 
-    A document's source counts as its owner, and the document as a repository of that owner.
+    ``owners`` and ``repositories`` say in how many places each of the ``spans`` occurs, in the same order. A document's source counts as its owner, and the document as a repository of that owner.
     """
     found = scan(read_table(spark, data_dir, "documents"))
     names = F.array(*[F.lit(k[0]) for k in KINDS])
@@ -129,8 +133,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     of_kind = lambda kind: count(lambda s: s["kind"] == kind)
     written = lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
     listed = lambda spans: F.array_join(F.transform(spans, written), ",")
+    counted = lambda c: F.array_join(F.transform("spans", lambda s: s[c].cast("string")), ",").alias(c)
     base = F.filter("spans", lambda s: s["kind"] < BASE)
     counts = [of_kind(k).alias(f"n_{KINDS[k][0]}") for k in range(BASE)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"), count(lambda s: s["live"]).alias("n_live"),
+                        listed(F.col("spans")).alias("spans"), counted("owners"), counted("repositories"), count(lambda s: s["live"]).alias("n_live"),
                         count(lambda s: ~s["live"]).alias("n_examples"))
