@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import scratch_table
+
 
 def top_rows_per_group(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
     """Every row of ``df`` whose ``measure`` equals the maximum of its group, ties and repeats kept.
@@ -19,3 +21,13 @@ def top_rows_per_group(df: DataFrame, keys: list[str], measure: str) -> DataFram
         cond = cond & F.col(k).isNotNull()
     order = Window.partitionBy(*keys).orderBy(F.col(measure).desc())
     return df.where(cond).withColumn("__rank", F.rank().over(order)).where(F.col("__rank") == 1).drop("__rank")
+
+
+def rows_at_maximum(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """The same rows as ``top_rows_per_group``, for inputs in which very many rows of a group may tie.
+
+    The maxima are found by aggregation and stored first, so Spark knows their size: a short table of them is broadcast,
+    and tied rows stay where they are. Conditions on ``measure`` that follow reach the maxima too. Reads ``df`` twice.
+    """
+    best = df.groupBy(*keys).agg(F.max(measure).alias(measure)).where(F.col(measure).isNotNull())
+    return df.join(scratch_table(best, "maxima"), on=[*keys, measure]).select(*df.columns)

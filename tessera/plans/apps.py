@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import parse_german_date
 from tessera.functions.sizes import parse_size_kb
 from tessera.operators.latest import merge_latest
-from tessera.operators.ranking import top_rows_per_group
+from tessera.operators.ranking import rows_at_maximum
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
 from tessera.sources.schemas import APPS_SCHEMA
@@ -54,14 +54,15 @@ def monthly_mean(rows: DataFrame, value: F.Column, name: str) -> DataFrame:
 
 def top_popularity(apps: DataFrame) -> DataFrame:
     rows = complete(apps).withColumn("popularity", F.col("numDownloadsMin") * F.col("aggregateRating"))
-    return top_rows_per_group(rows, ["year", "month"], "popularity").select(
+    return rows_at_maximum(rows, ["year", "month"], "popularity").select(
         "year", "month", "packageName", "name", "numDownloadsMin", "aggregateRating", "popularity")
 
 
 def top_revenue(apps: DataFrame) -> DataFrame:
+    """Per month, the apps with the highest revenue; months without any are left out before their apps are looked up."""
     rows = complete(apps).withColumn("revenue", F.col("numDownloadsMin") * F.col("price"))
     return (
-        top_rows_per_group(rows, ["year", "month"], "revenue").where(F.col("revenue") != 0)
+        rows_at_maximum(rows, ["year", "month"], "revenue").where(F.col("revenue") != 0)
         .select("year", "month", "packageName", "name", "numDownloadsMin", "price", "revenue")
     )
 

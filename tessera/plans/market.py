@@ -9,6 +9,8 @@ joined back to the news rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -105,17 +107,18 @@ def tag_widths(clean: DataFrame) -> DataFrame:
 
 
 def _encoded(clean: DataFrame, field: str, vocab: DataFrame, width: int) -> DataFrame:
-    """(raw, ids) per distinct raw tag string of ``field``: tag ids in order, zero-padded to ``width``.
+    """(raw, ids) per distinct raw tag string of ``field``: tag ids in order, zero-padded or cut to ``width``.
 
-    Encoding depends only on the raw string, so it is computed once per distinct value and joined back.
+    Tags that the vocabulary lacks get 0. Encoding depends only on the raw string, so it is computed once per distinct
+    value and joined back.
     """
     raws = clean.select(F.col(field).alias("raw")).distinct()
     exploded = raws.select("raw", F.posexplode(tags(F.col("raw"))).alias("pos", "tag"))
     ids = exploded.join(vocab.where(F.col("field") == field).select("tag", "tag_id"), on="tag", how="left")
     grouped = ids.groupBy("raw").agg(F.sort_array(F.collect_list(F.struct("pos", "tag_id"))).alias("s"))
     listed = raws.join(grouped, on="raw", how="left").select(
-        "raw", F.coalesce(F.transform("s", lambda x: x["tag_id"]), F.array().cast("array<int>")).alias("ids"))
-    return listed.select("raw", pad_right(F.col("ids"), width, 0, cut=False).alias("ids"))
+        "raw", F.coalesce(F.transform("s", lambda x: F.coalesce(x["tag_id"], F.lit(0))), F.array().cast("array<int>")).alias("ids"))
+    return listed.select("raw", pad_right(F.slice("ids", 1, width), width, 0, cut=False).alias("ids"))
 
 
 def with_tag_ids(clean: DataFrame, vocab: DataFrame | None = None, widths: dict | None = None) -> DataFrame:
@@ -200,14 +203,37 @@ def saved_headline_model(clean: DataFrame, model_dir: str) -> Word2VecModel:
     return Word2VecModel.load(found)
 
 
+@dataclass(frozen=True)
+class NewsEncoders:
+    """What turns news into numbers. A forecaster is saved with its own, since others would feed it other inputs."""
+
+    vocabulary: DataFrame
+    widths: DataFrame
+    headlines: Word2VecModel
+
+    def encode(self, clean: DataFrame) -> DataFrame:
+        """Adds tag ids and headline vectors. Unknown tags get 0; of more tags than the width, the first count."""
+        widths = {r.field: r.width for r in self.widths.collect()}
+        return with_headline_vectors(with_tag_ids(clean, self.vocabulary, widths), self.headlines)
+
+
+def fit_encoders(clean: DataFrame, headline_dir: str) -> NewsEncoders:
+    """Encoders of these news. The headline embedding at ``headline_dir`` is reused when present, fitted and saved otherwise."""
+    return NewsEncoders(tag_vocabulary(clean), tag_widths(clean), saved_headline_model(clean, headline_dir))
+
+
 def training_set(news: DataFrame, bars: DataFrame, model_dir: str) -> DataFrame:
     """(sourceId, takeSequence, time, label, features) per news item with a complete forward window.
 
     The headline embedding at ``model_dir`` is reused when present, fitted and saved otherwise.
     """
     clean = scratch_table(clean_news(news), "market_training_set")  # read by each part below
-    rows = with_headline_vectors(with_tag_ids(clean), saved_headline_model(clean, model_dir))
-    rows = rows.join(price_windows(clean, daily_bars(bars)), on=["assetName", "day"], how="inner")
+    return training_rows(clean, bars, fit_encoders(clean, model_dir))
+
+
+def training_rows(clean: DataFrame, bars: DataFrame, encoders: NewsEncoders) -> DataFrame:
+    """``training_set`` of clean news, with encoders that were fitted before."""
+    rows = encoders.encode(clean).join(price_windows(clean, daily_bars(bars)), on=["assetName", "day"], how="inner")
     label = F.concat("label_volume", "label_open", "label_close")
     return rows.select("sourceId", "takeSequence", "time", label.alias("label"), model_features().alias("features"))
 
@@ -222,10 +248,13 @@ def model_features() -> F.Column:
         *[pad_right(F.col(f"past_{m}"), HISTORY, 0.0) for m in ("volume", "open", "close")])
 
 
-def pending_forecasts(news: DataFrame, bars: DataFrame, embedding_dir: str, model: PipelineModel) -> DataFrame:
-    """Forecasts for clean news with past bars whose next five bars are not all known; missing past values count as 0.0."""
+def pending_forecasts(news: DataFrame, bars: DataFrame, model: PipelineModel, encoders: NewsEncoders) -> DataFrame:
+    """Forecasts for clean news with past bars whose next five bars are not all known; missing past values count as 0.0.
+
+    ``model`` and ``encoders`` are those saved together, so a forecast doesn't depend on what other news there are.
+    """
     clean = scratch_table(clean_news(news), "market_forecast_pending")
-    rows = with_headline_vectors(with_tag_ids(clean), saved_headline_model(clean, embedding_dir))
+    rows = encoders.encode(clean)
     open_ = bands(clean, daily_bars(bars)).where((F.size("fwd") < HORIZON) & (F.size("past") > 0))
     past = [_filled(m).alias(f"past_{m}") for m in ("volume", "open", "close")]
     rows = rows.join(open_.select("assetName", "day", F.size("fwd").alias("n_forward"), *past), ["assetName", "day"])
@@ -262,19 +291,33 @@ def price_sequences(daily: DataFrame, length: int = 200) -> DataFrame:
         l2_normalize(pad_right(closes, length, 0.0)).alias("features"), F.lead("close").over(order).alias("label"))
 
 
-def forecaster(n_outputs: int = len(OUTPUTS), reg: float = 1e-3) -> Pipeline:
-    """One linear regression per label position, all in one pipeline."""
+def forecaster(deviations: list[float], penalty: float = 1.0) -> Pipeline:
+    """One linear regression per label position, all in one pipeline.
+
+    ``deviations`` are those of the labels. Each penalty is a multiple of its label's, so that volumes and prices are held
+    back alike: there are over a hundred inputs, and few news of most assets.
+    """
     stages = [SQLTransformer(statement="SELECT *, " + ", ".join(
-        f"label[{i}] AS y{i}" for i in range(n_outputs)) + " FROM __THIS__")]
-    for i in range(n_outputs):
-        stages.append(LinearRegression(featuresCol="x", labelCol=f"y{i}", predictionCol=f"p{i}", regParam=reg))
+        f"label[{i}] AS y{i}" for i in range(len(deviations))) + " FROM __THIS__")]
+    for i, deviation in enumerate(deviations):
+        stages.append(LinearRegression(featuresCol="x", labelCol=f"y{i}", predictionCol=f"p{i}", regParam=penalty * deviation))
     return Pipeline(stages=stages)
 
 
-def forecast(training: DataFrame, model_dir: str, seed: int = 21, test_share: float = 0.2) -> DataFrame:
+def saved_forecaster(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, NewsEncoders] | None:
+    """The forecaster saved first at ``model_dir`` and the encoders it was trained with, or None."""
+    found = versioned.committed_attempt(spark, model_dir)
+    if found is None:
+        return None
+    encoders = NewsEncoders(spark.read.parquet(f"{found}/vocabulary"), spark.read.parquet(f"{found}/widths"),
+                            Word2VecModel.load(f"{found}/headlines"))
+    return PipelineModel.load(f"{found}/forecaster"), encoders
+
+
+def forecast(training: DataFrame, model_dir: str, encoders: NewsEncoders, seed: int = 21, test_share: float = 0.2) -> DataFrame:
     """Fit, save, reload and score the forecaster; RMSE and training-mean RMSE per output on the holdout.
 
-    Rows with a null inside label or features (a bar with a missing value) cannot be fitted and are left out.
+    The encoders that made ``training`` are saved with it. Rows with a null inside label or features (a bar with a missing value) cannot be fitted and are left out.
     """
     complete = training.where(~F.exists("label", lambda x: x.isNull()) & ~F.exists("features", lambda x: x.isNull()))
     u = unit_interval(seed, F.col("sourceId"), F.col("takeSequence"), F.col("time"))
@@ -282,12 +325,15 @@ def forecast(training: DataFrame, model_dir: str, seed: int = 21, test_share: fl
     train = rows.where(~F.col("is_test")).persist()
     test = rows.where(F.col("is_test"))
     try:
-        saved = versioned.save_model(forecaster().fit(train), model_dir)
-        means = train.select(*[F.col("label")[i].alias(f"y{i}") for i in range(len(OUTPUTS))]) \
-            .agg(*[F.avg(f"y{i}").alias(f"m{i}") for i in range(len(OUTPUTS))]).first()
+        labels = [F.col("label")[i] for i in range(len(OUTPUTS))]
+        means = train.agg(*[F.avg(y).alias(f"m{i}") for i, y in enumerate(labels)],
+                          *[F.coalesce(F.stddev(y), F.lit(0.0)).alias(f"s{i}") for i, y in enumerate(labels)]).first()
+        saved = versioned.save_together(model_dir, {
+            "forecaster": forecaster([means[f"s{i}"] for i in range(len(OUTPUTS))]).fit(train),
+            "headlines": encoders.headlines, "vocabulary": encoders.vocabulary, "widths": encoders.widths})
     finally:
         train.unpersist()
-    scored = PipelineModel.load(saved).transform(test)
+    scored = PipelineModel.load(f"{saved}/forecaster").transform(test)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(OUTPUTS)):
         aggs += [metrics.rmse(F.col(f"y{i}"), F.col(f"p{i}")).alias(f"r{i}"),
@@ -382,18 +428,18 @@ def price_sequence_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_forecast_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next five bars for news whose following prices are not known yet, with the saved forecaster."""
     base = work_path(spark, "market_forecast", input_tag(data_dir))
-    if versioned.committed_attempt(spark, f"{base}/forecaster") is None:
+    if saved_forecaster(spark, f"{base}/models") is None:
         market_forecast(spark, data_dir)
-    model = PipelineModel.load(versioned.committed_attempt(spark, f"{base}/forecaster"))
-    return write_and_read(pending_forecasts(_news(spark, data_dir), _bars(spark, data_dir), headline_model_dir(spark, data_dir), model),
-                          f"{base}/pending")
+    model, encoders = saved_forecaster(spark, f"{base}/models")
+    return write_and_read(pending_forecasts(_news(spark, data_dir), _bars(spark, data_dir), model, encoders), f"{base}/pending")
 
 
 def market_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "market_forecast", input_tag(data_dir))
-    training = write_and_read(training_set(_news(spark, data_dir), _bars(spark, data_dir),
-                                           headline_model_dir(spark, data_dir)), f"{base}/training")
-    return forecast(training, f"{base}/forecaster")
+    clean = scratch_table(clean_news(_news(spark, data_dir)), "market_forecast")
+    encoders = fit_encoders(clean, headline_model_dir(spark, data_dir))
+    training = write_and_read(training_rows(clean, _bars(spark, data_dir), encoders), f"{base}/training")
+    return forecast(training, f"{base}/models", encoders)
 
 
 def bars_naive_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,8 +157,8 @@ def train_logistic(payments: DataFrame, model_dir: str, seed: int = 13, test_sha
 
 
 def boosted_rows(payments: DataFrame) -> DataFrame:
-    """Rows with a type; other null numbers become 0.0."""
-    return (payments.where(F.col("type").isNotNull()).na.fill(0.0, subset=MONEY)
+    """Rows with a type; other null numbers become 0.0, the fraud label included."""
+    return (payments.where(F.col("type").isNotNull()).na.fill(0.0, subset=[*MONEY, "isFraud"])
             .withColumn("label", F.col("isFraud").cast("double")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import l2_norm, significant
 from tessera.functions.pollution import concentration_ug_m3, molar_mass, unit_code
 from tessera.operators.latest import latest_per_key
-from tessera.operators.ranking import top_rows_per_group
+from tessera.operators.ranking import rows_at_maximum, top_rows_per_group
 from tessera.session import input_tag, work_path
 from tessera.sources.schemas import READINGS_SCHEMA
 from tessera.sources.tables import read_table, table_path, write_and_read, write_table
@@ -65,7 +65,7 @@ def peak_readings(readings: DataFrame) -> DataFrame:
         _year(), "parameter_name", "state_code", "units_of_measure", "arithmetic_mean", "date_local",
         "concentration",
     )
-    return top_rows_per_group(rows, ["year"], "concentration")
+    return rows_at_maximum(rows, ["year"], "concentration")
 
 
 def top_methods(readings: DataFrame) -> DataFrame:

@@ -145,6 +145,8 @@ def recommend(ratings: DataFrame, model_dir: str, most: int = 10, rank: int = 10
     """Per user, the ``most`` movies not yet rated with the highest predicted ratings, by a saved factorisation.
 
     Users are taken by how much they have rated: to find unseen movies, one with n ratings needs n + ``most`` predictions.
+    Where the last prediction fetched for a user still equals the lowest one returned, more are fetched, so equal
+    predictions are always ranked by movie.
     """
     rows = ratings.na.drop()
     users, movies = (scratch_table(dense_ids(rows, c, i), "movie_recommendations") for c, i in (("userid", "u"), ("movieid", "m")))
@@ -152,19 +154,39 @@ def recommend(ratings: DataFrame, model_dir: str, most: int = 10, rank: int = 10
     als = ALS(rank=rank, maxIter=iterations, regParam=penalty, userCol="u", itemCol="m", ratingCol="rating", seed=seed)
     model = ALSModel.load(versioned.save_model(als.fit(seen), model_dir))
     counts = scratch_table(seen.groupBy("u").agg(F.count_distinct("m").alias("n")), "movie_recommendations")
-    largest = counts.agg(F.max("n")).first()[0] or 0
-    found, low, high = [], 0, 16
+    largest, n_movies = counts.agg(F.max("n")).first()[0] or 0, movies.count()
+    groups, low, high = [], 0, 16
     while low < largest:
-        group = counts.where((F.col("n") > low) & (F.col("n") <= high)).select("u")
-        # A few more than needed, so that equal predictions at the end are ranked by movie.
-        found.append(model.recommendForUserSubset(group, high + 2 * most).select("u", F.inline("recommendations")))
+        groups.append((counts.where((F.col("n") > low) & (F.col("n") <= high)).select("u"), high + 2 * most))
         low, high = high, 4 * high
+    rated, found = seen.select("u", "m").distinct(), []
+    while groups:
+        users_left, fetched = groups.pop()
+        lists = scratch_table(_best_unseen(model, users_left, fetched, fetched >= n_movies, rated, movies, most), "movie_recommendations")
+        found.append(lists.where("complete"))
+        if not (open_ := lists.where("not complete").select("u").distinct()).isEmpty():
+            groups.append((open_, 4 * fetched))
     if not found:
         return ratings.sparkSession.createDataFrame([], "userid long, rank int, movieid long, predicted double")
-    unseen = reduce(DataFrame.unionAll, found).join(seen.select("u", "m").distinct(), ["u", "m"], "left_anti").join(movies, "m").join(users, "u")
-    order = Window.partitionBy("userid").orderBy(F.desc("rating"), "movieid")
-    return (unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-            .select("userid", "rank", "movieid", F.col("rating").cast("double").alias("predicted")))
+    return reduce(DataFrame.unionAll, found).join(users, "u").select("userid", "rank", "movieid", "predicted")
+
+
+def _best_unseen(model: ALSModel, users: DataFrame, fetched: int, all_fetched: bool, rated: DataFrame, movies: DataFrame,
+                 most: int) -> DataFrame:
+    """(u, rank, movieid, predicted, complete): each user's best unseen movies among the first ``fetched`` predictions.
+
+    ``complete`` is false for users whose last fetched prediction ties with the lowest one listed: others may tie too,
+    unless ``all_fetched``.
+    """
+    lists = model.recommendForUserSubset(users, fetched).select("u", "recommendations")
+    last = F.element_at("recommendations", -1)["rating"]
+    rows = lists.select("u", last.alias("last"), F.inline("recommendations"))
+    order = Window.partitionBy("u").orderBy(F.desc("rating"), "movieid")
+    top = (rows.join(rated, ["u", "m"], "left_anti").join(movies, "m")
+           .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most))
+    lowest = F.min("rating").over(Window.partitionBy("u"))
+    return top.select("u", "rank", "movieid", F.col("rating").cast("double").alias("predicted"),
+                      (F.lit(all_fetched) | (lowest > F.col("last"))).alias("complete"))
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:

@@ -84,9 +84,25 @@ def save_model(model, base: str) -> str:
     """
     path = fresh_attempt(base)
     model.write().save(path)
+    _mark_saved(path)
+    return path
+
+
+def save_together(base: str, parts: dict) -> str:
+    """Save Spark ML models and tables as sub-folders of one new folder under ``base``, which counts once all are there."""
+    path = fresh_attempt(base)
+    for name, part in parts.items():
+        if isinstance(part, DataFrame):
+            part.write.parquet(f"{path}/{name}")
+        else:
+            part.write().save(f"{path}/{name}")
+    _mark_saved(path)
+    return path
+
+
+def _mark_saved(path: str) -> None:
     fs, marker, _ = _fs(SparkSession.active(), f"{path}/{_SAVED}")
     fs.create(marker).close()
-    return path
 
 
 def committed_attempt(spark: SparkSession, base: str, marker: str = _SAVED) -> str | None:

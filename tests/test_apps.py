@@ -91,3 +91,11 @@ def test_latest_crawl_against_sql_where_unambiguous(spark, data_root):
     assert len(got) == spark.read.parquet(f"{data_dir}/apps.parquet").select("packageName").distinct().count()
     for row in rows:
         assert got[row[0]] == tuple(row)
+
+
+def test_months_of_free_apps_are_left_out(spark):
+    rows = [dict(packageName=str(i), name="n", category="c", fileSize="1M", aggregateRating=1.0, numDownloadsMin=10,
+                 datePublished=f"1. {'Mai' if i < 50 else 'Juni'} 2013", price=0.0 if i < 98 else 2.0) for i in range(100)]
+    assert sorted(tuple(r) for r in apps.top_revenue(_apps(spark, rows)).collect()) == [
+        (2013, 6, p, "n", 10, 2.0, 20.0) for p in ("98", "99")]
+    assert apps.top_popularity(_apps(spark, rows)).count() == 100

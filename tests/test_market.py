@@ -83,7 +83,8 @@ def test_training_set_and_forecast(spark, data_root, tmp_path):
     assert ts.count() == windows.count()
     assert ts.select(F.size("features").alias("n")).distinct().count() == 1
     assert ts.where(F.size("label") != 15).count() == 0
-    res = {r.output: r for r in market.forecast(ts, str(tmp_path / "model")).collect()}
+    encoders = market.fit_encoders(market.clean_news(news), str(tmp_path / "w2v"))
+    res = {r.output: r for r in market.forecast(ts, str(tmp_path / "model"), encoders).collect()}
     assert len(res) == 15
     for name, r in res.items():
         assert r.rmse == r.rmse and r.rmse < float("inf")
@@ -114,3 +115,25 @@ def test_training_set_exact_positions(spark, data_root):
     a = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got.collect()}
     b = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in expected.collect()}
     assert a == b and len(a) > 0
+
+
+def test_later_news_leave_earlier_forecasts_alone(spark, data_root, tmp_path):
+    """News with new tags, and with more tags than any before, are scored by the encoders the forecaster learned with."""
+    bars = spark.read.parquet(f"{data_root}/odd/bars.parquet")
+    clean = market.clean_news(spark.read.parquet(f"{data_root}/odd/news.parquet")).cache()
+    encoders = market.fit_encoders(clean, str(tmp_path / "w2v"))
+    market.forecast(market.training_rows(clean, bars, encoders), str(tmp_path / "models"), encoders)
+
+    last = market.daily_bars(bars).orderBy(F.desc("day")).first()
+    after = datetime.datetime.combine(last.day, datetime.time(10)) + datetime.timedelta(days=1)
+    item = dict(assetName=last.assetName, time=after, subjects="{'US'}", audiences="{}", headline="up", sourceId="first")
+    later = [item, item | dict(sourceId="new", subjects="{'AAA', 'US'}", headline="unheard of"),
+             item | dict(sourceId="many", subjects="{" + ", ".join(f"'T{i}'" for i in range(99)) + "}")]
+
+    def forecasts(rows):
+        model, saved = market.saved_forecaster(spark, str(tmp_path / "models"))
+        found = market.pending_forecasts(_news(spark, rows), bars, model, saved).collect()
+        return {r.sourceId: tuple(r) for r in found}
+
+    alone, together = forecasts(later[:1]), forecasts(later)
+    assert set(together) == {"first", "new", "many"} and together["first"] == alone["first"]

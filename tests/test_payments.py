@@ -83,3 +83,10 @@ def test_holdout_is_stable_under_repartition(spark, data_root):
     a = payments.holdout(df, 13, 0.2).groupBy("is_test").count().orderBy("is_test").collect()
     b = payments.holdout(df.repartition(7), 13, 0.2).groupBy("is_test").count().orderBy("is_test").collect()
     assert a == b and 0.15 < a[1]["count"] / df.count() < 0.25
+
+
+def test_unknown_labels_count_as_no_fraud(spark, data_root, tmp_path):
+    df = spark.read.parquet(f"{data_root}/odd/payments.parquet")
+    df = df.withColumn("isFraud", F.when(F.col("step") % 5 > 0, F.col("isFraud")))
+    r = payments.train_boosted(df, str(tmp_path / "gbt"), trees=2, depth=3).first()
+    assert r.n_train + r.n_test == df.where("type is not null").count() and 0 <= r.mse <= 1

@@ -43,3 +43,17 @@ def test_sweep_beats_mean(spark, data_root):
     assert all(0 < r.rmse < float("inf") for r in res)
     assert min(r.rmse for r in res) < res[0].baseline_rmse
     assert res[0].n_scored == ratings.rating_cold_start_pairs(spark, f"{data_root}/sf0.01").count()
+
+
+def test_equal_predictions_go_to_the_smaller_movie(spark, tmp_path):
+    """Everybody gives the same to every movie they rate, so hundreds of unseen movies tie."""
+    rows = [(u, 10**10 + m, 3.0, T0) for u in range(6) for m in range(400) if m % 6 == u or m % 50 == 0 and u < 3]
+    df = _ratings(spark, rows)
+    found = {}
+    for r in ratings.recommend(df, str(tmp_path / "m"), iterations=5).collect():
+        found.setdefault(r.userid, []).append((r.rank, r.movieid, r.predicted))
+    rated = {u: {m for v, m, *_ in rows if v == u} for u in range(6)}
+    assert set(found) == set(rated)
+    for user, movies in found.items():
+        assert sorted(movies) == sorted(movies, key=lambda r: (-r[2], r[1])) and len(movies) == 10
+        assert not rated[user] & {m for _, m, _ in movies}
