@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import small_or_not, stored
+from tessera.llm.storage import stored
 
 
 def named_groups(members: DataFrame) -> DataFrame:
@@ -20,6 +20,6 @@ def named_groups(members: DataFrame) -> DataFrame:
              .agg(F.min(order).alias("head"), F.count("*").alias("k")).where("k > 1")
              .select("group", F.col("head.id").alias("head_id"), F.col("head.row").alias("head")))
     alone = F.col("head").isNull()
-    return (members.join(small_or_not(heads, "heads"), "group", "left")
+    return (members.join(stored(heads, "heads"), "group", "left")
             .withColumn("component_id", F.when(alone, F.col("id")).otherwise(F.col("head_id")))
             .withColumn("kept", alone | (F.col("head") == F.col("row"))).drop("group", "head", "head_id"))

@@ -13,13 +13,14 @@ per language, and each distinct word is scored once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,22 +183,19 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
           per_language: int = 500, languages: int = 500) -> LanguageModel:
     """Fit on at most ``per_language`` labelled texts of each of the ``languages`` most frequent ones.
 
-    Texts are chosen by a hash of their id. Rows without label or text are passed over. What comes to the
-    driver is each chosen text's distinct subwords, so its size has a bound however long the texts are.
+    Texts are chosen by the lowest hashes of their ids. A language's count tells below which hash a few more than enough
+    lie, so no task sees all its texts. Rows without label or text are passed over. What comes to the driver is each chosen
+    text's distinct subwords, so its size has a bound however long the texts are.
     """
     chance = F.xxhash64(F.col(id_col))
     labelled = docs.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-    frequent = labelled.groupBy(language_col).count().orderBy(F.desc("count"), language_col).limit(languages)
-    first = Window.partitionBy("language").orderBy("chance")
-    chosen = (labelled.select(F.col(language_col).alias("language"), chance.alias("chance"))
-              .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language)
-              .groupBy("language").agg(F.max("chance").alias("last")))
-    limits = {r["language"]: r["last"] for r in
-              chosen.join(frequent.select(F.col(language_col).alias("language")), "language").collect()}
+    frequent = labelled.groupBy(language_col).count().orderBy(F.desc("count"), language_col).limit(languages).collect()
+    enough = per_language + 6 * per_language ** 0.5 + 10
+    limits = {r[language_col]: min(int(2**64 * min(enough / r["count"], 1.0)) - 2**63, 2**63 - 1) for r in frequent}
     if not limits:
         return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.empty(0, np.int32), np.empty(0))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col(language_col)]
-    sample = (labelled.where(chance <= limit).limit(per_language * len(limits))
+    sample = (labelled.where(chance <= limit)
               .select(F.col(language_col).alias("language"), chance.alias("chance"), F.col(text_col).alias("text")))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +205,17 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
                 [part["language"], part["chance"], pa.array([b for b, _ in found], pa.list_(pa.int32())),
                  pa.array([s for _, s in found], pa.list_(pa.float32()))], names=["language", "chance", "subwords", "shares"])
 
-    rows = sample.mapInArrow(shares, "language string, chance long, subwords array<int>, shares array<float>").toArrow()
+    found = sample.mapInArrow(shares, "language string, chance long, subwords array<int>, shares array<float>")
+    # Repeated ids share a hash, so there may be more rows than expected.
+    rows = found.limit(2 * math.ceil(enough) * len(limits)).toArrow()
     rows = rows.sort_by([("language", "ascending"), ("chance", "ascending")]).combine_chunks()
+    language = rows["language"].combine_chunks().dictionary_encode().indices.to_numpy()
+    rows = rows.filter(pa.array(np.arange(len(language)) - np.searchsorted(language, language) < per_language)).combine_chunks()
     columns = [[x.values.to_numpy() for x in rows[c]] for c in ("subwords", "shares")]
-    return fit(list(zip(rows["language"].to_pylist(), *columns, strict=True)))
+    model = fit(list(zip(rows["language"].to_pylist(), *columns, strict=True)))
+    del rows, columns
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

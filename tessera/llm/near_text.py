@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import mixed, shingle_sets, text_slices
 from tessera.llm.groups import named_groups
-from tessera.llm.storage import row_number, small_or_not, stored
+from tessera.llm.storage import row_number, stored
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
@@ -115,23 +115,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_buckets(unique: DataFrame, percent: int) -> DataFrame:
-    """(key, size, row, n, table): the tables' buckets with two members or more, stored."""
+    """(key, size, times, row, n, table): the tables' buckets with two members or more, stored.
+
+    Near copies share most tables, so many buckets have the same members. The one in the first table stands for all
+    of them, and ``times`` says how many they are.
+    """
     m = band_count(percent)
     hashes = unique.select("row", "n", F.posexplode("bands").alias("band", "hash"))
     common = hashes.groupBy("band", "hash").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    kept = (hashes.join(small_or_not(common, "common_hashes"), ["band", "hash"]).groupBy("row", "n")
+    kept = (hashes.join(stored(common, "common_hashes"), ["band", "hash"]).groupBy("row", "n")
             .agg(F.collect_list(F.struct("band", "hash")).alias("bands")))
     side = lambda first: F.filter("bands", lambda x: (x["band"] < m) if first else (x["band"] >= m))
     keys = F.flatten(F.transform(side(True), lambda x: F.transform(side(False), lambda y: F.struct(
         (x["band"] * m + y["band"] - m).alias("table"), F.xxhash64(x["hash"], y["hash"], x["band"], y["band"]).alias("key")))))
     entries = stored(kept.select("row", "n", F.explode(keys).alias("k")).select("row", "n", "k.table", "k.key"), "keys")
-    shared = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    return stored(entries.join(small_or_not(shared, "bucket_sizes"), "key"), "buckets")
+    members = [F.bit_xor(F.xxhash64("row", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
+    shared = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("table").alias("table"), *members).where("size > 1")
+    distinct = (shared.groupBy("size", "members_1", "members_2")
+                .agg(F.min(F.struct("table", "key")).alias("first"), F.count("*").alias("times")))
+    return stored(entries.join(stored(distinct.select("first.key", "size", "times"), "bucket_sizes"), "key"), "buckets")
 
 
 def leader_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     """Distinct (u, v) of members and their buckets' leaders whose sizes allow the similarity."""
-    scored = buckets.join(buckets.groupBy("row").agg(F.sum("size").alias("score")), "row")
+    scored = buckets.join(buckets.groupBy("row").agg(F.sum(F.col("size") * F.col("times")).alias("score")), "row")
     leaders = (scored.groupBy("key").agg(F.max(F.struct("score", "row", "n")).alias("leader"))
                .select("key", F.col("leader.row").alias("leader"), F.col("leader.n").alias("m")))
     return (buckets.join(leaders, "key").where((F.col("row") != F.col("leader")) & _sizes_allow("n", "m", percent))
@@ -177,7 +184,7 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
                 x, y = x[open_], y[open_]
                 for k in range(0, len(x), 1 << 14):
                     p, q = x[k:k + (1 << 14)], y[k:k + (1 << 14)]
-                    # Only the first table that a pair shares counts.
+                    # Only the first table that a pair shares counts; no earlier one has a bucket with the same members.
                     first_bands = (bands[p] == bands[q]).argmax(axis=2)
                     here = first_bands @ np.array([m, 1]) == columns["table"][p]
                     p, q = p[here], q[here]
@@ -196,7 +203,7 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, prints: DataFrame
 def linked_groups(unique: DataFrame, prints: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(node, group) of the distinct shingle sets that share a bucket with others."""
     buckets = shared_buckets(unique, percent)
-    nodes = small_or_not(buckets.select("row").distinct(), "candidates")
+    nodes = stored(buckets.select("row").distinct(), "candidates")
     sets = stored(whole_sets(texts.join(nodes, "row", "left_semi")), "sets")
     links = stored(confirmed(leader_pairs(buckets, percent), sets, percent), "leader_links")
     groups = stored(connected_components(nodes.withColumnRenamed("row", "node"), links), "groups")
@@ -206,7 +213,7 @@ def linked_groups(unique: DataFrame, prints: DataFrame, texts: DataFrame, percen
     bridges = more.join(side("u"), "u").join(side("v"), "v").select(F.col("u_group").alias("u"), F.col("v_group").alias("v"))
     merged = connected_components(groups.select(F.col("component").alias("node")), bridges)
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("group"))
-    return small_or_not(groups.join(merged, "component").select("node", "group"), "components")
+    return stored(groups.join(merged, "component").select("node", "group"), "components")
 
 
 def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
@@ -216,7 +223,7 @@ def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple
     texts = rows.select("row", F.col("doc")[text_col].alias("text"))
     prints = stored(fingerprints(texts, percent), "fingerprints")
     copies = prints.where("n > 0").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("k"))
-    copied = small_or_not(copies.where("k > 1").drop("k"), "copied")
+    copied = stored(copies.where("k > 1").drop("k"), "copied")
     named = prints.join(copied, "digest", "left").withColumn("node", F.coalesce("first", "row"))
 
     groups = linked_groups(named.where("n > 0 and node = row"), prints, texts, percent)
@@ -241,7 +248,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "d
                             text_col: str = "text") -> DataFrame:
     """``docs`` with one row kept of each group that ``near_duplicates`` finds."""
     rows, labelled = _grouped(docs, percent, id_col, text_col)
-    dropped = small_or_not(labelled.where(~F.col("kept")).select("row"), "dropped")
+    dropped = stored(labelled.where(~F.col("kept")).select("row"), "dropped")
     return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import named_groups
-from tessera.llm.storage import row_number, small_or_not, stored
+from tessera.llm.storage import row_number, stored
 from tessera.llm.vectors import as_binary, common_width, from_binary, matrix
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
@@ -90,7 +90,7 @@ def ordered_blocks(classes: DataFrame, axes: np.ndarray, reach: float) -> tuple[
     bases = counts.select("part", (F.sum("k").over(Window.orderBy("part")) - F.col("k")).alias("base"))
     boxes = blocks.join(F.broadcast(bases), "part").select((F.col("base") + F.col("within")).alias("number"),
                                                            "part", "within", "low", "high")
-    return blocks.drop("low", "high"), small_or_not(boxes, "vector_boxes")
+    return blocks.drop("low", "high"), stored(boxes, "vector_boxes")
 
 
 BLOCKS = pa.schema([("part", pa.int32()), ("within", pa.int64()), ("nodes", pa.binary()), ("weights", pa.binary()),
@@ -110,7 +110,7 @@ def near_blocks(boxes: DataFrame, count: int, lead: int, reach: float) -> DataFr
         interval = boxes.groupBy(F.floor(F.col("number") / SPLIT ** level).alias("number")).agg(
             F.array(*[F.min(F.col("low")[i]) for i in range(lead)]).alias("low"),
             F.array(*[F.max(F.col("high")[i]) for i in range(lead)]).alias("high"))
-        wide = small_or_not(interval, "vector_intervals") if level else boxes
+        wide = stored(interval, "vector_intervals") if level else boxes
         part = lambda c: F.explode(F.sequence(F.col(c) * SPLIT, F.col(c) * SPLIT + SPLIT - 1)).alias(c)
         side = lambda c: wide.select(F.col("number").alias(c), F.col("low").alias(f"low_{c}"),
                                      F.col("high").alias(f"high_{c}"))

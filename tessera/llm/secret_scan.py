@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import row_number, small_or_not, stored
+from tessera.llm.storage import row_number, stored
 from tessera.sources.tables import read_table
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -80,7 +80,7 @@ def ownership(found: DataFrame) -> DataFrame:
 def _judged(found: DataFrame, most_owners: int, most_repositories: int) -> DataFrame:
     """(row, spans) of rows with candidates; ``spans`` are those to report, with ``live`` and the counts."""
     spans = found.select("row", F.explode("spans").alias("span"))
-    judged = spans.join(small_or_not(ownership(found), "secret_owners"), F.col("span.value") == F.col("value"))
+    judged = spans.join(stored(ownership(found), "secret_owners"), F.col("span.value") == F.col("value"))
     live = (F.col("owners") <= most_owners) | (F.col("repositories") <= most_repositories)
     reported = F.struct("span.start", "span.kind", "span.end", live.alias("live"), "owners", "repositories")
     return (judged.where(live | (F.col("span.kind") < BASE)).groupBy("row")

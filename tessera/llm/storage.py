@@ -14,7 +14,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work root and read it back.
 
     This cuts the lineage: values that depend on partitioning (row numbers, partition numbers) are fixed
-    from then on, and a lost executor costs no work done before.
+    from then on, and a lost executor costs no work done before. Spark also knows the table's size then, and by it
+    chooses whether a join broadcasts the table or shuffles both sides.
     """
     path = work_path(df.sparkSession, "llm", name, uuid.uuid4().hex)
     df.write.option("compression", "zstd").parquet(path)
@@ -34,12 +35,3 @@ def in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """
     columns = [F.col(c) for c in order]
     return stored(df.repartitionByRange(*columns).withColumn("part", F.spark_partition_id()), name)
-
-
-def small_or_not(df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
-    """``df``, stored, and marked for broadcast if it has at most ``rows`` rows; use it for narrow rows.
-
-    Beyond that, Spark joins by shuffling both sides.
-    """
-    table = stored(df, name)
-    return F.broadcast(table) if table.count() <= rows else table
