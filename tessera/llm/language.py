@@ -229,7 +229,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         limits = np.append(model.least, 0.0)
-        for part in text_slices(batches):
+        # The text is taken from the row: a column of its own would be sent twice.
+        texts = (pa.RecordBatch.from_arrays([b["doc"], b["doc"].field(text_col)], names=["doc", "text"]) for b in batches)
+        for part in text_slices(texts):
             chances, share, lettered = model.probabilities(part["text"])
             best, known = chances.argmax(axis=1), lettered & bool(model.languages)
             top = np.where(known, chances.max(axis=1), 0.0)
@@ -237,7 +239,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
                 [part["doc"], pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(top),
                  pa.array(~known | (share < limits[np.where(known, best, -1)]))], names=["doc", "language", "probability", "rejected"])
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text_col].alias("text"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     schema = (StructType([rows.schema["doc"]]).add("language", "string").add("probability", "double")
               .add("rejected", "boolean"))
     return rows.mapInArrow(run, schema)

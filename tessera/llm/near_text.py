@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import mixed, shingle_sets, text_slices
 from tessera.llm.groups import named_groups
-from tessera.llm.storage import row_number, stored
+from tessera.llm.storage import discard, row_number, stored
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
@@ -133,7 +133,9 @@ def shared_buckets(unique: DataFrame, percent: int) -> DataFrame:
     shared = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("table").alias("table"), *members).where("size > 1")
     distinct = (shared.groupBy("size", "members_1", "members_2")
                 .agg(F.min(F.struct("table", "key")).alias("first"), F.count("*").alias("times")))
-    return stored(entries.join(stored(distinct.select("first.key", "size", "times"), "bucket_sizes"), "key"), "buckets")
+    buckets = stored(entries.join(stored(distinct.select("first.key", "size", "times"), "bucket_sizes"), "key"), "buckets")
+    discard(entries)
+    return buckets
 
 
 def leader_pairs(buckets: DataFrame, percent: int) -> DataFrame:
@@ -213,7 +215,9 @@ def linked_groups(unique: DataFrame, prints: DataFrame, texts: DataFrame, percen
     bridges = more.join(side("u"), "u").join(side("v"), "v").select(F.col("u_group").alias("u"), F.col("v_group").alias("v"))
     merged = connected_components(groups.select(F.col("component").alias("node")), bridges)
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("group"))
-    return stored(groups.join(merged, "component").select("node", "group"), "components")
+    named = stored(groups.join(merged, "component").select("node", "group"), "components")
+    discard(buckets, nodes, sets, links, groups, more)
+    return named
 
 
 def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
@@ -230,7 +234,9 @@ def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> tuple
     members = (named.join(groups, "node", "left")
                .select("row", F.col("n").alias("n_shingles"), F.coalesce("group", "node").alias("group"))
                .join(rows.select("row", F.col("doc")[id_col].alias("id")), "row"))
-    return rows, named_groups(members).drop("id")
+    labelled = named_groups(members).drop("id")
+    discard(prints, copied, groups)
+    return rows, labelled
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import work_path
 
+_folders = weakref.WeakKeyDictionary()  # of the tables written by this process
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work root and read it back.
@@ -19,7 +22,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, "llm", name, uuid.uuid4().hex)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` returned, once all that was made from them is stored as well."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_number() -> Column:
