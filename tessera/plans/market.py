@@ -24,6 +24,7 @@ from tessera.functions.text import tags, tokens, word_buckets
 from tessera.operators import metrics
 from tessera.operators.latest import merge_latest
 from tessera.operators.indexing import ordered_ids
+from tessera.operators.sequences import last_known, smoothed
 from tessera.session import input_tag, work_path
 from tessera.sources import versioned
 from tessera.sources.schemas import NEWS_SCHEMA
@@ -354,6 +355,20 @@ def naive_close_rmse(daily: DataFrame) -> DataFrame:
                                           metrics.rmse(F.col("close"), F.col("prev")).alias("rmse"))
 
 
+def last_prices(news: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per news item and asset code that it names: the last closing price known before the news came out.
+
+    News and bars are sorted together, and each price is carried on to the news after it. Of bars at the same time the highest
+    close counts; one at the very time of the news is too late. Without an earlier price, ``bar_time`` and ``close`` are null.
+    """
+    items = news.select("sourceId", "takeSequence", "time", F.explode(F.array_distinct(tags(F.col("assetCodes")))).alias("assetCode"))
+    prices = bars.where(F.col("close").isNotNull()).select(
+        "assetCode", "time", F.lit(1).alias("kind"), F.col("close").alias("at"), F.struct(F.col("time").alias("bar_time"), "close").alias("bar"))
+    both = items.withColumn("kind", F.lit(0)).unionByName(prices, allowMissingColumns=True)
+    known = last_known(both, "assetCode", ["time", "kind", "at"], "bar").where("kind = 0")
+    return known.select("sourceId", "takeSequence", "time", "assetCode", "bar.bar_time", "bar.close")
+
+
 # ---- jobs over a data folder --------------------------------------------------------------------
 
 def _news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,6 +429,17 @@ def market_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(_news(spark, data_dir), _bars(spark, data_dir), headline_model_dir(spark, data_dir))
 
 
+def news_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every news item with the last price of each asset it names, as known when it came out."""
+    return last_prices(_news(spark, data_dir), _bars(spark, data_dir))
+
+
+def bars_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing prices smoothed over 12 and 26 bars; where the two cross, a trend changes."""
+    closes = daily_bars(_bars(spark, data_dir)).where(F.col("close").isNotNull()).select("assetName", "day", "close")
+    return smoothed(closes, "assetName", "day", "close", {"fast": 12, "slow": 26})
+
+
 def news_sentiment_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price moves over five bars after negative, neutral and positive news."""
     return sentiment_returns(_news(spark, data_dir), _bars(spark, data_dir))
@@ -559,3 +585,10 @@ SELECT sentimentClass, CAST(horizon AS INTEGER) AS horizon, count(*) AS n, round
        round(stddev_samp(gain), 12) AS stddev_return, avg((gain > 0)::INTEGER) AS share_up
 FROM moves WHERE gain IS NOT NULL GROUP BY ALL
 """
+
+NEWS_LAST_PRICE_SQL = """
+WITH items AS (SELECT sourceId, takeSequence, time, unnest(list_distinct(regexp_extract_all(assetCodes, '''([^'']*)''', 1))) AS assetCode FROM news),
+prices AS (SELECT assetCode, time AS bar_time, max(close) AS close FROM bars WHERE close IS NOT NULL GROUP BY ALL)
+SELECT i.sourceId, i.takeSequence, i.time, i.assetCode, p.bar_time, p.close
+FROM items AS i ASOF LEFT JOIN prices AS p ON p.assetCode = i.assetCode AND i.time > p.bar_time
+"""

@@ -22,7 +22,7 @@ from tessera.operators.components import connected_components
 from tessera.operators.indexing import ordered_ids
 from tessera.session import input_tag, work_path, work_root
 from tessera.sources import versioned
-from tessera.sources.tables import read_table, scratch_table
+from tessera.sources.tables import read_table, scratch_table, write_and_read
 
 MONEY = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
@@ -202,6 +202,36 @@ def account_rings(payments: DataFrame) -> DataFrame:
             .select("account", "ring_id", "n_accounts", "n_payments", "total_amount"))
 
 
+def account_rank(payments: DataFrame, rounds: int = 20, passed_on: float = 0.85) -> DataFrame:
+    """How closely money flow ties each account to known fraud: ``score`` after ``rounds`` of passing values along payments.
+
+    Accounts in a fraudulent payment start with 1, others with 0. In each round an account passes its value to those it has
+    exchanged money with, by amount, or keeps it if there are none; what it gets counts with ``passed_on``, its start with the rest.
+    Values are summed before they are shuffled, so an account that many pay gets few rows.
+    """
+    work_root(payments.sparkSession)
+    ends = [payments.select(F.col(a).alias("account"), F.col(b).alias("other"), "amount", "isFraud")
+            for a, b in (("nameOrig", "nameDest"), ("nameDest", "nameOrig"))]
+    both = ends[0].unionByName(ends[1])
+    weight = F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0))
+    accounts = scratch_table(both.groupBy("account").agg(
+        F.max(F.coalesce(F.col("isFraud") == 1, F.lit(False))).alias("in_fraud"), weight.alias("total")), "payment_account_rank")
+    links = both.where("amount > 0").groupBy("account", "other").agg(F.sum("amount").alias("weight"))
+    links = scratch_table(links.join(accounts.select("account", "total"), "account")
+                          .select("account", "other", (F.col("weight") / F.col("total")).alias("share")), "payment_account_rank")
+    start = F.col("in_fraud").cast("double")
+    values = accounts.select("account", "in_fraud", "total", start.alias("score"))
+    for number in range(1, rounds + 1):
+        got = (links.join(values.where("score > 0").select("account", "score"), "account")
+               .groupBy(F.col("other").alias("account")).agg(F.sum(F.col("share") * F.col("score")).alias("got")))
+        got_or_kept = F.when(F.col("total") > 0, F.coalesce("got", F.lit(0.0))).otherwise(F.col("score"))
+        values = values.join(got, "account", "left").select(
+            "account", "in_fraud", "total", ((1 - passed_on) * start + passed_on * got_or_kept).alias("score"))
+        if number % 4 == 0:
+            values = values.checkpoint()
+    return values.select("account", "in_fraud", "score")
+
+
 def score_payments(payments: DataFrame, model: PipelineModel) -> DataFrame:
     """Every payment with its probability of fraud. Null numbers count as 0.0; null and unknown types are scored too."""
     stored = ["step", "type", "nameOrig", "nameDest", "amount", "isFraud"]
@@ -247,6 +277,11 @@ def fraud_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_rings(_payments(spark, data_dir))
 
 
+def payment_account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by their ties to known fraud, so that investigators know where to look next."""
+    return write_and_read(account_rank(_payments(spark, data_dir)), work_path(spark, "payment_account_rank", input_tag(data_dir)))
+
+
 def saved_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The boosted fraud classifier of the payments table, fitted and saved first if it is not there."""
     folder = work_path(spark, "fraud_boosted", input_tag(data_dir), "model")

@@ -166,6 +166,39 @@ def site_coverage(readings: DataFrame) -> DataFrame:
     return per_day.groupBy(*site, "year").agg(F.count(F.lit(1)).alias("n_days"), F.sum("k").alias("n_rows"))
 
 
+def filled_days(readings: DataFrame, max_gap: int = 14) -> DataFrame:
+    """Daily mean concentrations per state and pollutant, with gaps of at most ``max_gap`` days filled by straight lines.
+
+    ``n`` is the number of readings behind a day, 0 for a filled one. A series has a row per day, so its length has a bound.
+    """
+    series = ["state_name", "parameter_name"]
+    days = (with_concentration(readings).where(F.col("concentration").isNotNull())
+            .groupBy(*series, F.col("date_local").alias("day")).agg(F.avg("concentration").alias("concentration"), F.count(F.lit(1)).alias("n")))
+    following = F.lead(F.struct("day", "concentration")).over(Window.partitionBy(*series).orderBy("day"))
+    gap = F.datediff("next.day", "day")
+    steps = F.when(gap.between(2, max_gap), F.sequence(F.lit(1), gap - 1))
+    rise = (F.col("next.concentration") - F.col("concentration")) * F.col("step") / gap
+    filled = (days.withColumn("next", following).withColumn("step", F.explode(steps))
+              .select(*series, F.date_add("day", F.col("step")).alias("day"), (F.col("concentration") + rise).alias("concentration"),
+                      F.lit(0).cast("long").alias("n")))
+    return days.unionByName(filled)
+
+
+def exceedance_runs(readings: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Per site and pollutant, the runs of successive measured days whose highest concentration is above ``limit``.
+
+    Of each sample only the latest issue counts. Days without a value don't interrupt a run.
+    """
+    site = ["state_code", "county_code", "site_num", "parameter_name"]
+    latest = top_rows_per_group(with_concentration(readings), SAMPLE_KEY, "date_of_last_change").where(F.col("concentration").isNotNull())
+    days = latest.groupBy(*site, "date_local").agg(F.max("concentration").alias("value"))
+    over = F.col("value") > limit
+    below = F.count_if(~over).over(Window.partitionBy(*site).orderBy("date_local"))  # the same all through a run
+    return (days.withColumn("below", below).where(over).groupBy(*site, "below")
+            .agg(F.min("date_local").alias("first_day"), F.max("date_local").alias("last_day"), F.count(F.lit(1)).alias("n_days"),
+                 F.max("value").alias("peak")).drop("below"))
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
@@ -212,6 +245,16 @@ def pollutant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_concentration(_readings(spark, data_dir))
 
 
+def readings_filled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pollutant series per state without short gaps, for charts and forecasts."""
+    return filled_days(_readings(spark, data_dir))
+
+
+def pollution_exceedance_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pollution episodes: runs of measured days above 5 micrograms per cubic meter at a site."""
+    return exceedance_runs(_readings(spark, data_dir))
+
+
 def pollution_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the air gets better: yearly change of each pollutant's mean concentration in every state."""
     return state_trends(_readings(spark, data_dir))
@@ -348,3 +391,29 @@ WHERE NOT (coalesce(date_of_last_change < date_local, false)
            OR coalesce(NOT (longitude BETWEEN -180.0 AND 180.0), false))
 GROUP BY ALL
 """
+
+READINGS_FILLED_DAYS_SQL = f"""
+WITH c AS ({POLLUTANT_CONCENTRATION_SQL}),
+days AS (SELECT state_name, parameter_name, date_local AS day, avg(concentration) AS concentration, count(*) AS n
+         FROM c WHERE concentration IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT *, lead(day) OVER w - day AS gap, lead(concentration) OVER w AS later
+          FROM days WINDOW w AS (PARTITION BY state_name, parameter_name ORDER BY day)),
+steps AS (SELECT *, unnest(range(1, gap)) AS step FROM pairs WHERE gap <= 14)
+SELECT * FROM days
+UNION ALL SELECT state_name, parameter_name, CAST(day + CAST(step AS INTEGER) AS DATE), concentration + (later - concentration) * step / gap, 0 FROM steps
+"""
+
+POLLUTION_EXCEEDANCE_RUNS_SQL = f"""
+WITH c AS ({POLLUTANT_CONCENTRATION_SQL}),
+latest AS (
+  SELECT * FROM c QUALIFY date_of_last_change = max(date_of_last_change) OVER (
+    PARTITION BY state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration)),
+days AS (SELECT state_code, county_code, site_num, parameter_name, date_local AS day, max(concentration) AS value
+         FROM latest WHERE concentration IS NOT NULL GROUP BY ALL),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY state_code, county_code, site_num, parameter_name ORDER BY day)
+            - row_number() OVER (PARTITION BY state_code, county_code, site_num, parameter_name, value > 5 ORDER BY day) AS run
+  FROM days)
+SELECT state_code, county_code, site_num, parameter_name, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, max(value) AS peak
+FROM numbered WHERE value > 5 GROUP BY state_code, county_code, site_num, parameter_name, run
+"""

@@ -76,12 +76,6 @@ def _committed_snapshots(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return out
 
 
-def appended_table(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """All rows that a stream without aggregation has written, each batch once."""
-    batches = _committed_batches(spark, table_dir)
-    return spark.read.schema(schema).parquet(*batches.values()) if batches else spark.createDataFrame([], schema)
-
-
 def _latest_rows(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
     return (rows.groupBy(*keys).agg(latest.alias("__row"))

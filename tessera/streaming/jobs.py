@@ -16,7 +16,9 @@ from tessera.plans.payments import saved_classifier, score_payments
 from tessera.session import input_tag, work_path
 from tessera.sources.schemas import ALERTS_SCHEMA, NEWS_SCHEMA, PAYMENTS_SCHEMA, READINGS_SCHEMA, columns
 from tessera.sources.tables import table_path
-from tessera.streaming.changelog import appended_table, compact_changelog, current_table, file_stream, run_to_changelog
+from tessera.streaming.changelog import compact_changelog, current_table, file_stream, run_to_changelog
+from tessera.streaming.files import append_to_files
+from tessera.streaming.upsert import run_upserts
 
 
 # Files per micro-batch: a backfill of many files runs as several bounded batches.
@@ -115,9 +117,56 @@ def payments_stream_fraud_scores(spark: SparkSession, data_dir: str) -> DataFram
     source = table_path(data_dir, "payments")
     model = saved_classifier(spark, data_dir)
     scores = score_payments(file_stream(spark, source, PAYMENTS_SCHEMA, MAX_FILES_PER_BATCH), model)
-    base = work_path(spark, "payments_stream_fraud_scores", input_tag(source), "v1")
-    run_to_changelog(scores, f"{base}/scores", f"{base}/state")
-    return appended_table(spark, f"{base}/scores", scores.schema)
+    base = work_path(spark, "payments_stream_fraud_scores", input_tag(source), "v2")
+    return append_to_files(scores, f"{base}/scores", f"{base}/state")
+
+
+def transfer_cashouts(transfers: DataFrame, cashouts: DataFrame, within: int = 5) -> DataFrame:
+    """Pairs of a transfer and a cash-out of the same amount by the account that got it, at most ``within`` hours later.
+
+    Both are streams of payments. Rows may come in any order and however late, so both sides stay in the state; put it into
+    RocksDB for long runs. Rows without amount or account pair with nothing.
+    """
+    sent = transfers.where("type = 'TRANSFER'").select(
+        F.col("nameOrig").alias("sender"), F.col("nameDest").alias("account"), "amount", F.col("step").alias("transfer_step"),
+        F.col("isFraud").alias("is_fraud"))
+    taken = cashouts.where("type = 'CASH_OUT'").select(F.col("nameOrig").alias("account"), "amount", F.col("step").alias("cashout_step"))
+    return (sent.join(taken, ["account", "amount"])
+            .where(F.col("cashout_step").between(F.col("transfer_step"), F.col("transfer_step") + within))
+            .select("sender", "account", "amount", "transfer_step", "cashout_step", "is_fraud"))
+
+
+def stream_transfer_cashouts(spark: SparkSession, transfers: str, cashouts: str, folder: str) -> DataFrame:
+    """Find such pairs in payment files as they arrive at two paths, and keep them in ``folder``."""
+    streams = [file_stream(spark, path, PAYMENTS_SCHEMA, MAX_FILES_PER_BATCH) for path in (transfers, cashouts)]
+    return append_to_files(transfer_cashouts(*streams), f"{folder}/pairs", f"{folder}/state")
+
+
+def merged_trips(current: DataFrame | None, alerts: DataFrame, pause_hours: int = 12) -> DataFrame:
+    """Trips after more alerts: series of a device's alerts that follow each other by less than ``pause_hours``.
+
+    A late alert may join two trips. Alerts of the same ``pause_hours`` of the clock are always one trip, so they are
+    aggregated first, and a device with very many alerts has few rows when its trips are put together.
+    """
+    time, pause = F.col("deviceCode_time_recordedTime"), pause_hours * 3_600_000_000
+    hours = F.floor(F.unix_micros(time.cast("timestamp")) / pause)
+    parts = alerts.groupBy(F.col("deviceCode_deviceCode").alias("device"), hours.alias("hours")).agg(
+        F.min(time).alias("started"), F.max(time).alias("ended"), F.count(F.lit(1)).alias("n_alerts"),
+        F.collect_set("deviceCode_location_wardName").alias("wards"), F.max("deviceCode_pyld_speed").alias("max_speed")).drop("hours")
+    parts = parts if current is None else current.unionByName(parts)
+    length = F.expr("timestampdiff(MICROSECOND, started, ended)") + pause - 1  # sessions that touch are merged
+    trip = F.session_window("started", F.concat(length.cast("string"), F.lit(" microseconds")))
+    return parts.groupBy("device", trip.alias("trip")).agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("n_alerts").alias("n_alerts"),
+        F.array_distinct(F.flatten(F.collect_list("wards"))).alias("wards"), F.max("max_speed").alias("max_speed")).drop("trip")
+
+
+def alerts_device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's trips: alerts between pauses of 12 hours, with their number, wards and highest speed."""
+    source = table_path(data_dir, "alerts")
+    base = work_path(spark, "alerts_device_trips", input_tag(source), "v1")
+    trips = run_upserts(spark, source, ALERTS_SCHEMA, merged_trips, f"{base}/table", f"{base}/checkpoint")
+    return trips.select("device", "started", "ended", "n_alerts", F.size("wards").cast("long").alias("n_wards"), "max_speed")
 
 
 # DuckDB SQL over the same tables, stating what the final streaming results are.
@@ -140,6 +189,15 @@ SELECT assetName, CAST(time AS DATE) AS day, count(*) AS n, avg(sentimentPositiv
 FROM news GROUP BY ALL
 """
 
+ALERTS_DEVICE_TRIPS_SQL = """
+WITH a AS (SELECT deviceCode_deviceCode AS device, deviceCode_time_recordedTime AS t, deviceCode_location_wardName AS ward,
+                  deviceCode_pyld_speed AS speed FROM alerts),
+b AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY device ORDER BY t) >= INTERVAL 12 HOUR, true) AS first FROM a),
+c AS (SELECT *, count(*) FILTER (WHERE first) OVER (PARTITION BY device ORDER BY t) AS trip FROM b)
+SELECT device, min(t) AS started, max(t) AS ended, count(*) AS n_alerts, count(DISTINCT ward) AS n_wards, max(speed) AS max_speed
+FROM c GROUP BY device, trip
+"""
+
 PAYMENTS_STREAM_HOURLY_SQL = """
 SELECT step, type, count(*) AS n, count(*) FILTER (WHERE isFraud = 1) AS n_fraud,
        coalesce(sum(amount), 0.0) AS total_amount
