@@ -83,8 +83,9 @@ def full_texts() -> dict[str, str]:
 
 TEMPLATES = QUOTED | notices() | full_texts()
 
-#: Templates with fewer words are single sentences: at most as many other words may stand between theirs.
-SENTENCE = 40
+#: Where a license is found, at least one word in so many is a template's, for sentences and long texts alike.
+#: This also bounds what is aligned at once, so the time grows in proportion to a text's length.
+DENSITY = 20
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,8 @@ def side_by_side(run: list[int], positions: np.ndarray, codes: np.ndarray) -> bo
 def find_license(template: Template, positions: np.ndarray, codes: np.ndarray, needed: int) -> list[tuple[int, int, int]]:
     """(matched words, first word, last word) of every place where at least ``needed`` words are matched.
 
-    Each shortest stretch that holds so many of the template's words, in any order, is aligned.
+    Each shortest stretch that holds so many of the template's words, in any order, is aligned, unless other words make up
+    too much of it (``DENSITY``).
     """
     telling = lambda a, b: all(side_by_side(run, positions[a:b], codes[a:b]) for run in template.telling)
     if not telling(0, len(codes)):
@@ -174,7 +176,7 @@ def find_license(template: Template, positions: np.ndarray, codes: np.ndarray, n
     wanted, size = Counter(template.words), len(template.words)
     inside = np.flatnonzero(np.isin(codes, template.words))
     words, places, at, listed = codes[inside].tolist(), positions[inside].tolist(), inside.tolist(), codes.tolist()
-    widest = size + SENTENCE if size < SENTENCE else places[-1] + 1
+    widest = DENSITY * size
     found, have = [], Counter()
     left = right = held = free = 0
     while right < len(words):
@@ -192,7 +194,8 @@ def find_license(template: Template, positions: np.ndarray, codes: np.ndarray, n
                 left = right = int(np.searchsorted(inside, free))
                 have, held = Counter(), 0
                 continue
-            drop = 1 + size // 32  # the next stretch starts a little later
+            # A stretch that holds a license has this many more words of it, so it doesn't start before these.
+            drop = max(1 + size // 32, needed - len(matched)) if matched else 1 + size // 32
         for word in words[left:min(left + drop, right)]:
             have[word] -= 1
             held -= have[word] < wanted[word]
@@ -227,7 +230,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     """(id, license, coverage, first_word, last_word): one row per license found in a text.
 
     Words are lower-case runs of letters and digits, numbered from 0. Words that a template has in square brackets must
-    stand side by side in the text. Where templates overlap, the one with more matched words, then the one with the higher
+    stand side by side in the text, and one word in 20 of a place is the template's. Where templates overlap, the one with more matched words, then the one with the higher
     coverage, then the one with fewer words between is reported. Null and empty texts have no license; repeated rows are reported each.
     """
     named = templates or TEMPLATES

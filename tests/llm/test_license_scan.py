@@ -59,3 +59,20 @@ def test_words_between_do_not_hide_a_license(spark):
     long = f"{MIT[:half]} {words(4, 900)} {MIT[half:]}"
     assert found_in(spark, *sentences, long, f"{MIT} {MIT}\n{MIT}", f"released {words(5, 400)} the MIT License") == [
         ["Apache-2.0 notice"], ["MIT notice"], ["MIT"], ["MIT"] * 3, []]
+
+
+def test_search_equals_alignment_of_every_stretch(spark):
+    """A notice is found if, and only if, some stretch that is dense enough aligns with it."""
+    import random
+    rng = random.Random(3)
+    template, least = "alpha beta gamma delta epsilon zeta", 5
+    texts = [" ".join(rng.choice([*template.split(), *["other"] * 8]) if rng.random() < 0.8 else template for _ in range(rng.randint(3, 60)))
+             if i % 3 else " ".join(w + " x" * rng.randint(0, 14) for w in template.split()) for i in range(90)]
+
+    def plain(text):
+        found = text.split()
+        return any(len(license_scan.align(template.split(), found[a:b])) >= least
+                   for a in range(len(found)) for b in range(a + least, min(len(found), a + license_scan.DENSITY * 6) + 1))
+
+    found = license_scan.scan_licenses(documents(spark, list(enumerate(texts))), {"greek": template})
+    assert {r.doc_id for r in found.collect()} == {i for i, t in enumerate(texts) if plain(t)}

@@ -30,3 +30,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_without_labels_all_languages_stay(spark, tmp_path):
+    docs = documents(spark, ODD)
+    assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).count() == len(ODD)
