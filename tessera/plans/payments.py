@@ -176,14 +176,16 @@ def train_boosted(payments: DataFrame, model_dir: str, seed: int = 12, test_shar
                   trees: int = 12, depth: int = 15) -> DataFrame:
     """Fit boosted trees, save, reload, and report held-out error of 0/1 predictions and the base rate."""
     rows = holdout(boosted_rows(payments), seed, test_share)
-    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+    train, test = rows.where(~F.col("is_test")).persist(), rows.where(F.col("is_test"))
     pipeline = boosted_pipeline(trees, depth, seed, best_leaf(train, depth, seed))
     saved = versioned.save_model(pipeline.fit(train), model_dir)
     scored = PipelineModel.load(saved).transform(test)
     res = scored.agg(F.count(F.lit(1)).alias("n_test"), metrics.mse(F.col("label"), F.col("prediction")).alias("mse"),
                      F.avg("label").alias("base_rate")).first()
+    n_train = train.count()
+    train.unpersist()
     return _scalar_row(payments.sparkSession,
-                       {"n_train": train.count(), "n_test": res.n_test, "mse": res.mse, "base_rate": res.base_rate},
+                       {"n_train": n_train, "n_test": res.n_test, "mse": res.mse, "base_rate": res.base_rate},
                        "n_train bigint, n_test bigint, mse double, base_rate double")
 
 
