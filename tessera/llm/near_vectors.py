@@ -3,7 +3,8 @@
 Unit vectors are turned onto their principal axes, and space is cut into cells as wide as the greatest distance
 of a link. Vectors are sorted by their cells on the leading axes and cut into blocks. Starting from
 the whole sequence against itself, pairs of intervals are split again and again; those whose bounding boxes lie farther
-apart than a link can reach are dropped. The remaining pairs of blocks are compared exactly.
+apart than a link can reach are dropped. The remaining pairs of blocks are compared exactly,
+many neighbouring ones in one task, so that each block is sent few times.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tessera.sources.tables import read_table
 LEADING = 8      # axes of the order and the bounding boxes
 BLOCK = 2048     # vectors
 SPLIT = 8        # parts into which an interval is split
+TILE = 8         # neighbouring blocks sent to a task together, to be compared with as many others
+TILE_BYTES = 1 << 25  # of so many blocks at most; wide vectors are sent in fewer
 SAMPLE = 20_000  # vectors from which the axes are computed; they affect speed only
 
 
@@ -133,31 +136,42 @@ def _joined(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return np.empty((0, 2), np.int64)
 
 
+def tiles(pairs: DataFrame, size: int) -> DataFrame:
+    """(tile, number, partners): pairs of blocks, gathered so that ``size`` neighbours meet ``size`` others in one tile.
+
+    A tile has one row per block in it, so a block is sent once for all its partners there.
+    """
+    tile = F.struct(F.floor(F.col("a") / size).alias("a"), F.floor(F.col("b") / size).alias("b")).alias("tile")
+    first = pairs.select(tile, F.col("a").alias("number"), F.col("b").alias("partner"))
+    second = pairs.select(tile, F.col("b").alias("number"), F.lit(None).cast("long").alias("partner"))
+    return first.unionByName(second).groupBy("tile", "number").agg(F.collect_list("partner").alias("partners"))
+
+
 def block_links(pairs: DataFrame, blocks: DataFrame, boxes: DataFrame, width: int, least: float) -> DataFrame:
     """(u, v, links): links per vector (v null) and edges that connect the linked ones (links 0)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                nodes, weights = ([np.frombuffer(pair[f"{c}_{s}"], np.int64) for s in "ab"] for c in ("nodes", "weights"))
-                units = [np.frombuffer(pair[f"units_{s}"], np.float64).reshape(-1, width) for s in "ab"]
-                linked = units[0] @ units[1].T >= least
-                same = pair["a"] == pair["b"]
-                if same:
-                    np.fill_diagonal(linked, False)
-                found = [(nodes[0], linked @ weights[1])] + ([] if same else [(nodes[1], weights[0] @ linked)])
-                node, links = (np.concatenate(x) for x in zip(*found, strict=True))
-                node, links = node[links > 0], links[links > 0]
-                edges = _joined(linked, *nodes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([node, edges[:, 0]])),
-                     pa.concat_arrays([pa.nulls(len(node), pa.int64()), pa.array(edges[:, 1], pa.int64())]),
-                     pa.array(np.concatenate([links, np.zeros(len(edges), np.int64)]))], names=["u", "v", "links"])
-
-    parts = ("nodes", "weights", "units")
-    numbered = blocks.join(boxes.select("number", "part", "within"), ["part", "within"])
-    side = lambda s: numbered.select(F.col("number").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in parts])
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "u long, v long, links long")
+    def compare(tile: pa.Table) -> pa.Table:
+        sent = {row["number"]: row for row in tile.to_pylist()}
+        for row in sent.values():
+            row["nodes"], row["weights"] = (np.frombuffer(row[c], np.int64) for c in ("nodes", "weights"))
+            row["units"] = np.frombuffer(row["units"], np.float64).reshape(-1, width)
+        found = [np.empty((0, 3), np.int64)]
+        for a, b in ((a, b) for a in sorted(sent) for b in sorted(sent[a]["partners"])):
+            left, right = sent[a], sent[b]
+            linked = left["units"] @ right["units"].T >= least
+            if a == b:
+                np.fill_diagonal(linked, False)
+            for nodes, links in [(left["nodes"], linked @ right["weights"])] + (
+                    [] if a == b else [(right["nodes"], left["weights"] @ linked)]):
+                found.append(np.stack([nodes, np.full(len(nodes), -1), links], 1)[links > 0])
+            edges = _joined(linked, left["nodes"], right["nodes"])
+            found.append(np.concatenate([edges, np.zeros((len(edges), 1), np.int64)], 1))
+        u, v, links = np.concatenate(found).T
+        return pa.table({"u": pa.array(u), "v": pa.array(v, mask=v < 0), "links": pa.array(links)})
+
+    size = max(1, min(TILE, TILE_BYTES // (BLOCK * width * 8)))
+    numbered = blocks.join(boxes.select("number", "part", "within"), ["part", "within"]).drop("part", "within")
+    return tiles(pairs, size).join(numbered, "number").groupBy("tile").applyInArrow(compare, "u long, v long, links long")
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",

@@ -1,14 +1,15 @@
 """Exact top-k search by inner product over vector-approximation blocks.
 
 Each block of vectors is stored a second time with every component as one of a few cells. From cells alone follow
-a lower and an upper bound of each inner product. The scan keeps, per query, what may still belong to the k best. Exact
+a lower and an upper bound of each inner product. A first scan finds each query's kth highest lower bound over all blocks, a
+second one writes only what reaches it, so a query has few candidates however many blocks there are. Exact
 vectors are then read in the order of their upper bounds: first the most promising few, then those whose bound
 reaches the kth score found so far. After that no unread vector can be among the k best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +55,26 @@ def approximations(exact: DataFrame, width: int) -> DataFrame:
     return exact.select("row", "vector").mapInArrow(run, "rows binary, low binary, step binary, cells binary")
 
 
-def bounded(blocks: DataFrame, width: int, k: int) -> DataFrame:
-    """(query, row, least, most): per query and block, the rows that may be among the block's k best."""
+def query_sets(asked: DataFrame, groups: int) -> DataFrame:
+    """(set, queries): the queries (row, vector, enough) dealt into ``groups`` sets, stored."""
+    rows = asked.groupBy(F.pmod(F.xxhash64("row"), F.lit(groups)).alias("set"))
+    return stored(rows.agg(F.collect_list(F.struct("row", "vector", "enough")).alias("queries")), "query_sets")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _bounds(met: DataFrame, width: int, use: Callable, schema: str) -> DataFrame:
+    """Pass what each set of queries and each block it meets have in common to ``use``, which returns batches.
+
+    These are the set, the queries' rows and ``enough``, the candidates' rows, and lower and upper bounds of all scores.
+    Both are -inf between a query and itself.
+    """
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for block in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 rows = np.frombuffer(block["rows"], np.int64)
                 low, step = (np.frombuffer(block[c]) for c in ("low", "step"))
                 corner = low + step * np.frombuffer(block["cells"], np.uint8).reshape(-1, width)
-                own = np.array([q["row"] for q in block["queries"]])
+                own, enough = (np.array([q[c] for q in block["queries"]]) for c in ("row", "enough"))
                 queries = np.frombuffer(b"".join(q["vector"] for q in block["queries"])).reshape(-1, width)
                 scores = queries @ corner.T
                 # Allows for rounding in the sums above.
@@ -72,13 +83,37 @@ def bounded(blocks: DataFrame, width: int, k: int) -> DataFrame:
                 most = scores + (np.maximum(queries, 0) @ step)[:, None] + slack
                 itself = own[:, None] == rows[None, :]
                 least[itself], most[itself] = -np.inf, -np.inf
-                enough = np.partition(least, -k, axis=1)[:, -k] if len(rows) >= k else np.full(len(own), -np.inf)
-                q, r = np.nonzero((most >= enough[:, None]) & ~itself)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[q]), pa.array(rows[r]), pa.array(least[q, r]), pa.array(most[q, r])],
-                    names=["query", "row", "least", "most"])
+                yield block["set"], own, enough, rows, least, most
+
+    return met.mapInArrow(lambda batches: use(pairs(batches)), schema)
+
+
+def lower_bounds(met: DataFrame, width: int, k: int) -> DataFrame:
+    """(query, least): each query's k highest lower bounds over all blocks that a task reads."""
+
+    def use(pairs: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        highest: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for number, own, _, _, least, _ in pairs:
+            if number in highest:
+                least = np.concatenate([highest[number][1], least], axis=1)
+            highest[number] = own, np.partition(least, -k, axis=1)[:, -k:].copy() if least.shape[1] > k else least
+        for own, least in highest.values():
+            q, r = np.nonzero(least > -np.inf)
+            yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(least[q, r])], names=["query", "least"])
+
+    return _bounds(met, width, use, "query long, least double")
+
+
+def within_reach(met: DataFrame, width: int) -> DataFrame:
+    """(query, row, most): candidates whose upper bound is ``enough`` for the query."""
+
+    def use(pairs: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for _, own, enough, rows, _, most in pairs:
+            q, r = np.nonzero((most >= enough[:, None]) & (most > -np.inf))
+            yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(rows[r]), pa.array(most[q, r])],
+                                             names=["query", "row", "most"])
 
-    return blocks.mapInArrow(run, "query long, row long, least double, most double")
+    return _bounds(met, width, use, "query long, row long, most double")
 
 
 def scored(pairs: DataFrame, exact: DataFrame, width: int) -> DataFrame:
@@ -120,14 +155,13 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, scale: float | None =
 
     asked = exact.where("query")
     groups = max(1, -(-asked.count() // QUERIES))
-    sets = (asked.groupBy(F.pmod(F.xxhash64("row"), F.lit(groups)).alias("set"))
-            .agg(F.collect_list(F.struct("row", "vector")).alias("queries")))
-    met = blocks.withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(sets, "set").drop("set")
-    found = stored(bounded(met, width, k), "bounded")
-    enough = best(found, k, F.desc("least")).groupBy("query").agg(F.min("least").alias("enough"), F.count("*").alias("n"))
-    likely = found.join(enough, "query").where((F.col("most") >= F.col("enough")) | (F.col("n") < k))
-
-    order = stored(likely.select("query", "row", "most"), "by_bound")
+    met = lambda sets: blocks.withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(sets, "set")
+    unknown = F.lit(float("-inf"))
+    lowest = lower_bounds(met(query_sets(asked.withColumn("enough", unknown), groups)), width, k)
+    enough = best(lowest, k, F.desc("least")).groupBy(F.col("query").alias("row")).agg(
+        F.when(F.count("*") == k, F.min("least")).alias("enough"))
+    known = asked.join(enough, "row", "left").withColumn("enough", F.coalesce("enough", unknown))
+    order = stored(within_reach(met(query_sets(known, groups)), width), "by_bound")
     first = stored(scored(best(order, 2 * k, F.desc("most"), "row"), exact, width), "first_read")
     reached = best(first, k, F.desc("score")).groupBy("query").agg(F.min("score").alias("reached"), F.count("*").alias("n"))
     unread = (order.join(reached, "query").where((F.col("most") >= F.col("reached")) | (F.col("n") < k))

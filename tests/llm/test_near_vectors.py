@@ -24,6 +24,7 @@ def usable(vector, width=12):
 @pytest.mark.parametrize("seed", [0, 1])
 def test_links_equal_all_pairs(spark, monkeypatch, seed):
     monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    monkeypatch.setattr(near_vectors, "TILE", 3 - 2 * seed)
     rows = vectors(seed)
     good = [(i, np.asarray(v, np.float32).astype(float)) for i, v, _ in rows if usable(v)]
     units = np.array([v / np.linalg.norm(v) for _, v in good])
