@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_interval
@@ -19,7 +19,7 @@ from tessera.functions.text import tokens, word_buckets
 from tessera.operators import metrics
 from tessera.session import work_path
 from tessera.sources import versioned
-from tessera.sources.tables import fingerprint, read_latest, read_table, table_path, write_and_read
+from tessera.sources.tables import fingerprint, read_latest, read_table, scratch_table, table_path, write_and_read
 
 FIELD_DIMS = {"text": 100, "title": 25, "author": 25}
 HIDDEN_LAYERS = [150, 75, 100]
@@ -175,6 +175,57 @@ def article_telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_reliability(read_table(spark, data_dir, "articles"))
 
 
+def postings(documents: DataFrame) -> DataFrame:
+    """(token, doc, id, label, d, part): what each token adds to the BM25 score of each document that holds it.
+
+    ``documents`` has id, label and text; each row is a document of its own, and those without tokens are none. ``d`` counts the
+    documents with the token. Stored, as ``doc`` numbers the rows.
+    """
+    # The length is stored beside the tokens; taken later, it would carry the whole list along with every token.
+    docs = scratch_table(documents.select(F.monotonically_increasing_id().alias("doc"), "id", "label", tokens(F.col("text")).alias("tokens"))
+                         .withColumn("len", F.size("tokens")).where("len > 0"), "article_search")
+    size = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("len").alias("mean")).first()
+    held = (docs.select("doc", "id", "label", "len", F.explode("tokens").alias("token"))
+            .groupBy("doc", "id", "label", "len", "token").agg(F.count(F.lit(1)).alias("f")))
+    counts = held.groupBy("token").agg(F.count(F.lit(1)).alias("d"))
+    rarity = F.log(1 + (F.lit(size.n) - F.col("d") + 0.5) / (F.col("d") + 0.5))
+    often = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("len") / F.lit(size.mean or 1.0))
+    return scratch_table(held.join(counts, "token").select("token", "doc", "id", "label", "d", (rarity * often).alias("part")), "article_search")
+
+
+def search(documents: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """(search_id, rank, id, score, label): the ``k`` documents that match each search's ``title`` best by BM25, ties to the smaller id.
+
+    The result is exact, yet common words don't pair every search with every document. A search's rarest words that
+    surely reach ``k`` documents give a score that its kth match has at least. Words too common to reach that score, even
+    all together, find no documents of their own; they only add to the scores of those that rarer words found.
+    """
+    held = postings(documents)
+    words = held.groupBy("token").agg(F.first("d").alias("d"), F.max("part").alias("most"))
+    asked = searches.select(F.col("id").alias("search_id"), F.explode(F.array_distinct(tokens(F.col("title")))).alias("token")).distinct()
+    common_first = Window.partitionBy("search_id").orderBy(F.desc("d"), "token")
+    rare_first = Window.partitionBy("search_id").orderBy("d", "token").rowsBetween(Window.unboundedPreceding, -1)
+    asked = scratch_table(
+        asked.join(words, "token").withColumn("reached", F.sum("most").over(common_first))
+        .withColumn("enough_before", F.coalesce(F.max("d").over(rare_first) >= k, F.lit(False))), "article_search")
+
+    best = lambda rows, *order: rows.withColumn("rank", F.row_number().over(Window.partitionBy("search_id").orderBy(*order))).where(F.col("rank") <= k)
+    first = (asked.where("not enough_before").select("search_id", "token").join(held, "token")
+             .groupBy("search_id", "doc").agg(F.sum("part").alias("score")))
+    least = best(first, F.desc("score")).groupBy("search_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("least"))
+    # Scores are compared after rounding, so the limit leaves room for it.
+    finding = asked.join(least, "search_id").where(F.col("reached") >= F.coalesce("least", F.lit(0.0)) - 1e-8)
+    found = finding.select("search_id", "token").join(held.select("token", "doc"), "token").select("search_id", "doc").distinct()
+    scored = (found.join(asked.select("search_id", "token"), "search_id").join(held, ["token", "doc"])
+              .groupBy("search_id", "doc", "id", "label").agg(F.round(F.sum("part"), 9).alias("score")))
+    return best(scored, F.desc("score"), "id", "doc").select("search_id", "rank", "id", "score", "label")
+
+
+def article_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unlabelled article, the ten labelled articles that best match its title, to judge it by known ones."""
+    return search(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "articles_unlabelled"))
+
+
 def article_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus(*_tables(spark, data_dir))
 
@@ -229,3 +280,18 @@ c AS (SELECT token, count(*) FILTER (label = 1) AS n_unreliable, count(*) FILTER
 SELECT c.*, round(ln((n_unreliable + 0.5) / (u - n_unreliable + 0.5)) - ln((n_reliable + 0.5) / (r - n_reliable + 0.5)), 12) AS log_odds
 FROM c, n
 """
+
+ARTICLE_SEARCH_SQL = r"""
+WITH docs AS (SELECT id, label, regexp_extract_all(lower(text), '[\p{L}\p{N}]+|[^\p{L}\p{N}\s]') AS tokens FROM articles),
+held AS (SELECT id, label, len(tokens) AS len, unnest(tokens) AS token FROM docs),
+freq AS (SELECT id, label, len, token, count(*) AS f FROM held GROUP BY ALL),
+sizes AS (SELECT count(*) AS n, avg(len(tokens)) AS mean FROM docs WHERE len(tokens) > 0),
+words AS (SELECT token, count(*) AS d FROM freq GROUP BY token),
+asked AS (SELECT DISTINCT id AS search_id, unnest(regexp_extract_all(lower(title), '[\p{L}\p{N}]+|[^\p{L}\p{N}\s]')) AS token
+          FROM articles_unlabelled),
+scores AS (
+  SELECT search_id, id, label, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len / mean)), 9) AS score
+  FROM asked JOIN freq USING (token) JOIN words USING (token), sizes GROUP BY ALL)
+SELECT search_id, CAST(row_number() OVER (PARTITION BY search_id ORDER BY score DESC, id) AS INT) AS rank, id, score, label
+FROM scores QUALIFY rank <= 10
+"""

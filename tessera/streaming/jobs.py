@@ -8,14 +8,16 @@ For very large state, configure the RocksDB state store provider before the firs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.plans.payments import saved_classifier, score_payments
 from tessera.session import input_tag, work_path
 from tessera.sources.schemas import ALERTS_SCHEMA, NEWS_SCHEMA, PAYMENTS_SCHEMA, READINGS_SCHEMA, columns
-from tessera.sources.tables import table_path
+from tessera.sources.tables import scratch_table, table_path, write_and_read
 from tessera.streaming.changelog import compact_changelog, current_table, file_stream, run_to_changelog
 from tessera.streaming.files import append_to_files
 from tessera.streaming.upsert import run_upserts
@@ -169,6 +171,53 @@ def alerts_device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.select("device", "started", "ended", "n_alerts", F.size("wards").cast("long").alias("n_wards"), "max_speed")
 
 
+def recent_alerts(alerts: DataFrame, days: int) -> DataFrame:
+    """(device, alert_id, at, n_recent): alerts with the number the device raised in the ``days`` up to and including each.
+
+    ``at`` is in microseconds. Time is cut into spans of that many days, and each alert also counts in the next
+    span, so a device with very many alerts is spread over many groups.
+    """
+    length = days * 86_400_000_000
+    own = F.floor(F.col("at") / length)
+    spread = alerts.select("*", F.explode(F.array(own, own + 1)).alias("span"))
+    series = Window.partitionBy("device", "span").orderBy("at")
+    same_time = Window.partitionBy("device", "span", "at")
+    later = F.count(F.lit(1)).over(same_time) - F.row_number().over(same_time.orderBy("alert_id"))
+    n = F.count(F.lit(1)).over(series.rangeBetween(1 - length, Window.currentRow)) - later
+    return spread.withColumn("n_recent", n).where(F.col("span") == own).drop("span")
+
+
+def repeat_offenders(alerts: DataFrame, least: int = 8, days: int = 7, quiet_days: int = 14) -> DataFrame:
+    """(device, notice_no, alert_id, notice_time, n_recent): notices about devices with ``least`` alerts within ``days``.
+
+    After a notice, a device's next one comes ``quiet_days`` later at the earliest. Every device's next notice is found at once
+    by aggregation, so there are as many rounds as one device can have notices in the time covered.
+    """
+    due = scratch_table(recent_alerts(alerts, days).where(F.col("n_recent") >= least), "repeat_offenders")
+    earliest = lambda rows: rows.groupBy("device").agg(F.min(F.struct("at", "alert_id", "n_recent")).alias("notice"))
+    rounds = [scratch_table(earliest(due), "repeat_offenders")]
+    while not rounds[-1].isEmpty():
+        last = rounds[-1].select("device", (F.col("notice.at") + quiet_days * 86_400_000_000).alias("again"))
+        rounds.append(scratch_table(earliest(due.join(last, "device").where("at >= again")), "repeat_offenders"))
+    notices = reduce(DataFrame.unionByName, [r.withColumn("notice_no", F.lit(i)) for i, r in enumerate(rounds, 1)])
+    return notices.select("device", "notice_no", "notice.alert_id", F.timestamp_micros("notice.at").cast("timestamp_ntz").alias("notice_time"),
+                          "notice.n_recent")
+
+
+def alerts_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices to the fleet about devices that keep raising alerts: one at the eighth alert in a week, then none for two weeks.
+
+    Alerts are kept as they arrive. A late one can move notices that follow it, so these are drawn up from all alerts so far
+    and written as a new version of the table.
+    """
+    source = table_path(data_dir, "alerts")
+    base = work_path(spark, "alerts_repeat_offenders", input_tag(source), "v1")
+    at = F.unix_micros(F.col("deviceCode_time_recordedTime").cast("timestamp"))
+    arriving = file_stream(spark, source, ALERTS_SCHEMA, MAX_FILES_PER_BATCH).select(
+        F.col("deviceCode_deviceCode").alias("device"), "alert_id", at.alias("at"))
+    return write_and_read(repeat_offenders(append_to_files(arriving, f"{base}/alerts", f"{base}/state")), f"{base}/notices")
+
+
 # DuckDB SQL over the same tables, stating what the final streaming results are.
 READINGS_STREAM_STATE_MEANS_SQL = """
 SELECT state_name, parameter_name, CAST(date_trunc('month', date_local) AS DATE) AS month, count(*) AS n,

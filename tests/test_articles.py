@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
 from tessera.plans import articles
-from tests.compare import assert_same
+from tests.compare import assert_close, assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -66,3 +66,19 @@ def test_scores_reuse_saved_models(spark, data_root):
     assert first == again and len(first) == spark.read.parquet(f"{data_dir}/articles_unlabelled.parquet").count()
     report = articles.article_classifier(spark, data_dir).first()
     assert report.n_train + report.n_test == spark.read.parquet(f"{data_dir}/articles.parquet").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_search_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_close(articles.article_search(spark, data_dir), data_dir, articles.ARTICLE_SEARCH_SQL)
+
+
+def test_search_of_odd_articles(spark):
+    docs = [(i, f"the {'cat' if i % 3 else 'dog'} {'sat ' * (i % 5)}", i % 2) for i in range(40)] + [(50, None, 0), (51, " ", 0), (52, "RARE the", 1)]
+    documents = spark.createDataFrame(docs, "id long, text string, label int")
+    asked = spark.createDataFrame([(1, "The rare"), (2, None), (3, "unheard of"), (4, "dog"), (5, "the")], "id long, title string")
+    found = articles.search(documents, asked, k=3).orderBy("search_id", "rank").collect()
+    assert [r.search_id for r in found] == [1] * 3 + [4] * 3 + [5] * 3
+    assert found[0].id == 52 and all(r.id % 3 == 0 for r in found[3:6])
+    assert articles.search(documents.limit(0), asked).count() == articles.search(documents, asked.limit(0)).count() == 0

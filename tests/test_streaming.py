@@ -1,8 +1,10 @@
 import os
 import subprocess
 import sys
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.sources.schemas import PAYMENTS_SCHEMA
 from tessera.streaming import jobs
@@ -133,3 +135,38 @@ def test_compaction_keeps_the_current_table(spark, data_root, tmp_path):
     both = df.unionByName(df.where("step % 3 = 0"))
     assert after == normalize([tuple(r) for r in jobs.payments_hourly(both).collect()])
     assert len(before) == len(after)
+
+
+def notices(alerts, least=8, days=7, quiet_days=14):
+    """The same notices by going through each device's alerts in order."""
+    found, times, last = [], {}, {}
+    for device, at, alert_id in sorted(alerts):
+        seen = times.setdefault(device, [])
+        seen.append(at)
+        recent = sum(t > at - timedelta(days=days) for t in seen)
+        if recent >= least and (device not in last or at - last[device][1] >= timedelta(days=quiet_days)):
+            last[device] = (last[device][0] + 1 if device in last else 1, at)
+            found.append((device, last[device][0], alert_id, at, recent))
+    return sorted(found)
+
+
+def test_repeat_offenders_equal_one_pass(spark):
+    """Made-up alerts of four devices: many, few, at equal times and repeated."""
+    start = datetime(2018, 1, 1)
+    rows = [(f"d{i % 4}", start + timedelta(hours=(i * i * 7) % (2400 * (i % 4 + 1))), i) for i in range(600)]
+    rows += [("d9", start, i) for i in (5, 3, 3, 4)] + [("d9", start + timedelta(days=14), 1), ("d8", start, 1)]
+    df = spark.createDataFrame(rows, "device string, t timestamp_ntz, alert_id long")
+    df = df.select("device", "alert_id", F.unix_micros(F.col("t").cast("timestamp")).alias("at"))
+    for numbers in ((8, 7, 14), (3, 2, 5), (1, 1, 14)):
+        assert sorted(map(tuple, jobs.repeat_offenders(df, *numbers).collect())) == notices(rows, *numbers)
+    assert jobs.repeat_offenders(df.limit(0)).count() == 0
+
+
+def test_late_alerts_move_notices(spark, data_root, tmp_path):
+    df = spark.read.parquet(f"{data_root}/odd/alerts.parquet").unionByName(spark.read.parquet(f"{data_root}/sf0.01/alerts.parquet"))
+    read = lambda: sorted(map(tuple, jobs.alerts_repeat_offenders(spark, str(tmp_path)).collect()))
+    wanted = notices([tuple(r) for r in df.select("deviceCode_deviceCode", "deviceCode_time_recordedTime", "alert_id").collect()])
+    for part in (1, 0):
+        df.where(f"alert_id % 2 = {part}").write.mode("append").parquet(f"{tmp_path}/alerts.parquet")
+        found = read()
+    assert found == read() == wanted and wanted
