@@ -7,6 +7,9 @@ its words' vectors. A feed-forward network classifies the joined 150-value vecto
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -175,50 +178,70 @@ def article_telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_reliability(read_table(spark, data_dir, "articles"))
 
 
-def postings(documents: DataFrame) -> DataFrame:
-    """(token, doc, id, label, d, part): what each token adds to the BM25 score of each document that holds it.
+def search(documents: DataFrame, searches: DataFrame, k: int = 10, size: int = 2_000_000) -> DataFrame:
+    """(search_id, rank, id, score, label): the ``k`` documents that match each search's ``title`` best by BM25, ties to the smaller id.
 
-    ``documents`` has id, label and text; each row is a document of its own, and those without tokens are none. ``d`` counts the
-    documents with the token. Stored, as ``doc`` numbers the rows.
+    ``documents`` has id, label and text; each row is a document of its own, and those without tokens are none. They are dealt out in
+    shares of about ``size`` words. All searches meet every share, and only their ``k`` best documents of it go on, so common words never
+    make a row for each pair of search and document.
     """
+    asked = scratch_table(searches.where("id is not null").select(F.col("id").alias("search_id"), F.explode(tokens(F.col("title"))).alias("token"))
+                          .distinct(), "article_search")
     # The length is stored beside the tokens; taken later, it would carry the whole list along with every token.
     docs = scratch_table(documents.select(F.monotonically_increasing_id().alias("doc"), "id", "label", tokens(F.col("text")).alias("tokens"))
                          .withColumn("len", F.size("tokens")).where("len > 0"), "article_search")
-    size = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("len").alias("mean")).first()
-    held = (docs.select("doc", "id", "label", "len", F.explode("tokens").alias("token"))
-            .groupBy("doc", "id", "label", "len", "token").agg(F.count(F.lit(1)).alias("f")))
-    counts = held.groupBy("token").agg(F.count(F.lit(1)).alias("d"))
-    rarity = F.log(1 + (F.lit(size.n) - F.col("d") + 0.5) / (F.col("d") + 0.5))
-    often = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("len") / F.lit(size.mean or 1.0))
-    return scratch_table(held.join(counts, "token").select("token", "doc", "id", "label", "d", (rarity * often).alias("part")), "article_search")
-
-
-def search(documents: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
-    """(search_id, rank, id, score, label): the ``k`` documents that match each search's ``title`` best by BM25, ties to the smaller id.
-
-    The result is exact, yet common words don't pair every search with every document. A search's rarest words that
-    surely reach ``k`` documents give a score that its kth match has at least. Words too common to reach that score, even
-    all together, find no documents of their own; they only add to the scores of those that rarer words found.
-    """
-    held = postings(documents)
-    words = held.groupBy("token").agg(F.first("d").alias("d"), F.max("part").alias("most"))
-    asked = searches.select(F.col("id").alias("search_id"), F.explode(F.array_distinct(tokens(F.col("title")))).alias("token")).distinct()
-    common_first = Window.partitionBy("search_id").orderBy(F.desc("d"), "token")
-    rare_first = Window.partitionBy("search_id").orderBy("d", "token").rowsBetween(Window.unboundedPreceding, -1)
-    asked = scratch_table(
-        asked.join(words, "token").withColumn("reached", F.sum("most").over(common_first))
-        .withColumn("enough_before", F.coalesce(F.max("d").over(rare_first) >= k, F.lit(False))), "article_search")
-
-    best = lambda rows, *order: rows.withColumn("rank", F.row_number().over(Window.partitionBy("search_id").orderBy(*order))).where(F.col("rank") <= k)
-    first = (asked.where("not enough_before").select("search_id", "token").join(held, "token")
-             .groupBy("search_id", "doc").agg(F.sum("part").alias("score")))
-    least = best(first, F.desc("score")).groupBy("search_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("least"))
-    # Scores are compared after rounding, so the limit leaves room for it.
-    finding = asked.join(least, "search_id").where(F.col("reached") >= F.coalesce("least", F.lit(0.0)) - 1e-8)
-    found = finding.select("search_id", "token").join(held.select("token", "doc"), "token").select("search_id", "doc").distinct()
-    scored = (found.join(asked.select("search_id", "token"), "search_id").join(held, ["token", "doc"])
-              .groupBy("search_id", "doc", "id", "label").agg(F.round(F.sum("part"), 9).alias("score")))
-    return best(scored, F.desc("score"), "id", "doc").select("search_id", "rank", "id", "score", "label")
+    total = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("len").alias("mean")).first()
+    held = docs.select("doc", "id", "len", F.explode("tokens").alias("token")).groupBy("doc", "id", "len", "token").agg(F.count(F.lit(1)).alias("f"))
+    words = scratch_table(held.groupBy("token").agg(F.count(F.lit(1)).alias("d")).join(asked, "token", "left_semi"), "article_search")
+    rarity = F.log(1 + (F.lit(total.n) - F.col("d") + 0.5) / (F.col("d") + 0.5))
+    often = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("len") / F.lit(total.mean or 1.0))
+
+    n_held, parallel = words.agg(F.sum("d")).first()[0] or 0, documents.sparkSession.sparkContext.defaultParallelism
+    shares, lots = n_held // size + min(parallel, n_held // 100_000) + 1, asked.count() // size + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    parts = (held.join(words, "token").select("doc", "id", "token", (rarity * often).alias("part"), F.pmod(F.hash("doc"), F.lit(shares)).alias("share"))
+             .withColumn("lot", every(lots)))
+    wanted = asked.withColumn("lot", F.pmod(F.hash("search_id"), F.lit(lots))).withColumn("share", every(shares))
+    kinds = {c: t for c, t in [*asked.dtypes, *docs.dtypes]}
+    found = (parts.groupBy("share", "lot").cogroup(wanted.groupBy("share", "lot"))
+             .applyInArrow(lambda left, right: _best_matches(left, right, k), f"search_id {kinds['search_id']}, id {kinds['id']}, doc long, score double"))
+    order = Window.partitionBy("search_id").orderBy(F.desc("score"), "id", "doc")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.join(docs.select("doc", "label"), "doc").select("search_id", "rank", "id", "score", "label")
+
+
+def _best_matches(parts: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """(search_id, id, doc, score): the ``k`` best documents of each search, by what each token adds to a document's score."""
+    by_id = [("id", "ascending"), ("doc", "ascending")]
+    docs = parts.select(["id", "doc"]).group_by(["id", "doc"]).aggregate([]).sort_by(by_id).combine_chunks()
+    parts = parts.sort_by("token")
+    words = parts["token"].combine_chunks().dictionary_encode()
+    word_starts = np.searchsorted(words.indices.to_numpy(), np.arange(len(words.dictionary) + 1))
+    doc, part = pc.index_in(parts["doc"], value_set=docs["doc"]).to_numpy(), parts["part"].to_numpy()
+    # Tokens are added in one order everywhere, so equal documents get equal scores.
+    asked = asked.sort_by([("search_id", "ascending"), ("token", "ascending")])
+    word = pc.fill_null(pc.index_in(asked["token"], value_set=words.dictionary), -1).to_numpy()
+    searches = asked["search_id"].combine_chunks().dictionary_encode()
+    starts = np.searchsorted(searches.indices.to_numpy(), np.arange(len(searches.dictionary) + 1))
+    found_by, found, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    for search, (start, end) in enumerate(zip(starts, starts[1:])):
+        score = np.zeros(docs.num_rows)
+        for w in word[start:end]:
+            if w >= 0:
+                rows = slice(word_starts[w], word_starts[w + 1])
+                score[doc[rows]] += part[rows]
+        matches = np.flatnonzero(score)
+        score = np.round(score[matches], 9)
+        if len(matches) > k:
+            kept = score >= np.partition(score, -k)[-k]
+            matches, score = matches[kept], score[kept]
+        best = np.argsort(-score, kind="stable")[:k]  # documents are in the order of their ids
+        found_by.append(np.full(len(best), search))
+        found.append(matches[best])
+        scores.append(score[best])
+    rows = docs.take(np.concatenate(found))
+    return pa.table({"search_id": searches.dictionary.take(pa.array(np.concatenate(found_by))), "id": rows["id"], "doc": rows["doc"],
+                     "score": np.concatenate(scores)})
 
 
 def article_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,12 @@ def test_search_of_odd_articles(spark):
     assert [r.search_id for r in found] == [1] * 3 + [4] * 3 + [5] * 3
     assert found[0].id == 52 and all(r.id % 3 == 0 for r in found[3:6])
     assert articles.search(documents.limit(0), asked).count() == articles.search(documents, asked.limit(0)).count() == 0
+
+
+def test_search_over_several_shares(spark):
+    """Ranks hold over all shares, among them those of many equal texts."""
+    documents = spark.range(300).selectExpr("id", "if(id % 3 = 0, 'red hat', concat('red ', repeat('hat ', int(id % 7)), 'sold')) as text", "int(id % 2) as label")
+    asked = spark.createDataFrame([(i, title) for i in range(0, 40, 2) for title in ["Red hat"]] + [(99, "sold")], "id long, title string")
+    whole, dealt = (sorted(map(tuple, articles.search(documents, asked, size=size).collect())) for size in (10_000, 50))
+    assert dealt == whole and len(whole) == 210
+    assert all(r[3] >= after[3] for r, after in zip(whole, whole[1:]) if r[0] == after[0])
