@@ -21,5 +21,6 @@ def pad_right(values: Column, width: int, fill, cut: bool = True) -> Column:
 
 def l2_normalize(values: Column) -> Column:
     """An array divided by its Euclidean norm; a zero vector stays zero."""
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm == 0, values).otherwise(F.transform(values, lambda x: x / norm))
+    # The sum is handed to the last step, as a column used inside transform is computed again for every element.
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x, lambda total: F.when(total == 0, values).otherwise(
+        F.transform(values, lambda x: x / F.sqrt(total))))
