@@ -18,9 +18,14 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
+def word_numbers(words: Column, buckets: int = 1 << 17) -> Column:
+    """Words hashed into ``buckets`` numbers, so that an embedding of them has a bounded number of vectors."""
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int"))
+
+
 def word_buckets(words: Column, buckets: int = 1 << 17) -> Column:
-    """Words hashed into ``buckets`` names, so that an embedding of them has a bounded number of vectors."""
-    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string"))
+    """The same numbers as text."""
+    return word_numbers(words, buckets).cast("array<string>")
 
 
 def tags(text: Column) -> Column:

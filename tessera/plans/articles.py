@@ -7,19 +7,21 @@ its words' vectors. A feed-forward network classifies the joined 150-value vecto
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_interval
-from tessera.functions.text import tokens, word_buckets
+from tessera.functions.text import tokens, word_numbers
 from tessera.operators import metrics
+from tessera.operators.word_vectors import WordVectors, fit_word_vectors
 from tessera.session import work_path
 from tessera.sources import versioned
 from tessera.sources.tables import fingerprint, read_latest, read_table, scratch_table, table_path, write_and_read
@@ -49,7 +51,7 @@ def tokenized(corpus_rows: DataFrame) -> DataFrame:
 
 
 def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterations: int = 5,
-                   partitions: int | None = None) -> dict[str, Word2VecModel]:
+                   partitions: int | None = None) -> dict[str, WordVectors]:
     """One word embedding per field, every word included; each is saved under ``model_dir/<field>``.
 
     Words are hashed into a fixed number of buckets, so the model stays small however many there are.
@@ -57,38 +59,31 @@ def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterat
     A field whose embedding is already saved there is loaded instead of fitted again.
     """
     spark = token_rows.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    models = {}
+    models, numbered = {}, None
     for field, dim in FIELD_DIMS.items():
         found = versioned.committed_attempt(spark, f"{model_dir}/{field}")
         if found is None:
-            w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="vec", seed=seed,
-                           maxIter=iterations, numPartitions=parts, stepSize=0.025)
-            found = versioned.save_model(w2v.fit(token_rows.where(F.col("field") == field).select(word_buckets(F.col("tokens")).alias("tokens"))), f"{model_dir}/{field}")
-        models[field] = Word2VecModel.load(found)
+            # Each pass of a fit reads the words again, so they are told apart and numbered once.
+            numbered = numbered or scratch_table(token_rows.select("field", word_numbers(F.col("tokens")).alias("words")), "article_embeddings")
+            model = fit_word_vectors(numbered.where(F.col("field") == field).select("words"), dim, seed, iterations, partitions=partitions)
+            versioned.save_together(f"{model_dir}/{field}", {"words": model.table(spark)})
+            models[field] = model
+        else:
+            models[field] = WordVectors.of(spark.read.parquet(f"{found}/words"), dim)
     return models
 
 
-def embed(token_rows: DataFrame, models: dict[str, Word2VecModel]) -> DataFrame:
+def embed(token_rows: DataFrame, models: dict[str, WordVectors]) -> DataFrame:
     """(id, source, field, vector): mean word vector of each field value; zeros when it has no tokens."""
-    parts = []
-    for field, model in models.items():
-        rows = token_rows.where(F.col("field") == field).withColumn("tokens", word_buckets(F.col("tokens")))
-        parts.append(model.transform(rows).select("id", "source", "field", vector_to_array("vec").alias("vector")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [token_rows.where(F.col("field") == field).select("id", "source", "field", model.mean(word_numbers(F.col("tokens"))).alias("vector"))
+             for field, model in models.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def with_features(articles: DataFrame, models: dict[str, Word2VecModel]) -> DataFrame:
+def with_features(articles: DataFrame, models: dict[str, WordVectors]) -> DataFrame:
     """``articles`` with ``x``: text, title and author vectors end to end, made on the article's own row."""
-    rows = articles
-    for field, model in models.items():
-        rows = model.transform(rows.withColumn("tokens", word_buckets(tokens(F.col(field))))) \
-            .withColumnRenamed("vec", f"{field}_vec").drop("tokens")
-    parts = [vector_to_array(f"{field}_vec") for field in models]
-    return rows.withColumn("x", array_to_vector(F.concat(*parts))).drop(*[f"{field}_vec" for field in models])
+    parts = [model.mean(word_numbers(tokens(F.col(field)))) for field, model in models.items()]
+    return articles.withColumn("x", array_to_vector(F.concat(*parts)))
 
 
 def classifier(n_features: int, seed: int = 21, max_iter: int = 500) -> Pipeline:
@@ -127,8 +122,8 @@ def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int =
 def score(unlabelled: DataFrame, out_dir: str) -> DataFrame:
     """(id, probability, prediction) of every unlabelled article, from the saved models."""
     spark = unlabelled.sparkSession
-    models = {f: Word2VecModel.load(versioned.committed_attempt(spark, f"{out_dir}/embeddings/{f}"))
-              for f in FIELD_DIMS}
+    models = {f: WordVectors.of(spark.read.parquet(versioned.committed_attempt(spark, f"{out_dir}/embeddings/{f}") + "/words"), dim)
+              for f, dim in FIELD_DIMS.items()}
     feats = with_features(unlabelled, models)
     p1 = vector_to_array("probability")[1]
     return PipelineModel.load(versioned.committed_attempt(spark, f"{out_dir}/classifier")).transform(feats).select(
