@@ -114,6 +114,12 @@ def _near_boxes(sites: DataFrame, boxes: DataFrame) -> DataFrame:
     return probe.join(b, on=["ncx", "ncy"], how="inner")
 
 
+def _around(sites: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sites that lie in the 5 x 5 neighbourhood of any of ``cells``."""
+    near = cells.select(F.inline(_neighbour_cells(F.col("cx"), F.col("cy")))).distinct()
+    return sites.join(near.withColumnsRenamed({"ncx": "cx", "ncy": "cy"}), on=["cx", "cy"], how="left_semi")
+
+
 def core_sites(sites: DataFrame, eps: float, min_samples: int) -> DataFrame:
     """Sites with ``core``: dense cells are all core; other sites count neighbours via sub-cell boxes."""
     eps2 = eps * eps
@@ -121,7 +127,9 @@ def core_sites(sites: DataFrame, eps: float, min_samples: int) -> DataFrame:
     s = sites.join(cell_w, on=["cx", "cy"])
     dense = s.where(F.col("cell_w") >= min_samples).withColumn("core", F.lit(True))
     sparse = s.where(F.col("cell_w") < min_samples)
-    pairs = _near_boxes(sparse.select("site_id", "x", "y", "cx", "cy"), _sub_boxes(sites))
+    # A core's neighbours lie in 25 cells, so one of these holds at least a 25th of them; sites far from such cells are no cores.
+    crowded = cell_w.where(F.col("cell_w") * (2 * _REACH + 1) ** 2 >= min_samples)
+    pairs = _near_boxes(_around(sparse.select("site_id", "x", "y", "cx", "cy"), crowded), _sub_boxes(sites))
     dmin, dmax = _box_distances(F.col("x"), F.col("y"), "box")
     pairs = pairs.withColumns({"full": dmax <= eps2, "open": (dmin <= eps2) & (dmax > eps2)})
     bounds = pairs.groupBy("site_id").agg(
@@ -238,7 +246,8 @@ def _border_clusters(sites: DataFrame, cores: DataFrame, eps2: float) -> DataFra
     """(site_id, cluster) for non-core sites next to a core: the smallest adjacent cluster id."""
     boxes = _sub_boxes(cores.select("cx", "cy", "sx", "sy", "w", "x", "y")).join(
         cores.select("sx", "sy", "cluster").distinct(), on=["sx", "sy"])
-    candidates = _near_boxes(sites.where(~F.col("core")).select("site_id", "x", "y", "cx", "cy"),
+    others = sites.where(~F.col("core")).select("site_id", "x", "y", "cx", "cy")
+    candidates = _near_boxes(_around(others, cores.select("cx", "cy").distinct()),
                              boxes.select("cx", "cy", "sx", "sy", "sw", "box", "cluster"))
     dmin, dmax = _box_distances(F.col("x"), F.col("y"), "box")
     candidates = candidates.withColumns({"sure": dmax <= eps2, "open": (dmin <= eps2) & (dmax > eps2)})

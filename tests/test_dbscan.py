@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import dbscan as dbscan_module
 from tessera.operators.components import connected_components
 from tessera.operators.dbscan import dbscan
 
@@ -196,3 +197,10 @@ def test_components_of_links_given_both_ways(spark):
     nodes = spark.createDataFrame([(n,) for n in range(1, 6)], "node long")
     got = sorted(tuple(r) for r in connected_components(nodes, edges).collect())
     assert got == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)]
+
+
+def test_only_sites_near_crowded_cells_are_compared(spark):
+    """Scattered sites meet no others, however many there are; those two cells from a crowded one do."""
+    sites = spark.createDataFrame([(i, 10 * i, 0) for i in range(50)] + [(50, 2, 2), (51, 3, 0)], "site_id long, cx long, cy long")
+    near = dbscan_module._around(sites, sites.where("site_id = 0").select("cx", "cy"))
+    assert sorted(r.site_id for r in near.collect()) == [0, 50]
