@@ -115,7 +115,7 @@ def stored_point_labels(spark: SparkSession, data_dir: str, eps: float = EPS,
     stored = read_latest(spark, path)
     if stored is not None:
         return stored
-    return write_and_read(point_labels(_alerts(spark, data_dir), eps, min_samples), path)
+    return write_and_read(dbscan(located(_alerts(spark, data_dir)), "alert_id", LAT, LON, eps, min_samples), path)
 
 
 def alert_point_labels(spark: SparkSession, data_dir: str) -> DataFrame:
