@@ -100,7 +100,9 @@ def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int =
     try:
         models = fit_embeddings(token_rows, f"{out_dir}/embeddings", seed)
         labelled = with_features(articles, models).select("id", F.col("label").cast("double").alias("label"), "x")
-        labelled = labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share).persist()
+        # Every step of the fit sends gradients to the driver for a few parts at once; their number must not grow with the articles.
+        labelled = (labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share)
+                    .coalesce(spark.sparkContext.defaultParallelism).persist())
         train_rows, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
         # A fit that stopped after saving is taken up again, so the report is about the model that scores.
         saved = versioned.committed_attempt(spark, f"{out_dir}/classifier") or versioned.save_model(
