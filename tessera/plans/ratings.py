@@ -7,10 +7,12 @@ The held-out split hashes (seed, user, movie), so it does not depend on partitio
 from __future__ import annotations
 
 import itertools
+import math
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,51 +92,67 @@ def als_sweep(ratings: DataFrame, iterations: list[int] = ITERATIONS, penalties:
                                               "baseline_rmse double")
 
 
-def _block_products(block: pa.Table, width: int) -> pa.Table:
-    """Products and counts of common ratings for all movie pairs of two blocks of ``width`` movies, over the users given."""
-    sides = []
-    for side in "ab":
-        lists = block[f"{side}s"].combine_chunks()
-        user = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-        entries = lists.flatten()
-        sides.append((user, entries.field("at").to_numpy(), entries.field("rating").to_numpy()))
-    dots, common = np.zeros((2, width, width))
-    for start in range(0, block.num_rows, 1000):
-        values, present = [], []
-        for user, at, rating in sides:
-            own = slice(*np.searchsorted(user, [start, start + 1000]))
-            for made, value in ((values, rating[own]), (present, 1.0)):
-                made.append(np.zeros((1000, width)))
-                made[-1][user[own] - start, at[own]] = value
-        dots += values[0].T @ values[1]
-        common += present[0].T @ present[1]
-    a, b = np.nonzero(common)
-    first = [block[c][0].as_py() * width for c in ("a", "b")]
-    return pa.table({"a": a + first[0], "b": b + first[1], "dot": dots[a, b], "n_common": common[a, b].astype(np.int64)})
-
-
-def movie_similarities(current: DataFrame, min_common: int = 5, most: int = 10, width: int = 1000) -> DataFrame:
+def _nearest(ours: pa.Table, others: pa.Table, min_common: int, most: int, width: int, size: int = 2_000_000) -> pa.Table:
+    """For each movie of ``ours``, its ``most`` nearest among the movies of ``others``, by the users given."""
+    ours, others = ours.sort_by("movieid"), others.sort_by("userid")
+    ids, firsts, own = np.unique(ours["movieid"].to_numpy(), return_index=True, return_inverse=True)
+    other_ids, other_firsts, other = np.unique(others["movieid"].to_numpy(), return_index=True, return_inverse=True)
+    lengths, other_lengths = ours["length"].to_numpy()[firsts], others["length"].to_numpy()[other_firsts]
+    rating, other_rating = ours["rating"].to_numpy(), others["rating"].to_numpy()
+    low, high = (np.searchsorted(others["userid"].to_numpy(), ours["userid"].to_numpy(), side) for side in ("left", "right"))
+    before = np.concatenate([[0], np.cumsum(high - low)])  # pairs of ratings by the same user
+    edges = np.append(firsts, len(own))
+    found, start = [], 0
+    while start < len(ids):
+        # Up to ``width`` whole movies that make about ``size`` pairs, or one that makes more.
+        end = max(start + 1, min(start + width, np.searchsorted(before[edges], before[edges[start]] + size, side="right") - 1))
+        rows = slice(edges[start], edges[end])
+        times = (high - low)[rows]
+        left = np.repeat(np.arange(rows.start, rows.stop), times)
+        right = np.arange(len(left)) + np.repeat(low[rows] - (before[rows] - before[rows.start]), times)
+        pair = own[left] * len(other_ids) + other[right]
+        order = np.argsort(pair)
+        pairs, at = np.unique(pair[order], return_index=True)
+        common = np.diff(at, append=len(order))
+        dots = np.add.reduceat((rating[left] * other_rating[right])[order], at) if len(at) else np.zeros(0)
+        a, b = np.divmod(pairs, len(other_ids))
+        kept = (common >= min_common) & (ids[a] != other_ids[b]) & (lengths[a] > 0) & (other_lengths[b] > 0)
+        a, b, common = a[kept], b[kept], common[kept]
+        similarity = dots[kept] / (lengths[a] * other_lengths[b])
+        order = np.lexsort((b, -np.round(similarity, 9), a))
+        best = order[np.arange(len(a)) - np.searchsorted(a, a) < most]
+        found.append(pa.table({"movieid": ids[a[best]], "neighbour_id": other_ids[b[best]], "similarity": similarity[best],
+                               "n_common": common[best].astype(np.int64)}))
+        start = end
+    return pa.concat_tables(found)
+
+
+def movie_similarities(current: DataFrame, min_common: int = 5, most: int = 10, width: int = 1000, size: int = 1_000_000) -> DataFrame:
     """Per movie, its ``most`` nearest others by the cosine of their ratings, of those with enough common users.
 
-    Movies are numbered and dealt out in blocks of ``width``. A user's ratings meet block by block, and their products are summed as
-    matrices, so a user with very many ratings never makes a row for each pair of movies.
+    Movies are dealt out in blocks, and every two blocks meet once with all their ratings. Only pairs that a user has rated are made, and only the
+    nearest movies of each block go on; ``width`` movies at most are compared at a time. With n times ``size`` ratings there are about twice the root of n blocks, so both the
+    ratings sent to each pair of blocks and the number of blocks stay moderate.
     """
     rows = current.select("userid", "movieid", F.col("rating").cast("double").alias("rating"))
-    rows = scratch_table(rows.join(dense_ids(rows, "movieid", "m"), "movieid"), "movie_neighbours")
-    blocks = rows.groupBy("userid", F.floor(F.col("m") / width).alias("block")).agg(
-        F.collect_list(F.struct((F.col("m") % width).alias("at"), "rating")).alias("ratings"))
-    side = lambda s: blocks.select("userid", F.col("block").alias(s), F.col("ratings").alias(f"{s}s"))
-    share = F.pmod(F.xxhash64("userid"), F.lit(rows.count() // 1_000_000 + 1))
-    products = (side("a").join(side("b"), "userid").where("a <= b").withColumn("share", share)
-                .groupBy("a", "b", "share").applyInArrow(lambda block: _block_products(block, width), "a long, b long, dot double, n_common long")
-                .groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")).where(F.col("n_common") >= min_common))
-    pairs = products.where("a < b")
-    movies = rows.groupBy("movieid", F.col("m").cast("long").alias("m")).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
-    end = lambda s: movies.select(F.col("m").alias(s), F.col("movieid").alias(f"{s}_id"), F.col("length").alias(f"{s}_length"))
-    alike = (pairs.join(end("a"), "a").join(end("b"), "b").where("a_length > 0 and b_length > 0")
-             .withColumn("similarity", F.col("dot") / (F.col("a_length") * F.col("b_length"))))
-    both = alike.select(F.col("a_id").alias("movieid"), F.col("b_id").alias("neighbour_id"), "similarity", "n_common").unionByName(
-        alike.select(F.col("b_id").alias("movieid"), F.col("a_id").alias("neighbour_id"), "similarity", "n_common"))
+    rows = scratch_table(rows, "movie_neighbours")
+    lengths = rows.groupBy("movieid").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    blocks = 4 + math.ceil(2 * math.sqrt(rows.count() / size))
+    block = F.pmod(F.xxhash64("movieid"), F.lit(blocks)).cast("int")
+    met = (rows.join(lengths, "movieid").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+           .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("other"))
+
+    def nearest(met: pa.Table) -> pa.Table:
+        a, b = (met.filter(pc.equal(met["block"], met[side][0])) for side in "ab")
+        if met["a"][0] == met["b"][0]:
+            return _nearest(a, a, min_common, most, width)
+        return pa.concat_tables([_nearest(a, b, min_common, most, width), _nearest(b, a, min_common, most, width)]) if a.num_rows and b.num_rows else empty
+
+    kinds = dict(rows.dtypes)
+    empty = pa.table({"movieid": pa.array([], pa.int64()), "neighbour_id": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64()),
+                      "n_common": pa.array([], pa.int64())})
+    both = met.groupBy("a", "b").applyInArrow(
+        nearest, f"movieid {kinds['movieid']}, neighbour_id {kinds['movieid']}, similarity double, n_common long")
     order = Window.partitionBy("movieid").orderBy(F.round("similarity", 9).desc(), "neighbour_id")
     return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .select("movieid", "rank", "neighbour_id", "similarity", "n_common"))

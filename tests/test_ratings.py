@@ -57,3 +57,12 @@ def test_equal_predictions_go_to_the_smaller_movie(spark, tmp_path):
     for user, movies in found.items():
         assert sorted(movies) == sorted(movies, key=lambda r: (-r[2], r[1])) and len(movies) == 10
         assert not rated[user] & {m for _, m, _ in movies}
+
+
+def test_neighbours_do_not_depend_on_how_movies_are_dealt_out(spark):
+    """Only movies that a user has rated meet, so thousands of movies with few common users cost little."""
+    rows = [(u, (u * k * k) % 40 + 2**33, float(1 + (u + k) % 5)) for u in range(60) for k in range(1, 9)]
+    current = spark.createDataFrame(rows, "userid long, movieid long, rating double").dropDuplicates(["userid", "movieid"])
+    found = [{(r.movieid, r.rank): (r.neighbour_id, round(r.similarity, 9), r.n_common)
+              for r in ratings.movie_similarities(current, 2, 3, width=width, size=size).collect()} for width, size in ((1000, 10**6), (1, 20))]
+    assert found[0] == found[1] and found[0]
