@@ -9,10 +9,12 @@ from __future__ import annotations
 import itertools
 import math
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def cold_start_pairs(rows: DataFrame) -> DataFrame:
 
 
 def als_sweep(ratings: DataFrame, iterations: list[int] = ITERATIONS, penalties: list[float] = PENALTIES,
-              rank: int = 10, seed: int = 0) -> DataFrame:
+              rank: int = 10, seed: int = 0, parallel: int = 3) -> DataFrame:
     """Held-out RMSE of rank-``rank`` explicit ALS per (iterations, penalty), and the training-mean RMSE."""
     spark = ratings.sparkSession
     rows = split(ratings)
@@ -77,14 +79,18 @@ def als_sweep(ratings: DataFrame, iterations: list[int] = ITERATIONS, penalties:
     als = ALS(rank=rank, userCol="u", itemCol="m", ratingCol="rating", coldStartStrategy="drop", seed=seed,
               implicitPrefs=False)
     maps = [{als.maxIter: it, als.regParam: reg} for it, reg in grid]
-    out = []
     try:
-        for index, model in als.fitMultiple(train, maps):
-            pred = model.transform(scored_pairs)
-            r = pred.agg(metrics.rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
-                         F.count(F.lit(1)).alias("n")).first()
-            it, reg = grid[index]
-            out.append((it, reg, r.rmse, r.n, base.b))
+        fits = als.fitMultiple(train, maps)
+
+        def report(_) -> tuple:
+            index, model = next(fits)
+            r = model.transform(scored_pairs).agg(metrics.rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
+                                                  F.count(F.lit(1)).alias("n")).first()
+            return *grid[index], r.rmse, r.n, base.b
+
+        # A single fit has few tasks at a time, and waits for the slowest in each of its many steps.
+        with ThreadPool(parallel) as pool:
+            out = pool.map(inheritable_thread_target(spark)(report), grid, chunksize=1)
     finally:
         train.unpersist()
         scored_pairs.unpersist()
