@@ -204,34 +204,53 @@ def account_rings(payments: DataFrame) -> DataFrame:
             .select("account", "ring_id", "n_accounts", "n_payments", "total_amount"))
 
 
+def dealt_links(shares: DataFrame) -> DataFrame:
+    """(source, target, share), one row per pair, in as many parts as the shuffle of a sum makes: values summed by account meet their links there."""
+    parts = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (shares.repartition(parts, "source").groupBy("source", "target").agg(F.sum("share").alias("share"))
+            .sortWithinPartitions("source"))
+
+
+def next_values(links: DataFrame, values: DataFrame, starts: DataFrame, passed_on: float) -> DataFrame:
+    """(number, score) after one round: what accounts get over their links, and the rest from their start. Only this sum is shuffled."""
+    passed = links.join(values, F.col("source") == F.col("number")).select(
+        F.col("target").alias("number"), (passed_on * F.col("share") * F.col("score")).alias("score"))
+    kept = starts.select("number", ((1 - passed_on) * F.col("score")).alias("score"))
+    return passed.unionAll(kept).groupBy("number").agg(F.sum("score").alias("score"))
+
+
 def account_rank(payments: DataFrame, rounds: int = 20, passed_on: float = 0.85) -> DataFrame:
     """How closely money flow ties each account to known fraud: ``score`` after ``rounds`` of passing values along payments.
 
     Accounts in a fraudulent payment start with 1, others with 0. In each round an account passes its value to those it has
     exchanged money with, by amount, or keeps it if there are none; what it gets counts with ``passed_on``, its start with the rest.
-    Values are summed before they are shuffled, so an account that many pay gets few rows.
+    Links are dealt out by account once for all rounds, so a round shuffles only what accounts get. That is summed before, so an account
+    that many pay gets few rows.
     """
-    work_root(payments.sparkSession)
-    ends = [payments.select(F.col(a).alias("account"), F.col(b).alias("other"), "amount", "isFraud")
-            for a, b in (("nameOrig", "nameDest"), ("nameDest", "nameOrig"))]
-    both = ends[0].unionByName(ends[1])
-    weight = F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0))
-    accounts = scratch_table(both.groupBy("account").agg(
-        F.max(F.coalesce(F.col("isFraud") == 1, F.lit(False))).alias("in_fraud"), weight.alias("total")), "payment_account_rank")
-    links = both.where("amount > 0").groupBy("account", "other").agg(F.sum("amount").alias("weight"))
-    links = scratch_table(links.join(accounts.select("account", "total"), "account")
-                          .select("account", "other", (F.col("weight") / F.col("total")).alias("share")), "payment_account_rank")
+    spark = payments.sparkSession
+    work_root(spark)
+    both = payments.select("nameOrig", "amount", "isFraud").unionAll(payments.select("nameDest", "amount", "isFraud"))
+    accounts = scratch_table(both.groupBy(F.col("nameOrig").alias("account")).agg(
+        F.max(F.coalesce(F.col("isFraud") == 1, F.lit(False))).alias("in_fraud"),
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0)).alias("total"))
+        .withColumn("number", F.monotonically_increasing_id()), "payment_account_rank")
+    ends = payments.where("amount > 0").select("nameOrig", "nameDest", "amount")
+    for name, end in (("nameOrig", "a"), ("nameDest", "b")):
+        ends = ends.join(accounts.select(F.col("account").alias(name), F.col("number").alias(end), F.col("total").alias(f"total_{end}")), name).drop(name)
+    shares = ends.select(F.inline(F.array(*[
+        F.struct(F.col(a).alias("source"), F.col(b).alias("target"), (F.col("amount") / F.col(f"total_{a}")).alias("share")) for a, b in ("ab", "ba")])))
+    links = dealt_links(shares).persist()
     start = F.col("in_fraud").cast("double")
-    values = accounts.select("account", "in_fraud", "total", start.alias("score"))
+    starts = accounts.where("in_fraud and total > 0").select("number", start.alias("score"))
+    values = starts
     for number in range(1, rounds + 1):
-        got = (links.join(values.where("score > 0").select("account", "score"), "account")
-               .groupBy(F.col("other").alias("account")).agg(F.sum(F.col("share") * F.col("score")).alias("got")))
-        got_or_kept = F.when(F.col("total") > 0, F.coalesce("got", F.lit(0.0))).otherwise(F.col("score"))
-        values = values.join(got, "account", "left").select(
-            "account", "in_fraud", "total", ((1 - passed_on) * start + passed_on * got_or_kept).alias("score"))
-        if number % 4 == 0:
+        values = next_values(links, values, starts, passed_on)
+        if number % 4 == 0 or number == rounds:
             values = values.checkpoint()
-    return values.select("account", "in_fraud", "score")
+    links.unpersist()
+    # Accounts without links keep what they start with.
+    score = F.when(F.col("total") > 0, F.coalesce("score", F.lit(0.0))).otherwise(start)
+    return accounts.join(values, "number", "left").select("account", "in_fraud", score.alias("score"))
 
 
 def score_payments(payments: DataFrame, model: PipelineModel) -> DataFrame:

@@ -107,3 +107,32 @@ def test_account_rank_against_matrix(spark, data_root):
         assert set(found) == set(names) and abs(sum(s for _, s in found.values()) - start.sum()) < 1e-6
         np.testing.assert_allclose([found[n][1] for n in names], value, atol=1e-12)
         assert [found[n][0] for n in names] == (start == 1).tolist()
+
+
+def test_rank_rounds_leave_links_in_place(spark):
+    """Two rounds shuffle what accounts get, once each, and never the links."""
+    shares = spark.range(1000).selectExpr("id % 100 as source", "id % 70 as target", "0.1D as share")
+    links = payments.dealt_links(shares).persist()
+    links.count()
+    starts = spark.range(3).selectExpr("id as number", "1D as score")
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = payments.next_values(links, starts, starts, 0.85)
+        second = payments.next_values(links, first, starts, 0.85)
+        # Shuffles of a round; that of the links has another mark.
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") for df in (first, second)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+        links.unpersist()
+    assert shuffles[1] - shuffles[0] == 1
+
+
+def test_account_rank_of_odd_payments(spark):
+    """Repeated payments add up, payments to oneself stay, and accounts without amounts keep their start."""
+    rows = [dict(nameOrig="a", nameDest="b", amount=1.0, isFraud=1), dict(nameOrig="a", nameDest="b", amount=2.0),
+            dict(nameOrig="a", nameDest="c", amount=1.0), dict(nameOrig="c", nameDest="c", amount=1.5),
+            dict(nameOrig="d", nameDest="e", amount=0.0, isFraud=1), dict(nameOrig="f", nameDest="g", amount=None)]
+    found = {r.account: (r.in_fraud, round(r.score, 9)) for r in payments.account_rank(_payments(spark, rows), rounds=1).collect()}
+    assert found == {"a": (True, 0.15 + 0.85), "b": (True, 0.15 + 0.85 * 0.75), "c": (False, 0.85 * 0.25),
+                     "d": (True, 1.0), "e": (True, 1.0), "f": (False, 0.0), "g": (False, 0.0)}
