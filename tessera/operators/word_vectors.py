@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHUNK = 8192  # words whose vectors are looked up at a time
+_TEXTS = 64  # texts whose words are counted at a time
 
 
 @dataclass
@@ -70,22 +71,17 @@ def _context_sums(texts: pa.ListArray, known: np.ndarray, vectors: np.ndarray, s
     """Adds to each word's row of ``sums`` the mean vector of its text for every time that it occurs in ``texts``, none of which is empty."""
     lengths = texts.value_lengths().to_numpy()
     at = _rows_of(texts.flatten().to_numpy(), known)
-    # A word that a text repeats is looked up once.
-    pairs, times = np.unique(np.repeat(np.arange(len(lengths)), lengths) * len(known) + at, return_counts=True)
-    text, word = np.divmod(pairs, len(known))
-    times = times.astype(vectors.dtype)[:, None]
-    ends = np.searchsorted(text, np.arange(len(lengths)), side="right")
-    start = 0
-    while start < len(text):
-        # As many whole texts as fit, or one that is longer.
-        end = max(ends[text[start]], ends[np.searchsorted(ends, start + _CHUNK, side="right") - 1])
-        own, first = slice(start, end), text[start]
-        starts = np.flatnonzero(np.diff(text[own], prepend=-1))
-        means = np.add.reduceat(vectors[word[own]] * times[own], starts, axis=0) / lengths[text[own][starts]].astype(vectors.dtype)[:, None]
-        order = np.argsort(word[own], kind="stable")
-        words, firsts = np.unique(word[own][order], return_index=True)
-        sums[words] += np.add.reduceat(means[text[own][order] - first] * times[own][order], firsts, axis=0)
-        start = end
+    ends = np.cumsum(lengths)
+    first = start = 0
+    while first < len(lengths):
+        # As many whole texts as fit, or one that is longer. A table of how often each text uses each word turns the sums into matrix products.
+        last = min(max(np.searchsorted(ends, start + _CHUNK, side="right"), first + 1), first + _TEXTS)
+        size = lengths[first:last]
+        words, column = np.unique(at[start:ends[last - 1]], return_inverse=True)
+        cells = np.repeat(np.arange(len(size)) * len(words), size) + column
+        times = np.bincount(cells, minlength=len(size) * len(words)).reshape(len(size), -1).astype(vectors.dtype)
+        sums[words] += times.T @ (times @ vectors[words] / size[:, None].astype(vectors.dtype))
+        first, start = last, ends[last - 1]
 
 
 def _orthogonal(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -12,8 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import unit_interval
 from tessera.functions.text import tokens, word_numbers
 from tessera.operators import metrics
+from tessera.operators.network import fit_network
 from tessera.operators.word_vectors import WordVectors, fit_word_vectors
 from tessera.session import work_path
 from tessera.sources import versioned
@@ -63,8 +63,10 @@ def fit_embeddings(token_rows: DataFrame, model_dir: str, seed: int = 21, iterat
     for field, dim in FIELD_DIMS.items():
         found = versioned.committed_attempt(spark, f"{model_dir}/{field}")
         if found is None:
-            # Each pass of a fit reads the words again, so they are told apart and numbered once.
-            numbered = numbered or scratch_table(token_rows.select("field", word_numbers(F.col("tokens")).alias("words")), "article_embeddings")
+            # Each pass of a fit reads the words again, so they are told apart and numbered once. Texts are dealt evenly, as a pass takes as
+            # long as its largest part.
+            numbered = numbered or scratch_table(token_rows.select("field", word_numbers(F.col("tokens")).alias("words"))
+                                                 .repartition(spark.sparkContext.defaultParallelism), "article_embeddings")
             model = fit_word_vectors(numbered.where(F.col("field") == field).select("words"), dim, seed, iterations, partitions=partitions)
             versioned.save_together(f"{model_dir}/{field}", {"words": model.table(spark)})
             models[field] = model
@@ -86,35 +88,24 @@ def with_features(articles: DataFrame, models: dict[str, WordVectors]) -> DataFr
     return articles.withColumn("x", array_to_vector(F.concat(*parts)))
 
 
-def classifier(n_features: int, seed: int = 21, max_iter: int = 500) -> Pipeline:
-    layers = [n_features, *HIDDEN_LAYERS, 2]
-    return Pipeline(stages=[MultilayerPerceptronClassifier(
-        featuresCol="x", labelCol="label", layers=layers, maxIter=max_iter, tol=1e-9, seed=seed, solver="l-bfgs")])
-
-
 def train(articles: DataFrame, unlabelled: DataFrame, out_dir: str, seed: int = 21,
           test_share: float = 0.25) -> DataFrame:
     """Fit and save the three embeddings and the classifier; write and return the holdout report."""
     spark = articles.sparkSession
-    token_rows = tokenized(corpus(articles, unlabelled)).persist()
-    try:
-        models = fit_embeddings(token_rows, f"{out_dir}/embeddings", seed)
-        labelled = with_features(articles, models).select("id", F.col("label").cast("double").alias("label"), "x")
-        # Every step of the fit sends gradients to the driver for a few parts at once; their number must not grow with the articles.
-        labelled = (labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share)
-                    .coalesce(spark.sparkContext.defaultParallelism).persist())
-        train_rows, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
-        # A fit that stopped after saving is taken up again, so the report is about the model that scores.
-        saved = versioned.committed_attempt(spark, f"{out_dir}/classifier") or versioned.save_model(
-            classifier(sum(FIELD_DIMS.values()), seed).fit(train_rows), f"{out_dir}/classifier")
-        model = PipelineModel.load(saved)
-        r = model.transform(test).agg(
-            F.count(F.lit(1)).alias("n_test"), metrics.accuracy(F.col("label"), F.col("prediction")).alias("accuracy"),
-            F.avg("label").alias("share1")).first()
-        n_train = train_rows.count()
-        labelled.unpersist()
-    finally:
-        token_rows.unpersist()
+    models = fit_embeddings(tokenized(corpus(articles, unlabelled)), f"{out_dir}/embeddings", seed)
+    labelled = with_features(articles, models).select("id", F.col("label").cast("double").alias("label"), "x")
+    # Every step of the fit takes as long as its largest part, so articles are dealt evenly.
+    labelled = (labelled.withColumn("is_test", unit_interval(seed, F.col("id")) >= 1 - test_share)
+                .repartition(spark.sparkContext.defaultParallelism).persist())
+    train_rows, test = labelled.where(~F.col("is_test")), labelled.where(F.col("is_test"))
+    # A fit that stopped after saving is taken up again, so the report is about the model that scores.
+    saved = versioned.committed_attempt(spark, f"{out_dir}/classifier") or versioned.save_model(
+        fit_network(train_rows, [sum(FIELD_DIMS.values()), *HIDDEN_LAYERS, 2], seed), f"{out_dir}/classifier")
+    r = PipelineModel.load(saved).transform(test).agg(
+        F.count(F.lit(1)).alias("n_test"), metrics.accuracy(F.col("label"), F.col("prediction")).alias("accuracy"),
+        F.avg("label").alias("share1")).first()
+    n_train = train_rows.count()
+    labelled.unpersist()
     majority = None if r.share1 is None else max(r.share1, 1 - r.share1)
     report = spark.createDataFrame([(n_train, r.n_test, r.accuracy, majority)],
                                    "n_train bigint, n_test bigint, accuracy double, majority_share double")
